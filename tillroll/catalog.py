@@ -24,6 +24,7 @@ _LIVE_JOBS = (
     landing.ingest_line_files,
     landing.land_line_feed,
     landing.follow_header_changes,
+    landing.keep_header_history,
     counters.count_daily_orders,
     counters.monitor_lateness,
     counters.track_trending_items,

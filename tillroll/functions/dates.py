@@ -3,7 +3,7 @@
 Nothing here depends on the session's time zone.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(_DAY_PATTERN), text.try_cast("date"))
 
 
+def day_literal(day: date) -> Column:
+    """A date as a literal."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def day_text(day: Column) -> Column:
     """A date as yyyy-MM-dd, the spelling in which text order is date order."""
     return day.cast("date").cast("string")

@@ -1,16 +1,14 @@
 """The chance that a line is discounted at the till, from everything but its amount."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import iso_weekday
+from tillroll.functions.dates import day_literal
 from tillroll.functions.money import is_finite
-from tillroll.operators.joins import lookup
 from tillroll.operators.sales import Sales, sums
 from tillroll.sources.workspace import materialize
 
@@ -18,20 +16,35 @@ from tillroll.sources.workspace import materialize
 _RATED = ("item_id", "location_id")
 # How many lines of evidence such a rate needs to weigh as much as the overall rate.
 _RATE_PRIOR = 20
+# The other features, each with the steps at which its effect may change.
+_BANDS = {
+    "weekday_band": ("weekday(day)", (1, 2, 3, 4, 5, 6)),
+    "quantity_band": ("quantity", (2, 3, 4, 6, 12)),
+    "value_band": ("price * quantity", (1, 2, 5, 20, 100)),
+    "row_band": ("row_num", (10, 20)),
+}
 
 
-def _bands() -> dict[str, tuple[Column, Sequence[float]]]:
-    """The other features, each with the steps at which its effect may change."""
-    return {
-        "weekday_band": (iso_weekday(F.col("day")), range(2, 8)),
-        "quantity_band": (F.col("quantity"), (2, 3, 4, 6, 12)),
-        "value_band": (F.col("price") * F.col("quantity"), (1, 2, 5, 20, 100)),
-        "row_band": (F.col("row_num"), (10, 20)),
-    }
+def _banded_lines(sales: Sales, cutoff: date, tolerance: float) -> DataFrame:
+    """Count the ``lines`` that look alike. Those to be scored stay apart by their ``identity``."""
+    usable = (F.col("quantity") > 0) & is_finite(F.col("price")) & is_finite(F.col("amount"))
+    label = (F.col("price") * F.col("quantity") - F.col("amount") > tolerance).cast("int")
+    bands = (
+        F.expr(" + ".join(f"int({value} >= {step})" for step in steps)).alias(name)
+        for name, (value, steps) in _BANDS.items()
+    )
+    later = F.col("day") >= day_literal(cutoff)
+    identity = F.when(later, F.struct("order_number", "row_num", "date_id"))
+    return (
+        sales.where_lines(usable)
+        .rows()
+        .groupBy(*_RATED, *bands, label.alias("label"), identity.alias("identity"))
+        .agg(F.count("*").alias("lines"))
+    )
 
 
-def _features(overall: float, own_label: Column | None = None) -> Column:
-    """The feature vector. In training, a line's own label is taken out of the rates it sees."""
+def _features(overall: float, own_label: Column | None = None) -> list[Column]:
+    """The model's inputs. In training, a line's own label is taken out of the rates it sees."""
     features = []
     for key in _RATED:
         hits, lines = F.col(f"{key}_hits"), F.col(f"{key}_lines")
@@ -41,51 +54,45 @@ def _features(overall: float, own_label: Column | None = None) -> Column:
         odds = (hits + _RATE_PRIOR * overall) / (lines - hits + _RATE_PRIOR * (1 - overall))
         # Steps of a quarter let training rows collapse into a bounded number of weighted cells.
         features.append(F.rint(4 * F.log(odds)) / 4)
-    for name, (_, steps) in _bands().items():
+    for name, (_, steps) in _BANDS.items():
         features += [F.expr(f"double({name} = {band + 1})") for band in range(len(steps))]
-    return F.array(*features)
+    return features
 
 
-def _with_rates(rows: DataFrame, history: DataFrame) -> DataFrame:
-    for key in _RATED:
-        rates = history.groupBy(key).agg(
-            F.sum(F.col("label") * F.col("lines")).alias(f"{key}_hits"),
-            F.sum("lines").alias(f"{key}_lines"),
-        )
-        rows = lookup(rows, rates, [key], "left")
-    return rows
+def _rates(history: DataFrame, key: str) -> DataFrame:
+    hits = F.sum(F.col("label") * F.col("lines")).alias(f"{key}_hits")
+    return materialize(history.groupBy(key).agg(hits, F.sum("lines").alias(f"{key}_lines")))
 
 
-def score_discounts(sales: Sales, cutoff: date, tolerance: float) -> DataFrame:
-    """Fit a logistic regression to the lines before ``cutoff`` and score all later ones."""
-    usable = (F.col("quantity") > 0) & is_finite(F.col("price")) & is_finite(F.col("amount"))
-    discounted = F.col("price") * F.col("quantity") - F.col("amount") > tolerance
-    bands = {
-        name: sum((value >= step).cast("int") for step in steps)
-        for name, (value, steps) in _bands().items()
-    }
-    before = F.col("day") < F.lit(cutoff.isoformat()).cast("date")
+def _fit(history: DataFrame, overall: float) -> Column:
+    """Fit the regression and return it as an expression, which scores without leaving codegen."""
+    features = F.array(*_features(overall, F.col("label"))).alias("features")
+    cells = materialize(history.groupBy(features, "label").agg(*sums("lines")))
+    regression = LogisticRegression(weightCol="lines", regParam=1e-4, maxIter=25, tol=1e-4)
+    model = regression.fit(cells.withColumn("features", array_to_vector("features")))
+    terms = zip(_features(overall), model.coefficients.toArray().tolist())
+    log_odds = sum((feature * weight for feature, weight in terms), F.lit(model.intercept))
+    return 1 / (1 + F.exp(-log_odds))
 
-    def lines(period: Column) -> DataFrame:
-        rows = sales.where_lines(usable).where_orders(period).rows()
-        return rows.withColumns({"discounted": discounted, **bands})
 
-    label = F.col("discounted").cast("int").alias("label")
-    alike = lines(before).groupBy(*_RATED, *bands, label)
-    history = materialize(alike.agg(F.count("*").alias("lines")))
+def score_discounts(sales: Sales, cutoff: date, tolerance: float) -> DataFrame:
+    """Fit a logistic regression to the lines before ``cutoff`` and score all later ones."""
+    lines = materialize(_banded_lines(sales, cutoff, tolerance))
+    history = lines.where("identity IS NULL")
     seen = dict(history.groupBy("label").agg(F.sum("lines")).collect())
     overall = (seen.get(1, 0) + 1) / (sum(seen.values()) + 2)
-    columns = ["order_number", "row_num", "item_id", "location_id", "date_id", "discounted"]
-    if len(seen) < 2:
-        return lines(~before).select(*columns, F.lit(overall).alias("score"))
-
-    cells = (
-        _with_rates(history, history)
-        .groupBy(_features(overall, F.col("label")).alias("features"), "label")
-        .agg(*sums("lines"))
+    for key in _RATED:
+        lines = lines.join(_rates(history, key), key, "left")
+    score = _fit(lines.where("identity IS NULL"), overall) if len(seen) == 2 else F.lit(overall)
+    return (
+        lines.where("identity IS NOT NULL")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "lines")))
+        .select(
+            "identity.order_number",
+            "identity.row_num",
+            *_RATED,
+            "identity.date_id",
+            F.col("label").cast("boolean").alias("discounted"),
+            score.alias("score"),
+        )
     )
-    training = materialize(cells).withColumn("features", array_to_vector("features"))
-    model = LogisticRegression(weightCol="lines", regParam=1e-4, maxIter=25, tol=1e-4).fit(training)
-    later = _with_rates(lines(~before), history)
-    scored = model.transform(later.withColumn("features", array_to_vector(_features(overall))))
-    return scored.select(*columns, vector_to_array("probability")[1].alias("score"))

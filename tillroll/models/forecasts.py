@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import day_text, month_index, yearmonth
+from tillroll.functions.dates import day_literal, day_text, month_index, yearmonth
 from tillroll.operators.activity import daily_orders
 from tillroll.operators.sales import Sales
 from tillroll.sources.workspace import materialize
@@ -88,7 +88,7 @@ def location_orders(orders: DataFrame, cutoff: date, horizon: int, active_days:
 
     The baseline beside the prediction repeats the last week before the cutoff.
     """
-    start = F.lit(cutoff.isoformat()).cast("date")
+    start = day_literal(cutoff)
     daily = materialize(daily_orders(orders).withColumn("age", F.datediff(start, "day")))
     history = daily.where("age > 0")
     chain = dict(history.groupBy("age").agg(F.sum("orders")).collect())
@@ -159,7 +159,7 @@ def item_demand(sales: Sales, cutoff: date, horizon: int, active_months: int) ->
     line's size: the typical size for slow sellers, which rarely see a bulk order, and the mean
     size for fast ones. The baseline beside it repeats the last month.
     """
-    start, age, quantity = F.lit(cutoff.isoformat()).cast("date"), F.col("age"), F.col("quantity")
+    start, age, quantity = day_literal(cutoff), F.col("age"), F.col("quantity")
     aged = sales.sold().with_order_columns(age=month_index(start) - month_index(F.col("day")))
     monthly = materialize(
         aged.where_orders(age > -horizon).totals(

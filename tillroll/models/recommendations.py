@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_index
+from tillroll.functions.dates import day_literal, month_index
 from tillroll.functions.vectors import random_projection, unit_length
 from tillroll.models.clustering import with_segments
 from tillroll.operators.ordered import OrderedGroups, missing_runs, running_sum, top_per_group
@@ -26,7 +26,7 @@ _CHAIN_WEIGHT = 0.3
 
 def _interest(sales: Sales, cutoff: date) -> DataFrame:
     """Per location and item: the faded ``weight`` of its past lines, if any, and ``sold_later``."""
-    start, day = F.lit(cutoff.isoformat()).cast("date"), F.col("day")
+    start, day = day_literal(cutoff), F.col("day")
     age = F.when(day < start, month_index(start) - month_index(day))
     monthly = sales.sold().at_known_locations().with_order_columns(age=age)
     fading = F.pow(F.lit(0.5), F.least(F.col("age") / _HALF_LIFE_MONTHS, F.lit(100)))

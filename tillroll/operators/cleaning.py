@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_text, parse_day
+from tillroll.operators.joins import HotKeys, join_by_order, salted_join
 from tillroll.sources.schemas import LINE_KEY, SALES_COLUMNS
 from tillroll.sources.workspace import materialize
 
@@ -34,17 +35,15 @@ def clean_order_lines(headers: DataFrame, lines: DataFrame) -> Cleaned:
     no_key, day = F.isnull("order_number"), parse_day(F.col("date_id"))
     dated = headers.withColumn("date_id", day_text(day)).dropna(subset=["order_number", "date_id"])
     orders = materialize(_collapse(dated, ["order_number"], "header_conflict"))
-    judged = materialize(
-        _collapse(lines.where(~no_key), LINE_KEY, "line_conflict")
-        .join(orders, "order_number", "left")
-        .select(
-            *SALES_COLUMNS,
-            F.when(F.col("line_conflict"), "conflicting_lines")
-            .when(F.col("header_conflict"), "conflicting_headers")
-            .when(F.isnull("header_conflict"), "no_usable_header")
-            .alias("reason"),
-        )
+    line_reason = (
+        F.when(F.col("line_conflict"), "conflicting_lines")
+        .when(F.col("header_conflict"), "conflicting_headers")
+        .when(F.isnull("header_conflict"), "no_usable_header")
     )
+    hot = HotKeys(lines, "order_number")
+    keys = _collapse(lines.where(~no_key), LINE_KEY, "line_conflict")
+    placed = salted_join(keys, orders, ["order_number"], "left", hot)
+    judged = materialize(placed.select(*SALES_COLUMNS, line_reason.alias("reason")))
 
     header_reason = (
         F.when(no_key, "null_order_number")
@@ -52,11 +51,11 @@ def clean_order_lines(headers: DataFrame, lines: DataFrame) -> Cleaned:
         .when(F.col("header_conflict"), "conflicting_headers")
     )
     conflicts = orders.where("header_conflict").select("order_number", "header_conflict")
-    rejected_headers = headers.join(conflicts, "order_number", "left").select(
+    rejected_headers = join_by_order(headers, conflicts, "left").select(
         *headers.columns, header_reason.alias("reason")
     )
     bad_keys = judged.where("reason IS NOT NULL").select(*LINE_KEY, "reason")
-    rejected_lines = lines.join(bad_keys, list(LINE_KEY)).unionByName(
+    rejected_lines = salted_join(lines, bad_keys, LINE_KEY, "inner", hot).unionByName(
         lines.where(no_key).withColumn("reason", F.lit("null_order_number"))
     )
     return Cleaned(

@@ -7,7 +7,7 @@ therefore give the same rows however the corrections are split up or ordered.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import HotKeys, join_by_order, salted_join
 from tillroll.operators.ordered import OrderedGroups, following, previous, running_sum
 from tillroll.sources.schemas import HEADER, LINE_KEY
 
@@ -22,7 +22,8 @@ def upsert_lines(lines: DataFrame, batches: DataFrame) -> DataFrame:
     rows = lines.unionByName(batches)
     corrected = rows.where("batch_no IS NOT NULL")
     newest = corrected.groupBy(*LINE_KEY).agg(F.max("batch_no").alias("top"))
-    return lookup(rows, newest, LINE_KEY, "left").where("top IS NULL OR batch_no = top").drop("top")
+    judged = salted_join(rows, newest, LINE_KEY, "left", HotKeys(rows, "order_number"))
+    return judged.where("top IS NULL OR batch_no = top").drop("top")
 
 
 def unchanged(headers: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def apply_changes(headers: DataFrame, changes: DataFrame) -> DataFrame:
     changed = rows.where("change_id IS NOT NULL")
     winners = changed.groupBy("order_number").agg(F.max(version).alias("latest"))
     numbers = changed.select("order_number").distinct()
-    untouched = lookup(headers.where("change_id IS NULL"), numbers, ["order_number"], "left_anti")
+    untouched = join_by_order(headers.where("change_id IS NULL"), numbers, "left_anti")
     return untouched.unionByName(winners.select("order_number", "latest.*"))
 
 

@@ -1,12 +1,105 @@
-"""Joins that stay spread over the cluster when one key holds a large part of the rows."""
+"""Joins that stay spread over the cluster when one key holds a large part of the rows.
+
+Stored tables are cheap to sample, so their hot keys are found and salted (``salted_join``). For
+rows that are expensive to compute twice, the splitting is left to adaptive execution (``lookup``).
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.session import shuffle_partitions
 
+# The session setting for the number of rows from which a key counts as hot.
+HOT_KEY_ROWS = "spark.tillroll.hotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = 250_000
+_SAMPLED_PER_HOT_KEY = 100
+_MAX_HOT_KEYS = 1000
+# Inputs with fewer stored bytes than this, per row of a hot key, are too small to be worth a look.
+_BYTES_WORTH_SAMPLING = 32
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of ``key``, null included, that are too frequent in ``rows`` for one task.
+
+    ``spread_by`` names the columns that tell the rows of such a key apart; by default all do.
+    """
+
+    rows: DataFrame
+    key: str
+    spread_by: Sequence[str] = ()
+
+    @cached_property
+    def values(self) -> frozenset:
+        """The hottest keys, estimated from a sample on first use. A miss only costs time."""
+        threshold = int(self.rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        size = self.rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        if size < threshold * _BYTES_WORTH_SAMPLING:
+            return frozenset()
+        fraction = min(1.0, _SAMPLED_PER_HOT_KEY / threshold)
+        counts = self.rows.select(self.key).sample(fraction, seed=0).groupBy(self.key).count()
+        hot = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
+        return frozenset(value for value, _ in hot.take(_MAX_HOT_KEYS))
+
+    def salt(self, salts: int) -> Column:
+        """A row's salt. The partition separates exact copies, and is the same on a retry."""
+        return F.pmod(
+            F.hash(F.spark_partition_id(), *(self.spread_by or self.rows.columns)), F.lit(salts)
+        )
+
+
+def _is_among(key: str, values: frozenset) -> Column:
+    listed = F.col(key).isin(sorted(values - {None}))
+    return listed | F.isnull(key) if None in values else listed
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    hot_left: HotKeys,
+    hot_right: HotKeys | None = None,
+) -> DataFrame:
+    """``left.join(right, on, how)``, with the rows of each hot key dealt out over many tasks.
+
+    Their partners are copied to all these tasks. ``how`` must keep no unmatched right rows, and
+    only an inner join can have ``hot_right``, for the same key column.
+    """
+    if hot_right and how != "inner":
+        raise ValueError("copying left rows would repeat them in any but an inner join")
+    spread_left = hot_left.values
+    spread_right = hot_right.values - spread_left if hot_right else frozenset()
+    if not spread_left and not spread_right:
+        return _left_columns_first(left.join(right, list(on), how), left)
+
+    salts = 4 * shuffle_partitions(left.sparkSession)
+
+    def salted(rows: DataFrame, hot: HotKeys, spread: frozenset, copied: frozenset) -> DataFrame:
+        choice = F.when(_is_among(hot_left.key, copied), F.sequence(F.lit(0), F.lit(salts - 1)))
+        if spread:
+            choice = choice.when(_is_among(hot.key, spread), F.array(hot.salt(salts)))
+        listed = rows.withColumn("_salt", choice.otherwise(F.lit([0])))
+        return listed.withColumn("_salt", F.explode("_salt"))
+
+    joined = salted(left, hot_left, spread_left, spread_right).join(
+        salted(right, hot_right, spread_right, spread_left), [*on, "_salt"], how
+    )
+    return _left_columns_first(joined.drop("_salt"), left)
+
+
+def join_by_order(rows: DataFrame, per_order: DataFrame, how: str = "inner") -> DataFrame:
+    """``salted_join`` of stored rows with something that has one row per order number."""
+    return salted_join(rows, per_order, ["order_number"], how, HotKeys(rows, "order_number"))
+
+
+def _left_columns_first(joined: DataFrame, left: DataFrame) -> DataFrame:
+    return joined.select(*dict.fromkeys([*left.columns, *joined.columns]))
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """``rows.join(per_key, on, how)`` for a ``per_key`` that was just aggregated by ``on``.
@@ -19,8 +112,7 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "i
     joined = rows.withColumn("_hash", key_hash).join(
         per_key.withColumn("_hash", key_hash), ["_hash", *on], how
     )
-    added = [name for name in joined.columns if name not in (*rows.columns, "_hash")]
-    return joined.select(*rows.columns, *added)
+    return _left_columns_first(joined.drop("_hash"), rows)
 
 
 def tile_pairs(tiles: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -8,33 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import corrections
+from tillroll.operators.joins import join_by_order
 from tillroll.operators.sales import join_sales
 from tillroll.sources.schemas import LINE_KEY
 from tillroll.sources.table import Table
 from tillroll.sources.workspace import materialize
 
 
-def _batch_numbers(batches: DataFrame) -> set[int]:
-    return {number for (number,) in batches.select("batch_no").distinct().collect()}
-
-
-def _applied(table: Table) -> set[int]:
-    return set(table.progress.get("batches", ()))
-
-
-def _only(batches: DataFrame, numbers: set[int]) -> DataFrame:
-    return batches.where(F.col("batch_no").isin(sorted(numbers)))
-
-
 def merge_line_batches(table: Table, batches: DataFrame) -> None:
     """Upsert the batches that a line table has not seen yet, and record their numbers with it."""
-    pending = _batch_numbers(batches) - _applied(table)
+    applied = set(table.progress.get("batches", ()))
+    pending = {number for (number,) in batches.select("batch_no").distinct().collect()} - applied
     if not pending:
         return
-    batches = _only(batches, pending)
+    batches = batches.where(F.col("batch_no").isin(sorted(pending)))
     touched = table.holding(batches.select(*LINE_KEY))
     merged = corrections.upsert_lines(touched.rows, batches)
-    table.rewrite(touched, merged, batches=sorted(_applied(table) | pending))
+    table.rewrite(touched, merged, batches=sorted(applied | pending))
 
 
 def merge_header_changes(table: Table, changes: DataFrame) -> None:
@@ -44,22 +34,20 @@ def merge_header_changes(table: Table, changes: DataFrame) -> None:
 
 
 def merge_header_history(history: Table, log: Table, changes: DataFrame) -> None:
-    """Add new batches of changes to ``log`` and rework the ``history`` of their orders.
+    """Add unknown changes to ``log`` and rework the ``history`` of the orders they concern.
 
     The log keeps the changes that open no version, because a late change can make them open one.
     """
-    unlogged = _batch_numbers(changes) - _applied(log)
-    if unlogged or not log.exists:
-        log.append(_only(changes, unlogged), batches=sorted(_applied(log) | unlogged))
-    logged = sorted(_applied(log))
-    if not history.exists:
-        history.replace(corrections.header_versions(log.read()), batches=logged)
-    elif pending := _applied(log) - _applied(history):
-        orders = materialize(_only(log.read(), pending).select("order_number").distinct())
-        touched = history.holding(orders)
-        kept = touched.rows.join(orders, "order_number", "left_anti")
-        reworked = corrections.header_versions(log.read().join(orders, "order_number", "left_semi"))
-        history.rewrite(touched, kept.unionByName(reworked), batches=logged)
+    changes = changes.distinct()
+    log.append(changes.join(log.read(), "change_id", "left_anti") if log.exists else changes)
+    if not history.files:
+        history.replace(corrections.header_versions(log.read()))
+        return
+    orders = changes.select("order_number").distinct()
+    touched = history.holding(orders)
+    kept = join_by_order(touched.rows, orders, "left_anti")
+    reworked = corrections.header_versions(join_by_order(log.read(), orders, "left_semi"))
+    history.rewrite(touched, kept.unionByName(reworked))
 
 
 def _years_that_differ(old: DataFrame, new: DataFrame) -> list[int]:
@@ -80,14 +68,16 @@ def refresh_fact(
     numbers = batches.select("order_number").union(changes.select("order_number"))
     orders = materialize(numbers.dropna().distinct())
 
-    def corrected_orders(rows: DataFrame) -> DataFrame:
-        return rows.join(orders, "order_number", "left_semi")
+    def concerned(rows: DataFrame) -> DataFrame:
+        return join_by_order(rows, orders, "left_semi")
 
-    headers = corrections.apply_changes(corrections.unchanged(corrected_orders(headers)), changes)
-    lines = corrections.upsert_lines(corrections.unbatched(corrected_orders(lines)), batches)
-    fresh = materialize(join_sales(corrections.current_headers(headers), lines, calendar).fact())
-    years = _years_that_differ(corrected_orders(fact.read()), fresh)
+    headers = corrections.unchanged(materialize(concerned(headers)))
+    headers = materialize(corrections.current_headers(corrections.apply_changes(headers, changes)))
+    lines = corrections.unbatched(materialize(concerned(lines)))
+    lines = materialize(corrections.upsert_lines(lines, batches))
+    fresh = join_sales(headers, lines, calendar).fact()
+    years = _years_that_differ(concerned(fact.read()), fresh)
     if years:
         stale = fact.partitions(years)
-        kept = stale.rows.join(orders, "order_number", "left_anti")
+        kept = join_by_order(stale.rows, orders, "left_anti")
         fact.rewrite(stale, kept.unionByName(fresh.where(F.col("the_year").isin(years))))

@@ -12,7 +12,7 @@ from tillroll.functions.dates import day_text, parse_day
 from tillroll.functions.hashing import set_fingerprint
 from tillroll.functions.money import from_cents, to_cents
 from tillroll.operators.calendar import known_days, spelled_out
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import join_by_order, lookup
 from tillroll.operators.ordered import missing_runs
 from tillroll.operators.sales import sums
 from tillroll.sources.schemas import LINE_KEY
@@ -34,13 +34,13 @@ def _mismatched(tolerance: float) -> Column:
 
 def orphans(rows: DataFrame, partners: DataFrame) -> DataFrame:
     """The ``rows`` whose order number is on none of the ``partners``."""
-    return lookup(rows, _order_numbers(partners), ["order_number"], "left_anti")
+    return join_by_order(rows, _order_numbers(partners), "left_anti")
 
 
 def orders_with_item(headers: DataFrame, lines: DataFrame, item_id: str) -> DataFrame:
     """The headers that have a line of the item, whatever its quantity."""
     holders = _order_numbers(lines.where(F.col("item_id") == item_id))
-    return lookup(headers, holders, ["order_number"], "left_semi")
+    return join_by_order(headers, holders, "left_semi")
 
 
 def orders_off_calendar(headers: DataFrame, calendar: DataFrame) -> DataFrame:

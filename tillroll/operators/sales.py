@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import to_cents
 from tillroll.operators.calendar import join_calendar
+from tillroll.operators.joins import HotKeys, salted_join
 from tillroll.sources.schemas import CALENDAR_NUMBERS, FACT_COLUMNS
 
 # The lines on which a known item left the shop: neither returns nor voided lines.
@@ -92,26 +93,30 @@ class Sales(ABC):
 class _JoinedSales(Sales):
     orders: DataFrame
     lines: DataFrame
+    hot_headers: HotKeys
+    hot_lines: HotKeys
 
     def rows(self) -> DataFrame:
-        return self.lines.join(self.orders, "order_number")
+        on = ["order_number"]
+        return salted_join(self.lines, self.orders, on, "inner", self.hot_lines, self.hot_headers)
 
     def totals(self, *keys: str, **measures: Column) -> DataFrame:
         measures = measures or standard_measures()
-        line_keys = [key for key in keys if key in self.lines.columns and key != "order_number"]
+        on = ["order_number"]
         order_keys = [key for key in keys if key not in self.lines.columns]
+        splits_orders = not set(keys) <= {*on, *order_keys}
 
-        # Repeated headers become a weight, so that copies never multiply rows in the join.
-        orders = self.orders.groupBy("order_number", *order_keys).agg(F.count("*").alias("copies"))
+        # Repeated headers become a weight, so that copies never multiply rows in the join. Both
+        # sides grow with the data, so neither is to be broadcast or held in a hash table.
+        orders = self.orders.groupBy(*on, *order_keys).agg(F.count("*").alias("copies"))
+        orders = orders.hint("merge")
         lines = self.lines.withColumns(measures)
-        if not line_keys:
-            lines = lines.groupBy("order_number").agg(*sums(*measures))
-        # Both sides grow with the data. A merge join spills, and adaptive execution splits the
-        # lines of a hot order where they could not be summed beforehand.
-        weighted = lines.join(orders.hint("merge"), "order_number").select(
-            *keys, *((F.col(name) * F.col("copies")).alias(name) for name in measures)
-        )
-        if "order_number" in keys and not line_keys:
+        if splits_orders:
+            joined = salted_join(lines, orders, on, "inner", self.hot_lines)
+        else:
+            joined = lines.groupBy(*on).agg(*sums(*measures)).join(orders, on)
+        weighted = joined.selectExpr(*keys, *(f"{name} * copies AS {name}" for name in measures))
+        if "order_number" in keys and not splits_orders:
             return weighted
         return weighted.groupBy(*keys).agg(*sums(*measures))
 
@@ -148,7 +153,12 @@ class _FactSales(Sales):
 
 def join_sales(headers: DataFrame, lines: DataFrame, calendar: DataFrame) -> Sales:
     """The sales of the three recorded tables."""
-    return _JoinedSales(join_calendar(headers, calendar), lines)
+    return _JoinedSales(
+        join_calendar(headers, calendar),
+        lines,
+        HotKeys(headers, "order_number", spread_by=["date_id"]),
+        HotKeys(lines, "order_number", spread_by=["row_num"]),
+    )
 
 
 def fact_sales(fact: DataFrame) -> Sales:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import bottom_sketch, set_fingerprint, smallest
-from tillroll.operators.joins import lookup, matching_pairs
+from tillroll.operators.joins import join_by_order, lookup, matching_pairs
 from tillroll.sources.workspace import materialize
 
 _SKETCH_SIZE = 6
@@ -76,7 +76,7 @@ def similar_orders(
     carrier bag in every basket links nothing. Candidates are then verified exactly.
     """
     long_enough = entries.groupBy("order_number").count().where(F.col("count") >= min_items)
-    members = materialize(lookup(entries, long_enough, ["order_number"], "left_semi").distinct())
+    members = materialize(join_by_order(entries, long_enough, "left_semi").distinct())
     contents = (
         members.groupBy("order_number")
         .agg(set_fingerprint("item_id").alias("content"), F.count("*").alias("size"))

@@ -57,6 +57,14 @@ def apply_header_changes(
     return _replay(job, ["header_changes"], spark, data_dir, out, deliveries, by_batch)
 
 
+def order_header_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int | None = None
+) -> DataFrame:
+    """Keep every version of the changed headers, to look up what an order said at a given time."""
+    job, by_batch = landing.keep_header_history, F.col("batch_no")
+    return _replay(job, ["header_changes"], spark, data_dir, out_dir, deliveries, by_batch)
+
+
 def land_line_feed_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import day_text
 from tillroll.functions.money import from_cents, to_cents
 from tillroll.operators.corrections import current_headers, unchanged
-from tillroll.operators.maintenance import merge_header_changes
+from tillroll.operators.maintenance import merge_header_changes, merge_header_history
 from tillroll.sources.delivered import ACCEPTED, LINE_FILES, SKIPPED, locate_text, number_lines
 from tillroll.sources.schemas import HEADER, LINE, no_rows
 from tillroll.sources.table import Table
@@ -16,6 +16,10 @@ from tillroll.streaming.sinks import append_once, drain, start_appending, wait_f
 CURRENT_HEADERS = "current_headers"
 
 _LEDGER = "file_name string, skipped bigint, accepted bigint, rejected bigint, amount double"
+_HISTORY = (
+    "change_id bigint, order_number string, location_id string, date_id string, cancelled boolean, "
+    "version_no int, valid_from timestamp_ntz, valid_to timestamp_ntz"
+)
 
 
 def _control_totals(parsed: DataFrame) -> DataFrame:
@@ -86,3 +90,15 @@ def follow_header_changes(spark: SparkSession, inbox: str, out_dir: str) -> Data
 
     drain(read_inbox(spark, inbox, "header_changes"), out_dir, CURRENT_HEADERS, store)
     return current_headers(headers.read())
+
+
+def keep_header_history(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame:
+    """Merge the changes that land in ``<inbox>/header_changes`` into a table of versions."""
+    history = Table(spark, f"{out_dir}/header_history").create(_HISTORY)
+    log = Table(spark, f"{out_dir}/header_change_log")
+
+    def store(changes: DataFrame, _batch_id: int) -> None:
+        merge_header_history(history, log, changes)
+
+    drain(read_inbox(spark, inbox, "header_changes"), out_dir, "header_history", store)
+    return history.read()
