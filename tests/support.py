@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -39,6 +40,32 @@ def write_data(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def calendar_row(day: date, text: str | None = None) -> tuple:
+    """The correct calendar row of a day, worked out in plain Python."""
+    return (
+        text or day.isoformat(),
+        day.year * 100 + day.month,
+        day.year,
+        day.month,
+        day.day,
+        day.isoweekday(),
+        day.isocalendar().week,
+        (day.month + 2) // 3,
+        min((day.day + 9) // 10, 3),
+        1 if day.day <= 15 else 2,
+    )
+
+
+def calendar_rows(*years: int) -> list[tuple]:
+    ordinals = (range(date(y, 1, 1).toordinal(), date(y + 1, 1, 1).toordinal()) for y in years)
+    return [calendar_row(date.fromordinal(day)) for year in ordinals for day in year]
+
+
+def line(order: str | None, row: int, item: str | None, amount: float, quantity: int = 1) -> tuple:
+    """An order line whose price agrees with its amount."""
+    return order, row, item, quantity, amount / quantity if quantity else 0.0, float(amount)
+
+
 def duck(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:

@@ -4,6 +4,7 @@ Every query here processes the files that have arrived and then stops. Its check
 its tables, so calling the job again with the same output folder resumes it.
 """
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from tillroll.sources.schemas import no_rows
 from tillroll.sources.table import Table
 
 _CLOSING_BATCH = "spark.sql.streaming.noDataMicroBatches.enabled"
+_STARTING = threading.Lock()
 
 
 def _start(
@@ -24,13 +26,18 @@ def _start(
     Spark can close a run with an empty batch that acts on the last watermark. That is only worth
     its cost where the watermark releases output; old state is dropped by the next run anyway.
     """
+    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     settings = stream.sparkSession.conf
-    before = settings.get(_CLOSING_BATCH)
-    settings.set(_CLOSING_BATCH, closing_batch)
-    try:
-        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        settings.set(_CLOSING_BATCH, before)
+    with _STARTING:
+        before = settings.get(_CLOSING_BATCH, None)
+        settings.set(_CLOSING_BATCH, closing_batch)
+        try:
+            return writer.start()
+        finally:
+            if before is None:
+                settings.unset(_CLOSING_BATCH)
+            else:
+                settings.set(_CLOSING_BATCH, before)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
