@@ -14,8 +14,17 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll import catalog
+from tillroll.sizing import BROADCAST_BYTES, TASK_BYTES
 from tillroll.sources.schemas import SCHEMAS
 
+# Makes small tables take the paths of large ones: salted keys, shuffled joins and many blocks.
+AS_IF_LARGE = {
+    TASK_BYTES: "1k",
+    BROADCAST_BYTES: -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 4,
+}
+
 
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -4,21 +4,12 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 from tillroll import catalog
-from tillroll.operators.joins import HOT_KEY_ROWS
 
 JOBS = catalog.jobs()
 EXACT_JOBS = [name for name in JOBS if catalog.has_sql(name)]
 
-# Makes small tables take the paths of large ones: salted keys, shuffled joins and many blocks.
-AS_IF_LARGE = {
-    HOT_KEY_ROWS: 50,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.coalescePartitions.enabled": False,
-    "spark.sql.shuffle.partitions": 4,
-}
-
 
 def check_selected_jobs(request, spark, data_dir: str) -> dict[str, Future]:
     """Check the jobs of a test class side by side; one at a time, they leave most cores idle."""
@@ -38,7 +29,8 @@ def check_selected_jobs(request, spark, data_dir: str) -> dict[str, Future]:
 
 class TestSampleTables:
     @pytest.fixture(scope="class")
-    def checks(self, request, spark, sample_dir):
+    @classmethod
+    def checks(cls, request, spark, sample_dir):
         return check_selected_jobs(request, spark, sample_dir)
 
     @pytest.mark.parametrize("name", EXACT_JOBS)
@@ -48,7 +40,8 @@ class TestSampleTables:
 
 class TestAwkwardTables:
     @pytest.fixture(scope="class")
-    def checks(self, request, spark, awkward_dir):
+    @classmethod
+    def checks(cls, request, spark, awkward_dir):
         with settings(spark, AS_IF_LARGE):
             return check_selected_jobs(request, spark, awkward_dir)
 
@@ -59,7 +52,8 @@ class TestAwkwardTables:
 
 class TestEmptyTables:
     @pytest.fixture(scope="class")
-    def checks(self, request, spark, empty_dir):
+    @classmethod
+    def checks(cls, request, spark, empty_dir):
         return check_selected_jobs(request, spark, empty_dir)
 
     @pytest.mark.parametrize("name", JOBS)

@@ -1,6 +1,7 @@
-"""Strict readers for the fields of delivered text lines. Each gives null for unusable text.
+"""Text as people and tills write it.
 
-Spark's own casts are too lenient here: they take tabs, "NaN", "1d" and hexadecimal floats.
+The readers give null for unusable text. Spark's own casts are too lenient for that: they take
+tabs, "NaN", "1d" and hexadecimal floats.
 """
 
 from pyspark.sql import Column
@@ -10,6 +11,13 @@ from tillroll.functions.money import is_finite
 
 _INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
 _DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_ASCII = "".join(map(chr, range(ord("!"), ord("~") + 1)))
+_FULL_WIDTH = "".join(map(chr, range(ord("！"), ord("～") + 1)))
+
+
+def fold_code(code: Column) -> Column:
+    """A code without the usual slips in typing it: blanks, lower case and full-width letters."""
+    return F.upper(F.translate(F.regexp_replace(code, r"[\s\p{Z}]", ""), _FULL_WIDTH, _ASCII))
 
 
 def parse_text(text: Column) -> Column:

@@ -7,9 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import day_literal
+from tillroll.functions.dates import day_literal, day_text
 from tillroll.functions.money import is_finite
-from tillroll.operators.sales import Sales, sums
+from tillroll.operators.sales import Sales
+from tillroll.sources.schemas import LINE
 from tillroll.sources.workspace import materialize
 
 # Items and locations are too many to be features; each is stood in for by its discount rate.
@@ -26,7 +27,7 @@ _BANDS = {
 
 
 def _banded_lines(sales: Sales, cutoff: date, tolerance: float) -> DataFrame:
-    """Count the ``lines`` that look alike. Those to be scored stay apart by their ``identity``."""
+    """The features and the ``label`` of each line. Only those to be scored have an ``identity``."""
     usable = (F.col("quantity") > 0) & is_finite(F.col("price")) & is_finite(F.col("amount"))
     label = (F.col("price") * F.col("quantity") - F.col("amount") > tolerance).cast("int")
     bands = (
@@ -34,13 +35,9 @@ def _banded_lines(sales: Sales, cutoff: date, tolerance: float) -> DataFrame:
         for name, (value, steps) in _BANDS.items()
     )
     later = F.col("day") >= day_literal(cutoff)
-    identity = F.when(later, F.struct("order_number", "row_num", "date_id"))
-    return (
-        sales.where_lines(usable)
-        .rows()
-        .groupBy(*_RATED, *bands, label.alias("label"), identity.alias("identity"))
-        .agg(F.count("*").alias("lines"))
-    )
+    identity = F.when(later, F.struct("order_number", "row_num", "day"))
+    lines = sales.where_lines(usable).rows(*LINE.names, "location_id", "day")
+    return lines.select(*_RATED, *bands, label.alias("label"), identity.alias("identity"))
 
 
 def _features(overall: float, own_label: Column | None = None) -> list[Column]:
@@ -60,15 +57,15 @@ def _features(overall: float, own_label: Column | None = None) -> list[Column]:
 
 
 def _rates(history: DataFrame, key: str) -> DataFrame:
-    hits = F.sum(F.col("label") * F.col("lines")).alias(f"{key}_hits")
-    return materialize(history.groupBy(key).agg(hits, F.sum("lines").alias(f"{key}_lines")))
+    counts = F.sum("label").alias(f"{key}_hits"), F.count("*").alias(f"{key}_lines")
+    return materialize(history.groupBy(key).agg(*counts))
 
 
 def _fit(history: DataFrame, overall: float) -> Column:
     """Fit the regression and return it as an expression, which scores without leaving codegen."""
     features = F.array(*_features(overall, F.col("label"))).alias("features")
-    cells = materialize(history.groupBy(features, "label").agg(*sums("lines")))
-    regression = LogisticRegression(weightCol="lines", regParam=1e-4, maxIter=25, tol=1e-4)
+    cells = materialize(history.groupBy(features, "label").count())
+    regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=25, tol=1e-4)
     model = regression.fit(cells.withColumn("features", array_to_vector("features")))
     terms = zip(_features(overall), model.coefficients.toArray().tolist())
     log_odds = sum((feature * weight for feature, weight in terms), F.lit(model.intercept))
@@ -79,20 +76,16 @@ def score_discounts(sales: Sales, cutoff: date, tolerance: float) -> DataFrame:
     """Fit a logistic regression to the lines before ``cutoff`` and score all later ones."""
     lines = materialize(_banded_lines(sales, cutoff, tolerance))
     history = lines.where("identity IS NULL")
-    seen = dict(history.groupBy("label").agg(F.sum("lines")).collect())
+    seen = dict(history.groupBy("label").count().collect())
     overall = (seen.get(1, 0) + 1) / (sum(seen.values()) + 2)
     for key in _RATED:
         lines = lines.join(_rates(history, key), key, "left")
     score = _fit(lines.where("identity IS NULL"), overall) if len(seen) == 2 else F.lit(overall)
-    return (
-        lines.where("identity IS NOT NULL")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "lines")))
-        .select(
-            "identity.order_number",
-            "identity.row_num",
-            *_RATED,
-            "identity.date_id",
-            F.col("label").cast("boolean").alias("discounted"),
-            score.alias("score"),
-        )
+    return lines.where("identity IS NOT NULL").select(
+        "identity.order_number",
+        "identity.row_num",
+        *_RATED,
+        day_text(F.col("identity.day")).alias("date_id"),
+        F.col("label").cast("boolean").alias("discounted"),
+        score.alias("score"),
     )

@@ -1,65 +1,55 @@
-"""One trustworthy row per line key, and a reason for every row that is left out."""
+"""One trustworthy row per line key, and a reason for every row that is left out.
+
+Both functions collapse identical rows into one with their number of ``copies``, and add a
+``reason`` that is null for the rows that can be used. So every input row is accounted for.
+"""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_text, parse_day
-from tillroll.operators.joins import HotKeys, join_by_order, salted_join
-from tillroll.sources.schemas import LINE_KEY, SALES_COLUMNS
-from tillroll.sources.workspace import materialize
-
-
-class Cleaned(NamedTuple):
-    """The clean lines with their header, and the rejected input rows with a ``reason``."""
-
-    lines: DataFrame
-    rejected_headers: DataFrame
-    rejected_lines: DataFrame
-
-
-def _collapse(rows: DataFrame, key: Sequence[str], conflict: str) -> DataFrame:
-    """One row per key, with a column ``conflict`` that tells whether its rows differ."""
-    content = F.struct(*(name for name in rows.columns if name not in key))
-    return (
-        rows.groupBy(*key)
-        .agg(F.min(content).alias("lowest"), F.max(content).alias("highest"))
-        .select(*key, "lowest.*", (F.col("lowest") != F.col("highest")).alias(conflict))
-    )
-
-
-def clean_order_lines(headers: DataFrame, lines: DataFrame) -> Cleaned:
-    """Collapse repeats, and reject keys whose rows disagree and lines without a usable header."""
-    no_key, day = F.isnull("order_number"), parse_day(F.col("date_id"))
-    dated = headers.withColumn("date_id", day_text(day)).dropna(subset=["order_number", "date_id"])
-    orders = materialize(_collapse(dated, ["order_number"], "header_conflict"))
-    line_reason = (
-        F.when(F.col("line_conflict"), "conflicting_lines")
-        .when(F.col("header_conflict"), "conflicting_headers")
-        .when(F.isnull("header_conflict"), "no_usable_header")
-    )
-    hot = HotKeys(lines, "order_number")
-    keys = _collapse(lines.where(~no_key), LINE_KEY, "line_conflict")
-    placed = salted_join(keys, orders, ["order_number"], "left", hot)
-    judged = materialize(placed.select(*SALES_COLUMNS, line_reason.alias("reason")))
-
-    header_reason = (
-        F.when(no_key, "null_order_number")
-        .when(day.isNull(), "bad_date")
-        .when(F.col("header_conflict"), "conflicting_headers")
-    )
-    conflicts = orders.where("header_conflict").select("order_number", "header_conflict")
-    rejected_headers = join_by_order(headers, conflicts, "left").select(
-        *headers.columns, header_reason.alias("reason")
+from tillroll.operators.joins import HotKeys, as_build_side, salted_join
+from tillroll.sources.schemas import HEADER, LINE_KEY, ORDER_KEY, SALES_COLUMNS
+
+
+def _variants(rows: DataFrame, key: Sequence[str], hot_orders: HotKeys) -> DataFrame:
+    """The distinct rows with their ``copies``, and ``conflict`` set where a key has several."""
+    variants = hot_orders.gather(rows).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    hot_keys = HotKeys(rows, key)
+    if hot_orders.hashes and hot_keys.hashes:
+        conflicts = variants.groupBy(*key).agg((F.count("*") > 1).alias("conflict"))
+        return salted_join(variants, conflicts.where("conflict"), key, "left", hot_keys)
+    # Order numbers all start alike, so their hash sorts much faster than their text.
+    same_key = Window.partitionBy(F.xxhash64(*key), *key)
+    return variants.withColumn("conflict", F.count("*").over(same_key) > 1)
+
+
+def judge_headers(headers: DataFrame) -> DataFrame:
+    """Pad the dates, and reject headers without a key or day and orders whose headers differ."""
+    padded = day_text(parse_day(F.col("date_id")))
+    flaw = F.when(F.isnull("order_number"), "null_order_number").when(padded.isNull(), "bad_date")
+    checked = headers.withColumns(
+        {"date_id": F.coalesce(padded, "date_id"), "flaw": flaw.otherwise("")}
     )
-    bad_keys = judged.where("reason IS NOT NULL").select(*LINE_KEY, "reason")
-    rejected_lines = salted_join(lines, bad_keys, LINE_KEY, "inner", hot).unionByName(
-        lines.where(no_key).withColumn("reason", F.lit("null_order_number"))
+    # With the flaw in the key, a header that is rejected anyway cannot contradict a sound one.
+    variants = _variants(checked, [*ORDER_KEY, "flaw"], HotKeys(headers))
+    reason = F.when(F.col("flaw") != "", F.col("flaw")).when(
+        F.col("conflict"), "conflicting_headers"
     )
-    return Cleaned(
-        judged.where("reason IS NULL").drop("reason"),
-        rejected_headers.where("reason IS NOT NULL"),
-        rejected_lines,
+    return variants.select(*HEADER.names, "copies", reason.alias("reason"))
+
+
+def judge_lines(lines: DataFrame, clean_headers: DataFrame) -> DataFrame:
+    """Add the location and date, and reject keys whose lines differ and lines with no header."""
+    hot_orders = HotKeys(lines)
+    variants = _variants(lines, LINE_KEY, hot_orders)
+    headers = as_build_side(clean_headers, clean_headers)
+    reason = (
+        F.when(F.isnull("order_number"), "null_order_number")
+        .when(F.col("conflict"), "conflicting_lines")
+        .when(F.isnull("date_id"), "no_usable_header")
     )
+    placed = salted_join(variants, headers, ORDER_KEY, "left", hot_orders)
+    return placed.select(*SALES_COLUMNS, "copies", reason.alias("reason"))

@@ -7,9 +7,10 @@ therefore give the same rows however the corrections are split up or ordered.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import HotKeys, join_by_order, salted_join
+from tillroll.operators.joins import join_stored
 from tillroll.operators.ordered import OrderedGroups, following, previous, running_sum
-from tillroll.sources.schemas import HEADER, LINE_KEY
+from tillroll.sources.schemas import HEADER, LINE_KEY, ORDER_KEY
+from tillroll.sources.workspace import materialize
 
 
 def unbatched(lines: DataFrame) -> DataFrame:
@@ -21,8 +22,8 @@ def upsert_lines(lines: DataFrame, batches: DataFrame) -> DataFrame:
     """Keep, for each line key, all rows of its highest ``batch_no``. Rows without a key stay."""
     rows = lines.unionByName(batches)
     corrected = rows.where("batch_no IS NOT NULL")
-    newest = corrected.groupBy(*LINE_KEY).agg(F.max("batch_no").alias("top"))
-    judged = salted_join(rows, newest, LINE_KEY, "left", HotKeys(rows, "order_number"))
+    newest = materialize(corrected.groupBy(*LINE_KEY).agg(F.max("batch_no").alias("top")))
+    judged = join_stored(rows, newest, LINE_KEY, "left")
     return judged.where("top IS NULL OR batch_no = top").drop("top")
 
 
@@ -45,9 +46,9 @@ def apply_changes(headers: DataFrame, changes: DataFrame) -> DataFrame:
     rows = headers.unionByName(changes.where("order_number IS NOT NULL").select(*headers.columns))
     version = F.struct("changed_at", "change_id", "cancelled", "location_id", "date_id")
     changed = rows.where("change_id IS NOT NULL")
-    winners = changed.groupBy("order_number").agg(F.max(version).alias("latest"))
-    numbers = changed.select("order_number").distinct()
-    untouched = join_by_order(headers.where("change_id IS NULL"), numbers, "left_anti")
+    winners = materialize(changed.groupBy("order_number").agg(F.max(version).alias("latest")))
+    recorded = headers.where("change_id IS NULL")
+    untouched = join_stored(recorded, winners.select(*ORDER_KEY), ORDER_KEY, "left_anti")
     return untouched.unionByName(winners.select("order_number", "latest.*"))
 
 

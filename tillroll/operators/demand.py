@@ -1,11 +1,13 @@
-"""Weekly demand per item. Weeks without sales are accounted for without being generated."""
+"""Demand per item. Days and weeks without sales are accounted for without being generated."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import week_index
+from tillroll.functions.dates import day_text, week_index
 from tillroll.functions.money import wide
+from tillroll.operators.joins import lookup
 from tillroll.operators.sales import Sales, sums
+from tillroll.sources.workspace import materialize
 
 
 def _weekly_units(sales: Sales) -> DataFrame:
@@ -57,3 +59,39 @@ def smoothed_rate(sales: Sales, alpha: float) -> DataFrame:
         F.sum(F.col("weight") * F.col("gap")).alias("demand_interval"),
     )
     return items.withColumn("weekly_rate", F.col("demand_size") / F.col("demand_interval"))
+
+
+def suspected_stockouts(sales: Sales, min_expected_lines: int) -> DataFrame:
+    """The pauses in an item's sales at a location that the location's trade makes implausible.
+
+    Time is measured in the lines that the location sold, so closures and quiet weeks raise no
+    alarm. A pause is expected to hold the item's usual share of these lines, which is its share
+    from its first sale day there to its last.
+    """
+    shelf = ["location_id", "item_id"]
+    daily = materialize(sales.sold().at_known_locations().totals(*shelf, "day", lines=F.lit(1)))
+    trade = F.sum("lines").over(Window.partitionBy("location_id").orderBy("day"))
+    clock = (
+        daily.groupBy("location_id", "day")
+        .agg(*sums("lines"))
+        .withColumns({"opens": trade - F.col("lines"), "closes": trade})
+        .drop("lines")
+    )
+    in_order = Window.partitionBy(*shelf).orderBy("day")
+    lifetime = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pauses = lookup(daily, clock, ["location_id", "day"]).select(
+        *shelf,
+        F.date_add(F.lag("day").over(in_order), 1).alias("first_day"),
+        F.date_sub("day", 1).alias("last_day"),
+        (F.col("opens") - F.lag("closes").over(in_order)).alias("location_lines"),
+        F.sum("lines").over(lifetime).alias("own"),
+        (F.max("closes").over(lifetime) - F.min("opens").over(lifetime)).alias("all"),
+    )
+    missed = wide("location_lines") * wide("own")
+    return pauses.where(missed >= wide("all") * min_expected_lines).select(
+        *shelf,
+        day_text(F.col("first_day")).alias("first_date"),
+        day_text(F.col("last_day")).alias("last_date"),
+        "location_lines",
+        (missed.cast("double") / F.col("all")).alias("expected_lines"),
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.baskets import MAX_PACKED_LINES, Baskets, explode_pairs
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import join_stored, lookup
 from tillroll.sources.workspace import materialize
 
 
@@ -91,7 +91,7 @@ def frequent_itemsets(
     min_baskets = max(min_baskets, math.ceil(total * Fraction(str(min_share))))
     # An item is in no more baskets than it has lines, which rules out most items at once.
     hopeful = materialize(entries.groupBy("item_id").count().where(F.col("count") >= min_baskets))
-    baskets = Baskets.of(entries.join(hopeful, "item_id", "left_semi"), max_packed_lines)
+    baskets = Baskets.of(join_stored(entries, hopeful, ["item_id"], "left_semi"), max_packed_lines)
 
     singles = baskets.item_counts.where(F.col("baskets") >= min_baskets)
     larger = reduce(DataFrame.union, _grow(baskets, min_baskets))

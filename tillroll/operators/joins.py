@@ -1,104 +1,128 @@
 """Joins that stay spread over the cluster when one key holds a large part of the rows.
 
-Stored tables are cheap to sample, so their hot keys are found and salted (``salted_join``). For
+Stored tables are cheap to sample, so their hot keys are found and salted (``join_stored``). For
 rows that are expensive to compute twice, the splitting is left to adaptive execution (``lookup``).
+The sample only chooses a plan: every plan gives the same rows.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import shuffle_partitions
+from tillroll.sizing import estimated_rows, fits_broadcast, fits_tasks, shuffle_partitions
+from tillroll.sources.schemas import ORDER_KEY
 
-# The session setting for the number of rows from which a key counts as hot.
-HOT_KEY_ROWS = "spark.tillroll.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 250_000
-_SAMPLED_PER_HOT_KEY = 100
+_SAMPLED_ROWS_PER_TASK = 200
+_MIN_SAMPLED_FRACTION = 1e-5
+# A key that is sampled less often than this may have been drawn by chance.
+_MIN_SIGHTINGS = 10
 _MAX_HOT_KEYS = 1000
-# Inputs with fewer stored bytes than this, per row of a hot key, are too small to be worth a look.
-_BYTES_WORTH_SAMPLING = 32
+_SALTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``key``, null included, that are too frequent in ``rows`` for one task.
-
-    ``spread_by`` names the columns that tell the rows of such a key apart; by default all do.
-    """
+    """The values of ``key``, null included, that hold over half a task's fair share of ``rows``."""
 
     rows: DataFrame
-    key: str
-    spread_by: Sequence[str] = ()
+    key: Sequence[str] = ORDER_KEY
 
     @cached_property
-    def values(self) -> frozenset:
-        """The hottest keys, estimated from a sample on first use. A miss only costs time."""
-        threshold = int(self.rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-        size = self.rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        if size < threshold * _BYTES_WORTH_SAMPLING:
+    def hashes(self) -> frozenset[int]:
+        """The hashes of the hottest keys, estimated from a sample on first use."""
+        if fits_tasks(self.rows):
             return frozenset()
-        fraction = min(1.0, _SAMPLED_PER_HOT_KEY / threshold)
-        counts = self.rows.select(self.key).sample(fraction, seed=0).groupBy(self.key).count()
-        hot = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-        return frozenset(value for value, _ in hot.take(_MAX_HOT_KEYS))
+        tasks = shuffle_partitions(self.rows.sparkSession)
+        wanted = _SAMPLED_ROWS_PER_TASK * tasks / estimated_rows(self.rows)
+        sample = self.rows.sample(min(1.0, max(wanted, _MIN_SAMPLED_FRACTION)), seed=0)
+        counts = sample.select(F.xxhash64(*self.key).alias("hash")).rollup("hash").count()
+        commonest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
+        threshold = max(commonest.pop(None, 0) / (2 * tasks), _MIN_SIGHTINGS)
+        return frozenset(key for key, sightings in commonest.items() if sightings > threshold)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Partition ``rows`` by the key, so that groupings and joins on it share one shuffle.
+
+        If a key is hot the rows stay put, and each grouping combines them before it shuffles.
+        """
+        return rows if self.hashes else rows.repartition(*self.key)
+
+
+def as_build_side(rows: DataFrame, sized_like: DataFrame) -> DataFrame:
+    """Mark the smaller side of a join of two large tables.
+
+    It goes into hash tables, which saves sorting both sides, if the shuffle partitions can hold
+    ``sized_like``. Otherwise the join sorts and merges, which spills safely at any size.
+    """
+    fits = fits_tasks(sized_like, shuffle_partitions(rows.sparkSession))
+    return rows.hint("shuffle_hash" if fits else "merge")
+
 
-    def salt(self, salts: int) -> Column:
-        """A row's salt. The partition separates exact copies, and is the same on a retry."""
-        return F.pmod(
-            F.hash(F.spark_partition_id(), *(self.spread_by or self.rows.columns)), F.lit(salts)
-        )
+def _left_columns_first(joined: DataFrame, left: DataFrame) -> DataFrame:
+    return joined.select(*dict.fromkeys([*left.columns, *joined.columns]))
 
 
-def _is_among(key: str, values: frozenset) -> Column:
-    listed = F.col(key).isin(sorted(values - {None}))
-    return listed | F.isnull(key) if None in values else listed
+def _salted(
+    rows: DataFrame, on: Sequence[str], dealt: frozenset[int], copied: frozenset[int]
+) -> DataFrame:
+    """Add ``_salt``: any one for a ``dealt`` key, all of them for a ``copied`` key, or else 0."""
+    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    key_hash = F.xxhash64(*on)
+    # The partition separates exact copies. Unlike a random number, it is the same on a retry.
+    own_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    choices = (
+        F.when(key_hash.isin(sorted(dealt)), F.array(own_salt))
+        .when(key_hash.isin(sorted(copied)), F.sequence(F.lit(0), F.lit(salts - 1)))
+        .otherwise(F.lit([0]))
+    )
+    return rows.withColumn("_salt", choices).withColumn("_salt", F.explode("_salt"))
 
 
 def salted_join(
     left: DataFrame,
     right: DataFrame,
     on: Sequence[str],
-    how: str,
-    hot_left: HotKeys,
+    how: str = "inner",
+    hot_left: HotKeys | None = None,
     hot_right: HotKeys | None = None,
 ) -> DataFrame:
     """``left.join(right, on, how)``, with the rows of each hot key dealt out over many tasks.
 
-    Their partners are copied to all these tasks. ``how`` must keep no unmatched right rows, and
-    only an inner join can have ``hot_right``, for the same key column.
+    Their partners are copied to all these tasks. ``how`` must therefore keep no unmatched right
+    rows, and only an inner join can have ``hot_right``.
     """
-    if hot_right and how != "inner":
-        raise ValueError("copying left rows would repeat them in any but an inner join")
-    spread_left = hot_left.values
-    spread_right = hot_right.values - spread_left if hot_right else frozenset()
-    if not spread_left and not spread_right:
+    if how not in (("inner",) if hot_right else ("inner", "left", "left_semi", "left_anti")):
+        raise ValueError(f"a salted {how} join would repeat the copied rows")
+    dealt_left = hot_left.hashes if hot_left else frozenset()
+    dealt_right = hot_right.hashes - dealt_left if hot_right else frozenset()
+    if not dealt_left and not dealt_right:
         return _left_columns_first(left.join(right, list(on), how), left)
-
-    salts = 4 * shuffle_partitions(left.sparkSession)
-
-    def salted(rows: DataFrame, hot: HotKeys, spread: frozenset, copied: frozenset) -> DataFrame:
-        choice = F.when(_is_among(hot_left.key, copied), F.sequence(F.lit(0), F.lit(salts - 1)))
-        if spread:
-            choice = choice.when(_is_among(hot.key, spread), F.array(hot.salt(salts)))
-        listed = rows.withColumn("_salt", choice.otherwise(F.lit([0])))
-        return listed.withColumn("_salt", F.explode("_salt"))
-
-    joined = salted(left, hot_left, spread_left, spread_right).join(
-        salted(right, hot_right, spread_right, spread_left), [*on, "_salt"], how
+    joined = _salted(left, on, dealt_left, dealt_right).join(
+        _salted(right, on, dealt_right, dealt_left), [*on, "_salt"], how
     )
     return _left_columns_first(joined.drop("_salt"), left)
 
 
-def join_by_order(rows: DataFrame, per_order: DataFrame, how: str = "inner") -> DataFrame:
-    """``salted_join`` of stored rows with something that has one row per order number."""
-    return salted_join(rows, per_order, ["order_number"], how, HotKeys(rows, "order_number"))
+def join_stored(
+    rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join stored ``rows`` with at most one row ``per_key``: broadcast if small, or else salted."""
+    if fits_broadcast(per_key):
+        return _left_columns_first(rows.join(F.broadcast(per_key), list(on), how), rows)
+    return salted_join(rows, as_build_side(per_key, per_key), on, how, HotKeys(rows, on))
 
 
-def _left_columns_first(joined: DataFrame, left: DataFrame) -> DataFrame:
-    return joined.select(*dict.fromkeys([*left.columns, *joined.columns]))
+def thin_out(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows that match none of the stored keys ``wanted``, if that takes no shuffle.
+
+    This only saves work for a later step that ignores such rows anyway.
+    """
+    if not fits_broadcast(wanted):
+        return rows
+    return _left_columns_first(rows.join(F.broadcast(wanted), wanted.columns, "left_semi"), rows)
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -113,53 +137,3 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "i
         per_key.withColumn("_hash", key_hash), ["_hash", *on], how
     )
     return _left_columns_first(joined.drop("_hash"), rows)
-
-
-def tile_pairs(tiles: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Bring every two tiles of a group together once, and every tile together with itself.
-
-    ``tiles`` has the ``group`` columns, ``tile`` (from 0), the group's ``tile_count`` and an array
-    ``members``. The result has ``tile_a <= tile_b`` with ``members_a`` and ``members_b``.
-    """
-    first = tiles.select(
-        *group,
-        F.col("tile").alias("tile_a"),
-        F.explode(F.sequence("tile", F.col("tile_count") - 1)).alias("tile_b"),
-        F.col("members").alias("members_a"),
-    )
-    second = tiles.select(
-        *group,
-        F.explode(F.sequence(F.lit(0), "tile")).alias("tile_a"),
-        F.col("tile").alias("tile_b"),
-        F.col("members").alias("members_b"),
-    )
-    return first.join(second, [*group, "tile_a", "tile_b"])
-
-
-def matching_pairs(
-    rows: DataFrame, signature: Sequence[str], member: str, tile_size: int = 512
-) -> DataFrame:
-    """The members that share a signature, as ``signature`` columns and ``a < b``.
-
-    For signatures that only matches share, so that the pairs are the wanted result. Members that
-    are alone cost nothing, and many copies are cut into tiles that meet in different tasks.
-    """
-    shared = (
-        rows.groupBy(*signature)
-        .count()
-        .where("count > 1")
-        .select(*signature, F.ceil(F.col("count") / tile_size).cast("int").alias("tile_count"))
-    )
-    tiles = (
-        lookup(rows, shared, signature)
-        .groupBy(*signature, "tile_count", F.pmod(F.hash(member), "tile_count").alias("tile"))
-        .agg(F.collect_list(member).alias("members"))
-    )
-    return (
-        tile_pairs(tiles, signature)
-        .repartition(shuffle_partitions(rows.sparkSession), *signature, "tile_a", "tile_b")
-        .withColumn("a", F.explode("members_a"))
-        .withColumn("b", F.explode("members_b"))
-        .where("tile_a < tile_b OR a < b")
-        .select(*signature, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    )

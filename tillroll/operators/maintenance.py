@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import corrections
-from tillroll.operators.joins import join_by_order
-from tillroll.operators.sales import join_sales
-from tillroll.sources.schemas import LINE_KEY
-from tillroll.sources.table import Table
-from tillroll.sources.workspace import materialize
+from tillroll.operators.joins import join_stored
+from tillroll.operators.restatement import CorrectedOrders
+from tillroll.sources.schemas import LINE_KEY, ORDER_KEY
+from tillroll.sources.table import Portion, Table
+
+
+def _holding(table: Table, keys: DataFrame) -> Portion:
+    """The files in which some row matches a row of ``keys``; only key columns are scanned."""
+    located = table.locate(*keys.columns)
+    return table.files(join_stored(located, keys.distinct(), keys.columns, "left_semi"))
 
 
 def merge_line_batches(table: Table, batches: DataFrame) -> None:
@@ -22,14 +27,14 @@ def merge_line_batches(table: Table, batches: DataFrame) -> None:
     if not pending:
         return
     batches = batches.where(F.col("batch_no").isin(sorted(pending)))
-    touched = table.holding(batches.select(*LINE_KEY))
+    touched = _holding(table, batches.select(*LINE_KEY))
     merged = corrections.upsert_lines(touched.rows, batches)
     table.rewrite(touched, merged, batches=sorted(applied | pending))
 
 
 def merge_header_changes(table: Table, changes: DataFrame) -> None:
     """Apply inserts, updates and cancellations to a header table."""
-    touched = table.holding(changes.select("order_number"))
+    touched = _holding(table, changes.select(*ORDER_KEY))
     table.rewrite(touched, corrections.apply_changes(touched.rows, changes))
 
 
@@ -40,13 +45,13 @@ def merge_header_history(history: Table, log: Table, changes: DataFrame) -> None
     """
     changes = changes.distinct()
     log.append(changes.join(log.read(), "change_id", "left_anti") if log.exists else changes)
-    if not history.files:
+    if not history.parts:
         history.replace(corrections.header_versions(log.read()))
         return
-    orders = changes.select("order_number").distinct()
-    touched = history.holding(orders)
-    kept = join_by_order(touched.rows, orders, "left_anti")
-    reworked = corrections.header_versions(join_by_order(log.read(), orders, "left_semi"))
+    orders = changes.select(*ORDER_KEY).distinct()
+    touched = _holding(history, orders)
+    kept = join_stored(touched.rows, orders, ORDER_KEY, "left_anti")
+    reworked = corrections.header_versions(join_stored(log.read(), orders, ORDER_KEY, "left_semi"))
     history.rewrite(touched, kept.unionByName(reworked))
 
 
@@ -56,28 +61,12 @@ def _years_that_differ(old: DataFrame, new: DataFrame) -> list[int]:
     return [year for (year,) in differing.select("the_year").distinct().collect()]
 
 
-def refresh_fact(
-    fact: Table,
-    headers: DataFrame,
-    lines: DataFrame,
-    calendar: DataFrame,
-    batches: DataFrame,
-    changes: DataFrame,
-) -> None:
-    """Rejoin the corrected orders only, and rewrite the years in which their rows now differ."""
-    numbers = batches.select("order_number").union(changes.select("order_number"))
-    orders = materialize(numbers.dropna().distinct())
-
-    def concerned(rows: DataFrame) -> DataFrame:
-        return join_by_order(rows, orders, "left_semi")
-
-    headers = corrections.unchanged(materialize(concerned(headers)))
-    headers = materialize(corrections.current_headers(corrections.apply_changes(headers, changes)))
-    lines = corrections.unbatched(materialize(concerned(lines)))
-    lines = materialize(corrections.upsert_lines(lines, batches))
-    fresh = join_sales(headers, lines, calendar).fact()
-    years = _years_that_differ(concerned(fact.read()), fresh)
+def refresh_fact(fact: Table, corrected: CorrectedOrders) -> None:
+    """Rewrite the years in which the rows of the corrected orders differ from the stored ones."""
+    fresh = corrected.after.fact()
+    stored = join_stored(fact.read(), corrected.numbers, ORDER_KEY, "left_semi")
+    years = _years_that_differ(stored, fresh)
     if years:
         stale = fact.partitions(years)
-        kept = join_by_order(stale.rows, orders, "left_anti")
+        kept = join_stored(stale.rows, corrected.numbers, ORDER_KEY, "left_anti")
         fact.rewrite(stale, kept.unionByName(fresh.where(F.col("the_year").isin(years))))

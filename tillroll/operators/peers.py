@@ -11,10 +11,11 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import lookup, tile_pairs
+from tillroll.operators.joins import lookup
 from tillroll.operators.ordered import top_per_group
 from tillroll.operators.sales import Sales
-from tillroll.session import shuffle_partitions
+from tillroll.operators.tiles import tile_pairs
+from tillroll.sizing import shuffle_partitions
 from tillroll.sources.workspace import materialize
 
 _WORDS = [f"word_{index}" for index in range(16)]

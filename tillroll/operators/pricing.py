@@ -7,8 +7,9 @@ than the calendar has days.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import day_text
+from tillroll.functions.dates import day_text, month_index, yearmonth
 from tillroll.functions.money import from_cents, is_finite, wide
+from tillroll.operators.joins import join_stored
 from tillroll.operators.ordered import exact_percentiles, top_per_group
 from tillroll.operators.sales import Sales, sums
 from tillroll.sources.workspace import materialize
@@ -30,7 +31,7 @@ def price_outliers(lines: DataFrame, factor: float, min_lines: int) -> DataFrame
     medians = materialize(medians.where(F.col("n") >= min_lines).drop("n"))
     price, median = F.col("price"), F.col("median_price")
     unusual = (price > median * factor) | (price < median / factor) | ~is_finite(price)
-    return lines.join(medians, "item_id").where(unusual).select(*lines.columns, "median_price")
+    return join_stored(lines, medians, ["item_id"]).where(unusual)
 
 
 def price_history(sales: Sales) -> DataFrame:
@@ -139,3 +140,37 @@ def price_elasticity(sales: Sales, min_months: int, min_spread_percent: int) ->
     varied = high * 100 > low * (100 + min_spread_percent)
     fitted = items.where((F.col("sale_months") >= min_months) & varied)
     return fitted.select("item_id", "sale_months", "elasticity")
+
+
+def promotion_uplift(sales: Sales, min_cut_percent: int) -> DataFrame:
+    """The months in which an item was on offer, compared with the mean of the months around them.
+
+    There is no list of offers, so a month counts as one if its mean price charged is at least
+    ``min_cut_percent`` below those of both the month before and the month after.
+    """
+    monthly = sales.sold().with_order_columns(month=F.trunc("day", "month"))
+    months = Window.partitionBy("item_id").orderBy(month_index(F.col("month")))
+    figures = F.max(F.struct("cents", "units"))
+
+    def undercuts(other: str) -> Column:
+        own, others = wide("cents") * wide(f"{other}.units"), wide(f"{other}.cents") * wide("units")
+        return own * 100 <= others * (100 - min_cut_percent)
+
+    offers = (
+        monthly.totals("item_id", "month")
+        .where("cents > 0")
+        .withColumn("before", figures.over(months.rangeBetween(-1, -1)))
+        .withColumn("after", figures.over(months.rangeBetween(1, 1)))
+        .where(undercuts("before") & undercuts("after"))
+    )
+    usual_units = (F.col("before.units") + F.col("after.units")) / 2
+    usual_cents = (F.col("before.cents") + F.col("after.cents")) / 2
+    return offers.select(
+        "item_id",
+        yearmonth(F.col("month")).alias("yearmonth"),
+        from_cents(F.col("cents") / F.col("units")).alias("offer_price"),
+        from_cents(usual_cents / usual_units).alias("usual_price"),
+        "units",
+        (F.col("units") / usual_units - 1).alias("uplift"),
+        from_cents(F.col("cents") - usual_cents).alias("extra_amount"),
+    )

@@ -12,10 +12,10 @@ from tillroll.functions.dates import day_text, parse_day
 from tillroll.functions.hashing import set_fingerprint
 from tillroll.functions.money import from_cents, to_cents
 from tillroll.operators.calendar import known_days, spelled_out
-from tillroll.operators.joins import join_by_order, lookup
+from tillroll.operators.joins import HotKeys, as_build_side, join_stored, lookup, salted_join
 from tillroll.operators.ordered import missing_runs
 from tillroll.operators.sales import sums
-from tillroll.sources.schemas import LINE_KEY
+from tillroll.sources.schemas import LINE_KEY, ORDER_KEY
 from tillroll.sources.workspace import materialize
 
 
@@ -34,13 +34,13 @@ def _mismatched(tolerance: float) -> Column:
 
 def orphans(rows: DataFrame, partners: DataFrame) -> DataFrame:
     """The ``rows`` whose order number is on none of the ``partners``."""
-    return join_by_order(rows, _order_numbers(partners), "left_anti")
+    return join_stored(rows, _order_numbers(partners), ORDER_KEY, "left_anti")
 
 
 def orders_with_item(headers: DataFrame, lines: DataFrame, item_id: str) -> DataFrame:
     """The headers that have a line of the item, whatever its quantity."""
-    holders = _order_numbers(lines.where(F.col("item_id") == item_id))
-    return join_by_order(headers, holders, "left_semi")
+    holders = materialize(_order_numbers(lines.where(F.col("item_id") == item_id)))
+    return join_stored(headers, holders, ORDER_KEY, "left_semi")
 
 
 def orders_off_calendar(headers: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -76,7 +76,8 @@ def resubmitted_orders(headers: DataFrame, lines: DataFrame, min_size: int) -> D
     """
     member = ["item_id", "quantity", "amount"]
     contents = (
-        lines.select("order_number", *member)
+        HotKeys(lines)
+        .gather(lines.select("order_number", *member))
         .distinct()
         .groupBy("order_number")
         .agg(
@@ -86,7 +87,9 @@ def resubmitted_orders(headers: DataFrame, lines: DataFrame, min_size: int) -> D
         .where(F.col("content_size") >= min_size)
     )
     placed = headers.withColumn("date_id", day_text(parse_day(F.col("date_id")))).dropna()
-    orders = materialize(placed.distinct().join(contents, "order_number"))
+    hot_headers = HotKeys(headers)
+    placed, contents = hot_headers.gather(placed).distinct(), as_build_side(contents, contents)
+    orders = materialize(salted_join(placed, contents, ORDER_KEY, "inner", hot_headers))
     group = ["location_id", "date_id", "content", "content_size"]
     # Counting is far cheaper than a minimum of text, and leaves very few groups to look at.
     repeated = orders.groupBy(*group).count().where("count > 1").select(*group)
@@ -117,7 +120,7 @@ def reconcile_revenue(headers: DataFrame, lines: DataFrame, calendar: DataFrame)
         .otherwise("multiplied")
     )
     return (
-        recorded.join(counted, "order_number", "left")
+        recorded.join(as_build_side(counted, headers), "order_number", "left")
         .groupBy(status.alias("status"))
         .agg(
             F.sum("lines").alias("source_lines"),
@@ -158,7 +161,7 @@ def _score(counts: DataFrame, checks: Mapping[str, tuple[str, str]]) -> DataFram
 def scorecard(
     headers: DataFrame, lines: DataFrame, calendar: DataFrame, tolerance: float
 ) -> DataFrame:
-    """Rows checked and failed for each of ten checks, from one scan of each large table."""
+    """Rows checked and failed for each of ten checks; each large table is shuffled once."""
     header_counts = (
         headers.join(known_days(calendar), "date_id", "left")
         .groupBy("order_number")
@@ -168,17 +171,20 @@ def scorecard(
             F.count_if(F.isnull("day") & parse_day(F.col("date_id")).isNull()).alias("bad_dates"),
         )
     )
+    flagged = lines.select(
+        *LINE_KEY,
+        F.isnull("item_id").cast("int").alias("null_items"),
+        _mismatched(tolerance).cast("int").alias("mismatches"),
+    )
     line_counts = (
-        lines.groupBy(*LINE_KEY)
-        .agg(
-            F.count("*").alias("lines"),
-            F.count_if(F.isnull("item_id")).alias("null_items"),
-            F.count_if(_mismatched(tolerance)).alias("mismatches"),
-        )
+        HotKeys(lines)
+        .gather(flagged)
+        .groupBy(*LINE_KEY)
+        .agg(F.count("*").alias("lines"), *sums("null_items", "mismatches"))
         .withColumn("repeats", F.expr("if(lines > 1, lines, 0)"))
         .groupBy("order_number")
         .agg(*sums("lines", "null_items", "mismatches", "repeats"))
     )
-    per_order = header_counts.join(line_counts, "order_number", "full")
+    per_order = line_counts.join(as_build_side(header_counts, headers), "order_number", "full")
     per_day = calendar.groupBy(parse_day(F.col("date_id")).alias("day")).count()
     return _score(per_order, _ORDER_CHECKS).unionByName(_score(per_day, _DAY_CHECKS))

@@ -1,49 +1,54 @@
 """Tying returns to the sales that explain them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import lookup, thin_out
 from tillroll.operators.sales import Sales
+from tillroll.sources.workspace import materialize
+
+_RETURN_COLUMNS = ("order_number", "row_num", "item_id", "location_id", "quantity", "date_id")
+_SHELF = ("item_id", "location_id")
+_SHELF_DAY = (*_SHELF, "day")
+
+
+def _candidates(sales: Sales, returns: DataFrame, max_days: int) -> DataFrame:
+    """The sales, less those whose item and location had no return soon after, if cheap to tell."""
+
+    def span(day: Column) -> Column:
+        return F.xxhash64(*_SHELF, F.floor(F.unix_date(day) / max_days)).alias("span")
+
+    reachable = F.array(span(F.date_sub("day", 1)), span(F.date_sub("day", max_days)))
+    wanted = materialize(returns.select(F.explode(reachable).alias("span")).distinct())
+    sold = sales.sold().at_known_locations().weighted_rows(*_SHELF_DAY, "order_number", "row_num")
+    sale = F.struct("day", "order_number", "row_num").alias("sale")
+    return thin_out(sold.select(*_SHELF_DAY, sale, span(F.col("day"))), wanted).drop("span")
 
 
 def match_returns(sales: Sales, max_days: int) -> DataFrame:
     """Each return with the latest sale of its item at its location, 1 to ``max_days`` days before.
 
-    This is an as-of join. Sales are first reduced to one candidate per item, location and day,
-    so a window over a best seller is no longer than the calendar, and no ranges are joined.
+    This is an as-of join. Sales and returns are first reduced to one row per item, location and
+    day, so a window over a best seller is no longer than the calendar, and no ranges are joined.
     """
-    key = ["item_id", "location_id", "day"]
-    sale = F.when(F.col("quantity") > 0, F.struct("day", "order_number", "row_num"))
+    returns = materialize(sales.where_lines("quantity < 0").rows(*_RETURN_COLUMNS, "day"))
+    return_days = returns.select(*_SHELF_DAY, F.lit(True).alias("has_return"))
     earlier_days = (
-        Window.partitionBy("item_id", "location_id")
-        .orderBy("day")
-        .rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*_SHELF).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     )
     matches = (
-        sales.of_known_items()
-        .at_known_locations()
-        .rows()
-        .groupBy(*key)
-        .agg(F.max(sale).alias("sale"), F.max(F.col("quantity") < 0).alias("has_return"))
+        _candidates(sales, returns, max_days)
+        .unionByName(return_days, allowMissingColumns=True)
+        .groupBy(*_SHELF_DAY)
+        .agg(F.max("sale").alias("sale"), F.max("has_return").alias("has_return"))
         .withColumn("match", F.last("sale", ignorenulls=True).over(earlier_days))
         .where("has_return")
         .select(
-            *key,
+            *_SHELF_DAY,
             F.col("match.order_number").alias("sale_order_number"),
             F.col("match.row_num").alias("sale_row_num"),
             F.datediff("day", "match.day").alias("days_since_sale"),
         )
         .where(F.col("days_since_sale") <= max_days)
     )
-    returns = sales.where_lines("quantity < 0").rows()
-    return returns.join(matches, key, "left").select(
-        "order_number",
-        "row_num",
-        "item_id",
-        "location_id",
-        "quantity",
-        "date_id",
-        "sale_order_number",
-        "sale_row_num",
-        "days_since_sale",
-    )
+    return lookup(returns, matches, _SHELF_DAY, "left").drop("day")

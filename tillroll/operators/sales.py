@@ -8,6 +8,7 @@ as possible, or be skipped where a published fact exists.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,16 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import to_cents
 from tillroll.operators.calendar import join_calendar
-from tillroll.operators.joins import HotKeys, salted_join
-from tillroll.sources.schemas import CALENDAR_NUMBERS, FACT_COLUMNS
+from tillroll.operators.joins import HotKeys, as_build_side, salted_join
+from tillroll.sizing import fits_broadcast
+from tillroll.sources.schemas import (
+    CALENDAR_NUMBERS,
+    FACT_COLUMNS,
+    HEADER,
+    ORDER_KEY,
+    SALES_COLUMNS,
+)
+from tillroll.sources.workspace import materialize
 
 # The lines on which a known item left the shop: neither returns nor voided lines.
 ITEM_SOLD = "quantity > 0 AND item_id IS NOT NULL"
@@ -33,18 +42,14 @@ def sums(*names: str) -> list[Column]:
 
 
 class Sales(ABC):
-    """The sales rows, wherever they come from."""
+    """The sales rows, wherever they come from.
 
-    @abstractmethod
-    def rows(self) -> DataFrame:
-        """The line, header and calendar columns of every sales row, and its date as ``day``."""
+    They have the columns of the line, the header and the calendar, and their date as ``day``.
+    """
 
     @abstractmethod
-    def totals(self, *keys: str, **measures: Column) -> DataFrame:
-        """Sum whole-number expressions of the line columns per combination of ``keys``.
-
-        Without ``measures``, the ``standard_measures`` are summed.
-        """
+    def rows(self, *columns: str) -> DataFrame:
+        """The given columns of every sales row."""
 
     @abstractmethod
     def where_lines(self, condition: Column | str) -> "Sales":
@@ -58,6 +63,28 @@ class Sales(ABC):
     def with_order_columns(self, **columns: Column) -> "Sales":
         """Derive further keys from header and calendar columns."""
 
+    def weighted_rows(self, *columns: str) -> DataFrame:
+        """Like ``rows``, but each row stands for ``copies`` equal sales rows."""
+        return self.rows(*columns).withColumn("copies", F.lit(1))
+
+    def totals(self, *keys: str, **measures: Column) -> DataFrame:
+        """Sum whole-number expressions of the line columns per combination of ``keys``.
+
+        Without ``measures``, the ``standard_measures`` are summed.
+        """
+        return self._totals(keys, measures or standard_measures())
+
+    @abstractmethod
+    def _totals(self, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame: ...
+
+    def extract(self) -> DataFrame:
+        """The lines with their location and date, for a selection that keeps few of the orders."""
+        return self.rows(*SALES_COLUMNS)
+
+    def fact(self) -> DataFrame:
+        """The sales rows in the layout of the published fact."""
+        return self.rows(*FACT_COLUMNS)
+
     def sold(self) -> "Sales":
         """Keep the rows with a known item and a positive quantity."""
         return self.where_lines(ITEM_SOLD)
@@ -84,9 +111,10 @@ class Sales(ABC):
                 sales = sales.where_orders(F.col(name) == number)
         return sales
 
-    def fact(self) -> DataFrame:
-        """The sales rows in the layout of the published fact."""
-        return self.rows().select(*FACT_COLUMNS)
+
+def _only(side: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The order number, and those of ``columns`` that one side of the join has."""
+    return side.select(*(name for name in side.columns if name in (*ORDER_KEY, *columns)))
 
 
 @dataclass(frozen=True)
@@ -96,30 +124,35 @@ class _JoinedSales(Sales):
     hot_headers: HotKeys
     hot_lines: HotKeys
 
-    def rows(self) -> DataFrame:
-        on = ["order_number"]
-        return salted_join(self.lines, self.orders, on, "inner", self.hot_lines, self.hot_headers)
-
-    def totals(self, *keys: str, **measures: Column) -> DataFrame:
-        measures = measures or standard_measures()
-        on = ["order_number"]
-        order_keys = [key for key in keys if key not in self.lines.columns]
-        splits_orders = not set(keys) <= {*on, *order_keys}
-
-        # Repeated headers become a weight, so that copies never multiply rows in the join. Both
-        # sides grow with the data, so neither is to be broadcast or held in a hash table.
-        orders = self.orders.groupBy(*on, *order_keys).agg(F.count("*").alias("copies"))
-        orders = orders.hint("merge")
-        lines = self.lines.withColumns(measures)
-        if splits_orders:
-            joined = salted_join(lines, orders, on, "inner", self.hot_lines)
+    def rows(self, *columns: str) -> DataFrame:
+        lines, orders = _only(self.lines, columns), _only(self.orders, columns)
+        return self._join(lines, orders, self.hot_lines).select(*columns)
+
+    def weighted_rows(self, *columns: str) -> DataFrame:
+        lines, orders = _only(self.lines, columns), self._counted_orders(columns)
+        return self._join(lines, orders, self.hot_lines).select(*columns, "copies")
+
+    def _totals(self, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
+        line_keys = _only(self.lines, keys).columns
+        lines = self.lines.withColumns(measures).select(*line_keys, *measures)
+        whole_orders = line_keys == list(ORDER_KEY)
+        if whole_orders:
+            # Summing first shuffles one row per order, and leaves no order hot.
+            per_order = lines.groupBy(*ORDER_KEY).agg(*sums(*measures))
+            joined = self._join(per_order, self._counted_orders(keys), hot_lines=None)
         else:
-            joined = lines.groupBy(*on).agg(*sums(*measures)).join(orders, on)
+            joined = self._join(lines, self._counted_orders(keys), self.hot_lines)
         weighted = joined.selectExpr(*keys, *(f"{name} * copies AS {name}" for name in measures))
-        if "order_number" in keys and not splits_orders:
+        if whole_orders and "order_number" in keys:
             return weighted
         return weighted.groupBy(*keys).agg(*sums(*measures))
 
+    def extract(self) -> DataFrame:
+        orders = materialize(self.orders.select(*HEADER.names))
+        if fits_broadcast(orders):
+            return self.lines.join(F.broadcast(orders), "order_number").select(*SALES_COLUMNS)
+        return replace(self, orders=orders, hot_headers=HotKeys(orders)).rows(*SALES_COLUMNS)
+
     def where_lines(self, condition: Column | str) -> Sales:
         return replace(self, lines=self.lines.where(condition))
 
@@ -129,16 +162,24 @@ class _JoinedSales(Sales):
     def with_order_columns(self, **columns: Column) -> Sales:
         return replace(self, orders=self.orders.withColumns(columns))
 
+    def _counted_orders(self, columns: Sequence[str]) -> DataFrame:
+        """Repeated headers as one row with their ``copies``, so that they multiply no lines."""
+        orders = self.hot_headers.gather(_only(self.orders, columns))
+        return orders.groupBy(*orders.columns).agg(F.count("*").alias("copies"))
+
+    def _join(self, lines: DataFrame, orders: DataFrame, hot_lines: HotKeys | None) -> DataFrame:
+        orders = as_build_side(orders, sized_like=self.hot_headers.rows)
+        return salted_join(lines, orders, ORDER_KEY, "inner", hot_lines, self.hot_headers)
+
 
 @dataclass(frozen=True)
 class _FactSales(Sales):
     joined: DataFrame
 
-    def rows(self) -> DataFrame:
-        return self.joined
+    def rows(self, *columns: str) -> DataFrame:
+        return self.joined.select(*columns)
 
-    def totals(self, *keys: str, **measures: Column) -> DataFrame:
-        measures = measures or standard_measures()
+    def _totals(self, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
         return self.joined.withColumns(measures).groupBy(*keys).agg(*sums(*measures))
 
     def where_lines(self, condition: Column | str) -> Sales:
@@ -151,14 +192,22 @@ class _FactSales(Sales):
         return _FactSales(self.joined.withColumns(columns))
 
 
-def join_sales(headers: DataFrame, lines: DataFrame, calendar: DataFrame) -> Sales:
-    """The sales of the three recorded tables."""
-    return _JoinedSales(
-        join_calendar(headers, calendar),
-        lines,
-        HotKeys(headers, "order_number", spread_by=["date_id"]),
-        HotKeys(lines, "order_number", spread_by=["row_num"]),
-    )
+def join_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every line beside each of its headers, whatever their dates."""
+    sales = _JoinedSales(headers, lines, HotKeys(headers), HotKeys(lines))
+    return sales.rows(*SALES_COLUMNS)
+
+
+def join_sales(
+    headers: DataFrame, lines: DataFrame, calendar: DataFrame, drop_repeats: bool = False
+) -> Sales:
+    """The sales of the three recorded tables. With ``drop_repeats``, equal records count once."""
+    hot_headers, hot_lines = HotKeys(headers), HotKeys(lines)
+    if drop_repeats:
+        headers = hot_headers.gather(headers).distinct()
+        lines = hot_lines.gather(lines).distinct()
+        calendar = calendar.distinct()
+    return _JoinedSales(join_calendar(headers, calendar), lines, hot_headers, hot_lines)
 
 
 def fact_sales(fact: DataFrame) -> Sales:

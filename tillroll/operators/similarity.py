@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import bottom_sketch, set_fingerprint, smallest
-from tillroll.operators.joins import join_by_order, lookup, matching_pairs
+from tillroll.operators.joins import join_stored, lookup
+from tillroll.operators.tiles import matching_pairs
+from tillroll.sources.schemas import ORDER_KEY
 from tillroll.sources.workspace import materialize
 
 _SKETCH_SIZE = 6
@@ -75,8 +77,9 @@ def similar_orders(
     Models become candidates when a bottom-k sketch agrees, which takes k shared items, so a
     carrier bag in every basket links nothing. Candidates are then verified exactly.
     """
-    long_enough = entries.groupBy("order_number").count().where(F.col("count") >= min_items)
-    members = materialize(join_by_order(entries, long_enough, "left_semi").distinct())
+    lengths = entries.groupBy("order_number").count()
+    long_enough = materialize(lengths.where(F.col("count") >= min_items).drop("count"))
+    members = materialize(join_stored(entries, long_enough, ORDER_KEY, "left_semi").distinct())
     contents = (
         members.groupBy("order_number")
         .agg(set_fingerprint("item_id").alias("content"), F.count("*").alias("size"))

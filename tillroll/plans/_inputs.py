@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.baskets import Baskets, basket_entries
 from tillroll.operators.calendar import dated_orders
+from tillroll.operators.restatement import CorrectedOrders, correct_orders
 from tillroll.operators.sales import Sales, fact_sales, join_sales
-from tillroll.sources.stored import read_calendar, read_headers, read_lines, read_star
+from tillroll.sources.stored import read_calendar, read_headers, read_lines, read_star, read_stored
 from tillroll.sources.table import Table
 
 
@@ -15,6 +16,13 @@ def read_sales(spark: SparkSession, data_dir: str) -> Sales:
     return fact_sales(fact.read()) if fact.exists else join_sales(*read_star(spark, data_dir))
 
 
+def read_corrected_orders(spark: SparkSession, data_dir: str) -> CorrectedOrders:
+    """The orders that the line batches and header changes of a data folder touch."""
+    batches = read_stored(spark, data_dir, "line_batches")
+    changes = read_stored(spark, data_dir, "header_changes")
+    return correct_orders(*read_star(spark, data_dir), batches, changes)
+
+
 def read_dated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct (order_number, location_id, day) of a data folder."""
     return dated_orders(read_headers(spark, data_dir), read_calendar(spark, data_dir))

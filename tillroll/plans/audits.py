@@ -1,12 +1,23 @@
 """Data checks and audit lists."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.money import AMOUNT_TOLERANCE
-from tillroll.operators import activity, calendar, pricing, quality, returns
+from tillroll.operators import activity, calendar, pricing, quality, returns, senders
 from tillroll.plans._inputs import read_dated_orders, read_sales
+from tillroll.sources.delivered import LAYOUTS
 from tillroll.sources.schemas import LINE_KEY
-from tillroll.sources.stored import read_calendar, read_headers, read_lines, read_star
+from tillroll.sources.stored import (
+    read_calendar,
+    read_delivered,
+    read_headers,
+    read_lines,
+    read_star,
+    read_stored,
+)
 from tillroll.sources.table import Table
 from tillroll.sources.workspace import output_folder
 
@@ -94,6 +105,25 @@ def match_returns_to_sales(spark: SparkSession, data_dir: str, max_days: int = 9
     return returns.match_returns(read_sales(spark, data_dir), max_days)
 
 
+def misspelt_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location and item codes that split a total in two, each with the spelling to use."""
+    locations = senders.spelling_variants(read_headers(spark, data_dir), "location_id")
+    return locations.union(senders.spelling_variants(read_lines(spark, data_dir), "item_id"))
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that repeat records of another file, which a load would count twice."""
+    usable = (layout.accepted_text(read_delivered(spark, data_dir, layout)) for layout in LAYOUTS)
+    return senders.file_overlaps(reduce(DataFrame.union, usable))
+
+
+def feed_delay_percentiles(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (5, 50, 99)
+) -> DataFrame:
+    """How long each location's headers take to arrive; a negative time is a clock running ahead."""
+    return senders.delay_percentiles(read_stored(spark, data_dir, "header_feed"), percents)
+
+
 def location_trading_gaps(spark: SparkSession, data_dir: str, min_days: int = 7) -> DataFrame:
     """The silences of each location: it was closed, or its uploads are missing."""
     return activity.trading_gaps(read_dated_orders(spark, data_dir), min_days)

@@ -95,6 +95,18 @@ def item_price_elasticity(
     return pricing.price_elasticity(read_sales(spark, data_dir), min_months, min_spread_percent)
 
 
+def promotion_uplift(spark: SparkSession, data_dir: str, min_cut_percent: int = 15) -> DataFrame:
+    """Whether each one-month price cut paid off, in units and in revenue."""
+    return pricing.promotion_uplift(read_sales(spark, data_dir), min_cut_percent)
+
+
+def suspected_stockouts(
+    spark: SparkSession, data_dir: str, min_expected_lines: int = 10
+) -> DataFrame:
+    """When a shelf was probably empty: a steady seller paused while its shop traded on."""
+    return demand.suspected_stockouts(read_sales(spark, data_dir), min_expected_lines)
+
+
 def item_demand_variability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each item's weekly units swing, for sizing safety stock."""
     return demand.variability(read_sales(spark, data_dir))

@@ -12,50 +12,39 @@ from tillroll.sources.table import Table
 from tillroll.sources.workspace import output_folder
 
 
-def _load(
-    spark: SparkSession, data_dir: str, out_dir: str | None, layout: Layout, name: str
-) -> DataFrame:
-    out = output_folder(spark, out_dir)
-    parsed = read_delivered(spark, data_dir, layout)
-    Table(spark, f"{out}/{name}_quarantine").replace(layout.rejected(parsed))
-    return Table(spark, f"{out}/{name}").replace(layout.accepted(parsed)).read()
-
-
-def _quarantine(spark: SparkSession, out: str, parsed: list[DataFrame]) -> DataFrame:
-    rejected = reduce(DataFrame.union, map(Layout.rejected, LAYOUTS, parsed))
-    return Table(spark, f"{out}/quarantine", "source_table").replace(rejected).read()
+def _load(spark: SparkSession, data_dir: str, out_dir: str | None, layout: Layout) -> DataFrame:
+    return layout.load(read_delivered(spark, data_dir, layout), output_folder(spark, out_dir))
 
 
 def load_order_headers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn header files into the table ``order_headers``, with zero-padded dates."""
-    return _load(spark, data_dir, out_dir, HEADER_FILES, "order_headers")
+    return _load(spark, data_dir, out_dir, HEADER_FILES)
 
 
 def load_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn line files into the table ``order_lines``; lines with a bad number are set aside."""
-    return _load(spark, data_dir, out_dir, LINE_FILES, "order_lines")
+    return _load(spark, data_dir, out_dir, LINE_FILES)
 
 
 def load_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn calendar files into the table ``calendar_days``, with the numbers as delivered."""
-    return _load(spark, data_dir, out_dir, CALENDAR_FILES, "calendar_days")
+    return _load(spark, data_dir, out_dir, CALENDAR_FILES)
 
 
 def quarantine_bad_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write one list of all unusable delivered lines, so that senders can find and repair them."""
-    parsed = [read_delivered(spark, data_dir, layout) for layout in LAYOUTS]
-    return _quarantine(spark, output_folder(spark, out_dir), parsed)
+    rejected = [layout.rejected(read_delivered(spark, data_dir, layout)) for layout in LAYOUTS]
+    quarantine = Table(spark, f"{output_folder(spark, out_dir)}/quarantine", "source_table")
+    return quarantine.replace(reduce(DataFrame.union, rejected)).read()
 
 
 def annual_report_from_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the annual report straight from delivered files; a record sent twice counts once."""
+    """Load the delivered files and write the annual report; a record sent twice counts once."""
     out = output_folder(spark, out_dir)
-    parsed = [read_delivered(spark, data_dir, layout) for layout in LAYOUTS]
-    _quarantine(spark, out, parsed)
-    records = [layout.accepted(rows).distinct() for layout, rows in zip(LAYOUTS, parsed)]
-    report = annual_report(join_sales(*records))
+    headers, lines, calendar = (_load(spark, data_dir, out, layout) for layout in LAYOUTS)
+    report = annual_report(join_sales(headers, lines, calendar, drop_repeats=True))
     return Table(spark, f"{out}/annual_report").replace(report).read()

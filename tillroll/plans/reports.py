@@ -1,12 +1,15 @@
-"""Revenue reports."""
+"""Revenue reports and extracts."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import revenue, trends
+from tillroll.operators.calendar import join_calendar
+from tillroll.operators.sales import join_headers
 from tillroll.plans._inputs import read_sales
-from tillroll.sources.schemas import SALES_COLUMNS
+from tillroll.sources.schemas import CALENDAR_NUMBERS, HEADER
+from tillroll.sources.stored import read_calendar, read_headers, read_lines
 
 
 def sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +43,7 @@ def sales_in_calendar_slice(
         half_month=half_month,
         the_period=the_period,
     )
-    return chosen.rows().select(*SALES_COLUMNS)
+    return chosen.extract()
 
 
 def sales_at_locations(
@@ -49,7 +52,18 @@ def sales_at_locations(
     location_ids: Sequence[str] = ("LC00001", "LC00003", "LC00102"),
 ) -> DataFrame:
     """The sales rows of some locations."""
-    return read_sales(spark, data_dir).at_locations(*location_ids).rows().select(*SALES_COLUMNS)
+    return read_sales(spark, data_dir).at_locations(*location_ids).extract()
+
+
+def lines_with_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line with its location and date as recorded, also where the calendar lacks the date."""
+    return join_headers(read_lines(spark, data_dir), read_headers(spark, data_dir))
+
+
+def orders_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every header with the calendar numbers of its day, for counting visits without the lines."""
+    dated = join_calendar(read_headers(spark, data_dir), read_calendar(spark, data_dir))
+    return dated.select(*HEADER.names, *CALENDAR_NUMBERS)
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:

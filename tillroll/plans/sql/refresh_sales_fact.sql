@@ -1,19 +1,4 @@
-WITH corrected_lines AS (
-    SELECT *, if(isfinite(amount), amount, 0)::VARCHAR::DECIMAL(24, 2) AS money
-    FROM (SELECT * FROM order_lines UNION ALL BY NAME SELECT * FROM line_batches)
-    QUALIFY rank() OVER (PARTITION BY order_number, row_num ORDER BY batch_no DESC NULLS LAST) = 1
-),
-corrected_headers AS (
-    SELECT *,
-           CASE WHEN regexp_full_match(date_id, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
-                THEN TRY_CAST(date_id AS DATE) END AS day
-    FROM (SELECT * FROM order_headers UNION ALL BY NAME SELECT * FROM header_changes)
-    QUALIFY rank() OVER (
-        PARTITION BY order_number ORDER BY changed_at DESC NULLS LAST, change_id DESC
-    ) = 1
-)
 SELECT the_year, location_id, count(*) AS lines, count(DISTINCT order_number) AS orders,
        sum(quantity)::BIGINT AS units, sum(money)::DOUBLE AS amount
-FROM corrected_lines JOIN corrected_headers USING (order_number) JOIN calendar USING (day)
-WHERE cancelled IS NOT TRUE
+FROM corrected_sales
 GROUP BY the_year, location_id

@@ -19,6 +19,12 @@ _PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark's minimum task sizes suit a cluster. They leave most cores of a single machine idle.
+_LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -33,6 +39,7 @@ def build_session(
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     preferred = dict(_PREFERRED_SETTINGS)
     if is_local(spark):
+        preferred |= _LOCAL_SETTINGS
         preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
@@ -44,8 +51,3 @@ def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

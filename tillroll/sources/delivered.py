@@ -8,7 +8,8 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from tillroll.functions.dates import day_text, parse_day
 from tillroll.functions.fields import parse_decimal, parse_integer, parse_text
-from tillroll.sources.schemas import CALENDAR, HEADER, LINE
+from tillroll.sources.schemas import CALENDAR, HEADER, LINE, TEXT_LINE
+from tillroll.sources.table import Table
 from tillroll.sources.workspace import materialize
 
 ACCEPTED = "accepted"
@@ -25,10 +26,11 @@ def _parse_field(field: StructField, text: Column) -> Column:
 
 @dataclass(frozen=True)
 class Layout:
-    """One kind of delivered file: its name and the record on each of its lines."""
+    """One kind of delivered file: its name, the record on each line, and the table it feeds."""
 
     source: str
     record: StructType
+    table: str
 
     def parse(self, text_lines: DataFrame) -> DataFrame:
         """Add the typed fields and a ``verdict`` to (file_name, line_no, raw_text) rows.
@@ -60,20 +62,38 @@ class Layout:
         """The records of the usable lines."""
         return parsed.where(F.col("verdict") == ACCEPTED).select(*self.record.names)
 
+    def accepted_text(self, parsed: DataFrame) -> DataFrame:
+        """The usable lines as they were delivered, with their place."""
+        usable = parsed.where(F.col("verdict") == ACCEPTED)
+        return usable.select(F.lit(self.source).alias("source_table"), *TEXT_LINE.names)
+
     def rejected(self, parsed: DataFrame) -> DataFrame:
         """The unusable lines with their place, their whole text and the reason."""
         return parsed.where(~F.col("verdict").isin(ACCEPTED, SKIPPED)).select(
             F.lit(self.source).alias("source_table"),
-            "file_name",
-            "line_no",
-            "raw_text",
+            *TEXT_LINE.names,
             F.col("verdict").alias("reason"),
         )
 
+    def load(self, parsed: DataFrame, out_dir: str) -> DataFrame:
+        """Replace the table and its quarantine under ``out_dir``, parsing every line only once."""
+        is_rejected = F.col("verdict") != ACCEPTED
+        evidence = (F.when(is_rejected, F.col(name)).alias(name) for name in TEXT_LINE.names)
+        rows = parsed.where(F.col("verdict") != SKIPPED).select(
+            *self.record.names, *evidence, F.when(is_rejected, F.col("verdict")).alias("reason")
+        )
+        loaded = Table(parsed.sparkSession, f"{out_dir}/{self.table}").replace_and_quarantine(
+            rows,
+            columns=self.record.names,
+            quarantine=Table(parsed.sparkSession, f"{out_dir}/{self.table}_quarantine"),
+            quarantine_columns=TEXT_LINE.names,
+        )
+        return loaded.read()
+
 
-HEADER_FILES = Layout("header_csv", HEADER)
-LINE_FILES = Layout("line_csv", LINE)
-CALENDAR_FILES = Layout("calendar_csv", CALENDAR)
+HEADER_FILES = Layout("header_csv", HEADER, "order_headers")
+LINE_FILES = Layout("line_csv", LINE, "order_lines")
+CALENDAR_FILES = Layout("calendar_csv", CALENDAR, "calendar_days")
 LAYOUTS = (HEADER_FILES, LINE_FILES, CALENDAR_FILES)
 
 

@@ -25,6 +25,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(name)))
         return sorted(entry for entry in names if not entry.startswith(("_", ".")))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The last file name that matches a glob pattern, without fetching all the others."""
+        statuses = self._fs.globStatus(self._path(pattern))
+        return statuses[-1].getPath().getName() if statuses else None
+
     def make(self, name: str) -> None:
         """Create a subfolder unless it exists."""
         self._fs.mkdirs(self._path(name))
@@ -36,12 +41,13 @@ class Folder:
         self.make(name)
         self._fs.deleteOnExit(self._path(name))
 
-    def rename(self, source: str, target: str) -> None:
-        """Give a file or folder a name that is not taken yet."""
-        if self.has(target):
-            raise FileExistsError(f"{self.uri}/{target}")
-        if not self._fs.rename(self._path(source), self._path(target)):
-            raise OSError(f"cannot rename {source} to {target} in {self.uri}")
+    def rename(self, source: str, target: str, into: "Folder | None" = None) -> None:
+        """Give a file or folder a name that is not taken yet, here or ``into`` another folder."""
+        into = into or self
+        if into.has(target):
+            raise FileExistsError(f"{into.uri}/{target}")
+        if not self._fs.rename(self._path(source), into._path(target)):
+            raise OSError(f"cannot rename {self.uri}/{source} to {into.uri}/{target}")
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

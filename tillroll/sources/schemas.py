@@ -43,7 +43,9 @@ LINE = StructType(
     )
 )
 CALENDAR = StructType(_fields(date_id=StringType, **dict.fromkeys(CALENDAR_NUMBERS, IntegerType)))
+TEXT_LINE = StructType(_fields(file_name=StringType, line_no=LongType, raw_text=StringType))
 
+ORDER_KEY = ("order_number",)
 LINE_KEY = ("order_number", "row_num")
 SALES_COLUMNS = (*LINE.names, "location_id", "date_id")
 FACT_COLUMNS = (*SALES_COLUMNS, *CALENDAR_NUMBERS)
@@ -52,7 +54,6 @@ _CHANGE = _fields(
     change_id=LongType, batch_no=IntegerType, changed_at=TimestampNTZType, cancelled=BooleanType
 )
 _MESSAGE = _fields(message_id=LongType, sent_at=TimestampNTZType, received_at=TimestampNTZType)
-_TEXT_LINE = StructType(_fields(file_name=StringType, line_no=LongType, raw_text=StringType))
 
 SCHEMAS = {
     "order_headers": HEADER,
@@ -60,9 +61,9 @@ SCHEMAS = {
     "calendar_days": CALENDAR,
     "line_batches": StructType(LINE.fields + _fields(batch_no=IntegerType)),
     "header_changes": StructType(_CHANGE + HEADER.fields),
-    "header_csv": _TEXT_LINE,
-    "line_csv": _TEXT_LINE,
-    "calendar_csv": _TEXT_LINE,
+    "header_csv": TEXT_LINE,
+    "line_csv": TEXT_LINE,
+    "calendar_csv": TEXT_LINE,
     "header_feed": StructType(_MESSAGE + HEADER.fields),
     "line_feed": StructType(_MESSAGE + LINE.fields),
 }

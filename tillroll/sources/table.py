@@ -1,14 +1,16 @@
 """Parquet tables whose changes appear all at once or not at all.
 
-Each write goes to a new folder under ``data/``. It takes effect when a small file under
-``commits/`` lists the table's files together with the writer's progress, such as the last batch
-applied. A job that stops halfway therefore leaves the previous version in force, and a restart
-knows where to go on. Files are never changed or removed, so running readers are safe.
+Spark's own overwrite deletes the old files before the new ones exist, and cannot rewrite a folder
+that it is reading. Here each write goes to a new folder under ``data/``. It takes effect when a
+small file under ``commits/`` lists the table's folders together with the writer's progress, such
+as the last batch applied. A job that stops halfway therefore leaves the previous version in force,
+and a restart knows where to go on. Files are never changed or removed, so running readers are safe.
 
 A table has one writer at a time.
 """
 
 import json
+import posixpath
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -19,18 +21,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.sources.folder import Folder
+from tillroll.sources.schemas import no_rows
+
+_WRITE = "write="
 
 
 @dataclass(frozen=True)
 class Portion:
-    """Some files of a table, and their rows."""
+    """The ``rows`` in some parts of a table, and the names of the ``other_parts``."""
 
-    files: frozenset[str]
     rows: DataFrame
+    other_parts: frozenset[str]
+
+
+def _partition_value(part: str) -> str:
+    return part.split("/")[1].partition("=")[2]
 
 
-def _partition_value(file: str) -> str:
-    return file.split("/")[1].partition("=")[2]
+def _part_name(file_uri: str) -> str:
+    return _WRITE + file_uri.rpartition(f"/{_WRITE}")[2]
 
 
 class Table:
@@ -43,11 +52,11 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self._folder = Folder(spark, path)
-        commits = self._folder.names_in("commits")
+        latest = self._folder.last_match("commits/*.json")
         self._commit: dict[str, Any] = (
-            json.loads(self._folder.read_text(f"commits/{commits[-1]}"))
-            if commits
-            else {"version": 0, "partition_by": partition_by, "files": [], "progress": {}}
+            json.loads(self._folder.read_text(f"commits/{latest}"))
+            if latest
+            else {"version": 0, "partition_by": partition_by, "parts": [], "progress": {}}
         )
 
     @property
@@ -56,9 +65,14 @@ class Table:
         return self._commit["version"] > 0
 
     @property
-    def files(self) -> frozenset[str]:
-        """The current data files, relative to ``data/``."""
-        return frozenset(self._commit["files"])
+    def parts(self) -> frozenset[str]:
+        """The folders and single files under ``data/`` that hold the current rows."""
+        return frozenset(self._commit["parts"])
+
+    @property
+    def paths(self) -> list[str]:
+        """Where the ``parts`` are, for other Parquet readers. The rest of ``data/`` is obsolete."""
+        return self._paths(self.parts)
 
     @property
     def progress(self) -> dict[str, Any]:
@@ -73,46 +87,71 @@ class Table:
     @property
     def partition_values(self) -> set[str]:
         """The values of the partition column that have rows, as text."""
-        return {_partition_value(file) for file in self.files}
+        return {_partition_value(part) for part in self.parts}
 
     def read(self) -> DataFrame:
         """All current rows."""
-        return self._portion(self.files).rows
+        return self._scan(self.parts)
 
     def partitions(self, values: Iterable[Any]) -> Portion:
-        """The files of the given partition values, found without reading any of them."""
+        """The folders of the given partition values, found without reading any of them."""
         wanted = {str(value) for value in values}
-        return self._portion(file for file in self.files if _partition_value(file) in wanted)
+        chosen = {part for part in self.parts if _partition_value(part) in wanted}
+        return Portion(self._scan(chosen), self.parts - chosen)
 
-    def holding(self, keys: DataFrame) -> Portion:
-        """The files in which some row matches a row of ``keys``; only key columns are scanned."""
-        file = F.substring_index("_metadata.file_path", "/", -self._depth).alias("_file")
-        located = self._scan(self.files).select(*keys.columns, file).distinct()
-        matched = located.join(keys.distinct(), keys.columns, "left_semi")
-        return self._portion(name for (name,) in matched.select("_file").distinct().collect())
+    def locate(self, *columns: str) -> DataFrame:
+        """Some columns of all current rows, with the ``file_path`` that holds each."""
+        path = F.col("_metadata.file_path") if self.parts else F.lit("")
+        return self.read().select(*columns, path.alias("file_path"))
+
+    def files(self, located: DataFrame) -> Portion:
+        """The whole files that hold the given rows of ``locate``."""
+        files = {_part_name(uri) for (uri,) in located.select("file_path").distinct().collect()}
+        opened = self.parts & {posixpath.dirname(file) for file in files}
+        contents = {_part_name(uri) for uri in self._scan(opened).inputFiles()}
+        return Portion(self._scan(files), ((self.parts - opened) | contents) - files)
 
     def create(self, schema: StructType | str) -> "Table":
         """Commit an empty first version unless the table exists."""
         if self.exists:
             return self
         parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return self._publish(frozenset(), parsed, {})
+        return self._publish((), parsed, {})
 
     def replace(self, rows: DataFrame, **progress: Any) -> "Table":
         """Make ``rows`` the whole table."""
-        return self._publish(self._write(rows), rows.schema, progress)
+        return self._publish(self._write(rows, self.partition_by), rows.schema, progress)
 
     def append(self, rows: DataFrame, **progress: Any) -> "Table":
         """Add ``rows`` to the table."""
-        return self._exchange(frozenset(), rows, progress)
+        return self._extend(self.parts, rows, progress)
 
     def rewrite(self, portion: Portion, rows: DataFrame, **progress: Any) -> "Table":
         """Put ``rows`` in the place of ``portion`` and leave all other files as they are."""
-        return self._exchange(portion.files, rows, progress)
-
-    @property
-    def _depth(self) -> int:
-        return 3 if self.partition_by else 2
+        return self._extend(portion.other_parts, rows, progress)
+
+    def replace_and_quarantine(
+        self,
+        rows: DataFrame,
+        columns: Sequence[str],
+        quarantine: "Table",
+        quarantine_columns: Sequence[str],
+    ) -> "Table":
+        """Replace ``quarantine`` by the rows that have a ``reason``, and this table by the others.
+
+        Both come from a single pass over ``rows``. The two tables must be unpartitioned and lie
+        on the same storage.
+        """
+        verdicts = rows.withColumn("rejected", F.isnotnull("reason"))
+        written = {_partition_value(part): part for part in self._write(verdicts, "rejected")}
+        moved = []
+        if "true" in written:
+            moved.append(quarantine._new_part())
+            quarantine._folder.make("data")
+            source, target = f"data/{written.pop('true')}", f"data/{moved[0]}"
+            self._folder.rename(source, target, into=quarantine._folder)
+        quarantine._publish(moved, rows.select(*quarantine_columns, "reason").schema, {})
+        return self._publish(written.values(), rows.select(*columns).schema, {})
 
     @property
     def _schema(self) -> StructType:
@@ -120,40 +159,45 @@ class Table:
             raise FileNotFoundError(f"no table has been committed at {self._folder.uri}")
         return StructType.fromJson(self._commit["schema"])
 
-    def _scan(self, files: Iterable[str]) -> DataFrame:
-        data = f"{self._folder.uri}/data"
-        paths = [f"{data}/{file}" for file in sorted(files)]
+    def _paths(self, parts: Iterable[str]) -> list[str]:
+        return [f"{self._folder.uri}/data/{part}" for part in sorted(parts)]
+
+    def _scan(self, parts: Iterable[str]) -> DataFrame:
+        paths = self._paths(parts)
+        if not paths:
+            return no_rows(self.spark, self._schema)
         reader = self.spark.read.schema(self._schema)
-        return reader.option("basePath", data).parquet(*paths) if paths else reader.parquet()
+        if self.partition_by:
+            reader = reader.option("basePath", f"{self._folder.uri}/data")
+        return reader.parquet(*paths).selectExpr(*self._schema.names)
 
-    def _portion(self, files: Iterable[str]) -> Portion:
-        files = frozenset(files)
-        return Portion(files, self._scan(files).select(*self._schema.names))
+    def _new_part(self) -> str:
+        return f"{_WRITE}{self._commit['version'] + 1:06d}-{uuid.uuid4().hex[:12]}"
 
-    def _write(self, rows: DataFrame) -> frozenset[str]:
-        name = f"write={self._commit['version'] + 1:06d}-{uuid.uuid4().hex[:12]}"
-        target = f"{self._folder.uri}/data/{name}"
-        rows.write.parquet(target, partitionBy=self.partition_by)
-        written: Sequence[str] = self.spark.read.schema(rows.schema).parquet(target).inputFiles()
-        return frozenset("/".join(path.split("/")[-self._depth :]) for path in written)
+    def _write(self, rows: DataFrame, partition_by: str | None) -> set[str]:
+        part = self._new_part()
+        rows.write.parquet(f"{self._folder.uri}/data/{part}", partitionBy=partition_by)
+        if not partition_by:
+            return {part}
+        return {f"{part}/{folder}" for folder in self._folder.names_in(f"data/{part}")}
 
-    def _exchange(self, old: frozenset[str], rows: DataFrame, progress: dict[str, Any]) -> "Table":
+    def _extend(self, kept: frozenset[str], rows: DataFrame, progress: dict[str, Any]) -> "Table":
         schema = self._schema if self.exists else rows.schema
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"{rows.schema.simpleString()} does not fit {schema.simpleString()}")
-        files = self.files - old | self._write(rows)
-        return self._publish(files, schema, self.progress | progress)
+        parts = kept | self._write(rows, self.partition_by)
+        return self._publish(parts, schema, self.progress | progress)
 
     def _publish(
-        self, files: frozenset[str], schema: StructType, progress: dict[str, Any]
+        self, parts: Iterable[str], schema: StructType, progress: dict[str, Any]
     ) -> "Table":
         commit = self._commit | {
             "version": self._commit["version"] + 1,
             "schema": schema.jsonValue(),
             "progress": progress,
-            "files": sorted(files),
+            "parts": sorted(parts),
         }
-        draft = f"commits/_{uuid.uuid4().hex}"
+        draft = f"commits/.{uuid.uuid4().hex}"
         self._folder.write_text(draft, json.dumps(commit))
         self._folder.rename(draft, f"commits/{commit['version']:010d}.json")
         self._commit = commit
