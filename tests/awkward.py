@@ -11,6 +11,7 @@ from tests.support import calendar_row
 
 NAN, INF = float("nan"), float("inf")
 HOT_ORDER = "hot"
+FEED_START = datetime(2025, 3, 3)
 
 # The last two sort differently by code point and by UTF-16 unit.
 ODD_TEXT = [None, "", " ", "a ", "A", "Ａ", "😀"]
@@ -65,11 +66,13 @@ class _Maker:
     def line(self, order: str | None) -> tuple:
         row = self.pick([1, 1, 2, 2, 3, 4, 5, 0, -1, 64, 65, 2**31 - 1])
         row = self.random.randrange(1, 400) if order == HOT_ORDER else row
-        item = f"rare{self.random.randrange(80)}" if self.random.random() < 0.1 else self.pick(ITEMS)
+        is_rare = self.random.random() < 0.1
+        item = f"rare{self.random.randrange(80)}" if is_rare else self.pick(ITEMS)
         return order, row, item, self.pick(QUANTITIES), self.pick(PRICES), self.pick(AMOUNTS)
 
     def calendar(self) -> list[tuple]:
-        rows = [list(calendar_row(day, self.spell(day))) for day in self.days[2:]]
+        days = self.days[2:] + [FEED_START.date() + timedelta(step) for step in range(11)]
+        rows = [list(calendar_row(day, self.spell(day))) for day in days]
         for row in self.random.sample(rows, 20):
             row[self.random.randrange(1, 10)] += self.pick([-1, 1, 100])
         undated = [(text, *rows[0][1:]) for text in BAD_DATES]
@@ -111,7 +114,7 @@ class _Maker:
         """Twelve days around a change to daylight saving."""
         headers, lines = [], []
         for number in range(500):
-            sent_at = datetime(2025, 3, 3) + timedelta(minutes=30 * self.random.randrange(576))
+            sent_at = FEED_START + timedelta(minutes=30 * self.random.randrange(576))
             order = self.pick([f"live{number}"] * 4 + [HOT_ORDER, HOT_ORDER, None, ""])
             header = order, self.pick(LOCATIONS), self.date_id(sent_at.date())
             headers.append(self.message(number, sent_at, header))

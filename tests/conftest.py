@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
+from tests.chain import chain_tables
 from tests.support import write_data
 
 # The tests run thousands of tiny queries, which end before the optimising compiler pays off.
@@ -49,6 +50,16 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_data(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def chain_dir(tmp_path_factory) -> str:
+    return write_data(tmp_path_factory.mktemp("chain"), **chain_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_data(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def out_dir(tmp_path) -> str:
+    return str(tmp_path / "out")

@@ -1,10 +1,13 @@
 """Helpers for building small data folders and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +19,7 @@ from pyspark.sql.types import StructType
 from tillroll import catalog
 from tillroll.sizing import BROADCAST_BYTES, TASK_BYTES
 from tillroll.sources.schemas import SCHEMAS
+from tillroll.sources.table import Table
 
 # Makes small tables take the paths of large ones: salted keys, shuffled joins and many blocks.
 AS_IF_LARGE = {
@@ -122,6 +126,42 @@ def assert_matches_sql(result: DataFrame, job: str, data_dir: str) -> None:
     assert_rows(result, tuples(expected))
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def check_side_by_side(request, check: Callable[[str], None]) -> dict[str, Future]:
+    """Check the ``name`` of each selected test of a class; one at a time leaves most cores idle."""
+    selected = [test for test in request.session.items if test.cls is request.cls]
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(check, name) for name in reversed(names)}
+
+
+class Stopped(Exception):
+    """Stands for the sudden end of a job."""
+
+
+@contextmanager
+def stop_at_commit(*tables: str, after: bool = False) -> Iterator[None]:
+    """Stop once for each named table, when rows are written but not committed, or just ``after``."""
+    waiting, publish = set(tables), Table._publish
+
+    def publish_or_stop(table: Table, parts, *details) -> Table:
+        name = table.path.rpartition("/")[2]
+        if not parts or name not in waiting:
+            return publish(table, parts, *details)
+        waiting.remove(name)
+        if after:
+            publish(table, parts, *details)
+        raise Stopped(name)
+
+    with patch.object(Table, "_publish", publish_or_stop):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -1,10 +1,10 @@
 """Every job that has one right result returns what its plain SQL returns."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, check_side_by_side, settings
 from tillroll import catalog
 
 JOBS = catalog.jobs()
@@ -12,8 +12,6 @@ EXACT_JOBS = [name for name in JOBS if catalog.has_sql(name)]
 
 
 def check_selected_jobs(request, spark, data_dir: str) -> dict[str, Future]:
-    """Check the jobs of a test class side by side; one at a time, they leave most cores idle."""
-
     def check(name: str) -> None:
         result = JOBS[name](spark, data_dir)
         if catalog.has_sql(name):
@@ -21,10 +19,7 @@ def check_selected_jobs(request, spark, data_dir: str) -> dict[str, Future]:
         else:
             assert result.collect() == []
 
-    selected = [test for test in request.session.items if test.cls is request.cls]
-    names = [test.callspec.params["name"] for test in selected]
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        return {name: pool.submit(check, name) for name in reversed(names)}
+    return check_side_by_side(request, check)
 
 
 class TestSampleTables:

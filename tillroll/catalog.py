@@ -17,7 +17,7 @@ from tillroll.plans import (
     reports,
     streams,
 )
-from tillroll.streaming import counters, landing, matching, reorder, sessions
+from tillroll.streaming import alerts, counters, landing, matching, reorder, sessions
 
 _MODULES = (loading, publishing, reports, items, audits, baskets, predictions, streams)
 _LIVE_JOBS = (
@@ -31,8 +31,8 @@ _LIVE_JOBS = (
     sessions.track_sessions,
     reorder.signal_reorders,
     matching.join_order_feeds,
-    matching.alert_on_missing_lines,
     matching.total_period_sales,
+    alerts.alert_on_missing_lines,
 )
 _SQL = files(plans) / "sql"
 

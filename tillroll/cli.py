@@ -1,8 +1,9 @@
-"""The command line: ``python -m tillroll list | run | follow``."""
+"""The command line: ``python -m tillroll list | run | follow | compact``."""
 
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from tillroll import catalog
 from tillroll.session import build_session
 from tillroll.sources.stored import FORMATS
+from tillroll.sources.table import Table
 
 Job = Callable[..., DataFrame]
 
@@ -22,11 +24,20 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _add_job_options(command: argparse.ArgumentParser) -> None:
-    many = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
-    command.add_argument("--set", help="a job parameter; write numbers and lists as JSON", **many)
-    command.add_argument("--conf", help="a Spark setting", **many)
+def _add_assignments(command: argparse.ArgumentParser, flag: str, meaning: str) -> None:
+    command.add_argument(
+        flag, type=_assignment, action="append", default=[], metavar="NAME=VALUE", help=meaning
+    )
+
+
+def _add_spark_options(command: argparse.ArgumentParser) -> None:
+    _add_assignments(command, "--conf", "a Spark setting")
     command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+
+
+def _add_job_options(command: argparse.ArgumentParser) -> None:
+    _add_spark_options(command)
+    _add_assignments(command, "--set", "a job parameter; write numbers and lists as JSON")
     command.add_argument("--save", metavar="PATH", help="write the result to this new folder")
     command.add_argument("--format", choices=FORMATS, default="parquet", help="format for --save")
     command.add_argument("--show", type=int, default=20, help="rows to print without --save")
@@ -44,8 +55,11 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("job")
     follow.add_argument("folder", metavar="INBOX")
     follow.add_argument("--out", required=True, help="where the tables and checkpoints are kept")
+    compact = commands.add_parser("compact", help="merge a table's files and list obsolete ones")
+    compact.add_argument("table", metavar="TABLE_DIR")
     _add_job_options(run)
     _add_job_options(follow)
+    _add_spark_options(compact)
     return parser
 
 
@@ -91,6 +105,13 @@ def main(argv: Sequence[str] | None = None) -> None:
             _describe(command, jobs)
         return
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillroll").setLevel(logging.INFO)
+    if args.command == "compact":
+        table = Table(build_session(args.master, dict(args.conf)), args.table)
+        print(*table.compact().obsolete_paths, sep="\n")
+        return
+
     job = available[args.command].get(args.job)
     if job is None:
         parser.error(f"nothing to {args.command} under the name {args.job}; see 'tillroll list'")

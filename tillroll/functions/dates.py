@@ -108,6 +108,11 @@ def clock_micros(clock_time: Column) -> Column:
     return F.unix_micros(as_instant(clock_time))
 
 
+def time_slot(clock_time: Column, length: timedelta) -> Column:
+    """Consecutive numbers for stretches of time of the given length."""
+    return F.floor(F.unix_seconds(as_instant(clock_time)) / length.total_seconds())
+
+
 def interval(length: timedelta) -> Column:
     """A length of time, in whole seconds, as a literal."""
     return F.expr(f"INTERVAL '{length // timedelta(seconds=1)}' SECOND")

@@ -34,6 +34,16 @@ def from_cents(cents: Column | str) -> Column:
     return (F.col(cents) if isinstance(cents, str) else cents) / 100
 
 
+def sum_of_any_size(amount: Column) -> Column:
+    """An aggregate: the sum in cents for unchecked input, which no absurd amount may stop.
+
+    Amounts too large for a double to tell cents apart are added as they are.
+    """
+    huge = F.abs(amount) >= 1e15
+    cents = F.sum(wide(to_cents(F.when(~huge, amount)))).cast("double")
+    return from_cents(cents) + F.zeroifnull(F.sum(F.when(huge & is_finite(amount), amount)))
+
+
 def wide(count: Column | str) -> Column:
     """A 64-bit integer as a decimal, so that products of two of them are exact."""
     return (F.col(count) if isinstance(count, str) else count).cast("decimal(19,0)")

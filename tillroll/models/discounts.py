@@ -1,12 +1,14 @@
 """The chance that a line is discounted at the till, from everything but its amount."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
 from tillroll.functions.dates import day_literal, day_text
 from tillroll.functions.money import is_finite
 from tillroll.operators.sales import Sales
@@ -15,6 +17,7 @@ from tillroll.sources.workspace import materialize
 
 # Items and locations are too many to be features; each is stood in for by its discount rate.
 _RATED = ("item_id", "location_id")
+_ODDS = [f"{key}_odds" for key in _RATED]
 # How many lines of evidence such a rate needs to weigh as much as the overall rate.
 _RATE_PRIOR = 20
 # The other features, each with the steps at which its effect may change.
@@ -40,17 +43,22 @@ def _banded_lines(sales: Sales, cutoff: date, tolerance: float) -> DataFrame:
     return lines.select(*_RATED, *bands, label.alias("label"), identity.alias("identity"))
 
 
-def _features(overall: float, own_label: Column | None = None) -> list[Column]:
-    """The model's inputs. In training, a line's own label is taken out of the rates it sees."""
-    features = []
+def _with_odds(lines: DataFrame, overall: float, training: bool) -> DataFrame:
+    """Add the log odds of each rate. In training, a line's own label is taken out of them."""
     for key in _RATED:
-        hits, lines = F.col(f"{key}_hits"), F.col(f"{key}_lines")
-        if own_label is not None:
-            hits, lines = hits - own_label, lines - 1
-        hits, lines = F.zeroifnull(hits), F.zeroifnull(lines)
-        odds = (hits + _RATE_PRIOR * overall) / (lines - hits + _RATE_PRIOR * (1 - overall))
+        hits, seen = F.zeroifnull(f"{key}_hits"), F.zeroifnull(f"{key}_lines")
+        if training:
+            hits = F.greatest(hits - F.col("label"), F.lit(0))
+            seen = F.greatest(seen - 1, F.lit(0))
+        odds = (hits + _RATE_PRIOR * overall) / (seen - hits + _RATE_PRIOR * (1 - overall))
         # Steps of a quarter let training rows collapse into a bounded number of weighted cells.
-        features.append(F.rint(4 * F.log(odds)) / 4)
+        lines = lines.withColumn(f"{key}_odds", F.rint(4 * F.log(odds)) / 4)
+    return lines
+
+
+def _features() -> list[Column]:
+    """The model's inputs: the odds, and an indicator for each band but the lowest."""
+    features = [F.col(name) for name in _ODDS]
     for name, (_, steps) in _BANDS.items():
         features += [F.expr(f"double({name} = {band + 1})") for band in range(len(steps))]
     return features
@@ -63,11 +71,11 @@ def _rates(history: DataFrame, key: str) -> DataFrame:
 
 def _fit(history: DataFrame, overall: float) -> Column:
     """Fit the regression and return it as an expression, which scores without leaving codegen."""
-    features = F.array(*_features(overall, F.col("label"))).alias("features")
-    cells = materialize(history.groupBy(features, "label").count())
+    rated = _with_odds(history, overall, training=True)
+    cells = materialize(rated.groupBy(*_ODDS, *_BANDS, "label").count())
     regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=25, tol=1e-4)
-    model = regression.fit(cells.withColumn("features", array_to_vector("features")))
-    terms = zip(_features(overall), model.coefficients.toArray().tolist())
+    model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*_features()))))
+    terms = zip(_features(), model.coefficients.toArray().tolist())
     log_odds = sum((feature * weight for feature, weight in terms), F.lit(model.intercept))
     return 1 / (1 + F.exp(-log_odds))
 
@@ -76,12 +84,13 @@ def score_discounts(sales: Sales, cutoff: date, tolerance: float) -> DataFrame:
     """Fit a logistic regression to the lines before ``cutoff`` and score all later ones."""
     lines = materialize(_banded_lines(sales, cutoff, tolerance))
     history = lines.where("identity IS NULL")
-    seen = dict(history.groupBy("label").count().collect())
-    overall = (seen.get(1, 0) + 1) / (sum(seen.values()) + 2)
-    for key in _RATED:
-        lines = lines.join(_rates(history, key), key, "left")
-    score = _fit(lines.where("identity IS NULL"), overall) if len(seen) == 2 else F.lit(overall)
-    return lines.where("identity IS NOT NULL").select(
+    rates = side_by_side(lines.sparkSession, *(partial(_rates, history, key) for key in _RATED))
+    for key, rate in zip(_RATED, rates):
+        lines = lines.join(rate, key, "left")
+    hits, seen = history.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+    overall = (hits + 1) / (seen + 2)
+    score = _fit(lines.where("identity IS NULL"), overall) if 0 < hits < seen else F.lit(overall)
+    return _with_odds(lines.where("identity IS NOT NULL"), overall, training=False).select(
         "identity.order_number",
         "identity.row_num",
         *_RATED,

@@ -155,20 +155,14 @@ def _expected_lines(months: DataFrame) -> DataFrame:
 def item_demand(sales: Sales, cutoff: date, horizon: int, active_months: int) -> DataFrame:
     """Forecast ``horizon`` months from that of ``cutoff`` for the items sold in ``active_months``.
 
-    Absolute error is lowest at the median, so the forecast is the median number of lines times a
-    line's size: the typical size for slow sellers, which rarely see a bulk order, and the mean
-    size for fast ones. The baseline beside it repeats the last month.
+    Absolute error is lowest at the median, so the forecast is the median number of lines times
+    the units per line of the median month, which no bulk order or mistyped quantity can move.
+    The baseline beside it repeats the last month.
     """
     start, age, quantity = day_literal(cutoff), F.col("age"), F.col("quantity")
     aged = sales.sold().with_order_columns(age=month_index(start) - month_index(F.col("day")))
     monthly = materialize(
-        aged.where_orders(age > -horizon).totals(
-            "item_id",
-            "age",
-            lines=F.lit(1),
-            units=quantity,
-            log_sizes=F.round(1000 * F.log(quantity)).cast("long"),
-        )
+        aged.where_orders(age > -horizon).totals("item_id", "age", lines=F.lit(1), units=quantity)
     )
     history = monthly.where(age > 0)
     chain = dict(history.groupBy("age").agg(F.sum("lines")).collect())
@@ -176,8 +170,7 @@ def item_demand(sales: Sales, cutoff: date, horizon: int, active_months: int) ->
         F.min(age).alias("last_sold"),
         F.max(age).alias("first_sold"),
         F.sum(F.when(age == 1, F.col("units")).otherwise(0)).alias("baseline_units"),
-        (F.sum("units") / F.sum("lines")).alias("mean_size"),
-        F.exp(F.sum("log_sizes") / 1000 / F.sum("lines")).alias("typical_size"),
+        F.median(F.col("units") / F.col("lines")).alias("line_size"),
     )
     months = (
         items.where(F.col("last_sold") <= active_months)
@@ -185,9 +178,7 @@ def item_demand(sales: Sales, cutoff: date, horizon: int, active_months: int) ->
         .join(monthly, ["item_id", "age"], "left")
         .withColumn("traffic", _chain_traffic(chain, horizon))
     )
-    expected = F.col("expected")
-    median_lines, fast = F.floor(expected + 0.3), expected / (expected + 100)
-    size = fast * F.col("mean_size") + (1 - fast) * F.col("typical_size")
+    median_lines = F.floor(F.col("expected") + 0.3)
     return (
         _expected_lines(months)
         .where(age <= 0)
@@ -196,6 +187,6 @@ def item_demand(sales: Sales, cutoff: date, horizon: int, active_months: int) ->
             yearmonth(F.add_months(start, -age)).alias("yearmonth"),
             F.zeroifnull("units").alias("actual_units"),
             "baseline_units",
-            F.round(median_lines * size).alias("predicted_units"),
+            F.round(median_lines * F.col("line_size")).alias("predicted_units"),
         )
     )

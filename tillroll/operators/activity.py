@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.arguments import check_between
 from tillroll.functions.dates import day_text
 from tillroll.functions.money import wide
 
@@ -35,6 +36,7 @@ def order_spikes(orders: DataFrame, days: int, deviations: int, min_orders: int)
 
     Days without orders count as 0. The test is squared into whole numbers, so it is exact.
     """
+    check_between(1, days=days)
     history = Window.partitionBy("location_id").orderBy(F.unix_date("day"))
     baseline = history.rangeBetween(-days, -1)
     judged = daily_orders(orders).withColumns(
@@ -66,11 +68,13 @@ def audit_sample(orders: DataFrame, percent: int, seed: int) -> DataFrame:
     leading bits deal the tickets into lots. Counts per lot show which lots reach into the quota,
     and only those are ranked, each in its own window partition.
     """
+    check_between(1, 100, percent=percent)
     stratum = ["location_id", "year"]
     ticket = F.xxhash64(F.lit(seed), "order_number", "location_id", "day")
-    tickets = orders.withColumns(
-        {"year": F.year("day"), "ticket": ticket, "lot": F.shiftright(ticket, 64 - _LOT_BITS)}
-    )
+    # Only small strata reach beyond twice the sampled share, so all tickets there form one lot.
+    last_lot = 2 * percent * 2**_LOT_BITS // 100
+    lot = F.least(F.shiftrightunsigned(ticket, 64 - _LOT_BITS), F.lit(last_lot))
+    tickets = orders.withColumns({"year": F.year("day"), "ticket": ticket, "lot": lot})
     whole = Window.partitionBy(*stratum)
     winning_lots = (
         tickets.groupBy(*stratum, "lot")

@@ -62,7 +62,7 @@ def header_versions(changes: DataFrame) -> DataFrame:
     order = ["changed_at", "change_id"]
     position, state = F.struct(*order), F.struct("location_id", "date_id", "cancelled")
     return (
-        OrderedGroups.of(changes.where("order_number IS NOT NULL"), ["order_number"], order)
+        OrderedGroups.of_stored(changes.where("order_number IS NOT NULL"), ORDER_KEY, order)
         .scan(before=previous(state, position))
         .where(~state.eqNullSafe(F.col("before")))
         .scan(version_no=running_sum(F.lit(1)), valid_to=following(F.col("changed_at"), position))

@@ -21,9 +21,9 @@ def _relabel(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each of the one-column ``nodes`` with the smallest node and the size of its component.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins whichever of its
-    neighbours, or itself, has the smallest hash, and the merged nodes form the next graph. That
-    shrinks it by a constant factor in each step, even along long chains.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node chooses whichever of its
+    neighbours, or itself, has the smallest hash, and joins the choice of that one. The merged
+    nodes form the next graph, which is smaller by a constant factor even along long chains.
     """
     edges = materialize(edges.toDF("a", "b"))
     steps: list[DataFrame] = []
@@ -32,7 +32,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         own, other = F.xxhash64(seed, "node"), F.xxhash64(seed, "neighbour")
         choice = F.when(other < own, F.col("neighbour")).otherwise(F.col("node"))
         parent = F.min_by(choice, F.least(own, other)).alias("parent")
-        parents = materialize(_both_ways(edges).groupBy("node").agg(parent))
+        chosen = _both_ways(edges).groupBy("node").agg(parent)
+        onward = lookup(chosen.toDF("node", "via"), chosen.toDF("via", "parent"), ["via"])
+        parents = materialize(onward.drop("via"))
         merged = _relabel(_relabel(edges, "a", parents), "b", parents).where("a != b")
         edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         steps.append(parents)

@@ -14,32 +14,34 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.baskets import MAX_PACKED_LINES, Baskets, explode_pairs
+from tillroll.concurrency import side_by_side
+from tillroll.operators.baskets import MAX_PACKED_LINES, Baskets, explode_pairs, take_census
 from tillroll.operators.joins import join_stored, lookup
 from tillroll.sources.workspace import materialize
 
 
-def _orient(baskets: Baskets, pairs: DataFrame) -> DataFrame:
-    """Name the rarer item of each pair ``head`` and the other ``partner``."""
-    return baskets.with_item_counts(pairs).selectExpr(
-        "prefix",
-        "if(baskets_a <= baskets_b, item_a, item_b) AS head",
-        "if(baskets_a <= baskets_b, item_b, item_a) AS partner",
-        "baskets",
-    )
+def _number_items(line_counts: DataFrame, min_baskets: int) -> DataFrame:
+    """A ``code`` that rises from rare to common items, for those that can be frequent at all."""
+    # An item is in no more baskets than it has lines, which rules out most items at once.
+    hopeful = line_counts.where(F.col("count") >= min_baskets).orderBy("count")
+    return materialize(hopeful.select("item_id", F.monotonically_increasing_id().alias("code")))
 
 
 def _project(projected: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Extend each (prefix, items, copies) by every head among its items."""
+    """Extend each (prefix, items, copies) by every item that is the rarer one of two ``pairs``."""
     partners = (
-        pairs.groupBy("prefix", "head")
-        .agg(F.collect_list("partner").alias("partners"))
+        pairs.groupBy("prefix", "item_a")
+        .agg(F.collect_list("item_b").alias("partners"))
         .where(F.size("partners") >= 2)
     )
-    heads = projected.withColumn("head", F.explode("items"))
-    return lookup(heads, partners, ["prefix", "head"]).select(
-        F.array_append("prefix", F.col("head")).alias("prefix"),
-        F.sort_array(F.array_intersect("items", "partners")).alias("items"),
+    heads = (
+        projected.select("*", F.posexplode("items").alias("at", "item_a"))
+        .where(F.size("items") - F.col("at") > 2)
+        .withColumn("items", F.slice("items", F.col("at") + 2, F.size("items")))
+    )
+    return lookup(heads, partners, ["prefix", "item_a"]).select(
+        F.array_append("prefix", F.col("item_a")).alias("prefix"),
+        F.sort_array(F.array_intersect("partners", "items")).alias("items"),
         "copies",
     )
 
@@ -48,12 +50,12 @@ def _project_oversized(oversized: DataFrame, pairs: DataFrame) -> DataFrame:
     """The first ``_project`` for baskets that are too long to be arrays before it."""
     holds = oversized.select("order_number", "item_id")
     return (
-        holds.toDF("order_number", "head")
-        .join(pairs, "head")
-        .join(holds.toDF("order_number", "partner"), ["order_number", "partner"], "left_semi")
-        .groupBy("order_number", "head")
-        .agg(F.sort_array(F.collect_list("partner")).alias("items"))
-        .select(F.array("head").alias("prefix"), "items", F.lit(1).alias("copies"))
+        holds.toDF("order_number", "item_a")
+        .join(pairs, "item_a")
+        .join(holds.toDF("order_number", "item_b"), ["order_number", "item_b"], "left_semi")
+        .groupBy("order_number", "item_a")
+        .agg(F.sort_array(F.collect_list("item_b")).alias("items"))
+        .select(F.array("item_a").alias("prefix"), "items", F.lit(1).alias("copies"))
     )
 
 
@@ -63,21 +65,19 @@ def _frequent_pairs(projected: DataFrame, min_baskets: int) -> DataFrame:
 
 
 def _grow(baskets: Baskets, min_baskets: int) -> list[DataFrame]:
-    """(prefix, head, partner, baskets) of the frequent sets of two items, of three, and so on."""
-    no_prefix = F.array().cast("array<string>")
-    pairs = baskets.pair_counts(min_baskets).withColumn("prefix", no_prefix)
-    levels = [materialize(_orient(baskets, pairs))]
+    """(prefix, item_a, item_b, baskets) of the frequent sets of two items, of three, and so on."""
+    no_prefix = F.array().cast("array<bigint>")
+    levels = [materialize(baskets.pair_counts(min_baskets).withColumn("prefix", no_prefix))]
     whole = baskets.packed.withColumns({"prefix": no_prefix, "copies": F.lit(1)})
     projected = _project(whole, levels[0])
     if baskets.oversized is not None:
         projected = projected.unionByName(_project_oversized(baskets.oversized, levels[0]))
-    while True:
-        alike = projected.where(F.size("items") >= 2).groupBy("prefix", "items")
-        projected = materialize(alike.agg(F.sum("copies").alias("copies")))
-        if projected.isEmpty():
-            return levels
-        levels.append(materialize(_orient(baskets, _frequent_pairs(projected, min_baskets))))
+    while not levels[-1].isEmpty():
+        alike = projected.groupBy("prefix", "items").agg(F.sum("copies").alias("copies"))
+        projected = materialize(alike)
+        levels.append(materialize(_frequent_pairs(projected, min_baskets)))
         projected = _project(projected, levels[-1])
+    return levels
 
 
 def frequent_itemsets(
@@ -87,28 +87,38 @@ def frequent_itemsets(
 
     Gives the sorted ``item_ids``, ``set_size``, the number of ``baskets`` and their ``share``.
     """
-    total = entries.select("order_number").distinct().count()
-    min_baskets = max(min_baskets, math.ceil(total * Fraction(str(min_share))))
-    # An item is in no more baskets than it has lines, which rules out most items at once.
-    hopeful = materialize(entries.groupBy("item_id").count().where(F.col("count") >= min_baskets))
-    baskets = Baskets.of(join_stored(entries, hopeful, ["item_id"], "left_semi"), max_packed_lines)
+    census, line_counts = side_by_side(
+        entries.sparkSession,
+        lambda: take_census(entries, max_packed_lines),
+        lambda: materialize(entries.groupBy("item_id").count()),
+    )
+    min_baskets = max(min_baskets, math.ceil(census.baskets * Fraction(str(min_share))))
+    codes = _number_items(line_counts, min_baskets)
+    coded = join_stored(entries, codes, ["item_id"]).selectExpr("order_number", "code AS item_id")
+    baskets = Baskets.of(coded, census)
 
     singles = baskets.item_counts.where(F.col("baskets") >= min_baskets)
-    larger = reduce(DataFrame.union, _grow(baskets, min_baskets))
-    members = F.sort_array(F.concat("prefix", F.array("head", "partner")))
-    found = singles.select(F.array("item_id").alias("item_ids"), "baskets").union(
-        larger.select(members, "baskets")
+    larger = reduce(DataFrame.unionByName, _grow(baskets, min_baskets))
+    found = singles.select(F.array("item_id").alias("codes"), "baskets").union(
+        larger.select(F.concat("prefix", F.array("item_a", "item_b")), "baskets")
+    )
+    named = (
+        found.withColumn("code", F.explode("codes"))
+        .join(codes, "code")
+        .groupBy("codes", "baskets")
+        .agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"))
     )
-    return found.select(
+    return named.select(
         "item_ids",
         F.size("item_ids").alias("set_size"),
         "baskets",
-        F.try_divide("baskets", F.lit(total)).alias("share"),
+        F.try_divide("baskets", F.lit(census.baskets)).alias("share"),
     )
 
 
 def association_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     """From ``frequent_itemsets``, the rules that predict one member of a set from the others."""
+    itemsets = materialize(itemsets)
     antecedents = itemsets.selectExpr("item_ids AS antecedent", "baskets AS antecedent_baskets")
     consequents = itemsets.where("set_size = 1").selectExpr("item_ids[0] AS consequent", "share")
     return (

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
 from tillroll.sizing import estimated_rows, fits_broadcast, fits_tasks, shuffle_partitions
 from tillroll.sources.schemas import ORDER_KEY
 
@@ -96,8 +97,12 @@ def salted_join(
     """
     if how not in (("inner",) if hot_right else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"a salted {how} join would repeat the copied rows")
-    dealt_left = hot_left.hashes if hot_left else frozenset()
-    dealt_right = hot_right.hashes - dealt_left if hot_right else frozenset()
+    dealt_left, dealt_right = side_by_side(
+        left.sparkSession,
+        lambda: hot_left.hashes if hot_left else frozenset(),
+        lambda: hot_right.hashes if hot_right else frozenset(),
+    )
+    dealt_right -= dealt_left
     if not dealt_left and not dealt_right:
         return _left_columns_first(left.join(right, list(on), how), left)
     joined = _salted(left, on, dealt_left, dealt_right).join(

@@ -11,7 +11,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import lookup
+from tillroll.arguments import check_between
+from tillroll.operators.joins import HotKeys, lookup
 from tillroll.sources.workspace import materialize
 
 
@@ -92,8 +93,20 @@ class OrderedGroups:
         ranges = rows.repartitionByRange(*keys, *order)
         return cls(materialize(ranges.withColumn("_block", F.spark_partition_id())), keys, order)
 
+    @classmethod
+    def of_stored(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    ) -> "OrderedGroups":
+        """For rows that are cheap to sample: leave the groups whole unless one of them is hot."""
+        return cls.of(rows, keys, order) if HotKeys(rows, keys).hashes else cls(rows, keys, order)
+
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add one column per scan."""
+        if "_block" not in self.blocked.columns:
+            whole = Window.partitionBy(*self.keys).orderBy(*self.order)
+            results = {name: scan.finish(F.lit(None), whole) for name, scan in scans.items()}
+            return replace(self, blocked=self.blocked.withColumns(results))
+
         # A struct compares null keys as equal, and lets the join and the window share a shuffle.
         segment = F.struct(*self.keys, "_block").alias("_segment")
         blocks = Window.partitionBy(*self.keys).orderBy("_block")
@@ -130,8 +143,9 @@ def exact_percentiles(
     Percentile p is the value at position n * p / 100, rounded up, in ascending order. Equal
     values are counted before the shuffle, and no task holds a whole group.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    groups = OrderedGroups.of(histogram, keys, [value])
+    check_between(1, 100, **percents)
+    histogram = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("copies")))
+    groups = OrderedGroups.of_stored(histogram, keys, [value])
     group = F.struct(*keys).alias("_group")
     sizes = groups.rows().groupBy(group).agg(F.sum("copies").alias("n"))
     ranked = groups.scan(reached=running_sum(F.col("copies"))).rows().select("*", group)

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
 from tillroll.functions.money import from_cents
 from tillroll.operators import corrections
 from tillroll.operators.joins import join_stored
@@ -31,16 +32,25 @@ def correct_orders(
     """Pick the corrected orders out of the recorded tables; no other order is joined."""
     named = batches.select(*ORDER_KEY).union(changes.select(*ORDER_KEY))
     numbers = materialize(named.dropna().distinct())
-    headers = materialize(join_stored(headers, numbers, ORDER_KEY, "left_semi"))
-    lines = materialize(join_stored(lines, numbers, ORDER_KEY, "left_semi"))
-    changed = corrections.apply_changes(corrections.unchanged(headers), changes)
-    merged = corrections.upsert_lines(corrections.unbatched(lines), batches)
-    after = join_sales(
-        materialize(corrections.current_headers(changed).select(*HEADER.names)),
-        materialize(merged.select(*LINE.names)),
-        calendar,
+
+    def header_versions() -> tuple[DataFrame, DataFrame]:
+        recorded = materialize(join_stored(headers, numbers, ORDER_KEY, "left_semi"))
+        changed = corrections.apply_changes(corrections.unchanged(recorded), changes)
+        return recorded, materialize(corrections.current_headers(changed).select(*HEADER.names))
+
+    def line_versions() -> tuple[DataFrame, DataFrame]:
+        recorded = materialize(join_stored(lines, numbers, ORDER_KEY, "left_semi"))
+        merged = corrections.upsert_lines(corrections.unbatched(recorded), batches)
+        return recorded, materialize(merged.select(*LINE.names))
+
+    (old_headers, new_headers), (old_lines, new_lines) = side_by_side(
+        numbers.sparkSession, header_versions, line_versions
+    )
+    return CorrectedOrders(
+        numbers,
+        before=join_sales(old_headers, old_lines, calendar),
+        after=join_sales(new_headers, new_lines, calendar),
     )
-    return CorrectedOrders(numbers, join_sales(headers, lines, calendar), after)
 
 
 def restatement(corrected: CorrectedOrders, *levels: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.arguments import check_between
 from tillroll.operators.joins import lookup, thin_out
 from tillroll.operators.sales import Sales
 from tillroll.sources.workspace import materialize
@@ -31,6 +32,7 @@ def match_returns(sales: Sales, max_days: int) -> DataFrame:
     This is an as-of join. Sales and returns are first reduced to one row per item, location and
     day, so a window over a best seller is no longer than the calendar, and no ranges are joined.
     """
+    check_between(1, max_days=max_days)
     returns = materialize(sales.where_lines("quantity < 0").rows(*_RETURN_COLUMNS, "day"))
     return_days = returns.select(*_SHELF_DAY, F.lit(True).alias("has_return"))
     earlier_days = (

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import to_cents
 from tillroll.operators.calendar import join_calendar
 from tillroll.operators.joins import HotKeys, as_build_side, salted_join
-from tillroll.sizing import fits_broadcast
+from tillroll.sizing import fits_broadcast_with_repeats
 from tillroll.sources.schemas import (
     CALENDAR_NUMBERS,
     FACT_COLUMNS,
@@ -135,23 +135,22 @@ class _JoinedSales(Sales):
     def _totals(self, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
         line_keys = _only(self.lines, keys).columns
         lines = self.lines.withColumns(measures).select(*line_keys, *measures)
-        whole_orders = line_keys == list(ORDER_KEY)
-        if whole_orders:
-            # Summing first shuffles one row per order, and leaves no order hot.
-            per_order = lines.groupBy(*ORDER_KEY).agg(*sums(*measures))
-            joined = self._join(per_order, self._counted_orders(keys), hot_lines=None)
-        else:
+        weighted = [*keys, *(f"{name} * copies AS {name}" for name in measures)]
+        if line_keys != list(ORDER_KEY):
             joined = self._join(lines, self._counted_orders(keys), self.hot_lines)
-        weighted = joined.selectExpr(*keys, *(f"{name} * copies AS {name}" for name in measures))
-        if whole_orders and "order_number" in keys:
-            return weighted
-        return weighted.groupBy(*keys).agg(*sums(*measures))
+            return joined.selectExpr(*weighted).groupBy(*keys).agg(*sums(*measures))
+
+        # No key splits an order. Summing first shuffles one row for each, and leaves none hot.
+        per_order = lines.groupBy(*ORDER_KEY).agg(*sums(*measures))
+        if "order_number" in keys:
+            return self._join(per_order, self._counted_orders(keys)).selectExpr(*weighted)
+        return self._join(per_order, _only(self.orders, keys)).groupBy(*keys).agg(*sums(*measures))
 
     def extract(self) -> DataFrame:
         orders = materialize(self.orders.select(*HEADER.names))
-        if fits_broadcast(orders):
+        if fits_broadcast_with_repeats(orders):
             return self.lines.join(F.broadcast(orders), "order_number").select(*SALES_COLUMNS)
-        return replace(self, orders=orders, hot_headers=HotKeys(orders)).rows(*SALES_COLUMNS)
+        return replace(self, orders=orders).rows(*SALES_COLUMNS)
 
     def where_lines(self, condition: Column | str) -> Sales:
         return replace(self, lines=self.lines.where(condition))
@@ -167,7 +166,9 @@ class _JoinedSales(Sales):
         orders = self.hot_headers.gather(_only(self.orders, columns))
         return orders.groupBy(*orders.columns).agg(F.count("*").alias("copies"))
 
-    def _join(self, lines: DataFrame, orders: DataFrame, hot_lines: HotKeys | None) -> DataFrame:
+    def _join(
+        self, lines: DataFrame, orders: DataFrame, hot_lines: HotKeys | None = None
+    ) -> DataFrame:
         orders = as_build_side(orders, sized_like=self.hot_headers.rows)
         return salted_join(lines, orders, ORDER_KEY, "inner", hot_lines, self.hot_headers)
 

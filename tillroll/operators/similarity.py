@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.arguments import check_between
 from tillroll.functions.hashing import bottom_sketch, set_fingerprint, smallest
 from tillroll.operators.joins import join_stored, lookup
 from tillroll.operators.tiles import matching_pairs
@@ -77,6 +78,8 @@ def similar_orders(
     Models become candidates when a bottom-k sketch agrees, which takes k shared items, so a
     carrier bag in every basket links nothing. Candidates are then verified exactly.
     """
+    check_between(1, min_items=min_items)
+    check_between(1, 100, min_percent=min_percent)
     lengths = entries.groupBy("order_number").count()
     long_enough = materialize(lengths.where(F.col("count") >= min_items).drop("count"))
     members = materialize(join_stored(entries, long_enough, ORDER_KEY, "left_semi").distinct())

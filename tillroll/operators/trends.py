@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.arguments import check_between
 from tillroll.functions.dates import day_text, iso_year
 from tillroll.functions.money import from_cents
 from tillroll.operators.revenue import sales_by, totals
@@ -37,6 +38,7 @@ def month_growth(sales: Sales, per: Sequence[str] = ()) -> DataFrame:
 
 def moving_average(sales: Sales, days: int, per: Sequence[str] = ()) -> DataFrame:
     """Daily revenue and its mean over the last ``days`` days that had sales."""
+    check_between(1, days=days)
     recent = Window.partitionBy(*per).orderBy("day").rowsBetween(1 - days, Window.currentRow)
     mean = F.sum("cents").over(recent) / F.count("*").over(recent)
     return totals(sales, *per, "day").select(

@@ -1,9 +1,10 @@
 """From delivered text files to typed tables."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.concurrency import side_by_side
 from tillroll.operators.revenue import annual_report
 from tillroll.operators.sales import join_sales
 from tillroll.sources.delivered import CALENDAR_FILES, HEADER_FILES, LAYOUTS, LINE_FILES, Layout
@@ -45,6 +46,7 @@ def annual_report_from_files(
 ) -> DataFrame:
     """Load the delivered files and write the annual report; a record sent twice counts once."""
     out = output_folder(spark, out_dir)
-    headers, lines, calendar = (_load(spark, data_dir, out, layout) for layout in LAYOUTS)
+    loads = (partial(_load, spark, data_dir, out, layout) for layout in LAYOUTS)
+    headers, lines, calendar = side_by_side(spark, *loads)
     report = annual_report(join_sales(headers, lines, calendar, drop_repeats=True))
     return Table(spark, f"{out}/annual_report").replace(report).read()

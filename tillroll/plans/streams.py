@@ -15,7 +15,7 @@ from tillroll.operators.corrections import unchanged
 from tillroll.sources.stored import read_headers, read_stored
 from tillroll.sources.table import Table
 from tillroll.sources.workspace import output_folder
-from tillroll.streaming import counters, landing, matching, reorder, sessions
+from tillroll.streaming import alerts, counters, landing, matching, reorder, sessions
 from tillroll.streaming.replay import StreamJob, replay
 
 _HEADERS = ("header_feed",)
@@ -118,7 +118,7 @@ def orders_without_lines_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
     """Alerts for live headers with no line sent within an hour of them."""
-    return _replay(matching.alert_on_missing_lines, _BOTH, spark, data_dir, out_dir, deliveries)
+    return _replay(alerts.alert_on_missing_lines, _BOTH, spark, data_dir, out_dir, deliveries)
 
 
 def period_sales_stream(

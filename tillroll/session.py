@@ -10,13 +10,16 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Applied only where neither the cluster nor the caller has chosen a value.
-_PREFERRED_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# The others are applied only where neither the cluster nor the caller has chosen a value.
+_COMMON_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+# RocksDB is slower than stream state on the heap, but is not limited by memory.
+_CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Spark's minimum task sizes suit a cluster. They leave most cores of a single machine idle.
@@ -29,7 +32,7 @@ _LOCAL_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session that always splits skewed joins and keeps stream state off the heap.
+    """A session that always splits skewed joins, with settings for one machine or for many.
 
     The jobs give the same results on any other session.
     """
@@ -37,10 +40,12 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    preferred = dict(_PREFERRED_SETTINGS)
+    preferred = dict(_COMMON_SETTINGS)
     if is_local(spark):
         preferred |= _LOCAL_SETTINGS
         preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    else:
+        preferred |= _CLUSTER_SETTINGS
     for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -44,6 +44,12 @@ def fits_tasks(rows: DataFrame, tasks: int = 1) -> bool:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether every executor can be given a copy of the rows."""
+    """Whether every executor can be given a copy of some distinct rows."""
     limit = _setting_in_bytes(rows.sparkSession, BROADCAST_BYTES)
     return _stored_bytes(rows) <= limit and fits_tasks(rows)
+
+
+def fits_broadcast_with_repeats(rows: DataFrame) -> bool:
+    """``fits_broadcast`` for any rows. Repeats take next to no storage, so they are counted."""
+    limit = _setting_in_bytes(rows.sparkSession, TASK_BYTES)
+    return fits_broadcast(rows) and rows.count() * _ROW_BYTES <= limit

@@ -109,7 +109,7 @@ def locate_text(text: DataFrame) -> DataFrame:
 
 
 def number_lines(located: DataFrame) -> DataFrame:
-    """Turn ``locate_text`` rows into (file_name, line_no, raw_text).
+    """Replace the path and split of ``locate_text`` rows by their ``line_no`` in the file.
 
     A large file stays spread over its splits: only the line count of each split is gathered.
     """
@@ -122,7 +122,8 @@ def number_lines(located: DataFrame) -> DataFrame:
         .select(*split, (F.sum("lines").over(earlier) - F.col("last")).alias("offset"))
     )
     line_no = (F.col("position") + F.col("offset")).alias("line_no")
-    return rows.join(offsets, split).select("file_name", line_no, "raw_text")
+    others = located.drop(*split, "file_name").columns
+    return rows.join(offsets, split).select("file_name", line_no, *others)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ A table has one writer at a time.
 """
 
 import json
+import logging
 import posixpath
 import uuid
 from collections.abc import Iterable, Sequence
@@ -25,6 +26,8 @@ from tillroll.sources.schemas import no_rows
 
 _WRITE = "write="
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Portion:
@@ -59,6 +62,11 @@ class Table:
             else {"version": 0, "partition_by": partition_by, "parts": [], "progress": {}}
         )
 
+    @property
+    def path(self) -> str:
+        """The table's folder."""
+        return self._folder.uri
+
     @property
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -71,9 +79,15 @@ class Table:
 
     @property
     def paths(self) -> list[str]:
-        """Where the ``parts`` are, for other Parquet readers. The rest of ``data/`` is obsolete."""
+        """Where the ``parts`` are, for other Parquet readers."""
         return self._paths(self.parts)
 
+    @property
+    def obsolete_paths(self) -> list[str]:
+        """The earlier and abandoned writes, which can be deleted while no job uses the table."""
+        in_use = {part.split("/")[0] for part in self.parts}
+        return self._paths(set(self._folder.names_in("data")) - in_use)
+
     @property
     def progress(self) -> dict[str, Any]:
         """What writers have recorded with their commits since the table was last replaced."""
@@ -130,6 +144,11 @@ class Table:
         """Put ``rows`` in the place of ``portion`` and leave all other files as they are."""
         return self._extend(portion.other_parts, rows, progress)
 
+    def compact(self) -> "Table":
+        """Rewrite the many small files that a stream leaves as few large ones."""
+        layout = [self.partition_by] if self.partition_by else []
+        return self.replace(self.read().hint("rebalance", *layout), **self.progress)
+
     def replace_and_quarantine(
         self,
         rows: DataFrame,
@@ -156,11 +175,11 @@ class Table:
     @property
     def _schema(self) -> StructType:
         if not self.exists:
-            raise FileNotFoundError(f"no table has been committed at {self._folder.uri}")
+            raise FileNotFoundError(f"no table has been committed at {self.path}")
         return StructType.fromJson(self._commit["schema"])
 
     def _paths(self, parts: Iterable[str]) -> list[str]:
-        return [f"{self._folder.uri}/data/{part}" for part in sorted(parts)]
+        return [f"{self.path}/data/{part}" for part in sorted(parts)]
 
     def _scan(self, parts: Iterable[str]) -> DataFrame:
         paths = self._paths(parts)
@@ -168,7 +187,7 @@ class Table:
             return no_rows(self.spark, self._schema)
         reader = self.spark.read.schema(self._schema)
         if self.partition_by:
-            reader = reader.option("basePath", f"{self._folder.uri}/data")
+            reader = reader.option("basePath", f"{self.path}/data")
         return reader.parquet(*paths).selectExpr(*self._schema.names)
 
     def _new_part(self) -> str:
@@ -176,7 +195,7 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: str | None) -> set[str]:
         part = self._new_part()
-        rows.write.parquet(f"{self._folder.uri}/data/{part}", partitionBy=partition_by)
+        rows.write.parquet(f"{self.path}/data/{part}", partitionBy=partition_by)
         if not partition_by:
             return {part}
         return {f"{part}/{folder}" for folder in self._folder.names_in(f"data/{part}")}
@@ -201,4 +220,5 @@ class Table:
         self._folder.write_text(draft, json.dumps(commit))
         self._folder.rename(draft, f"commits/{commit['version']:010d}.json")
         self._commit = commit
+        _log.info("committed version %d of %s", commit["version"], self.path)
         return self

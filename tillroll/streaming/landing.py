@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
 from tillroll.functions.dates import day_text
-from tillroll.functions.money import from_cents, to_cents
+from tillroll.functions.money import sum_of_any_size
 from tillroll.operators.corrections import current_headers, unchanged
+from tillroll.operators.joins import join_stored
 from tillroll.operators.maintenance import merge_header_changes, merge_header_history
 from tillroll.sources.delivered import ACCEPTED, LINE_FILES, SKIPPED, locate_text, number_lines
 from tillroll.sources.schemas import HEADER, LINE, no_rows
 from tillroll.sources.table import Table
+from tillroll.sources.workspace import materialize
 from tillroll.streaming.feeds import by_receipt, is_timely, once_each, read_inbox
 from tillroll.streaming.sinks import append_once, drain, start_appending, wait_for
 
@@ -28,7 +31,7 @@ def _control_totals(parsed: DataFrame) -> DataFrame:
         F.count_if(skipped).alias("skipped"),
         F.count_if(accepted).alias("accepted"),
         F.count_if(~skipped & ~accepted).alias("rejected"),
-        from_cents(F.sum(F.when(accepted, to_cents(F.col("amount"))).otherwise(0))).alias("amount"),
+        sum_of_any_size(F.when(accepted, F.col("amount"))).alias("amount"),
     )
 
 
@@ -45,22 +48,22 @@ def ingest_line_files(
     ledger = Table(spark, f"{out_dir}/file_ledger").create(_LEDGER)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        text_lines = number_lines(batch) if plain_text else batch
-        parsed = LINE_FILES.parse(text_lines.join(ledger.read(), "file_name", "left_anti"))
-        parsed.persist()
-        try:
-            append_once(lines, LINE_FILES.accepted(parsed), batch_id)
-            append_once(quarantine, LINE_FILES.rejected(parsed), batch_id)
-            # Last, so that a repeated attempt still takes these files for new.
-            append_once(ledger, _control_totals(parsed), batch_id)
-        finally:
-            parsed.unpersist()
+        parsed = number_lines(batch) if plain_text else batch
+        entries = materialize(_control_totals(parsed).join(ledger.read(), "file_name", "left_anti"))
+        new = join_stored(parsed, entries, ["file_name"], "left_semi")
+        side_by_side(
+            spark,
+            lambda: append_once(lines, LINE_FILES.accepted(new), batch_id),
+            lambda: append_once(quarantine, LINE_FILES.rejected(new), batch_id),
+        )
+        # Last, so that a repeated attempt still takes these files for new.
+        append_once(ledger, entries, batch_id)
 
     if plain_text:
         files = locate_text(spark.readStream.text(f"{inbox}/line_csv", recursiveFileLookup=True))
     else:
         files = read_inbox(spark, inbox, "line_csv")
-    drain(files, out_dir, "file_ledger", store)
+    drain(LINE_FILES.parse(files), out_dir, "file_ledger", store)
     return ledger.read()
 
 

@@ -2,78 +2,69 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import as_instant, interval
+from tillroll.functions.dates import interval, time_slot
 from tillroll.functions.money import from_cents
 from tillroll.operators.calendar import join_calendar
 from tillroll.operators.sales import standard_measures, sums
-from tillroll.sources.schemas import HEADER, LINE
+from tillroll.sources.schemas import LINE
 from tillroll.sources.stored import read_calendar
 from tillroll.sources.table import Table
-from tillroll.streaming.feeds import MAX_CLOCK_GAP, by_receipt, is_timely, once_each, read_inbox
-from tillroll.streaming.sinks import (
-    append_once,
-    drain,
-    is_new,
-    merge_once,
-    start_appending,
-    wait_for,
+from tillroll.streaming.feeds import (
+    MAX_CLOCK_GAP,
+    MAX_SENDING_GAP,
+    by_receipt,
+    is_timely,
+    once_each,
+    read_inbox,
 )
+from tillroll.streaming.sinks import drain, merge_once, start_appending, wait_for
 
-# A line belongs to a header of its order that was sent at most this long before or after it.
-MAX_SENDING_GAP = timedelta(hours=1)
-# The number of tasks that share the lines of one order. A checkpoint is tied to its value.
+# The number of tasks that share the lines which one order sends within one slot of time.
 SALTS = 4
+_SLOT = 8 * MAX_SENDING_GAP
 
 _PERIOD_TOTALS = (
     "location_id string, yearmonth int, the_period int, lines bigint, units bigint, cents bigint"
 )
 
 
-def _timely(spark: SparkSession, inbox: str, feed: str) -> DataFrame:
-    return by_receipt(read_inbox(spark, inbox, feed).where(is_timely()))
-
-
-def _slot(sent_at: Column) -> Column:
-    return F.floor(F.unix_seconds(as_instant(sent_at)) / (2 * MAX_SENDING_GAP.total_seconds()))
-
-
-def match_messages(
-    headers: DataFrame, lines: DataFrame, how: str = "inner", salts: int = SALTS
-) -> DataFrame:
+def match_messages(headers: DataFrame, lines: DataFrame, salts: int) -> DataFrame:
     """Join two streams that are watermarked ``by_receipt``, as the aliases ``h`` and ``l``.
 
     Adaptive execution cannot split a streaming join, so the key is spread beforehand. A line goes
-    to its slot of sending time and one salt. A header goes to the two slots that it can reach,
-    under every salt.
+    to its slot of sending time and one salt. A header goes to the slots that it can reach, under
+    every salt. A checkpoint is tied to the number of ``salts``.
     """
-    first_slot = _slot(F.col("sent_at") - interval(MAX_SENDING_GAP))
-    spread_headers = (
-        headers.where("order_number IS NOT NULL")
-        .withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    sent_at, gap = F.col("sent_at"), interval(MAX_SENDING_GAP)
+    reached = F.sequence(time_slot(sent_at - gap, _SLOT), time_slot(sent_at + gap, _SLOT))
+    spread_headers = headers.withColumn("slot", F.explode(reached)).withColumn(
+        "salt", F.explode(F.lit(list(range(salts))))
     )
-    spread_lines = lines.where("order_number IS NOT NULL").withColumns(
-        {"slot": _slot(F.col("sent_at")), "salt": F.pmod(F.hash("message_id"), F.lit(salts))}
+    spread_lines = lines.withColumns(
+        {"slot": time_slot(sent_at, _SLOT), "salt": F.pmod(F.hash("message_id"), F.lit(salts))}
     )
     # Timely partners are never received further apart. Saying so lets Spark drop their state;
     # the spare hour covers a change of daylight saving in the session's zone.
     horizon = interval(2 * MAX_CLOCK_GAP + MAX_SENDING_GAP + timedelta(hours=1))
     conditions = [
         F.expr("h.order_number = l.order_number AND h.slot = l.slot AND h.salt = l.salt"),
-        F.abs(F.col("h.sent_at") - F.col("l.sent_at")) <= interval(MAX_SENDING_GAP),
+        F.abs(F.col("h.sent_at") - F.col("l.sent_at")) <= gap,
         F.col("l.event_time") >= F.col("h.event_time") - horizon,
         F.col("l.event_time") <= F.col("h.event_time") + horizon,
     ]
-    return spread_headers.alias("h").join(spread_lines.alias("l"), conditions, how)
+    return spread_headers.alias("h").join(spread_lines.alias("l"), conditions)
 
 
-def _placed_lines(spark: SparkSession, inbox: str) -> DataFrame:
-    headers = once_each(_timely(spark, inbox, "header_feed"))
-    lines = once_each(_timely(spark, inbox, "line_feed"))
-    return match_messages(headers, lines).select(
+def _placed_lines(spark: SparkSession, inbox: str, salts: int) -> DataFrame:
+    usable = is_timely() & F.isnotnull("order_number")
+    headers, lines = (
+        once_each(by_receipt(read_inbox(spark, inbox, feed).where(usable)))
+        for feed in ("header_feed", "line_feed")
+    )
+    return match_messages(headers, lines, salts).select(
         F.col("l.message_id").alias("line_message_id"),
         F.col("h.message_id").alias("header_message_id"),
         *(f"l.{name}" for name in LINE.names),
@@ -82,14 +73,18 @@ def _placed_lines(spark: SparkSession, inbox: str) -> DataFrame:
     )
 
 
-def join_order_feeds(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame:
+def join_order_feeds(
+    spark: SparkSession, inbox: str, out_dir: str, salts: int = SALTS
+) -> DataFrame:
     """Append each live line with the location and date of its header, whichever came first."""
-    placed = _placed_lines(spark, inbox)
+    placed = _placed_lines(spark, inbox, salts)
     wait_for(start_appending(placed, out_dir, "placed_lines"))
     return spark.read.schema(placed.schema).parquet(f"{out_dir}/placed_lines")
 
 
-def total_period_sales(spark: SparkSession, inbox: str, out_dir: str, data_dir: str) -> DataFrame:
+def total_period_sales(
+    spark: SparkSession, inbox: str, out_dir: str, data_dir: str, salts: int = SALTS
+) -> DataFrame:
     """Add live sales to stored totals per location and period of the calendar in ``data_dir``."""
     calendar = read_calendar(spark, data_dir)
     key = ["location_id", "yearmonth", "the_period"]
@@ -103,41 +98,7 @@ def total_period_sales(spark: SparkSession, inbox: str, out_dir: str, data_dir:
         daily = batch.withColumns(measures).groupBy("location_id", "date_id").agg(*sums(*measures))
         merge_once(table, join_calendar(daily, calendar).select(*key, *measures), batch_id, add_up)
 
-    placed = _placed_lines(spark, inbox).select("location_id", "date_id", "quantity", "amount")
-    drain(placed, out_dir, "period_sales", store)
+    placed = _placed_lines(spark, inbox, salts)
+    sales = placed.select("location_id", "date_id", "quantity", "amount")
+    drain(sales, out_dir, "period_sales", store)
     return table.read().select(*key, "lines", "units", from_cents("cents").alias("amount"))
-
-
-def alert_on_missing_lines(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame:
-    """Return the header messages that have no line: the overdue ones and those still waiting.
-
-    A header enters ``waiting_headers`` on arrival and leaves it with its first line. If the outer
-    join gives up on it instead, it moves to ``missing_line_alerts``, which is only appended to.
-    """
-    columns = ["message_id", "sent_at", *HEADER.names]
-    headers = _timely(spark, inbox, "header_feed")
-    arrivals = once_each(headers).select(*columns)
-    # A repeated outcome says nothing new, so the join can do without deduplicated inputs.
-    outcomes = match_messages(headers, _timely(spark, inbox, "line_feed"), "left").select(
-        "h.message_id", F.isnotnull("l.event_time").alias("matched")
-    )
-    alerts = Table(spark, f"{out_dir}/missing_line_alerts").create(arrivals.schema)
-    waiting = Table(spark, f"{out_dir}/waiting_headers").create(arrivals.schema)
-
-    def store(events: DataFrame, batch_id: int) -> None:
-        if not is_new(waiting, batch_id):
-            return
-        decided = events.groupBy("message_id").agg(F.max("matched").alias("matched"))
-        unmatched = (
-            waiting.read()
-            .unionByName(events.where("matched IS NULL").select(*columns))
-            .join(decided, "message_id", "left")
-            .where("matched IS NOT TRUE")
-        )
-        overdue = F.isnotnull("matched") | F.isnull("order_number")
-        append_once(alerts, unmatched.where(overdue).select(*columns), batch_id)
-        waiting.replace(unmatched.where(~overdue).select(*columns), micro_batch=batch_id)
-
-    events = arrivals.unionByName(outcomes, allowMissingColumns=True)
-    drain(events, out_dir, "missing_line_alerts", store, closing_batch=True)
-    return alerts.read().unionByName(waiting.read())

@@ -21,7 +21,7 @@ _POSITIONS = "item_id string, units bigint, level bigint"
 def _signals(messages: DataFrame, positions: DataFrame, pack_size: int) -> DataFrame:
     """The messages of a batch that lift their item above every level that it has had."""
     scanned = (
-        OrderedGroups.of(messages, ["item_id"], ["received_at", "message_id"])
+        OrderedGroups.of_stored(messages, ["item_id"], ["received_at", "message_id"])
         .scan(sold=running_sum(F.col("quantity")))
         .scan(peak=earlier_max(F.col("sold")))
         .rows()

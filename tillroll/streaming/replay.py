@@ -8,11 +8,12 @@ size of each micro-batch and of the state that it leaves.
 import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
 from tillroll.sources.folder import Folder
 
 # Takes (spark, inbox, out_dir), processes what has landed and returns its current result.
@@ -37,10 +38,14 @@ def _stage(
     boundaries = F.lit(_cuts(list(archives.values()), order, deliveries))
     earlier = F.filter(boundaries.cast("array<double>"), lambda cut: cut < F.col("delivery"))
     draft = f"_staging-{uuid.uuid4().hex}"
-    for table, rows in archives.items():
-        placed = rows.withColumn("delivery", order)
+
+    def write(table: str) -> None:
+        placed = archives[table].withColumn("delivery", order)
         numbered = placed.withColumn("delivery", F.lpad(F.size(earlier).cast("string"), 6, "0"))
         numbered.write.parquet(f"{folder.uri}/{draft}/{table}", partitionBy="delivery")
+
+    spark = next(iter(archives.values())).sparkSession
+    side_by_side(spark, *(partial(write, table) for table in archives))
     folder.rename(draft, "undelivered")
 
 

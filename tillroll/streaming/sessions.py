@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import as_instant, day_text, interval
+from tillroll.functions.dates import day_text, interval, time_slot
 from tillroll.sources.table import Table
 from tillroll.streaming.feeds import by_receipt, is_timely, once_each, read_inbox
 from tillroll.streaming.sinks import drain, is_new
@@ -38,8 +38,7 @@ def _spans(messages: DataFrame, gap: timedelta) -> DataFrame:
     points = messages.selectExpr(
         "location_id", "sent_at AS first_sent_at", "sent_at AS last_sent_at", "1 AS messages"
     )
-    seconds = F.unix_seconds(as_instant(F.col("first_sent_at")))
-    return _combine(points, F.floor(seconds / gap.total_seconds()))
+    return _combine(points, time_slot(F.col("first_sent_at"), gap))
 
 
 def _sessions(spans: DataFrame, gap: timedelta) -> DataFrame:

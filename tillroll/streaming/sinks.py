@@ -4,6 +4,7 @@ Every query here processes the files that have arrived and then stops. Its check
 its tables, so calling the job again with the same output folder resumes it.
 """
 
+import logging
 import threading
 from collections.abc import Callable, Sequence
 
@@ -17,20 +18,20 @@ from tillroll.sources.table import Table
 _CLOSING_BATCH = "spark.sql.streaming.noDataMicroBatches.enabled"
 _STARTING = threading.Lock()
 
+_log = logging.getLogger(__name__)
 
-def _start(
-    stream: DataFrame, writer: DataStreamWriter, checkpoint: str, closing_batch: bool
-) -> StreamingQuery:
+
+def _start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start a query. It copies the session's settings, so they can be restored at once.
 
-    Spark can close a run with an empty batch that acts on the last watermark. That is only worth
-    its cost where the watermark releases output; old state is dropped by the next run anyway.
+    Spark would close each run with an empty batch that acts on the last watermark. No output here
+    waits for the watermark, and the next run drops old state anyway, so that batch is left out.
     """
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     settings = stream.sparkSession.conf
     with _STARTING:
         before = settings.get(_CLOSING_BATCH, None)
-        settings.set(_CLOSING_BATCH, closing_batch)
+        settings.set(_CLOSING_BATCH, False)
         try:
             return writer.start()
         finally:
@@ -40,11 +41,18 @@ def _start(
                 settings.set(_CLOSING_BATCH, before)
 
 
+def _report_dropped_rows(query: StreamingQuery) -> None:
+    steps = (step for batch in query.recentProgress for step in batch.stateOperators)
+    if dropped := sum(step.numRowsDroppedByWatermark for step in steps):
+        _log.warning("%d rows behind the watermark were taken for redeliveries", dropped)
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all queries have finished; if one fails, stop the others."""
     try:
         for query in queries:
             query.awaitTermination()
+            _report_dropped_rows(query)
     finally:
         for query in queries:
             query.stop()
@@ -57,7 +65,7 @@ def start_appending(
     writer = stream.writeStream.format("parquet").option("path", f"{out_dir}/{name}")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return _start(stream, writer, f"{out_dir}/checkpoints/{name}", closing_batch=False)
+    return _start(stream, writer, f"{out_dir}/checkpoints/{name}")
 
 
 def drain(
@@ -66,7 +74,6 @@ def drain(
     name: str,
     store: Callable[[DataFrame, int], None],
     mode: str = "append",
-    closing_batch: bool = False,
 ) -> None:
     """Pass each micro-batch and its id to ``store``, which must tolerate a repeat of the last one.
 
@@ -85,7 +92,7 @@ def drain(
             batch.unpersist()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    wait_for(_start(stream, writer, f"{out_dir}/checkpoints/{name}", closing_batch))
+    wait_for(_start(stream, writer, f"{out_dir}/checkpoints/{name}"))
 
 
 def is_new(table: Table, batch_id: int) -> bool:
