@@ -146,7 +146,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_at_commit(*tables: str, after: bool = False) -> Iterator[None]:
-    """Stop once for each named table, when rows are written but not committed, or just ``after``."""
+    """Stop once per named table, when its rows are written but not committed, or just after."""
     waiting, publish = set(tables), Table._publish
 
     def publish_or_stop(table: Table, parts, *details) -> Table:

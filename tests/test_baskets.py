@@ -86,7 +86,7 @@ def test_page_rank_with_a_hub_that_is_split_into_shards(spark):
     scores = dict.fromkeys(links, 1 / len(links))
     for _ in range(7):
         passed = {node: scores[node] / sum(links[node].values()) for node in links}
-        inflow = {node: sum(passed[other] * w for other, w in links[node].items()) for node in links}
+        inflow = {node: sum(passed[to] * w for to, w in links[node].items()) for node in links}
         scores = {node: 0.15 / len(links) + 0.85 * inflow[node] for node in links}
     ranked = page_rank(frame(spark, edges, "a int, b int, w int"), 7, 0.85, max_links_per_shard=4)
     assert_rows(ranked, [(node, len(links[node]), scores[node]) for node in links])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import calendar_numbers, day_spellings, day_text, parse_day
+from tillroll.sizing import fits_tasks
 
 
 def calendar_of(days: DataFrame) -> DataFrame:
@@ -41,30 +42,30 @@ def invalid_dates(rows: DataFrame) -> DataFrame:
     return rows.where(parse_day(F.col("date_id")).isNull())
 
 
-def spelled_out(calendar: DataFrame) -> DataFrame:
-    """Each valid calendar row once per spelling of its ``date_id``, with the date as ``day``.
-
-    Joining on this text matches days without parsing a single date of the large side.
-    """
+def _spelled_out(calendar: DataFrame) -> DataFrame:
+    """Each valid calendar row once per spelling of its ``date_id``, with the date as ``day``."""
     dated = calendar.withColumn("day", parse_day(F.col("date_id"))).where("day IS NOT NULL")
     return dated.withColumn("date_id", F.explode(day_spellings(F.col("day"))))
 
 
-def known_days(calendar: DataFrame) -> DataFrame:
-    """(date_id, day) once for every spelling of every day that the calendar names."""
-    return spelled_out(calendar).select("date_id", "day").distinct()
+def join_days(rows: DataFrame, calendar: DataFrame, how: str, once: bool = False) -> DataFrame:
+    """Join ``rows`` to the calendar rows of their ``day``, or with ``once`` to the bare day.
+
+    The join is on every spelling of a day, so not a single date of the large side is parsed.
+    A calendar that is too large to broadcast is shuffled like any other table.
+    """
+    days = _spelled_out(calendar)
+    if once:
+        days = days.select("date_id", "day").distinct()
+    return rows.join(F.broadcast(days) if fits_tasks(calendar) else days, "date_id", how)
 
 
 def join_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Inner-join ``rows`` to the calendar by day, adding ``day`` and padding ``date_id``.
-
-    The calendar carries no hint: Spark broadcasts it after checking its size.
-    """
-    joined = rows.join(spelled_out(calendar), "date_id")
-    return joined.withColumn("date_id", day_text(F.col("day")))
+    """Inner-join ``rows`` to the calendar by day, adding ``day`` and padding ``date_id``."""
+    return join_days(rows, calendar, "inner").withColumn("date_id", day_text(F.col("day")))
 
 
 def dated_orders(headers: DataFrame, calendar: DataFrame) -> DataFrame:
     """The distinct, complete (order_number, location_id, day) whose day the calendar names."""
-    dated = headers.dropna().join(spelled_out(calendar), "date_id")
+    dated = join_days(headers.dropna(), calendar, "inner")
     return dated.select("order_number", "location_id", "day").distinct()

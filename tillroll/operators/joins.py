@@ -5,6 +5,7 @@ rows that are expensive to compute twice, the splitting is left to adaptive exec
 The sample only chooses a plan: every plan gives the same rows.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -12,37 +13,52 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.concurrency import side_by_side
 from tillroll.sizing import estimated_rows, fits_broadcast, fits_tasks, shuffle_partitions
 from tillroll.sources.schemas import ORDER_KEY
 
 _SAMPLED_ROWS_PER_TASK = 200
-_MIN_SAMPLED_FRACTION = 1e-5
-# A key that is sampled less often than this may have been drawn by chance.
-_MIN_SIGHTINGS = 10
+_MIN_SAMPLE, _MAX_SAMPLE = 5_000, 500_000
+_MIN_SAMPLED_FRACTION = 1e-6
+# A key that is sampled no more often than this may have been drawn by chance.
+_CHANCE_SIGHTINGS = 10
 _MAX_HOT_KEYS = 1000
 _SALTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``key``, null included, that hold over half a task's fair share of ``rows``."""
+    """The values of ``key``, null included, that hold over half a task's fair share of ``rows``.
+
+    They are estimated from a sample on first use. Rows that fit one task are not sampled.
+    """
 
     rows: DataFrame
     key: Sequence[str] = ORDER_KEY
 
     @cached_property
-    def hashes(self) -> frozenset[int]:
-        """The hashes of the hottest keys, estimated from a sample on first use."""
+    def _sightings(self) -> Counter[int]:
+        """How often the hash of each key occurs in a sample of bounded size."""
         if fits_tasks(self.rows):
-            return frozenset()
-        tasks = shuffle_partitions(self.rows.sparkSession)
-        wanted = _SAMPLED_ROWS_PER_TASK * tasks / estimated_rows(self.rows)
-        sample = self.rows.sample(min(1.0, max(wanted, _MIN_SAMPLED_FRACTION)), seed=0)
-        counts = sample.select(F.xxhash64(*self.key).alias("hash")).rollup("hash").count()
-        commonest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-        threshold = max(commonest.pop(None, 0) / (2 * tasks), _MIN_SIGHTINGS)
-        return frozenset(key for key, sightings in commonest.items() if sightings > threshold)
+            return Counter()
+        wanted = _SAMPLED_ROWS_PER_TASK * shuffle_partitions(self.rows.sparkSession)
+        size = min(max(wanted, _MIN_SAMPLE), _MAX_SAMPLE)
+        fraction = max(size / estimated_rows(self.rows), _MIN_SAMPLED_FRACTION)
+        sample = self.rows.sample(min(fraction, 1.0), seed=0)
+        drawn = sample.select(F.xxhash64(*self.key)).orderBy(F.rand(1)).take(size)
+        return Counter(key_hash for (key_hash,) in drawn)
+
+    @property
+    def hashes(self) -> frozenset[int]:
+        """The hashes of the hottest keys."""
+        fair_share = self._sightings.total() / shuffle_partitions(self.rows.sparkSession)
+        threshold = max(fair_share / 2, _CHANCE_SIGHTINGS)
+        commonest = self._sightings.most_common(_MAX_HOT_KEYS)
+        return frozenset(key_hash for key_hash, sightings in commonest if sightings > threshold)
+
+    @property
+    def all_rare(self) -> bool:
+        """Whether a sample has shown that no key is even common, let alone hot."""
+        return 0 < max(self._sightings.values(), default=0) <= _CHANCE_SIGHTINGS
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Partition ``rows`` by the key, so that groupings and joins on it share one shuffle.
@@ -97,12 +113,8 @@ def salted_join(
     """
     if how not in (("inner",) if hot_right else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"a salted {how} join would repeat the copied rows")
-    dealt_left, dealt_right = side_by_side(
-        left.sparkSession,
-        lambda: hot_left.hashes if hot_left else frozenset(),
-        lambda: hot_right.hashes if hot_right else frozenset(),
-    )
-    dealt_right -= dealt_left
+    dealt_left = hot_left.hashes if hot_left else frozenset()
+    dealt_right = hot_right.hashes - dealt_left if hot_right else frozenset()
     if not dealt_left and not dealt_right:
         return _left_columns_first(left.join(right, list(on), how), left)
     joined = _salted(left, on, dealt_left, dealt_right).join(

@@ -3,7 +3,7 @@
 Text is compared exactly, and a null key matches nothing.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import day_text, parse_day
 from tillroll.functions.hashing import set_fingerprint
 from tillroll.functions.money import from_cents, to_cents
-from tillroll.operators.calendar import known_days, spelled_out
+from tillroll.operators.calendar import join_days
 from tillroll.operators.joins import HotKeys, as_build_side, join_stored, lookup, salted_join
 from tillroll.operators.ordered import missing_runs
 from tillroll.operators.sales import sums
-from tillroll.sources.schemas import LINE_KEY, ORDER_KEY
+from tillroll.sources.schemas import ORDER_KEY
 from tillroll.sources.workspace import materialize
 
+# Most orders have no more lines than this.
+_ROWS_PER_PAGE = 8
+
 
 def _order_numbers(rows: DataFrame) -> DataFrame:
     return rows.select("order_number").distinct()
@@ -50,13 +53,36 @@ def orders_off_calendar(headers: DataFrame, calendar: DataFrame) -> DataFrame:
         .when(parse_day(F.col("date_id")).isNull(), "bad_date")
         .otherwise("not_in_calendar")
     )
-    unmatched = headers.join(spelled_out(calendar), "date_id", "left_anti")
+    unmatched = join_days(headers, calendar, "left_anti")
     return unmatched.select(*headers.columns, reason.alias("reason"))
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The complete keys found on several rows, with the number ``n`` of those rows."""
-    return rows.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias("n")).where("n > 1")
+def repeated_orders(headers: DataFrame) -> DataFrame:
+    """The order numbers found on several headers, with the number ``n`` of those."""
+    numbered = headers.where("order_number IS NOT NULL")
+    return numbered.groupBy("order_number").agg(F.count("*").alias("n")).where("n > 1")
+
+
+def _pages(lines: DataFrame, *figures: Column) -> DataFrame:
+    """The ``uses`` of each of an order's row numbers, in short pages that start at ``first_row``.
+
+    Line keys are nearly unique, so grouping by them would shuffle every line. Pages combine an
+    ordinary order into one row before the shuffle, and still spread a very long one.
+    """
+    offset = F.pmod("row_num", F.lit(_ROWS_PER_PAGE))
+    uses = F.array(*(F.count_if(offset == row) for row in range(_ROWS_PER_PAGE))).alias("uses")
+    first_row = (F.col("row_num") - offset).alias("first_row")
+    return lines.groupBy("order_number", first_row).agg(uses, *figures)
+
+
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """The order and row numbers found on several lines, with the number ``n`` of those."""
+    return (
+        _pages(lines.where("order_number IS NOT NULL"))
+        .select("order_number", "first_row", F.posexplode("uses").alias("offset", "n"))
+        .where("n > 1")
+        .selectExpr("order_number", "first_row + offset AS row_num", "n")
+    )
 
 
 def amount_mismatches(lines: DataFrame, tolerance: float) -> DataFrame:
@@ -108,7 +134,7 @@ def reconcile_revenue(headers: DataFrame, lines: DataFrame, calendar: DataFrame)
         F.count("*").alias("lines"), F.sum(to_cents(F.col("amount"))).alias("cents")
     )
     counted = (
-        headers.join(spelled_out(calendar), "date_id", "left")
+        join_days(headers, calendar, "left")
         .groupBy("order_number")
         .agg(F.count("day").alias("times"))
     )
@@ -161,9 +187,9 @@ def _score(counts: DataFrame, checks: Mapping[str, tuple[str, str]]) -> DataFram
 def scorecard(
     headers: DataFrame, lines: DataFrame, calendar: DataFrame, tolerance: float
 ) -> DataFrame:
-    """Rows checked and failed for each of ten checks; each large table is shuffled once."""
+    """Rows checked and failed for each of ten checks; each table is scanned once."""
     header_counts = (
-        headers.join(known_days(calendar), "date_id", "left")
+        join_days(headers, calendar, "left", once=True)
         .groupBy("order_number")
         .agg(
             F.count("*").alias("headers"),
@@ -171,17 +197,15 @@ def scorecard(
             F.count_if(F.isnull("day") & parse_day(F.col("date_id")).isNull()).alias("bad_dates"),
         )
     )
-    flagged = lines.select(
-        *LINE_KEY,
-        F.isnull("item_id").cast("int").alias("null_items"),
-        _mismatched(tolerance).cast("int").alias("mismatches"),
+    pages = _pages(
+        lines,
+        F.count("*").alias("lines"),
+        F.count_if(F.isnull("item_id")).alias("null_items"),
+        F.count_if(_mismatched(tolerance)).alias("mismatches"),
     )
+    used_once = F.size("uses") - F.size(F.array_remove("uses", 1))
     line_counts = (
-        HotKeys(lines)
-        .gather(flagged)
-        .groupBy(*LINE_KEY)
-        .agg(F.count("*").alias("lines"), *sums("null_items", "mismatches"))
-        .withColumn("repeats", F.expr("if(lines > 1, lines, 0)"))
+        pages.withColumn("repeats", F.col("lines") - used_once)
         .groupBy("order_number")
         .agg(*sums("lines", "null_items", "mismatches", "repeats"))
     )

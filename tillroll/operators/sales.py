@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
 from tillroll.functions.money import to_cents
 from tillroll.operators.calendar import join_calendar
 from tillroll.operators.joins import HotKeys, as_build_side, salted_join
@@ -125,19 +126,18 @@ class _JoinedSales(Sales):
     hot_lines: HotKeys
 
     def rows(self, *columns: str) -> DataFrame:
-        lines, orders = _only(self.lines, columns), _only(self.orders, columns)
-        return self._join(lines, orders, self.hot_lines).select(*columns)
+        return self._join_lines(_only(self.lines, columns), columns).select(*columns)
 
     def weighted_rows(self, *columns: str) -> DataFrame:
-        lines, orders = _only(self.lines, columns), self._counted_orders(columns)
-        return self._join(lines, orders, self.hot_lines).select(*columns, "copies")
+        joined = self._join_lines(_only(self.lines, columns), columns, collapse=True)
+        return joined.select(*columns, "copies")
 
     def _totals(self, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
         line_keys = _only(self.lines, keys).columns
         lines = self.lines.withColumns(measures).select(*line_keys, *measures)
         weighted = [*keys, *(f"{name} * copies AS {name}" for name in measures)]
         if line_keys != list(ORDER_KEY):
-            joined = self._join(lines, self._counted_orders(keys), self.hot_lines)
+            joined = self._join_lines(lines, keys, collapse=True)
             return joined.selectExpr(*weighted).groupBy(*keys).agg(*sums(*measures))
 
         # No key splits an order. Summing first shuffles one row for each, and leaves none hot.
@@ -166,6 +166,19 @@ class _JoinedSales(Sales):
         orders = self.hot_headers.gather(_only(self.orders, columns))
         return orders.groupBy(*orders.columns).agg(F.count("*").alias("copies"))
 
+    def _join_lines(
+        self, lines: DataFrame, columns: Sequence[str], collapse: bool = False
+    ) -> DataFrame:
+        """Join single lines. Only with ``collapse`` may a row stand for several ``copies``."""
+        _, few_repeats = side_by_side(
+            lines.sparkSession, lambda: self.hot_lines.hashes, lambda: self.hot_headers.all_rare
+        )
+        if collapse and not few_repeats:
+            orders = self._counted_orders(columns)
+        else:
+            orders = _only(self.orders, columns).withColumn("copies", F.lit(1))
+        return self._join(lines, orders, self.hot_lines)
+
     def _join(
         self, lines: DataFrame, orders: DataFrame, hot_lines: HotKeys | None = None
     ) -> DataFrame:

@@ -9,7 +9,6 @@ from tillroll.functions.money import AMOUNT_TOLERANCE
 from tillroll.operators import activity, calendar, pricing, quality, returns, senders
 from tillroll.plans._inputs import read_dated_orders, read_sales
 from tillroll.sources.delivered import LAYOUTS
-from tillroll.sources.schemas import LINE_KEY
 from tillroll.sources.stored import (
     read_calendar,
     read_delivered,
@@ -46,12 +45,12 @@ def orders_with_item(spark: SparkSession, data_dir: str, item_id: str = "SK10000
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order and row numbers that several lines share."""
-    return quality.repeated_keys(read_lines(spark, data_dir), LINE_KEY)
+    return quality.repeated_lines(read_lines(spark, data_dir))
 
 
 def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order numbers with several headers, each of which counts the lines again."""
-    return quality.repeated_keys(read_headers(spark, data_dir), ["order_number"])
+    return quality.repeated_orders(read_headers(spark, data_dir))
 
 
 def amount_mismatch(

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,28 +21,40 @@ from tillroll.sources.folder import Folder
 StreamJob = Callable[[SparkSession, str, str], DataFrame]
 
 _ROWS_PER_CORE = 500_000
+_SAMPLED_ROWS_PER_DELIVERY = 1000
 
 
 def _cuts(archives: Sequence[DataFrame], order: Column, deliveries: int | None) -> list[float]:
     """The values of ``order`` that cut the archives into deliveries of about equal size."""
     positions = reduce(DataFrame.union, (rows.select(order.alias("at")) for rows in archives))
+    size = max(positions.count(), 1)
     if deliveries is None:
         cores = positions.sparkSession.sparkContext.defaultParallelism
-        deliveries = max(2, math.ceil(positions.count() / (cores * _ROWS_PER_CORE)))
+        deliveries = max(2, math.ceil(size / (cores * _ROWS_PER_CORE)))
+    if deliveries < 2:
+        return []
+    sample = positions.sample(min(1.0, _SAMPLED_ROWS_PER_DELIVERY * deliveries / size), seed=0)
     fractions = [cut / deliveries for cut in range(1, deliveries)]
-    return positions.approxQuantile("at", fractions, 0.01 / deliveries) if fractions else []
+    return sorted(set(sample.approxQuantile("at", fractions, 0.01 / deliveries)))
+
+
+def _with_delivery(rows: DataFrame, order: Column, cuts: Sequence[float]) -> DataFrame:
+    """Add the number of each row's ``delivery``, padded so that its folders sort in order."""
+    if not cuts:
+        return rows.withColumn("delivery", F.lit("0"))
+    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="at", outputCol="range")
+    delivery = F.lpad(F.col("range").cast("int").cast("string"), 6, "0").alias("delivery")
+    return ranges.transform(rows.withColumn("at", order)).select(*rows.columns, delivery)
 
 
 def _stage(
     folder: Folder, archives: Mapping[str, DataFrame], order: Column, deliveries: int | None
 ) -> None:
-    boundaries = F.lit(_cuts(list(archives.values()), order, deliveries))
-    earlier = F.filter(boundaries.cast("array<double>"), lambda cut: cut < F.col("delivery"))
+    cuts = _cuts(list(archives.values()), order, deliveries)
     draft = f"_staging-{uuid.uuid4().hex}"
 
     def write(table: str) -> None:
-        placed = archives[table].withColumn("delivery", order)
-        numbered = placed.withColumn("delivery", F.lpad(F.size(earlier).cast("string"), 6, "0"))
+        numbered = _with_delivery(archives[table], order, cuts)
         numbered.write.parquet(f"{folder.uri}/{draft}/{table}", partitionBy="delivery")
 
     spark = next(iter(archives.values())).sparkSession
