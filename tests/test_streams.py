@@ -9,15 +9,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import (
+    AS_IF_LARGE,
     assert_matches_sql,
     assert_rows,
+    calendar_row,
     check_side_by_side,
     line,
     settings,
     stop_at_commit,
+    write_data,
     write_table,
 )
 from tillroll import catalog
+from tillroll.plans import streams
 from tillroll.sources.table import Table
 from tillroll.streaming import alerts, counters, landing, matching, reorder, sessions
 
@@ -170,6 +174,23 @@ def test_an_alert_is_final_only_when_no_line_can_still_come(live):
     assert_rows(both.select("order_number"), [("empty",), ("new",)])
 
 
+def test_a_till_that_reuses_one_number_is_never_paired_out(spark, tmp_path):
+    count = 40_000
+    times = [NOON + timedelta(milliseconds=number) for number in range(count)]
+    lines = [line_message(*message) for message in enumerate(times)]
+    data = write_data(
+        tmp_path,
+        header_feed=[header_message(*message) for message in enumerate([*times, NOON + DAY])],
+        line_feed=lines + lines[:1] * count,
+        calendar_days=[calendar_row(NOON.date())],
+    )
+    with settings(spark, AS_IF_LARGE):
+        totals = streams.period_sales_stream(spark, data)
+        unmatched = streams.orders_without_lines_stream(spark, data)
+    assert_rows(totals, [("north", 202503, 1, count**2, count**2, float(count**2))])
+    assert_rows(unmatched.select("message_id"), [(count,)])
+
+
 def change(number: int, hour: int, location: str, cancelled: bool = False) -> tuple:
     return number, number, datetime(2025, 1, 2, hour), cancelled, "o1", location, "2024-1-1"
 

@@ -17,7 +17,7 @@ from tillroll.plans import (
     reports,
     streams,
 )
-from tillroll.streaming import alerts, counters, landing, matching, reorder, sessions
+from tillroll.streaming import alerts, counters, landing, matching, periods, reorder, sessions
 
 _MODULES = (loading, publishing, reports, items, audits, baskets, predictions, streams)
 _LIVE_JOBS = (
@@ -31,7 +31,7 @@ _LIVE_JOBS = (
     sessions.track_sessions,
     reorder.signal_reorders,
     matching.join_order_feeds,
-    matching.total_period_sales,
+    periods.total_period_sales,
     alerts.alert_on_missing_lines,
 )
 _SQL = files(plans) / "sql"

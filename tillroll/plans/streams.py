@@ -15,7 +15,7 @@ from tillroll.operators.corrections import unchanged
 from tillroll.sources.stored import read_headers, read_stored
 from tillroll.sources.table import Table
 from tillroll.sources.workspace import output_folder
-from tillroll.streaming import alerts, counters, landing, matching, reorder, sessions
+from tillroll.streaming import alerts, counters, landing, matching, periods, reorder, sessions
 from tillroll.streaming.replay import StreamJob, replay
 
 _HEADERS = ("header_feed",)
@@ -125,5 +125,5 @@ def period_sales_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
     """Live lines, units and revenue of each location in every third of a month."""
-    job = partial(matching.total_period_sales, data_dir=data_dir)
+    job = partial(periods.total_period_sales, data_dir=data_dir)
     return _replay(job, _BOTH, spark, data_dir, out_dir, deliveries)

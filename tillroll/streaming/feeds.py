@@ -62,3 +62,13 @@ def by_sending(messages: DataFrame) -> DataFrame:
 def once_each(messages: DataFrame) -> DataFrame:
     """Watermarked messages without their redeliveries."""
     return messages.dropDuplicates(["message_id", "event_time"])
+
+
+def read_orders(spark: SparkSession, inbox: str) -> tuple[DataFrame, DataFrame]:
+    """The header and line messages that can be matched: timely, numbered, and each once."""
+
+    def read(feed: str) -> DataFrame:
+        messages = read_inbox(spark, inbox, feed).where(is_timely() & F.isnotnull("order_number"))
+        return once_each(by_receipt(messages))
+
+    return read("header_feed"), read("line_feed")

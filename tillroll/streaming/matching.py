@@ -1,4 +1,4 @@
-"""Jobs that match the line feed with the header feed."""
+"""Joining the line feed to the header feed."""
 
 from datetime import timedelta
 
@@ -6,30 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import interval, time_slot
-from tillroll.functions.money import from_cents
-from tillroll.operators.calendar import join_calendar
-from tillroll.operators.sales import standard_measures, sums
 from tillroll.sources.schemas import LINE
-from tillroll.sources.stored import read_calendar
-from tillroll.sources.table import Table
-from tillroll.streaming.feeds import (
-    MAX_CLOCK_GAP,
-    MAX_SENDING_GAP,
-    by_receipt,
-    is_timely,
-    once_each,
-    read_inbox,
-)
-from tillroll.streaming.sinks import drain, merge_once, start_appending, wait_for
+from tillroll.streaming.feeds import MAX_CLOCK_GAP, MAX_SENDING_GAP, read_orders
+from tillroll.streaming.sinks import start_appending, wait_for
 
 # The number of tasks that share the lines which one order sends within one slot of time.
 SALTS = 4
 _SLOT = 8 * MAX_SENDING_GAP
 
-_PERIOD_TOTALS = (
-    "location_id string, yearmonth int, the_period int, lines bigint, units bigint, cents bigint"
-)
-
 
 def match_messages(headers: DataFrame, lines: DataFrame, salts: int) -> DataFrame:
     """Join two streams that are watermarked ``by_receipt``, as the aliases ``h`` and ``l``.
@@ -58,47 +42,16 @@ def match_messages(headers: DataFrame, lines: DataFrame, salts: int) -> DataFram
     return spread_headers.alias("h").join(spread_lines.alias("l"), conditions)
 
 
-def _placed_lines(spark: SparkSession, inbox: str, salts: int) -> DataFrame:
-    usable = is_timely() & F.isnotnull("order_number")
-    headers, lines = (
-        once_each(by_receipt(read_inbox(spark, inbox, feed).where(usable)))
-        for feed in ("header_feed", "line_feed")
-    )
-    return match_messages(headers, lines, salts).select(
+def join_order_feeds(
+    spark: SparkSession, inbox: str, out_dir: str, salts: int = SALTS
+) -> DataFrame:
+    """Append each live line with the location and date of its header, whichever came first."""
+    placed = match_messages(*read_orders(spark, inbox), salts).select(
         F.col("l.message_id").alias("line_message_id"),
         F.col("h.message_id").alias("header_message_id"),
         *(f"l.{name}" for name in LINE.names),
         "location_id",
         "date_id",
     )
-
-
-def join_order_feeds(
-    spark: SparkSession, inbox: str, out_dir: str, salts: int = SALTS
-) -> DataFrame:
-    """Append each live line with the location and date of its header, whichever came first."""
-    placed = _placed_lines(spark, inbox, salts)
     wait_for(start_appending(placed, out_dir, "placed_lines"))
     return spark.read.schema(placed.schema).parquet(f"{out_dir}/placed_lines")
-
-
-def total_period_sales(
-    spark: SparkSession, inbox: str, out_dir: str, data_dir: str, salts: int = SALTS
-) -> DataFrame:
-    """Add live sales to stored totals per location and period of the calendar in ``data_dir``."""
-    calendar = read_calendar(spark, data_dir)
-    key = ["location_id", "yearmonth", "the_period"]
-    measures = standard_measures()
-    table = Table(spark, f"{out_dir}/period_sales", "yearmonth").create(_PERIOD_TOTALS)
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(*sums(*measures))
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        daily = batch.withColumns(measures).groupBy("location_id", "date_id").agg(*sums(*measures))
-        merge_once(table, join_calendar(daily, calendar).select(*key, *measures), batch_id, add_up)
-
-    placed = _placed_lines(spark, inbox, salts)
-    sales = placed.select("location_id", "date_id", "quantity", "amount")
-    drain(sales, out_dir, "period_sales", store)
-    return table.read().select(*key, "lines", "units", from_cents("cents").alias("amount"))

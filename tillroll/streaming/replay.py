@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import side_by_side
+from tillroll.operators.joins import HotKeys
 from tillroll.sources.folder import Folder
+from tillroll.sources.workspace import materialize
 
 # Takes (spark, inbox, out_dir), processes what has landed and returns its current result.
 StreamJob = Callable[[SparkSession, str, str], DataFrame]
@@ -24,6 +26,12 @@ _ROWS_PER_CORE = 500_000
 _SAMPLED_ROWS_PER_DELIVERY = 1000
 
 
+def _without_storms(rows: DataFrame) -> DataFrame:
+    """Collapse a message that was redelivered en masse: a stream sends all copies to one task."""
+    is_storm = "message_id" in rows.columns and HotKeys(rows, ["message_id"]).hashes
+    return materialize(rows.distinct()) if is_storm else rows
+
+
 def _cuts(archives: Sequence[DataFrame], order: Column, deliveries: int | None) -> list[float]:
     """The values of ``order`` that cut the archives into deliveries of about equal size."""
     positions = reduce(DataFrame.union, (rows.select(order.alias("at")) for rows in archives))
@@ -50,6 +58,7 @@ def _with_delivery(rows: DataFrame, order: Column, cuts: Sequence[float]) -> Dat
 def _stage(
     folder: Folder, archives: Mapping[str, DataFrame], order: Column, deliveries: int | None
 ) -> None:
+    archives = {table: _without_storms(rows) for table, rows in archives.items()}
     cuts = _cuts(list(archives.values()), order, deliveries)
     draft = f"_staging-{uuid.uuid4().hex}"
 
