@@ -22,7 +22,10 @@ from tillroll.sources.workspace import output_folder
 
 
 def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headers that no line refers to."""
+    """The headers that no line refers to.
+
+    Headers without a number are always among them.
+    """
     return quality.orphans(read_headers(spark, data_dir), read_lines(spark, data_dir))
 
 
@@ -32,7 +35,11 @@ def lines_without_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_off_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headers that reports lose to a missing, invalid or unlisted date."""
+    """The headers that reports lose to a missing, invalid or unlisted date.
+
+    The ``reason`` says what to repair: the header (null_date, bad_date) or perhaps the calendar
+    (not_in_calendar).
+    """
     headers, days = read_headers(spark, data_dir), read_calendar(spark, data_dir)
     return quality.orders_off_calendar(headers, days)
 
@@ -44,7 +51,10 @@ def orders_with_item(spark: SparkSession, data_dir: str, item_id: str = "SK10000
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order and row numbers that several lines share."""
+    """The order and row numbers that several lines share.
+
+    ``n`` counts the lines whether or not they agree.
+    """
     return quality.repeated_lines(read_lines(spark, data_dir))
 
 
@@ -56,7 +66,11 @@ def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_mismatch(
     spark: SparkSession, data_dir: str, tolerance: float = AMOUNT_TOLERANCE
 ) -> DataFrame:
-    """The lines that were charged something other than price times quantity."""
+    """The lines that were charged something other than price times quantity.
+
+    ``difference`` is negative for a discount. Lines with a price or amount that is not finite are
+    listed too.
+    """
     return quality.amount_mismatches(read_lines(spark, data_dir), tolerance)
 
 
@@ -71,23 +85,37 @@ def data_quality_scorecard(
     out_dir: str | None = None,
     tolerance: float = AMOUNT_TOLERANCE,
 ) -> DataFrame:
-    """Write how many rows fail each of ten checks on keys, dates, orphans and amounts."""
+    """Write how many rows fail each of ten checks on keys, dates, orphans and amounts.
+
+    The checks are independent of each other, so one row can fail several.
+    """
     scorecard = quality.scorecard(*read_star(spark, data_dir), tolerance)
     return Table(spark, f"{output_folder(spark, out_dir)}/scorecard").replace(scorecard).read()
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why reported revenue differs from the sum of all lines: what is lost and what is repeated."""
+    """Why reported revenue differs from the sum of all lines: what is lost and what is repeated.
+
+    Each line is classed as no_header, not_dated, once or multiplied. The source columns total what
+    was recorded, and the fact columns what the reports see.
+    """
     return quality.reconcile_revenue(*read_star(spark, data_dir))
 
 
 def line_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row numbers that orders skip, a sign of lines that never arrived."""
+    """The row numbers that orders skip, a sign of lines that never arrived.
+
+    Neighbouring missing numbers form one row. Lines lost from the end of an order leave no trace.
+    """
     return quality.line_number_gaps(read_lines(spark, data_dir))
 
 
 def resubmitted_orders(spark: SparkSession, data_dir: str, min_size: int = 3) -> DataFrame:
-    """The orders that look like another order of that shop and day, entered a second time."""
+    """The orders that look like another order of that shop and day, entered a second time.
+
+    Two orders are alike if they have the same items, quantities and amounts. With fewer than
+    ``min_size`` different lines that happens by chance, so such orders are ignored.
+    """
     headers, lines = read_headers(spark, data_dir), read_lines(spark, data_dir)
     return quality.resubmitted_orders(headers, lines, min_size)
 
@@ -95,12 +123,20 @@ def resubmitted_orders(spark: SparkSession, data_dir: str, min_size: int = 3) ->
 def price_outlier_lines(
     spark: SparkSession, data_dir: str, factor: float = 4, min_lines: int = 10
 ) -> DataFrame:
-    """The lines with a price that is probably mistyped, going by the item's median."""
+    """The lines with a price that is probably mistyped, going by the item's median.
+
+    A price is suspect if it is off by more than ``factor`` either way, or not finite. Items with
+    fewer than ``min_lines`` usable prices are not judged.
+    """
     return pricing.price_outliers(read_lines(spark, data_dir), factor, min_lines)
 
 
 def match_returns_to_sales(spark: SparkSession, data_dir: str, max_days: int = 90) -> DataFrame:
-    """Every return with the sale that best explains it; those without one deserve a look."""
+    """Every return with the sale that best explains it; those without one deserve a look.
+
+    That is the last sale of the item in the same shop, on an earlier day at most ``max_days`` back.
+    Quantities are not compared, and one sale can explain several returns.
+    """
     return returns.match_returns(read_sales(spark, data_dir), max_days)
 
 
@@ -124,19 +160,29 @@ def feed_delay_percentiles(
 
 
 def location_trading_gaps(spark: SparkSession, data_dir: str, min_days: int = 7) -> DataFrame:
-    """The silences of each location: it was closed, or its uploads are missing."""
+    """The silences of each location: it was closed, or its uploads are missing.
+
+    A silence needs at least ``min_days`` days, and an order on either side of it.
+    """
     return activity.trading_gaps(read_dated_orders(spark, data_dir), min_days)
 
 
 def daily_order_spikes(
     spark: SparkSession, data_dir: str, days: int = 28, deviations: int = 3, min_orders: int = 3
 ) -> DataFrame:
-    """The days on which a location was far busier than in the weeks before."""
+    """The days on which a location was far busier than in the weeks before.
+
+    A spike lies more than ``deviations`` standard deviations above the mean of the previous
+    ``days`` days. A location is not judged until it has been open that long.
+    """
     return activity.order_spikes(read_dated_orders(spark, data_dir), days, deviations, min_orders)
 
 
 def audit_sample_orders(
     spark: SparkSession, data_dir: str, percent: int = 2, seed: int = 0
 ) -> DataFrame:
-    """A random but repeatable selection of orders from every location and year."""
+    """A random but repeatable selection of orders from every location and year.
+
+    Each of them gives ``percent`` of its orders, rounded up. Another ``seed`` draws another sample.
+    """
     return activity.audit_sample(read_dated_orders(spark, data_dir), percent, seed)

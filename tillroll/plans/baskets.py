@@ -7,14 +7,22 @@ from tillroll.plans._inputs import read_basket_entries, read_baskets
 
 
 def item_pair_affinity(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
-    """How strongly two items pull each other into a basket, for shelving and offers."""
+    """How strongly two items pull each other into a basket, for shelving and offers.
+
+    ``confidence_a`` is the share of the baskets with ``item_a`` that also hold ``item_b``. A
+    ``lift`` above 1 means that they meet more often than by chance.
+    """
     return baskets.pair_affinity(read_baskets(spark, data_dir), min_baskets)
 
 
 def frequent_itemsets(
     spark: SparkSession, data_dir: str, min_baskets: int = 10, min_share: float = 0.0002
 ) -> DataFrame:
-    """Every combination of items that many baskets contain."""
+    """Every combination of items that many baskets contain.
+
+    A set must be in ``min_baskets`` baskets and in ``min_share`` of all baskets. Counts are exact,
+    and neither sets nor baskets are limited in size.
+    """
     entries = read_basket_entries(spark, data_dir)
     return itemsets.frequent_itemsets(entries, min_baskets, min_share).drop("share")
 
@@ -26,7 +34,10 @@ def association_rules(
     min_share: float = 0.0002,
     min_confidence: float = 0.5,
 ) -> DataFrame:
-    """The item to offer next, given what a basket already holds."""
+    """The item to offer next, given what a basket already holds.
+
+    ``confidence`` is the share of the baskets with the antecedent that also hold the consequent.
+    """
     found = itemsets.frequent_itemsets(read_basket_entries(spark, data_dir), min_baskets, min_share)
     return itemsets.association_rules(found, min_confidence)
 
@@ -34,7 +45,11 @@ def association_rules(
 def item_affinity_groups(
     spark: SparkSession, data_dir: str, min_baskets: int = 3, min_percent: int = 2
 ) -> DataFrame:
-    """Product ranges inferred from baskets, in place of the categories that the data lacks."""
+    """Product ranges inferred from baskets, in place of the categories that the data lacks.
+
+    Two items belong together if they share ``min_baskets`` baskets and ``min_percent`` of those
+    that hold either. A range is named after its smallest item code, and may be a single item.
+    """
     return baskets.affinity_groups(read_baskets(spark, data_dir), min_baskets, min_percent)
 
 
@@ -45,12 +60,20 @@ def item_centrality(
     iterations: int = 20,
     damping: float = 0.85,
 ) -> DataFrame:
-    """How much other sales hang on each item, as a warning against delisting it."""
+    """How much other sales hang on each item, as a warning against delisting it.
+
+    The score is the item's PageRank among the pairs with at least ``min_baskets`` baskets. All
+    scores add up to 1.
+    """
     return baskets.centrality(read_baskets(spark, data_dir), min_baskets, iterations, damping)
 
 
 def similar_orders(
     spark: SparkSession, data_dir: str, min_items: int = 10, min_percent: int = 80
 ) -> DataFrame:
-    """Pairs of large orders that are near copies: standing orders, or corrected re-entries."""
+    """Pairs of large orders that are near copies: standing orders, or corrected re-entries.
+
+    They share at least ``min_percent`` of their joint items. Every listed pair is checked exactly.
+    Equal baskets are always found, while about one borderline pair in 500 is missed.
+    """
     return similarity.similar_orders(read_basket_entries(spark, data_dir), min_items, min_percent)

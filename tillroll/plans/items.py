@@ -9,14 +9,20 @@ from tillroll.sources.workspace import output_folder
 
 
 def distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact number of different items in each year's sales."""
+    """The exact number of different items in each year's sales.
+
+    An item counts even if it was only returned or voided.
+    """
     return assortment.distinct_items(read_sales(spark, data_dir), ["the_year"])
 
 
 def approx_distinct_items(
     spark: SparkSession, data_dir: str, relative_error: float = 0.02
 ) -> DataFrame:
-    """The number of different items in each year's sales, estimated from a small sketch."""
+    """The number of different items in each year's sales, estimated from a small sketch.
+
+    ``relative_error`` is the standard error to aim for.
+    """
     sketches = assortment.item_sketches(read_sales(spark, data_dir), ["the_year"], relative_error)
     return assortment.estimate_items(sketches)
 
@@ -24,7 +30,11 @@ def approx_distinct_items(
 def assortment_summary_rollup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, relative_error: float = 0.02
 ) -> DataFrame:
-    """Store an item sketch per location and month, and merge those into coarser item counts."""
+    """Store an item sketch per location and month, and merge those into coarser item counts.
+
+    The counts per location (``gid`` 1), per month (2) and overall (3) come from the table
+    ``assortment_sketches`` alone, as can any other grouping of locations and months.
+    """
     sales = read_sales(spark, data_dir).of_known_items().at_known_locations()
     sketches = assortment.item_sketches(sales, ["location_id", "yearmonth"], relative_error)
     stored = Table(spark, f"{output_folder(spark, out_dir)}/assortment_sketches").replace(sketches)
@@ -47,71 +57,116 @@ def items_kept(
 def items_dropped(
     spark: SparkSession, data_dir: str, first_year: int = 2023, second_year: int = 2024
 ) -> DataFrame:
-    """The items that left the range between one year and another."""
+    """The items that left the range between one year and another.
+
+    Any line in the second year, even a return, counts as still being in the range.
+    """
     return assortment.items_dropped(read_sales(spark, data_dir), first_year, second_year)
 
 
 def item_abc_classes(
     spark: SparkSession, data_dir: str, a_percent: int = 80, b_percent: int = 95
 ) -> DataFrame:
-    """Sort each year's items into the vital few (A), the middle (B) and the long tail (C)."""
+    """Sort each year's items into the vital few (A), the middle (B) and the long tail (C).
+
+    Going down from the best earner, items are A until ``a_percent`` of the revenue is covered, and
+    B until ``b_percent`` is. Items that earned nothing are left out.
+    """
     return assortment.abc_classes(read_sales(spark, data_dir), a_percent, b_percent)
 
 
 def rolling_active_items(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
-    """How many different items each location has really been selling, day by day."""
+    """How many different items each location has really been selling, day by day.
+
+    Each trading day has the exact count for itself and for the ``days`` days that end with it.
+    """
     return assortment.rolling_active_items(read_sales(spark, data_dir), days)
 
 
 def item_launch_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the items launched in each quarter survive and earn as they age."""
+    """How the items launched in each quarter survive and earn as they age.
+
+    An item's launch is its first recorded sale, so the earliest cohort also holds all older items.
+    """
     return assortment.launch_cohorts(read_sales(spark, data_dir))
 
 
 def peer_locations(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """The locations whose range is most like each location's own, to benchmark it against."""
+    """The locations whose range is most like each location's own, to benchmark it against.
+
+    Similarity is the share of two locations' items that both have sold. Ties go by location code.
+    """
     return peers.peer_locations(read_sales(spark, data_dir), count)
 
 
 def item_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price list of every item over time, recovered from what the tills charged."""
+    """The price list of every item over time, recovered from what the tills charged.
+
+    A day's price is the one charged on most lines, or the lowest of those. Each row is a stretch of
+    sale days on which it stayed the same.
+    """
     return pricing.price_history(read_sales(spark, data_dir))
 
 
 def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chain's own inflation, from items that can be compared with the month before."""
+    """The chain's own inflation, from items that can be compared with the month before.
+
+    The index starts at 100. Every item weighs the same, so a shift towards dearer items does not
+    move it.
+    """
     return pricing.price_index(read_sales(spark, data_dir))
 
 
 def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why revenue changed from year to year: volume, price, new items and lost items."""
+    """Why revenue changed from year to year: volume, price, new items and lost items.
+
+    Extra units are valued at last year's prices, and price changes at this year's units. Only sold
+    lines count, and a year needs the one before it.
+    """
     return pricing.price_volume_bridge(read_sales(spark, data_dir))
 
 
 def item_price_elasticity(
     spark: SparkSession, data_dir: str, min_months: int = 12, min_spread_percent: int = 5
 ) -> DataFrame:
-    """By how many percent an item's monthly units move when its price moves by one."""
+    """By how many percent an item's monthly units move when its price moves by one.
+
+    Items with too few months or an almost constant price are left out, as their fit would be noise.
+    """
     return pricing.price_elasticity(read_sales(spark, data_dir), min_months, min_spread_percent)
 
 
 def promotion_uplift(spark: SparkSession, data_dir: str, min_cut_percent: int = 15) -> DataFrame:
-    """Whether each one-month price cut paid off, in units and in revenue."""
+    """Whether each one-month price cut paid off, in units and in revenue.
+
+    Offers are inferred from the prices charged, and compared with the months on either side.
+    """
     return pricing.promotion_uplift(read_sales(spark, data_dir), min_cut_percent)
 
 
 def suspected_stockouts(
     spark: SparkSession, data_dir: str, min_expected_lines: int = 10
 ) -> DataFrame:
-    """When a shelf was probably empty: a steady seller paused while its shop traded on."""
+    """When a shelf was probably empty: a steady seller paused while its shop traded on.
+
+    A pause is reported if the item's usual share of the shop's trade would have put at least
+    ``min_expected_lines`` lines in it.
+    """
     return demand.suspected_stockouts(read_sales(spark, data_dir), min_expected_lines)
 
 
 def item_demand_variability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each item's weekly units swing, for sizing safety stock."""
+    """How much each item's weekly units swing, for sizing safety stock.
+
+    Between an item's first and last sale, a week without one counts as 0.
+    """
     return demand.variability(read_sales(spark, data_dir))
 
 
 def smoothed_item_demand(spark: SparkSession, data_dir: str, alpha: float = 0.1) -> DataFrame:
-    """A weekly demand rate for each item that also works for items that seldom sell."""
+    """A weekly demand rate for each item that also works for items that seldom sell.
+
+    It is the smoothed size of a week with sales over the smoothed number of weeks between two such
+    weeks. ``alpha`` is the weight of the newest one.
+    """
     return demand.smoothed_rate(read_sales(spark, data_dir), alpha)

@@ -18,24 +18,40 @@ def _load(spark: SparkSession, data_dir: str, out_dir: str | None, layout: Layou
 
 
 def load_order_headers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn header files into the table ``order_headers``, with zero-padded dates."""
+    """Turn header files into the table ``order_headers``, with zero-padded dates.
+
+    A line needs three fields and a real date, but may lack its number or location. Blank lines are
+    ignored, and all other lines go to ``order_headers_quarantine``. A rerun replaces both tables.
+    """
     return _load(spark, data_dir, out_dir, HEADER_FILES)
 
 
 def load_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn line files into the table ``order_lines``; lines with a bad number are set aside."""
+    """Turn line files into the table ``order_lines``; lines with a bad number are set aside.
+
+    A line needs six fields, of which only the order number and the item may be empty. Numbers are
+    stored as sent. What fails goes to ``order_lines_quarantine``, and a rerun replaces both tables.
+    """
     return _load(spark, data_dir, out_dir, LINE_FILES)
 
 
 def load_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn calendar files into the table ``calendar_days``, with the numbers as delivered."""
+    """Turn calendar files into the table ``calendar_days``, with the numbers as delivered.
+
+    Only the form of a line is checked here; ``calendar_errors`` compares its numbers with its date.
+    What fails goes to ``calendar_days_quarantine``.
+    """
     return _load(spark, data_dir, out_dir, CALENDAR_FILES)
 
 
 def quarantine_bad_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write one list of all unusable delivered lines, so that senders can find and repair them."""
+    """Write one list of all unusable delivered lines, so that senders can find and repair them.
+
+    Each row has the file, the line number, the whole text and one reason: a wrong field count, or
+    else a bad date, or else a bad number. Each kind of file gets a folder of its own.
+    """
     rejected = [layout.rejected(read_delivered(spark, data_dir, layout)) for layout in LAYOUTS]
     quarantine = Table(spark, f"{output_folder(spark, out_dir)}/quarantine", "source_table")
     return quarantine.replace(reduce(DataFrame.union, rejected)).read()
@@ -44,7 +60,11 @@ def quarantine_bad_lines(
 def annual_report_from_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Load the delivered files and write the annual report; a record sent twice counts once."""
+    """Load the delivered files and write the annual report; a record sent twice counts once.
+
+    The three loaded tables and their quarantines are written beside ``annual_report``. Where orders
+    or items tie for first place, the report names the one whose code sorts first.
+    """
     out = output_folder(spark, out_dir)
     loads = (partial(_load, spark, data_dir, out, layout) for layout in LAYOUTS)
     headers, lines, calendar = side_by_side(spark, *loads)

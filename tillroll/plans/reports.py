@@ -13,7 +13,10 @@ from tillroll.sources.stored import read_calendar, read_headers, read_lines
 
 
 def sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's number of orders, net units and revenue."""
+    """Each year's number of orders, net units and revenue.
+
+    Returns are subtracted. An order whose headers fall in two years adds to both.
+    """
     return sales_by_levels(spark, data_dir, ["the_year"])
 
 
@@ -22,7 +25,11 @@ def sales_by_levels(
     data_dir: str,
     levels: Sequence[str] = ("location_id", "the_period", "the_weekday"),
 ) -> DataFrame:
-    """Orders, net units and revenue for any mix of calendar columns, location and item."""
+    """Orders, net units and revenue for any mix of calendar columns, location and item.
+
+    Units and revenue add up across rows. Orders may not, because one order can reach several rows.
+    An unknown location or item has a row of its own.
+    """
     return revenue.sales_by(read_sales(spark, data_dir), levels).drop("lines")
 
 
@@ -51,7 +58,10 @@ def sales_at_locations(
     data_dir: str,
     location_ids: Sequence[str] = ("LC00001", "LC00003", "LC00102"),
 ) -> DataFrame:
-    """The sales rows of some locations."""
+    """The sales rows of some locations.
+
+    Codes must match to the letter; ``misspelt_codes`` shows which other spellings to list as well.
+    """
     return read_sales(spark, data_dir).at_locations(*location_ids).extract()
 
 
@@ -72,7 +82,10 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The net units and revenue of every item, per year."""
+    """The net units and revenue of every item, per year.
+
+    Lines without an item are totalled under a null item, so the rows add up to ``sales_by_year``.
+    """
     totals = revenue.totals(read_sales(spark, data_dir), "the_year", "item_id")
     return totals.drop("lines", "cents")
 
@@ -82,14 +95,20 @@ def sales_rollup(
     data_dir: str,
     levels: Sequence[str] = ("the_year", "the_quarter", "the_month"),
 ) -> DataFrame:
-    """Revenue along a hierarchy, from months up to the grand total."""
+    """Revenue along a hierarchy, from months up to the grand total.
+
+    ``gid`` is 0 on the finest level, and has a bit set for each level that a subtotal sums over.
+    """
     return revenue.rollup(read_sales(spark, data_dir), levels)
 
 
 def sales_cube(
     spark: SparkSession, data_dir: str, levels: Sequence[str] = ("location_id", "the_year")
 ) -> DataFrame:
-    """A cross table of revenue by location and year, with all its margins."""
+    """A cross table of revenue by location and year, with all its margins.
+
+    ``gid`` tells a margin from the row of an unknown location: each level summed over sets a bit.
+    """
     return revenue.cube(read_sales(spark, data_dir), levels)
 
 
@@ -98,12 +117,18 @@ def sales_grouping_sets(
     data_dir: str,
     sets: Sequence[Sequence[str]] = (("the_year",), ("location_id",), ("the_year", "the_weekday")),
 ) -> DataFrame:
-    """Several chosen breakdowns of revenue from one pass over the sales."""
+    """Several chosen breakdowns of revenue from one pass over the sales.
+
+    ``gid`` names a row's breakdown, with a bit set for each level that is not part of it.
+    """
     return revenue.grouping_sets(read_sales(spark, data_dir), sets)
 
 
 def location_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each year's revenue every location brought in."""
+    """How much of each year's revenue every location brought in.
+
+    A share is negative where refunds outweigh sales, and null in a year that nets to nothing.
+    """
     return revenue.shares(read_sales(spark, data_dir), "the_year", "location_id")
 
 
@@ -118,25 +143,38 @@ def best_item_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_orders(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The largest orders ever taken."""
+    """The largest orders ever taken.
+
+    Orders with the same total are placed by their numbers, so the list is the same on every run.
+    """
     return revenue.top_orders(read_sales(spark, data_dir), count)
 
 
 def top_items_per_location_quarter(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """The items that earned most in each location and quarter."""
+    """The items that earned most in each location and quarter.
+
+    Equal revenue is decided by item code. Sales with an unknown item or location take no part.
+    """
     sales = read_sales(spark, data_dir).at_known_locations()
     return revenue.top_items(sales, ["location_id", "the_year", "the_quarter"], count)
 
 
 def discounts_and_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What discounts and refunds cost each location per year, from gross down to net revenue."""
+    """What discounts and refunds cost each location per year, from gross down to net revenue.
+
+    Gross is what the sold units would have cost at their unit prices. The return rate is in units,
+    not in money.
+    """
     return revenue.gross_to_net(read_sales(spark, data_dir), ["the_year", "location_id"])
 
 
 def order_value_percentiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Exact percentiles of what an order is worth, per year and location."""
+    """Exact percentiles of what an order is worth, per year and location.
+
+    Every percentile is the value of a real order; nothing is interpolated.
+    """
     sales = read_sales(spark, data_dir)
     return revenue.order_value_percentiles(sales, ["the_year", "location_id"], percents)
 
@@ -147,33 +185,52 @@ def approx_order_value_quantiles(
     percents: Sequence[int] = (10, 25, 50, 75, 90, 99),
     rank_error: float = 0.0005,
 ) -> DataFrame:
-    """Estimated percentiles of what an order is worth, per year, without sorting the orders."""
+    """Estimated percentiles of what an order is worth, per year, without sorting the orders.
+
+    An estimate may be off by ``rank_error`` times the year's number of orders in rank.
+    """
     sales = read_sales(spark, data_dir)
     return revenue.approx_order_value_quantiles(sales, ["the_year"], percents, rank_error)
 
 
 def year_to_date(spark: SparkSession, data_dir: str, per: Sequence[str] = ()) -> DataFrame:
-    """Each month's revenue beside the total of its year so far."""
+    """Each month's revenue beside the total of its year so far.
+
+    ``per`` splits the report into one series for each location or other level.
+    """
     return trends.year_to_date(read_sales(spark, data_dir), per)
 
 
 def month_growth(spark: SparkSession, data_dir: str, per: Sequence[str] = ()) -> DataFrame:
-    """Each month's revenue and its change since the last month with sales."""
+    """Each month's revenue and its change since the last month with sales.
+
+    Growth is a fraction, and null where there is no earlier revenue to divide by.
+    """
     return trends.month_growth(read_sales(spark, data_dir), per)
 
 
 def moving_average(
     spark: SparkSession, data_dir: str, days: int = 7, per: Sequence[str] = ()
 ) -> DataFrame:
-    """Each day's revenue beside the mean of the latest trading days."""
+    """Each day's revenue beside the mean of the latest trading days.
+
+    A day without any sales is passed over rather than counted as 0.
+    """
     return trends.moving_average(read_sales(spark, data_dir), days, per)
 
 
 def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Growth on the same month a year ago, leaving out the effect of openings and closures."""
+    """Growth on the same month a year ago, leaving out the effect of openings and closures.
+
+    Both sides of the comparison hold only the locations that had sales in both months.
+    """
     return trends.like_for_like_growth(read_sales(spark, data_dir))
 
 
 def weekly_sales_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's ISO weeks beside the same weeks a year ago."""
+    """Each location's ISO weeks beside the same weeks a year ago.
+
+    Weeks are worked out from the date, not read from the calendar, so New Year does not split one.
+    ``prior_amount`` is null where the earlier week had no sales or does not exist.
+    """
     return trends.weekly_year_over_year(read_sales(spark, data_dir))

@@ -40,7 +40,11 @@ def _replay(
 def ingest_new_line_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
-    """Load every line file once as it lands, with control totals per file in a ledger."""
+    """Load every line file once as it lands, with control totals per file in a ledger.
+
+    The ledger counts each file's skipped, accepted and rejected lines, and sums the accepted
+    amounts for comparison with the sender's own total.
+    """
     job, by_file = landing.ingest_line_files, F.hash("file_name")
     return _replay(job, ["line_csv"], spark, data_dir, out_dir, deliveries, by_file)
 
@@ -48,7 +52,11 @@ def ingest_new_line_files(
 def apply_header_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
-    """Start a table from the recorded headers and let it follow the change log."""
+    """Start a table from the recorded headers and let it follow the change log.
+
+    An order shows its most recently made change, not the last one to arrive. Changes without an
+    order number go to ``header_changes_quarantine``.
+    """
     out = output_folder(spark, out_dir)
     headers = Table(spark, f"{out}/{landing.CURRENT_HEADERS}")
     if not headers.exists:
@@ -60,7 +68,10 @@ def apply_header_changes(
 def order_header_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
-    """Keep every version of the changed headers, to look up what an order said at a given time."""
+    """Keep every version of the changed headers, to look up what an order said at a given time.
+
+    A change that alters nothing opens no version. The version in force has no ``valid_to``.
+    """
     job, by_batch = landing.keep_header_history, F.col("batch_no")
     return _replay(job, ["header_changes"], spark, data_dir, out_dir, deliveries, by_batch)
 
@@ -75,55 +86,81 @@ def land_line_feed_stream(
 def daily_orders_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
-    """A live count of each business day's orders that closes at the end of the next day."""
+    """A live count of each business day's orders that closes at the end of the next day.
+
+    Only the time of receipt decides whether a header is on time, so a wrong till clock does no
+    harm.
+    """
     return _replay(counters.count_daily_orders, _HEADERS, spark, data_dir, out_dir, deliveries)
 
 
 def feed_lateness_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
-    """Which locations send late or with a wrong clock, day by day."""
+    """Which locations send late or with a wrong clock, day by day.
+
+    A message is late if it took over 24 hours, and early if it seems to have arrived before it was
+    sent.
+    """
     return _replay(counters.monitor_lateness, _HEADERS, spark, data_dir, out_dir, deliveries)
 
 
 def trending_items_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
-    """The top ten items by units over 24 hours, in windows that start every six."""
+    """The top ten items by units over 24 hours, in windows that start every six.
+
+    Windows go by the till's time, and those that are still open are included.
+    """
     return _replay(counters.track_trending_items, _LINES, spark, data_dir, out_dir, deliveries)
 
 
 def location_sessions_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
-    """When each location was really trading: runs of orders at most half an hour apart."""
+    """When each location was really trading: runs of orders at most half an hour apart.
+
+    Sessions that are still going on are included, and a delayed header can join two into one.
+    """
     return _replay(sessions.track_sessions, _HEADERS, spark, data_dir, out_dir, deliveries)
 
 
 def reorder_signals_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
-    """Call for another pack of an item with every further 50 net units sold."""
+    """Call for another pack of an item with every further 50 net units sold.
+
+    Returns lower the count, and selling the same units again calls for no second pack.
+    """
     return _replay(reorder.signal_reorders, _LINES, spark, data_dir, out_dir, deliveries)
 
 
 def join_order_feeds_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
-    """Live lines with the location and date of the header sent within an hour of them."""
+    """Live lines with the location and date of the header sent within an hour of them.
+
+    Either message may arrive first. A line with two such headers appears twice.
+    """
     return _replay(matching.join_order_feeds, _BOTH, spark, data_dir, out_dir, deliveries)
 
 
 def orders_without_lines_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
-    """Alerts for live headers with no line sent within an hour of them."""
+    """Alerts for live headers with no line sent within an hour of them.
+
+    The result also holds the newest headers, whose lines may yet come.
+    """
     return _replay(alerts.alert_on_missing_lines, _BOTH, spark, data_dir, out_dir, deliveries)
 
 
 def period_sales_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
-    """Live lines, units and revenue of each location in every third of a month."""
+    """Live lines, units and revenue of each location in every third of a month.
+
+    A line counts for each header of its order that was sent within an hour of it.
+    """
     job = partial(periods.total_period_sales, data_dir=data_dir)
     return _replay(job, _BOTH, spark, data_dir, out_dir, deliveries)
