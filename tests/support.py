@@ -2,6 +2,7 @@
 
 import io
 import math
+import random
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -53,6 +54,16 @@ def write_data(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def reshuffled(data_dir: str, folder: Path, copies: int = 1) -> str:
+    """A data folder with ``copies`` of every header and line of another, in random order."""
+    write_data(folder)
+    for table, times in (("order_headers", copies), ("order_lines", copies), ("calendar_days", 1)):
+        rows = pa.concat_tables([pq.read_table(f"{data_dir}/{table}.parquet")] * times)
+        order = random.Random(0).sample(range(len(rows)), len(rows))
+        pq.write_table(rows.take(order), folder / f"{table}.parquet")
+    return str(folder)
+
+
 def calendar_row(day: date, text: str | None = None) -> tuple:
     """The correct calendar row of a day, worked out in plain Python."""
     return (

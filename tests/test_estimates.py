@@ -1,15 +1,13 @@
 """Sketches, quantiles and samples, against exact answers."""
 
 import math
-import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.chain import chain_tables
-from tests.support import ask, write_data
+from tests.support import ask, assert_rows, reshuffled
 from tillroll.plans import audits, items, reports
 from tillroll.sources.table import Table
 
@@ -70,12 +68,14 @@ def test_the_audit_sample_fills_each_quota_and_favours_no_month(spark, data_dir)
     assert all(abs(drawn[month] - mean) <= 3 + 4 * mean**0.5 for month, mean in expected.items())
 
 
-def test_the_audit_sample_depends_on_the_seed_and_not_on_row_order(spark, chain_dir, tmp_path):
-    tables = chain_tables()
-    tables["order_headers"] *= 2
-    random.Random(0).shuffle(tables["order_headers"])
+@pytest.mark.parametrize(
+    "job",
+    [items.approx_distinct_items, items.assortment_summary_rollup, audits.audit_sample_orders],
+)
+def test_the_order_and_repetition_of_rows_change_nothing(spark, sample_dir, tmp_path, job):
+    assert_rows(job(spark, reshuffled(sample_dir, tmp_path, 2)), job(spark, sample_dir).collect())
 
-    def sample(data_dir: str, seed: int) -> set:
-        return set(audits.audit_sample_orders(spark, data_dir, seed=seed).collect())
 
-    assert sample(write_data(tmp_path, **tables), 0) == sample(chain_dir, 0) != sample(chain_dir, 1)
+def test_another_seed_draws_another_sample(spark, chain_dir):
+    first, second = (audits.audit_sample_orders(spark, chain_dir, seed=seed) for seed in (0, 1))
+    assert set(first.collect()) != set(second.collect())

@@ -20,6 +20,8 @@ from tillroll.operators.sales import Sales
 from tillroll.sources.workspace import materialize
 
 _HALF_LIFE_MONTHS = 6
+# Weights are whole numbers, so that equal scores tie whatever the order of the rows.
+_FULL_WEIGHT = 2**16
 _MAX_SEGMENTS = 12
 _CHAIN_WEIGHT = 0.3
 
@@ -29,12 +31,12 @@ def _interest(sales: Sales, cutoff: date) -> DataFrame:
     start, day = day_literal(cutoff), F.col("day")
     age = F.when(day < start, month_index(start) - month_index(day))
     monthly = sales.sold().at_known_locations().with_order_columns(age=age)
-    fading = F.pow(F.lit(0.5), F.least(F.col("age") / _HALF_LIFE_MONTHS, F.lit(100)))
+    fading = F.floor(_FULL_WEIGHT * F.pow(F.lit(0.5), F.col("age") / _HALF_LIFE_MONTHS)) + 1
     return (
         monthly.totals("location_id", "item_id", "age")
         .groupBy("location_id", "item_id")
         .agg(
-            F.sum(F.when(F.isnotnull("age"), F.col("lines") * fading)).alias("weight"),
+            F.sum(F.col("lines") * fading).alias("weight"),
             F.max(F.isnull("age")).alias("sold_later"),
         )
     )

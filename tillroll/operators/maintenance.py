@@ -7,6 +7,7 @@ be repeated after a stop.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import wide
 from tillroll.operators import corrections
 from tillroll.operators.joins import join_stored
 from tillroll.operators.restatement import CorrectedOrders
@@ -56,9 +57,11 @@ def merge_header_history(history: Table, log: Table, changes: DataFrame) -> None
 
 
 def _years_that_differ(old: DataFrame, new: DataFrame) -> list[int]:
-    signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
-    differing = signed.groupBy(*old.columns).agg(F.sum("sign").alias("net")).where("net != 0")
-    return [year for (year,) in differing.select("the_year").distinct().collect()]
+    """Compare two sets of rows by a checksum per year, which shuffles none of them."""
+    checksum = wide(F.xxhash64(*old.columns))
+    signed = new.select("the_year", checksum.alias("net")).union(old.select("the_year", -checksum))
+    years = signed.groupBy("the_year").agg(F.sum("net").alias("net")).where("net != 0")
+    return [year for year, _ in years.collect()]
 
 
 def refresh_fact(fact: Table, corrected: CorrectedOrders) -> None:

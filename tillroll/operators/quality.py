@@ -8,11 +8,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import day_text, parse_day
-from tillroll.functions.hashing import set_fingerprint
+from tillroll.functions.dates import parse_day
 from tillroll.functions.money import from_cents, to_cents
 from tillroll.operators.calendar import join_days
-from tillroll.operators.joins import HotKeys, as_build_side, join_stored, lookup, salted_join
+from tillroll.operators.joins import as_build_side, join_stored
 from tillroll.operators.ordered import missing_runs
 from tillroll.operators.sales import sums
 from tillroll.sources.schemas import ORDER_KEY
@@ -95,39 +94,6 @@ def line_number_gaps(lines: DataFrame) -> DataFrame:
     return missing_runs(lines.where("order_number IS NOT NULL"), "order_number", "row_num")
 
 
-def resubmitted_orders(headers: DataFrame, lines: DataFrame, min_size: int) -> DataFrame:
-    """The orders with the location, day and content of an order with a smaller number.
-
-    A content is the set of an order's (item, quantity, amount), and is compared by fingerprint.
-    """
-    member = ["item_id", "quantity", "amount"]
-    contents = (
-        HotKeys(lines)
-        .gather(lines.select("order_number", *member))
-        .distinct()
-        .groupBy("order_number")
-        .agg(
-            set_fingerprint(*member).alias("content"),
-            F.count("*").cast("int").alias("content_size"),
-        )
-        .where(F.col("content_size") >= min_size)
-    )
-    placed = headers.withColumn("date_id", day_text(parse_day(F.col("date_id")))).dropna()
-    hot_headers = HotKeys(headers)
-    placed, contents = hot_headers.gather(placed).distinct(), as_build_side(contents, contents)
-    orders = materialize(salted_join(placed, contents, ORDER_KEY, "inner", hot_headers))
-    group = ["location_id", "date_id", "content", "content_size"]
-    # Counting is far cheaper than a minimum of text, and leaves very few groups to look at.
-    repeated = orders.groupBy(*group).count().where("count > 1").select(*group)
-    copies = lookup(orders, repeated, group, "left_semi")
-    firsts = copies.groupBy(*group).agg(F.min("order_number").alias("first_order_number"))
-    return (
-        lookup(copies, firsts, group)
-        .where("order_number > first_order_number")
-        .select("order_number", "location_id", "date_id", "first_order_number", "content_size")
-    )
-
-
 def reconcile_revenue(headers: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Recorded lines and revenue by how often the sales joins count them, without joining rows."""
     recorded = lines.groupBy("order_number").agg(

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.money import AMOUNT_TOLERANCE
-from tillroll.operators import activity, calendar, pricing, quality, returns, senders
+from tillroll.operators import activity, calendar, pricing, quality, resubmissions, returns, senders
 from tillroll.plans._inputs import read_dated_orders, read_sales
 from tillroll.sources.delivered import LAYOUTS
 from tillroll.sources.stored import (
@@ -117,7 +117,7 @@ def resubmitted_orders(spark: SparkSession, data_dir: str, min_size: int = 3) ->
     ``min_size`` different lines that happens by chance, so such orders are ignored.
     """
     headers, lines = read_headers(spark, data_dir), read_lines(spark, data_dir)
-    return quality.resubmitted_orders(headers, lines, min_size)
+    return resubmissions.resubmitted_orders(headers, lines, min_size)
 
 
 def price_outlier_lines(
