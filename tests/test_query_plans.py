@@ -51,3 +51,10 @@ def test_a_slice_of_the_published_fact_reads_one_year_and_joins_nothing(spark, t
     plan = plan_of(reports.sales_in_calendar_slice(spark, f"{out_dir}/sales_fact"))
     assert re.search(r"PartitionFilters: .*the_year#\d+ = 2023", plan)
     assert "EqualTo(the_quarter,2)" in plan and "Join" not in plan
+
+
+def test_colocated_tables_are_never_shuffled_by_order(spark, tiny_dir, out_dir):
+    publishing.colocate_order_tables(spark, tiny_dir, out_dir, schema="by_order")
+    for job in (reports.sales_by_year, reports.item_totals, audits.duplicate_lines):
+        assert "hashpartitioning(order_number" in plan_of(job(spark, tiny_dir))
+        assert "hashpartitioning(order_number" not in plan_of(job(spark, "schema:by_order"))

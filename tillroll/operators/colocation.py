@@ -1,0 +1,30 @@
+"""Storing headers and lines side by side, so that work per order needs no shuffle."""
+
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from tillroll.concurrency import side_by_side
+from tillroll.operators.joins import HotKeys
+from tillroll.sizing import shuffle_partitions
+
+
+def _bucketed(rows: DataFrame) -> DataFrameWriter:
+    """One bucket per shuffle partition, unless an order is hot: a bucket is read by one task."""
+    if HotKeys(rows).hashes:
+        return rows.write
+    buckets = shuffle_partitions(rows.sparkSession)
+    gathered = rows.repartition(buckets, "order_number")
+    return gathered.write.bucketBy(buckets, "order_number").sortBy("order_number")
+
+
+def save_by_order(
+    headers: DataFrame, lines: DataFrame, calendar: DataFrame, schema: str, location: str
+) -> None:
+    """Copy the three tables into a new ``schema`` of the session's catalog, at ``location``."""
+    spark = headers.sparkSession
+    spark.sql("CREATE SCHEMA IDENTIFIER({name}) LOCATION {path}", name=schema, path=location)
+    side_by_side(
+        spark,
+        lambda: _bucketed(headers).saveAsTable(f"{schema}.order_headers", "parquet"),
+        lambda: _bucketed(lines).saveAsTable(f"{schema}.order_lines", "parquet"),
+        lambda: calendar.write.saveAsTable(f"{schema}.calendar_days", "parquet"),
+    )

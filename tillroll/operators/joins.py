@@ -83,10 +83,9 @@ def _left_columns_first(joined: DataFrame, left: DataFrame) -> DataFrame:
 
 
 def _salted(
-    rows: DataFrame, on: Sequence[str], dealt: frozenset[int], copied: frozenset[int]
+    rows: DataFrame, on: Sequence[str], salts: int, dealt: frozenset[int], copied: frozenset[int]
 ) -> DataFrame:
     """Add ``_salt``: any one for a ``dealt`` key, all of them for a ``copied`` key, or else 0."""
-    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*on)
     # The partition separates exact copies. Unlike a random number, it is the same on a retry.
     own_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
@@ -117,8 +116,9 @@ def salted_join(
     dealt_right = hot_right.hashes - dealt_left if hot_right else frozenset()
     if not dealt_left and not dealt_right:
         return _left_columns_first(left.join(right, list(on), how), left)
-    joined = _salted(left, on, dealt_left, dealt_right).join(
-        _salted(right, on, dealt_right, dealt_left), [*on, "_salt"], how
+    salts = _SALTS_PER_TASK * shuffle_partitions(left.sparkSession)
+    joined = _salted(left, on, salts, dealt_left, dealt_right).join(
+        _salted(right, on, salts, dealt_right, dealt_left), [*on, "_salt"], how
     )
     return _left_columns_first(joined.drop("_salt"), left)
 

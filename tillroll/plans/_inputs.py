@@ -6,14 +6,22 @@ from tillroll.operators.baskets import Baskets, basket_entries
 from tillroll.operators.calendar import dated_orders
 from tillroll.operators.restatement import CorrectedOrders, correct_orders
 from tillroll.operators.sales import Sales, fact_sales, join_sales
-from tillroll.sources.stored import read_calendar, read_headers, read_lines, read_star, read_stored
+from tillroll.sources.stored import (
+    in_catalog,
+    read_calendar,
+    read_headers,
+    read_lines,
+    read_star,
+    read_stored,
+)
 from tillroll.sources.table import Table
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> Sales:
     """The sales of a folder of recorded tables, or of a published fact if ``data_dir`` is one."""
-    fact = Table(spark, data_dir)
-    return fact_sales(fact.read()) if fact.exists else join_sales(*read_star(spark, data_dir))
+    if not in_catalog(data_dir) and (fact := Table(spark, data_dir)).exists:
+        return fact_sales(fact.read())
+    return join_sales(*read_star(spark, data_dir))
 
 
 def read_corrected_orders(spark: SparkSession, data_dir: str) -> CorrectedOrders:

@@ -8,6 +8,8 @@ from tillroll.sources.schemas import SCHEMAS
 from tillroll.sources.table import Table
 
 FORMATS = ("parquet", "orc", "json", "csv")
+# In place of a data folder, ``schema:NAME`` names a schema in the session's catalog.
+SCHEMA_PREFIX = "schema:"
 
 
 def read_records(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
@@ -20,12 +22,19 @@ def read_records(spark: SparkSession, path: str, table: str, fmt: str = "parquet
     return reader.load(path).select(*SCHEMAS[table].names)
 
 
+def in_catalog(data_dir: str) -> bool:
+    """Whether ``data_dir`` names a schema rather than a folder."""
+    return str(data_dir).startswith(SCHEMA_PREFIX)
+
+
 def read_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.<format>``, in the first of ``FORMATS`` that exists.
 
     Otherwise ``<data_dir>/<table>/`` may be a table that a load job wrote, or hold delivered
     files as they came.
     """
+    if in_catalog(data_dir):
+        return spark.table(f"{data_dir.removeprefix(SCHEMA_PREFIX)}.{table}").to(SCHEMAS[table])
     folder = Folder(spark, data_dir)
     for fmt in FORMATS:
         if folder.has(f"{table}.{fmt}"):

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from tillroll.concurrency import side_by_side
 from tillroll.operators.joins import HotKeys
+from tillroll.session import is_local
+from tillroll.sizing import shuffle_partitions
 from tillroll.sources.folder import Folder
 from tillroll.sources.workspace import materialize
 
 # Takes (spark, inbox, out_dir), processes what has landed and returns its current result.
 StreamJob = Callable[[SparkSession, str, str], DataFrame]
 
-_ROWS_PER_CORE = 500_000
+_ROWS_PER_TASK = 500_000
 _SAMPLED_ROWS_PER_DELIVERY = 1000
 
 
@@ -32,13 +34,18 @@ def _without_storms(rows: DataFrame) -> DataFrame:
     return materialize(rows.distinct()) if is_storm else rows
 
 
+def _rows_per_delivery(spark: SparkSession) -> int:
+    """A cluster is judged by its shuffle partitions, since its executors may not be there yet."""
+    cores = spark.sparkContext.defaultParallelism
+    return _ROWS_PER_TASK * (cores if is_local(spark) else shuffle_partitions(spark))
+
+
 def _cuts(archives: Sequence[DataFrame], order: Column, deliveries: int | None) -> list[float]:
     """The values of ``order`` that cut the archives into deliveries of about equal size."""
     positions = reduce(DataFrame.union, (rows.select(order.alias("at")) for rows in archives))
     size = max(positions.count(), 1)
     if deliveries is None:
-        cores = positions.sparkSession.sparkContext.defaultParallelism
-        deliveries = max(2, math.ceil(size / (cores * _ROWS_PER_CORE)))
+        deliveries = max(2, math.ceil(size / _rows_per_delivery(positions.sparkSession)))
     if deliveries < 2:
         return []
     sample = positions.sample(min(1.0, _SAMPLED_ROWS_PER_DELIVERY * deliveries / size), seed=0)
