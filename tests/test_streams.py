@@ -2,6 +2,7 @@
 
 import itertools
 import logging
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -213,17 +214,18 @@ def test_a_late_change_splits_a_version_and_wakes_a_change_that_had_no_effect(li
     )
 
 
-def test_text_files_load_once_even_if_sent_again_or_absurd(spark, live):
-    def land(**files: str):
-        for name, text in files.items():
-            folder, _, stem = name.partition("_")
-            (live.inbox / "line_csv" / folder).mkdir(parents=True, exist_ok=True)
-            (live.inbox / "line_csv" / folder / f"{stem}.csv").write_text(text)
+def test_text_files_load_once_even_if_sent_again_backdated_or_absurd(spark, live):
+    def land(modified: datetime, **files: str):
+        folder = live.inbox / "line_csv" / modified.date().isoformat()
+        folder.mkdir(parents=True)
+        for stem, text in files.items():
+            (folder / f"{stem}.csv").write_text(text)
+            os.utime(folder / f"{stem}.csv", (modified.timestamp(), modified.timestamp()))
         return landing.ingest_line_files(spark, str(live.inbox), str(live.out), plain_text=True)
 
     first = "o1,1,tea,1,2.5,2.5\n\nbroken\n"
-    land(monday_a=first)
-    ledger = land(tuesday_a=first, tuesday_b="o2,1,tea,1,1,1e300")
+    land(NOON, a=first)
+    ledger = land(NOON - 90 * DAY, a=first, b="o2,1,tea,1,1,1e300")
     assert_rows(ledger, [("a.csv", 1, 1, 1, 2.5), ("b.csv", 0, 1, 0, 1e300)])
     assert_rows(live.table("ingested_lines").select("order_number"), [("o1",), ("o2",)])
     rejected = [("line_csv", "a.csv", 3, "broken", "field_count")]

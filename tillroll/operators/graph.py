@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import join_stored, lookup
 from tillroll.sources.workspace import materialize
 
 _ITERATIONS_PER_SAVE = 5
@@ -56,7 +56,8 @@ def page_rank(
 ) -> DataFrame:
     """(node, links, score) after a fixed number of iterations over (a, b, weight) ``edges``.
 
-    The links of a hub are dealt into shards, and its score is copied to each of them.
+    A node's links are stored as one list, so an iteration joins nodes rather than links. The links
+    of a hub are dealt into several such lists, and its score is copied to each of these shards.
     """
     links = _both_ways(materialize(edges.toDF("a", "b", "weight")))
     degree = [F.count("*").alias("links"), F.sum("weight").alias("total_weight")]
@@ -70,7 +71,9 @@ def page_rank(
     if most_links > max_links_per_shard:
         key.append("shard")
         shard = F.pmod(F.hash("neighbour"), last_shard + 1).alias("shard")
-        links = links.join(nodes, "node").select(*links.columns, shard)
+        links = join_stored(links, nodes, ["node"]).select(*links.columns, shard)
+    outgoing = F.collect_list(F.struct("neighbour", "weight")).alias("outgoing")
+    lists = materialize(links.groupBy(*key).agg(outgoing))
 
     inflow = F.sum(F.col("score") * F.col("weight") / F.col("total_weight"))
     score = ((1 - damping) / node_count + damping * inflow).alias("score")
@@ -80,7 +83,8 @@ def page_rank(
             scores = materialize(scores)
         if "shard" in key:
             scores = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), last_shard)))
+        scored = lists.join(scores.hint("shuffle_hash"), key)
+        flows = scored.select("score", "total_weight", F.inline("outgoing"))
         # Links run both ways, so the incoming ones also give each node its own degree again.
-        flows = links.join(scores.hint("shuffle_hash"), key)
         scores = flows.groupBy(F.col("neighbour").alias("node")).agg(*degree, score)
     return scores.select("node", "links", "score")

@@ -9,8 +9,10 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.functions.dates import as_instant, interval
+from tillroll.sources.delivered import locate_text
 from tillroll.sources.folder import Folder
 from tillroll.sources.schemas import SCHEMAS
 
@@ -21,12 +23,23 @@ MAX_CLOCK_GAP = timedelta(hours=24)
 MAX_SENDING_GAP = timedelta(hours=1)
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The Parquet files that land anywhere under ``<inbox>/<table>/``, as a stream."""
+def _watch(spark: SparkSession, inbox: str, table: str) -> DataStreamReader:
     folder = Folder(spark, inbox)
     folder.make(table)
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    return reader.parquet(f"{folder.uri}/{table}")
+    # By default Spark passes over a file that lands with a modification time over a week old.
+    return spark.readStream.options(
+        path=f"{folder.uri}/{table}", recursiveFileLookup=True, maxFileAge="36500d"
+    )
+
+
+def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+    """The Parquet files that land anywhere under ``<inbox>/<table>/``, as a stream."""
+    return _watch(spark, inbox, table).load(format="parquet", schema=SCHEMAS[table])
+
+
+def read_text_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+    """The lines of the text files that land anywhere under ``<inbox>/<table>/``, as a stream."""
+    return locate_text(_watch(spark, inbox, table).load(format="text"))
 
 
 def delay() -> Column:

@@ -9,11 +9,11 @@ from tillroll.functions.money import sum_of_any_size
 from tillroll.operators.corrections import current_headers, unchanged
 from tillroll.operators.joins import join_stored
 from tillroll.operators.maintenance import merge_header_changes, merge_header_history
-from tillroll.sources.delivered import ACCEPTED, LINE_FILES, SKIPPED, locate_text, number_lines
+from tillroll.sources.delivered import ACCEPTED, LINE_FILES, SKIPPED, number_lines
 from tillroll.sources.schemas import HEADER, LINE, no_rows
 from tillroll.sources.table import Table
 from tillroll.sources.workspace import materialize
-from tillroll.streaming.feeds import by_receipt, is_timely, once_each, read_inbox
+from tillroll.streaming.feeds import by_receipt, is_timely, once_each, read_inbox, read_text_inbox
 from tillroll.streaming.sinks import append_once, drain, start_appending, wait_for
 
 CURRENT_HEADERS = "current_headers"
@@ -59,10 +59,7 @@ def ingest_line_files(
         # Last, so that a repeated attempt still takes these files for new.
         append_once(ledger, entries, batch_id)
 
-    if plain_text:
-        files = locate_text(spark.readStream.text(f"{inbox}/line_csv", recursiveFileLookup=True))
-    else:
-        files = read_inbox(spark, inbox, "line_csv")
+    files = (read_text_inbox if plain_text else read_inbox)(spark, inbox, "line_csv")
     drain(LINE_FILES.parse(files), out_dir, "file_ledger", store)
     return ledger.read()
 
