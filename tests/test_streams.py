@@ -123,6 +123,12 @@ def test_every_line_message_lands_once_on_one_side(spark, live, caplog):
     assert "taken for redeliveries" in caplog.text
 
 
+def test_a_stream_leaves_the_settings_of_the_session_alone(spark, live):
+    before = spark.conf.getAll
+    live.run(counters.count_daily_orders)
+    assert spark.conf.getAll == before
+
+
 def test_a_day_stays_open_to_the_end_of_the_next_whatever_other_tills_say(live):
     ahead = header_message(2, NOON + 400 * DAY, delay=-400 * DAY)
     live.run(counters.count_daily_orders, header_feed=[header_message(1, NOON), ahead])

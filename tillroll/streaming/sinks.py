@@ -7,38 +7,44 @@ its tables, so calling the job again with the same output folder resumes it.
 import logging
 import threading
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillroll.session import is_local
 from tillroll.sources.schemas import no_rows
 from tillroll.sources.table import Table
 
 _CLOSING_BATCH = "spark.sql.streaming.noDataMicroBatches.enabled"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
 _log = logging.getLogger(__name__)
 
 
-def _start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Start a query. It copies the session's settings, so they can be restored at once.
+def _query_settings(spark: SparkSession) -> dict[str, bool | int]:
+    # Spark would close each run with an empty batch that acts on the last watermark. No output
+    # here waits for the watermark, and the next run drops old state anyway.
+    settings: dict[str, bool | int] = {_CLOSING_BATCH: False}
+    # Every partition writes state files, and the default number of them is meant for a cluster.
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        settings[_PARTITIONS] = spark.sparkContext.defaultParallelism
+    return settings
 
-    Spark would close each run with an empty batch that acts on the last watermark. No output here
-    waits for the watermark, and the next run drops old state anyway, so that batch is left out.
-    """
-    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    settings = stream.sparkSession.conf
-    with _STARTING:
-        before = settings.get(_CLOSING_BATCH, None)
-        settings.set(_CLOSING_BATCH, False)
-        try:
-            return writer.start()
-        finally:
-            if before is None:
-                settings.unset(_CLOSING_BATCH)
+
+def _start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start a query. It copies the session's settings, so they can be restored at once."""
+    conf = stream.sparkSession.conf
+    with _STARTING, ExitStack() as restore:
+        for name, value in _query_settings(stream.sparkSession).items():
+            if (before := conf.get(name, None)) is None:
+                restore.callback(conf.unset, name)
             else:
-                settings.set(_CLOSING_BATCH, before)
+                restore.callback(conf.set, name, before)
+            conf.set(name, value)
+        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def _report_dropped_rows(query: StreamingQuery) -> None:
