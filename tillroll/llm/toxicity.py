@@ -1,17 +1,19 @@
 """Toxicity scores from a string-kernel support vector machine, trained on labelled sentences.
 
-A sentence has the margin of its worst word, and a text that of its worst sentence, so an insult
-counts however long the text is. Words are compared by gapped subsequences, which lets the machine
-recognise inflections and insults with letters put in or left out. Signs and digits within a word
-are ignored, and letters that are spaced out are joined up.
-
-Labels do not say which word is to blame, so training alternates as in multiple-instance learning
-(Andrews et al., 2002): stand each sentence in by its worst word, fit, and look again. Where a
-labelled text has several sentences, a clean label holds for all and a toxic one for the worst.
+A sentence or a longer text is judged by its worst words, so an insult counts however long the text
+is. Words are compared by gapped subsequences, which lets the machine recognise inflections, and
+insults with letters put in or left out. Signs and digits within a word are ignored, and letters
+that are spaced out are joined up.
+
+Where a labelled text has several sentences, a clean label holds for all of them. A toxic label goes
+to the sentences with a word whose stem is rare in clean texts, and at least to the likeliest one.
+The machine learns to tell those words from the words of the clean sentences, adding the clean ones
+that it finds hardest to its training set in each round.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +36,12 @@ _MIN_SPACED_LETTERS = 4
 _WINDOW_LETTERS = 32
 # How often an insult is assumed to stand in a clean text, before anything is learned.
 _CLEAN_USE = 0.03
-_ROUNDS = 4
-_NEW_CLEAN_WORDS = 1500
-_MAX_INSULTS = 1500
+# Among some hundred thousand stems, chance rarely gives a log likelihood ratio above this.
+_CONVINCING = 10.0
+_ROUNDS = 3
+_NEW_CLEAN_WORDS = 1200
+_MAX_INSULTS = 1200
+_CORROBORATIONS = (0.0, 0.2, 0.4, 0.5, 0.6)
 
 
 def _folded(words: pa.Array) -> pa.Array:
@@ -77,6 +82,29 @@ def _floor(machine: KernelMachine) -> float:
     return max(machine.bias, -1.0)
 
 
+def _worst_two(margins: np.ndarray, offsets: np.ndarray, floor: float) -> list[np.ndarray]:
+    """The two highest margins of each text. This overwrites ``margins``."""
+    worst = arrays.reduce_lists(np.maximum, margins, offsets, floor)
+    reaching = np.flatnonzero(margins == np.repeat(worst, np.diff(offsets)))
+    margins[reaching[reaching.searchsorted(offsets[:-1][np.diff(offsets) > 0])]] = floor
+    return [worst, arrays.reduce_lists(np.maximum, margins, offsets, floor)]
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A machine for words, and the say that a text's second worst word has beside its worst.
+
+    ``corroboration`` is 0 unless the labels show that clean texts also have a stray insult.
+    """
+
+    machine: KernelMachine
+    corroboration: float = 0.0
+
+    def pool(self, worst: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The margins of texts, from those of their two worst words."""
+        return worst + self.corroboration * (second - worst)
+
+
 @dataclass(frozen=True)
 class _Sentences:
     """The ``terms`` of each training sentence, the text that it is from, and that text's label."""
@@ -105,29 +133,41 @@ class _Sentences:
         return cls(terms, texts, examples["toxic"].to_numpy()[texts])
 
     def uses(self, toxic: bool) -> np.ndarray:
-        """The number of texts with this label that use each term."""
-        chosen = np.repeat(self.toxic == toxic, self.terms.lengths)
-        pairs = np.repeat(self.texts, self.terms.lengths)[chosen].astype(np.int64) << 32
-        pairs |= self.terms.codes[chosen]
-        pairs.sort()
-        distinct = pairs[np.diff(pairs, prepend=-1) > 0] & (2**32 - 1)
-        return np.bincount(distinct, minlength=len(self.terms.vocabulary))
-
-    def blamed(self, margins: np.ndarray) -> np.ndarray:
-        """For each term, the number of toxic texts whose worst sentence has it as its worst word."""
-        order = np.argsort(margins, kind="stable")
+        """How often each term is used under this label: in how many texts, after how many words.
+
+        The smaller number counts, so that copied passages and repeated words prove nothing.
+        """
+        codes, chosen = self.terms.codes, np.repeat(self.toxic == toxic, self.terms.lengths)
+
+        def distinct(settings: np.ndarray) -> np.ndarray:
+            pairs = settings[chosen].astype(np.int64) << 32
+            pairs |= codes[chosen]
+            pairs.sort()
+            first = np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)]
+            return np.bincount(pairs[first].astype(np.int32), minlength=len(self.terms.vocabulary))
+
+        in_texts = distinct(np.repeat(self.texts, self.terms.lengths))
+        return np.minimum(in_texts, distinct(np.roll(codes, 1)))
+
+    def blamed(self, suspicion: np.ndarray) -> np.ndarray:
+        """For each term, the number of toxic sentences in which it is the most suspicious word."""
+        order = np.argsort(suspicion, kind="stable")
         ranks = np.argsort(order).astype(np.int32)[self.terms.codes]
-        of_sentences = arrays.reduce_lists(np.maximum, ranks, self.terms.offsets, np.int32(-1))
+        worst = arrays.reduce_lists(np.maximum, ranks, self.terms.offsets, np.int32(-1))[self.toxic]
         cuts = arrays.run_offsets(self.texts[self.toxic])
-        of_texts = arrays.reduce_lists(np.maximum, of_sentences[self.toxic], cuts, -1)
-        return np.bincount(order[of_texts[of_texts >= 0]], minlength=len(margins))
+        likeliest = worst == np.repeat(arrays.reduce_lists(np.maximum, worst, cuts), np.diff(cuts))
+        toxic = (worst >= 0) & (likeliest | (suspicion[order[worst]] > _CONVINCING))
+        return np.bincount(order[worst[toxic]], minlength=len(suspicion))
 
 
 def _suspicion(terms: pa.Array, toxic_uses: np.ndarray, clean_uses: np.ndarray) -> np.ndarray:
-    """A first guess: the log likelihood ratio of each term's most one-sided substring."""
+    """The log likelihood ratio, of insult against ordinary word, for each term's worst stem.
+
+    A term that is itself common in clean texts is not suspected for its stem.
+    """
     share = toxic_uses.sum() / (toxic_uses.sum() + clean_uses.sum())
     ratios = toxic_uses * -np.log(share) + clean_uses * np.log(_CLEAN_USE)
-    stems = SubsequenceKernel((4, 5, 7), max_gaps=0)
+    stems = SubsequenceKernel((4, 6, 8), max_gaps=0)
     parts = list(in_blocks([terms, np.arange(len(terms))], 2**18))
     of_stems, suspicion = np.zeros(2**FEATURE_BITS), ratios.copy()
     for part, places in parts:
@@ -136,7 +176,7 @@ def _suspicion(terms: pa.Array, toxic_uses: np.ndarray, clean_uses: np.ndarray)
     for part, places in parts:
         for owners, features, _ in stems.occurrences(part):
             np.maximum.at(suspicion, places[owners], of_stems[features])
-    return suspicion + ratios
+    return np.where(toxic_uses > clean_uses, suspicion, ratios)
 
 
 def _top(values: np.ndarray, count: int) -> np.ndarray:
@@ -145,38 +185,50 @@ def _top(values: np.ndarray, count: int) -> np.ndarray:
     return places[values[places] > 0]
 
 
-def _disguised(insults: list[str], rng: np.random.Generator) -> list[str]:
-    """Each insult with one letter put in, which teaches the machine to bridge gaps."""
-    places = [rng.integers(1, max(len(word), 2)) for word in insults]
-    return [f"{word[:at]}\ufffd{word[at:]}" for word, at in zip(insults, places)]
+def _disguised(insults: pa.Array, costs: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The commonest insults with a letter put in at each place, to teach the bridging of gaps.
+
+    The disguises of a word share a cost as high as its own.
+    """
+    each = (
+        (f"{word[:at]}\ufffd{word[at:]}", cost / (len(word) - 1))
+        for word, cost in zip(insults.to_pylist(), costs)
+        for at in range(1, len(word))
+    )
+    chosen = dict(islice(each, _MAX_INSULTS))
+    return pa.array(list(chosen), pa.string()), np.array(list(chosen.values()))
 
 
 def _train(
     sentences: _Sentences, kernel: SubsequenceKernel, landmarks: int, cost: float
 ) -> KernelMachine:
-    terms, rng = sentences.terms.vocabulary, np.random.default_rng(0)
+    terms = sentences.terms.vocabulary
     toxic_uses, clean_uses = sentences.uses(True), sentences.uses(False)
     if not toxic_uses.any() or not clean_uses.any():
         return KernelMachine.constant(kernel, -1.0)
-    margins = _suspicion(terms, toxic_uses, clean_uses)
-    clean = _top(clean_uses, _NEW_CLEAN_WORDS // 3)
-    for _ in range(_ROUNDS):
-        blame = sentences.blamed(margins)
-        insults = _top(blame, _MAX_INSULTS)
-        hardness = np.where(clean_uses > 0, margins - margins.min(), 0)
-        clean = np.union1d(clean, _top(hardness, _NEW_CLEAN_WORDS))
-        chosen = [insults[: landmarks // 2], clean[np.argsort(-margins[clean], kind="stable")]]
-        models = rng.choice(insults, _MAX_INSULTS // 3, p=blame[insults] / blame[insults].sum())
-        disguised = pa.array(_disguised(terms.take(models).to_pylist(), rng))
-        each_disguise = np.full(len(models), blame.sum() / 10 / len(models))
+    blame = np.minimum(sentences.blamed(_suspicion(terms, toxic_uses, clean_uses)), toxic_uses)
+    blamed = _top(blame, _MAX_INSULTS)
+    # A word's uses count less than in proportion, or a few common ones would set the whole plane.
+    damping = np.sqrt(np.maximum(toxic_uses + clean_uses, 1))
+    insults, blame = terms.take(blamed), (blame / damping)[blamed]
+    disguised, disguise_costs = _disguised(insults, blame)
+    toxic_costs = np.append(blame, disguise_costs)
+
+    clean, clean_uses = terms.filter(clean_uses > 0), (clean_uses / damping)[clean_uses > 0]
+    chosen = hardest = _top(clean_uses, _NEW_CLEAN_WORDS // 3)
+    for rounds_left in reversed(range(_ROUNDS)):
         machine = KernelMachine.fit(
             kernel,
-            terms.take(np.concatenate(chosen)[:landmarks]),
-            pa.concat_arrays([terms.take(clean), terms.take(insults), disguised]),
-            np.repeat([-1, 1], [len(clean), len(insults) + len(disguised)]),
-            cost * np.concatenate([clean_uses[clean], blame[insults], each_disguise]),
+            pa.concat_arrays([insults[: landmarks // 2], clean.take(hardest)])[:landmarks],
+            pa.concat_arrays([clean.take(chosen), insults, disguised]),
+            np.repeat([-1, 1], [len(chosen), len(toxic_costs)]),
+            cost * np.append(clean_uses[chosen], toxic_costs),
         )
-        margins = machine.margins(terms, _floor(machine))
+        if rounds_left:
+            margins = machine.margins(clean, _floor(machine))
+            found = _top(margins - _floor(machine), _NEW_CLEAN_WORDS)
+            chosen = np.union1d(chosen, found)
+            hardest = list(dict.fromkeys([*found[: landmarks // 4], *hardest]))
     return machine
 
 
@@ -201,45 +253,54 @@ def labelled_sample(
     return examples.orderBy(F.xxhash64("text"), "toxic").limit(max_examples)
 
 
+def _with_pooling(machine: KernelMachine, sentences: _Sentences) -> ToxicityModel:
+    """Choose the least corroboration whose errors on the training texts are near the fewest."""
+    terms, cuts = sentences.terms, arrays.run_offsets(sentences.texts)
+    margins = machine.margins(terms.vocabulary, _floor(machine))[terms.codes]
+    worst = _worst_two(margins, terms.offsets[cuts], _floor(machine))
+    models = [ToxicityModel(machine, share) for share in _CORROBORATIONS]
+    errors = np.array([np.sum((m.pool(*worst) >= 0) != sentences.toxic[cuts[:-1]]) for m in models])
+    return models[np.argmax(errors <= errors.min() + np.sqrt(errors.min() + 1))]
+
+
 def fit_toxicity(
     examples: DataFrame,
     max_examples: int = 8000,
     kernel: SubsequenceKernel = SubsequenceKernel(),
     landmarks: int = 512,
     cost: float = 2.0,
-) -> KernelMachine:
+) -> ToxicityModel:
     """Train on at most ``max_examples`` of the rows (text, toxic): sentences or short documents.
 
     Rows with a null are left out. Unless both labels occur with words, there is nothing to tell
-    apart, and the machine finds no text toxic. ``cost`` is the price of a margin violation.
+    apart, and the model finds no text toxic. ``cost`` is the price of a margin violation.
     """
     check_between(2, max_examples=max_examples, landmarks=landmarks)
     rows = examples.dropna(subset=["text", "toxic"])
     rows = rows.select(text_of().alias("text"), F.col("toxic").cast("boolean"))
     table = rows.orderBy(F.xxhash64("text"), "toxic").limit(max_examples).toArrow()
     if not len(table):
-        return KernelMachine.constant(kernel, -1.0)
-    return _train(_Sentences.of(table), kernel, landmarks, cost)
+        return ToxicityModel(KernelMachine.constant(kernel, -1.0))
+    sentences = _Sentences.of(table)
+    return _with_pooling(_train(sentences, kernel, landmarks, cost), sentences)
 
 
 def _term_margins(machine: KernelMachine, terms: pa.Array) -> pa.Array:
     return pa.array(machine.margins(terms, _floor(machine)))
 
 
-def _scores(term_margins: Memo, floor: float, texts: pa.Array) -> list:
+def _scores(model: ToxicityModel, term_margins: Memo, texts: pa.Array) -> list:
     terms = _terms(Words.split(texts))
     margins = term_margins(terms.vocabulary).to_numpy()[terms.codes]
-    worst = arrays.reduce_lists(np.maximum, margins, terms.offsets, floor)
-    return [THRESHOLD / (THRESHOLD + (1 - THRESHOLD) * np.exp(-_SLOPE * worst))]
+    pooled = model.pool(*_worst_two(margins, terms.offsets, _floor(model.machine)))
+    return [THRESHOLD / (THRESHOLD + (1 - THRESHOLD) * np.exp(-_SLOPE * pooled))]
 
 
-def score_toxicity(
-    docs: DataFrame, machine: KernelMachine, threshold: float = THRESHOLD
-) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``: 1 if it reaches ``threshold``, or else 0.
 
     Only the text decides. One that is null, empty or without letters has the lowest score.
     """
-    scores = partial(_scores, Memo(partial(_term_margins, machine)), _floor(machine))
+    scores = partial(_scores, model, Memo(partial(_term_margins, model.machine)))
     scored = annotate(docs, scores, "score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
