@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, assert_rows, frame, plan_of, settings
+from tillroll.operators import joins
 from tillroll.operators.joins import HotKeys, join_stored, lookup, salted_join
 from tillroll.operators.tiles import matching_pairs
-from tillroll.sizing import fits_broadcast, fits_broadcast_with_repeats
+from tillroll.sizing import TASK_BYTES, fits_broadcast, fits_broadcast_with_repeats, tasks_needed
 from tillroll.sources.workspace import materialize
 
 KEY = ["order_number"]
@@ -33,6 +34,23 @@ def test_the_sample_finds_exactly_the_hot_keys(spark, left):
         assert HotKeys(left).hashes == {key_hash for (key_hash,) in hot.distinct().collect()}
 
 
+def test_a_key_that_fits_a_task_is_not_hot_however_many_partitions_there_are(spark, left):
+    with settings(spark, {TASK_BYTES: 1}):
+        half = int(tasks_needed(left) / 2)
+    with settings(spark, {TASK_BYTES: half, "spark.sql.shuffle.partitions": 20_000}):
+        assert HotKeys(left).hashes == frozenset()
+
+
+def test_a_table_is_sampled_once_and_from_some_of_its_files(spark, left, monkeypatch):
+    monkeypatch.setattr(joins, "_SAMPLED_FILES", 20)
+    table = materialize(left.repartition(40))
+    assert 0 < joins._some_files(table)[0].count() < table.count()
+    with settings(spark, SPREAD_OUT):
+        first = HotKeys(table).hashes
+        monkeypatch.delattr(joins, "_draw")
+        assert len(first) == 2 and HotKeys(table).hashes == first
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_every_way_of_joining_gives_the_rows_of_a_plain_join(spark, left, right, how):
     per_key = right.groupBy(*KEY).count()

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import AS_IF_LARGE, plan_of, settings
+from tests.support import AS_IF_LARGE, calendar_rows, line, plan_of, settings, write_data
 from tillroll.plans import audits, publishing, reports
 
 
@@ -28,6 +28,28 @@ def test_the_yearly_report_shuffles_each_large_table_once_and_sorts_nothing(spar
     assert "BroadcastHashJoin" in plan and "Sort" not in plan and "Expand" not in plan
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.sales_by_year,
+        reports.largest_order_per_year,
+        reports.sales_cube,
+        audits.orders_without_lines,
+    ],
+)
+def test_null_order_numbers_cost_no_further_shuffle_on_a_large_cluster(spark, tmp_path, job):
+    numbers = [None] * 1000 + [f"o{number}" for number in range(2000)]
+    data = write_data(
+        tmp_path,
+        order_headers=[(number, "north", "2024-1-1") for number in numbers],
+        order_lines=[line(number, 1, "tea", 1) for number in numbers],
+        calendar_days=calendar_rows(2024),
+    )
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": 2000}):
+        plan = plan_of(job(spark, data))
+    assert plan.count("hashpartitioning(order_number") == 2 and "_salt" not in plan
+
+
 def test_a_filter_on_lines_reaches_the_files(spark, tiny_dir):
     assert "IsNotNull(item_id)" in plan_of(reports.best_item_per_year(spark, tiny_dir))
 

@@ -8,57 +8,112 @@ The sample only chooses a plan: every plan gives the same rows.
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sizing import estimated_rows, fits_broadcast, fits_tasks, shuffle_partitions
-from tillroll.sources.schemas import ORDER_KEY
+from tillroll.sizing import (
+    estimated_rows,
+    fits_broadcast,
+    fits_tasks,
+    shuffle_partitions,
+    tasks_needed,
+)
+from tillroll.sources.schemas import ORDER_KEY, no_rows
 
 _SAMPLED_ROWS_PER_TASK = 200
 _MIN_SAMPLE, _MAX_SAMPLE = 5_000, 500_000
 _MIN_SAMPLED_FRACTION = 1e-6
+_SAMPLED_FILES = 1000
+_REMEMBERED_SAMPLES = 64
 # A key that is sampled no more often than this may have been drawn by chance.
 _CHANCE_SIGHTINGS = 10
 _MAX_HOT_KEYS = 1000
 _SALTS_PER_TASK = 4
 
 
+class _Sample(NamedTuple):
+    """The ``size`` of a sample, and its ``commonest`` keys as ((hash, has a null), sightings)."""
+
+    size: int
+    commonest: list[tuple[tuple[int, bool], int]]
+
+
+_samples: dict[tuple, _Sample] = {}
+
+
+def _has_null(key: Sequence[str]) -> Column:
+    return reduce(lambda one, other: one | other, map(F.isnull, key))
+
+
+def _some_files(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows of one in every so many files, and that number. Spark opens no other file."""
+    step = len(rows.inputFiles()) // _SAMPLED_FILES
+    if step < 2:
+        return rows, 1
+    try:
+        return rows.where(F.pmod(F.xxhash64("_metadata.file_path"), F.lit(step)) == 0), step
+    except AnalysisException:
+        # Rows that were joined or grouped no longer know their file.
+        return rows, 1
+
+
+def _draw(rows: DataFrame, key: Sequence[str], size: int) -> _Sample:
+    opened, step = _some_files(rows)
+    fraction = max(size / estimated_rows(rows), _MIN_SAMPLED_FRACTION) * step
+    keys = opened.sample(min(fraction, 1.0), seed=0).select(F.xxhash64(*key), _has_null(key))
+    sightings = Counter(map(tuple, keys.orderBy(F.rand(1)).take(size)))
+    return _Sample(sightings.total(), sightings.most_common(_MAX_HOT_KEYS))
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``key``, null included, that hold over half a task's fair share of ``rows``.
+    """The values of ``key`` whose rows overfill a task, and are over half of its fair share.
 
-    They are estimated from a sample on first use. Rows that fit one task are not sampled.
+    They are estimated from a sample of bounded size, which is kept for later jobs on the same
+    table. Rows that fit one task are not sampled.
     """
 
     rows: DataFrame
     key: Sequence[str] = ORDER_KEY
 
     @cached_property
-    def _sightings(self) -> Counter[int]:
-        """How often the hash of each key occurs in a sample of bounded size."""
-        if fits_tasks(self.rows):
-            return Counter()
-        wanted = _SAMPLED_ROWS_PER_TASK * shuffle_partitions(self.rows.sparkSession)
-        size = min(max(wanted, _MIN_SAMPLE), _MAX_SAMPLE)
-        fraction = max(size / estimated_rows(self.rows), _MIN_SAMPLED_FRACTION)
-        sample = self.rows.sample(min(fraction, 1.0), seed=0)
-        drawn = sample.select(F.xxhash64(*self.key)).orderBy(F.rand(1)).take(size)
-        return Counter(key_hash for (key_hash,) in drawn)
+    def _tasks(self) -> float:
+        """A key is hot if it has more than one in so many rows."""
+        return min(tasks_needed(self.rows), 2 * shuffle_partitions(self.rows.sparkSession))
+
+    @cached_property
+    def _sample(self) -> _Sample:
+        if self._tasks <= 1:
+            return _Sample(0, [])
+        size = int(min(max(_SAMPLED_ROWS_PER_TASK * self._tasks / 2, _MIN_SAMPLE), _MAX_SAMPLE))
+        table = self.rows.semanticHash(), estimated_rows(self.rows), tuple(self.key), size
+        if len(_samples) >= _REMEMBERED_SAMPLES:
+            _samples.clear()
+        return _samples.get(table) or _samples.setdefault(table, _draw(self.rows, self.key, size))
+
+    @cached_property
+    def _hot(self) -> list[tuple[int, bool]]:
+        size, commonest = self._sample
+        return [key for key, n in commonest if n > _CHANCE_SIGHTINGS and n * self._tasks > size]
 
     @property
     def hashes(self) -> frozenset[int]:
-        """The hashes of the hottest keys."""
-        fair_share = self._sightings.total() / shuffle_partitions(self.rows.sparkSession)
-        threshold = max(fair_share / 2, _CHANCE_SIGHTINGS)
-        commonest = self._sightings.most_common(_MAX_HOT_KEYS)
-        return frozenset(key_hash for key_hash, sightings in commonest if sightings > threshold)
+        """The hashes of the hottest keys, those with a null included."""
+        return frozenset(key_hash for key_hash, _ in self._hot)
+
+    @property
+    def matchable(self) -> frozenset[int]:
+        """The ``hashes`` of the keys without a null, which alone can find a partner in a join."""
+        return frozenset(key_hash for key_hash, has_null in self._hot if not has_null)
 
     @property
     def all_rare(self) -> bool:
         """Whether a sample has shown that no key is even common, let alone hot."""
-        return 0 < max(self._sightings.values(), default=0) <= _CHANCE_SIGHTINGS
+        return 0 < max((n for _, n in self._sample.commonest), default=0) <= _CHANCE_SIGHTINGS
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Partition ``rows`` by the key, so that groupings and joins on it share one shuffle.
@@ -82,17 +137,12 @@ def _left_columns_first(joined: DataFrame, left: DataFrame) -> DataFrame:
     return joined.select(*dict.fromkeys([*left.columns, *joined.columns]))
 
 
-def _salted(
-    rows: DataFrame, on: Sequence[str], salts: int, dealt: frozenset[int], copied: frozenset[int]
-) -> DataFrame:
-    """Add ``_salt``: any one for a ``dealt`` key, all of them for a ``copied`` key, or else 0."""
-    key_hash = F.xxhash64(*on)
+def _salted(rows: DataFrame, on: Sequence[str], salts: int, dealt: frozenset[int]) -> DataFrame:
+    """Add ``_salt``: any one for a ``dealt`` key, and all of them for the others."""
     # The partition separates exact copies. Unlike a random number, it is the same on a retry.
     own_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    choices = (
-        F.when(key_hash.isin(sorted(dealt)), F.array(own_salt))
-        .when(key_hash.isin(sorted(copied)), F.sequence(F.lit(0), F.lit(salts - 1)))
-        .otherwise(F.lit([0]))
+    choices = F.when(F.xxhash64(*on).isin(sorted(dealt)), F.array(own_salt)).otherwise(
+        F.sequence(F.lit(0), F.lit(salts - 1))
     )
     return rows.withColumn("_salt", choices).withColumn("_salt", F.explode("_salt"))
 
@@ -108,19 +158,28 @@ def salted_join(
     """``left.join(right, on, how)``, with the rows of each hot key dealt out over many tasks.
 
     Their partners are copied to all these tasks. ``how`` must therefore keep no unmatched right
-    rows, and only an inner join can have ``hot_right``.
+    rows, and only an inner join can have ``hot_right``. All other keys take a plain join, which
+    can use the partitioning that they have, and a hot null key is not shuffled at all.
     """
     if how not in (("inner",) if hot_right else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"a salted {how} join would repeat the copied rows")
-    dealt_left = hot_left.hashes if hot_left else frozenset()
-    dealt_right = hot_right.hashes - dealt_left if hot_right else frozenset()
-    if not dealt_left and not dealt_right:
-        return _left_columns_first(left.join(right, list(on), how), left)
-    salts = _SALTS_PER_TASK * shuffle_partitions(left.sparkSession)
-    joined = _salted(left, on, salts, dealt_left, dealt_right).join(
-        _salted(right, on, salts, dealt_right, dealt_left), [*on, "_salt"], how
-    )
-    return _left_columns_first(joined.drop("_salt"), left)
+    dealt_left = hot_left.matchable if hot_left else frozenset()
+    dealt_right = hot_right.matchable - dealt_left if hot_right else frozenset()
+    rest, parts = left, []
+    if how in ("left", "left_anti") and hot_left and hot_left.hashes != dealt_left:
+        nothing = no_rows(left.sparkSession, right.schema)
+        parts.append(rest.where(_has_null(on)).join(nothing, list(on), how))
+        rest = rest.where(~_has_null(on))
+    if dealt_left or dealt_right:
+        is_hot = F.xxhash64(*on).isin(sorted(dealt_left | dealt_right))
+        salts = _SALTS_PER_TASK * shuffle_partitions(left.sparkSession)
+        salted = _salted(rest.where(is_hot), on, salts, dealt_left).join(
+            _salted(right.where(is_hot), on, salts, dealt_right), [*on, "_salt"], how
+        )
+        parts.append(salted.drop("_salt"))
+        rest, right = rest.where(~is_hot), right.where(~is_hot)
+    joined = reduce(DataFrame.unionByName, parts, rest.join(right, list(on), how))
+    return _left_columns_first(joined, left)
 
 
 def join_stored(

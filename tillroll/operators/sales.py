@@ -30,6 +30,7 @@ from tillroll.sources.workspace import materialize
 
 # The lines on which a known item left the shop: neither returns nor voided lines.
 ITEM_SOLD = "quantity > 0 AND item_id IS NOT NULL"
+_NUMBERED = "order_number IS NOT NULL"
 
 
 def standard_measures() -> dict[str, Column]:
@@ -208,6 +209,7 @@ class _FactSales(Sales):
 
 def join_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Every line beside each of its headers, whatever their dates."""
+    headers, lines = headers.where(_NUMBERED), lines.where(_NUMBERED)
     sales = _JoinedSales(headers, lines, HotKeys(headers), HotKeys(lines))
     return sales.rows(*SALES_COLUMNS)
 
@@ -216,6 +218,7 @@ def join_sales(
     headers: DataFrame, lines: DataFrame, calendar: DataFrame, drop_repeats: bool = False
 ) -> Sales:
     """The sales of the three recorded tables. With ``drop_repeats``, equal records count once."""
+    headers, lines = headers.where(_NUMBERED), lines.where(_NUMBERED)
     hot_headers, hot_lines = HotKeys(headers), HotKeys(lines)
     if drop_repeats:
         headers = hot_headers.gather(headers).distinct()

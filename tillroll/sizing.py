@@ -37,10 +37,19 @@ def estimated_rows(rows: DataFrame) -> int:
     return _stored_bytes(rows) * _EXPANSION // _ROW_BYTES + 1
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """The usual size of a task."""
+    return _setting_in_bytes(spark, TASK_BYTES)
+
+
+def tasks_needed(rows: DataFrame) -> float:
+    """How many tasks of the usual size it takes to hold the rows in memory."""
+    return _stored_bytes(rows) * _EXPANSION / task_bytes(rows.sparkSession)
+
+
 def fits_tasks(rows: DataFrame, tasks: int = 1) -> bool:
     """Whether ``tasks`` tasks of the usual size can hold the rows in memory between them."""
-    limit = tasks * _setting_in_bytes(rows.sparkSession, TASK_BYTES)
-    return _stored_bytes(rows) * _EXPANSION <= limit
+    return tasks_needed(rows) <= tasks
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
