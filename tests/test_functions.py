@@ -67,9 +67,10 @@ def test_amounts_that_are_not_finite_count_as_nothing(spark):
     assert evaluate(spark, money.to_cents, [NAN, INF, -INF], "double") == [0, 0, 0]
 
 
-def test_an_amount_beyond_64_bits_is_an_error_rather_than_a_wrong_total(spark):
-    with pytest.raises(Exception, match="OUT_OF_RANGE"):
-        evaluate(spark, money.to_cents, [1e30], "double")
+def test_an_amount_counts_either_in_cents_or_as_excess(spark):
+    amounts = [9.99e12, 1e13, -1e18, 1e300, INF, NAN]
+    assert evaluate(spark, money.to_cents, amounts, "double") == [999 * 10**12, 0, 0, 0, 0, 0]
+    assert evaluate(spark, money.to_excess, amounts, "double") == [0, 1e13, -1e18, 1e300, 0, 0]
 
 
 @pytest.mark.parametrize(

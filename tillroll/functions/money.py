@@ -1,10 +1,19 @@
-"""Money is stored as doubles and summed as whole cents, so totals ignore the order of rows."""
+"""Money is stored as doubles and summed as whole cents, so totals ignore the order of rows.
+
+An absurd amount, such as a barcode keyed as a price, would overflow 64 bits of cents. Such amounts
+are summed apart as doubles, the ``excess``. They stop no job, and if one is taken back by a return,
+the total of the others is still exact.
+"""
+
+import math
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The largest gap between an amount and price times quantity that cash rounding explains.
 AMOUNT_TOLERANCE = 0.2
+_ABSURD = 1e13
 
 
 def is_finite(value: Column) -> Column:
@@ -13,35 +22,56 @@ def is_finite(value: Column) -> Column:
 
 
 def to_cents(amount: Column) -> Column:
-    """An amount in whole cents: halves go away from zero, and non-finite amounts count as 0.
+    """An amount in whole cents: halves go away from zero; absurd and non-finite ones count as 0.
 
     Half a cent is judged on the decimal spelling, so 1.005 is 101 cents. Only amounts close to a
-    half take that slow path through decimals. Amounts and totals must fit 64 bits of cents
-    (about 9e16); beyond that Spark's ANSI mode raises an error rather than give a wrong total.
+    half take that slow path through decimals.
     """
     scaled = amount * 100
     nearest = F.rint(scaled)
     clear_cut = (F.abs(scaled - nearest) < 0.49) & (F.abs(scaled) < 1e12)
     return (
         F.when(clear_cut, nearest.cast("long"))
-        .when(is_finite(amount), (amount.cast("decimal(19,2)") * 100).cast("long"))
+        .when(F.abs(amount) < _ABSURD, (amount.cast("decimal(19,2)") * 100).cast("long"))
         .otherwise(0)
     )
 
 
+def to_excess(amount: Column) -> Column:
+    """What ``to_cents`` leaves out: an amount that is absurd but finite, and otherwise 0."""
+    return F.when((F.abs(amount) >= _ABSURD) & is_finite(amount), amount).otherwise(0.0)
+
+
+def all_cents(cents: Column, excess: Column) -> Column:
+    """Both parts of a total as one double of cents, which is exact up to 9e15 of them."""
+    return cents + excess * 100
+
+
 def from_cents(cents: Column | str) -> Column:
     """Whole cents as an amount."""
     return (F.col(cents) if isinstance(cents, str) else cents) / 100
 
 
+def total_amount(times: Column | int = 1) -> Column:
+    """An aggregate: the amount of the columns ``cents`` and ``excess``, each row taken ``times``."""
+    return from_cents(F.sum(F.col("cents") * times)) + F.sum(F.col("excess") * times)
+
+
 def sum_of_any_size(amount: Column) -> Column:
-    """An aggregate: the sum in cents for unchecked input, which no absurd amount may stop.
+    """An aggregate: the sum of unchecked amounts, which not even many large ones can overflow."""
+    return from_cents(F.sum(wide(to_cents(amount))).cast("double")) + F.sum(to_excess(amount))
 
-    Amounts too large for a double to tell cents apart are added as they are.
-    """
-    huge = F.abs(amount) >= 1e15
-    cents = F.sum(wide(to_cents(F.when(~huge, amount)))).cast("double")
-    return from_cents(cents) + F.zeroifnull(F.sum(F.when(huge & is_finite(amount), amount)))
+
+def product_is_less(factors: list[Column], others: list[Column]) -> Column:
+    """Compare two products of whole numbers: exactly, or as doubles where one is absurdly large."""
+
+    def exact(numbers: list[Column]) -> Column:
+        return reduce(F.try_multiply, (number.try_cast("decimal(19,0)") for number in numbers))
+
+    def rough(numbers: list[Column]) -> Column:
+        return math.prod(number.cast("double") for number in numbers)
+
+    return F.coalesce(exact(factors) < exact(others), rough(factors) < rough(others))
 
 
 def wide(count: Column | str) -> Column:

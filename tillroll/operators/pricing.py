@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_text, month_index, yearmonth
-from tillroll.functions.money import from_cents, is_finite, wide
+from tillroll.functions.money import from_cents, is_finite, product_is_less, wide
 from tillroll.operators.joins import join_stored
 from tillroll.operators.ordered import exact_percentiles, top_per_group
 from tillroll.operators.sales import Sales, sums
@@ -123,8 +123,9 @@ def price_elasticity(sales: Sales, min_months: int, min_spread_percent: int) ->
     Items need ``min_months`` months, and a highest price more than ``min_spread_percent`` above
     their lowest; that test cross-multiplies whole numbers, so borderline items are judged exactly.
     """
-    month, exact_price = F.struct("cents", "units"), wide("cents") / wide("units")
-    slope = F.regr_slope(F.log("units"), F.log(F.col("cents") / F.col("units")))
+    month, price = F.struct("cents", "units"), F.col("cents") / F.col("units")
+    exact_price = F.struct(price, F.col("cents").try_cast("decimal(19,0)") / wide("units"))
+    slope = F.regr_slope(F.log("units"), F.log(price))
     items = (
         _monthly_item_sales(sales)
         .groupBy("item_id")
@@ -135,9 +136,10 @@ def price_elasticity(sales: Sales, min_months: int, min_spread_percent: int) ->
             F.min_by(month, exact_price).alias("cheapest"),
         )
     )
-    high = wide("dearest.cents") * wide("cheapest.units")
-    low = wide("cheapest.cents") * wide("dearest.units")
-    varied = high * 100 > low * (100 + min_spread_percent)
+    varied = product_is_less(
+        [F.col("cheapest.cents"), F.col("dearest.units"), F.lit(100 + min_spread_percent)],
+        [F.col("dearest.cents"), F.col("cheapest.units"), F.lit(100)],
+    )
     fitted = items.where((F.col("sale_months") >= min_months) & varied)
     return fitted.select("item_id", "sale_months", "elasticity")
 

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_day
-from tillroll.functions.money import from_cents, to_cents
+from tillroll.functions.money import total_amount
 from tillroll.operators.calendar import join_days
 from tillroll.operators.joins import as_build_side, join_stored
 from tillroll.operators.ordered import missing_runs
-from tillroll.operators.sales import sums
+from tillroll.operators.sales import standard_measures, sums
 from tillroll.sources.schemas import ORDER_KEY
 from tillroll.sources.workspace import materialize
 
@@ -96,9 +96,8 @@ def line_number_gaps(lines: DataFrame) -> DataFrame:
 
 def reconcile_revenue(headers: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Recorded lines and revenue by how often the sales joins count them, without joining rows."""
-    recorded = lines.groupBy("order_number").agg(
-        F.count("*").alias("lines"), F.sum(to_cents(F.col("amount"))).alias("cents")
-    )
+    valued = lines.withColumns(standard_measures())
+    recorded = valued.groupBy("order_number").agg(*sums("lines", "cents", "excess"))
     counted = (
         join_days(headers, calendar, "left")
         .groupBy("order_number")
@@ -116,9 +115,9 @@ def reconcile_revenue(headers: DataFrame, lines: DataFrame, calendar: DataFrame)
         .groupBy(status.alias("status"))
         .agg(
             F.sum("lines").alias("source_lines"),
-            from_cents(F.sum("cents")).alias("source_amount"),
+            total_amount().alias("source_amount"),
             F.sum(F.col("lines") * F.zeroifnull(times)).alias("fact_lines"),
-            from_cents(F.sum(F.col("cents") * F.zeroifnull(times))).alias("fact_amount"),
+            total_amount(F.zeroifnull(times)).alias("fact_amount"),
         )
     )
 

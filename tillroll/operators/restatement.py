@@ -58,14 +58,14 @@ def restatement(corrected: CorrectedOrders, *levels: str) -> DataFrame:
     measures = standard_measures()
     taken_out = corrected.before.totals(*levels, **{name: -m for name, m in measures.items()})
     return (
-        taken_out.unionByName(corrected.after.totals(*levels))
+        taken_out.unionByName(corrected.after.subtotals(*levels))
         .groupBy(*levels)
         .agg(*sums(*measures))
-        .where("lines != 0 OR units != 0 OR cents != 0")
+        .where("lines != 0 OR units != 0 OR cents != 0 OR excess != 0")
         .select(
             *levels,
             F.col("lines").alias("lines_change"),
             F.col("units").alias("units_change"),
-            from_cents("cents").alias("amount_change"),
+            (from_cents("cents") + F.col("excess")).alias("amount_change"),
         )
     )

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import from_cents, to_cents
+from tillroll.functions.money import all_cents, from_cents, to_cents, to_excess, total_amount
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordered import exact_percentiles, top_per_group
 from tillroll.operators.sales import Sales, sums
@@ -20,16 +20,15 @@ def totals(sales: Sales, *keys: str) -> DataFrame:
 def sales_by(sales: Sales, levels: Sequence[str]) -> DataFrame:
     """Lines, distinct orders, units and revenue at any calendar, location or item levels."""
     return (
-        sales.totals("order_number", *levels)
+        sales.subtotals("order_number", *levels)
         .groupBy(*levels)
-        .agg(F.count("*").alias("orders"), *sums("lines", "units", "cents"))
-        .select(*levels, "lines", "orders", "units", from_cents("cents").alias("amount"))
+        .agg(F.count("*").alias("orders"), *sums("lines", "units"), total_amount().alias("amount"))
+        .select(*levels, "lines", "orders", "units", "amount")
     )
 
 
 def _subtotals(groups: GroupedData) -> DataFrame:
-    amount = from_cents(F.sum("cents")).alias("amount")
-    return groups.agg(amount, F.grouping_id().cast("int").alias("gid"))
+    return groups.agg(total_amount().alias("amount"), F.grouping_id().cast("int").alias("gid"))
 
 
 def rollup(sales: Sales, levels: Sequence[str]) -> DataFrame:
@@ -38,18 +37,18 @@ def rollup(sales: Sales, levels: Sequence[str]) -> DataFrame:
     ``gid`` has one bit per level that a row sums over, which tells a subtotal from a null key.
     Only the finest totals are copied to the coarser levels, not the sales rows.
     """
-    return _subtotals(sales.totals(*levels).rollup(*levels))
+    return _subtotals(sales.subtotals(*levels).rollup(*levels))
 
 
 def cube(sales: Sales, levels: Sequence[str]) -> DataFrame:
     """Revenue for every subset of ``levels``, with ``gid`` as in ``rollup``."""
-    return _subtotals(sales.totals(*levels).cube(*levels))
+    return _subtotals(sales.subtotals(*levels).cube(*levels))
 
 
 def grouping_sets(sales: Sales, sets: Sequence[Sequence[str]]) -> DataFrame:
     """Revenue for the chosen sets of levels, with ``gid`` as in ``rollup``."""
     levels = list(dict.fromkeys(level for chosen in sets for level in chosen))
-    return _subtotals(sales.totals(*levels).groupingSets(sets, *levels))
+    return _subtotals(sales.subtotals(*levels).groupingSets(sets, *levels))
 
 
 def shares(sales: Sales, within: str, member: str) -> DataFrame:
@@ -86,20 +85,24 @@ def annual_report(sales: Sales) -> DataFrame:
     """Each year's orders, units and revenue with its one largest order and best item."""
 
     def best(member: str) -> Column:
-        entry = F.struct(F.negative("cents").alias("rank"), F.col(member).alias("id"), "amount")
+        amount = from_cents("cents") + F.col("excess")
+        entry = F.struct(-amount, F.col(member).alias("id"), amount.alias("amount"))
         return F.min(F.when(F.isnotnull(member), entry))
 
-    orders = (
-        totals(sales, "the_year", "order_number")
-        .groupBy("the_year")
-        .agg(F.count("*").alias("orders"), *sums("units", "cents"), best("order_number").alias("o"))
+    def years(member: str) -> GroupedData:
+        return sales.subtotals("the_year", member).groupBy("the_year")
+
+    orders = years("order_number").agg(
+        F.count("*").alias("orders"),
+        *sums("units"),
+        total_amount().alias("amount"),
+        best("order_number").alias("o"),
     )
-    items = totals(sales, "the_year", "item_id").groupBy("the_year").agg(best("item_id").alias("i"))
-    return orders.join(items, "the_year").select(
+    return orders.join(years("item_id").agg(best("item_id").alias("i")), "the_year").select(
         "the_year",
         "orders",
         "units",
-        from_cents("cents").alias("amount"),
+        "amount",
         F.col("o.id").alias("top_order"),
         F.col("o.amount").alias("top_order_amount"),
         F.col("i.id").alias("top_item"),
@@ -109,11 +112,12 @@ def annual_report(sales: Sales) -> DataFrame:
 
 def gross_to_net(sales: Sales, levels: Sequence[str]) -> DataFrame:
     """Revenue at list prices, the discounts and refunds taken off it, and the return rate."""
-    quantity, cents = F.col("quantity").cast("long"), to_cents(F.col("amount"))
+    quantity = F.col("quantity").cast("long")
+    cents, price = (all_cents(to_cents(x), to_excess(x)) for x in map(F.col, ("amount", "price")))
     units_sold, units_returned = F.greatest(quantity, F.lit(0)), F.greatest(-quantity, F.lit(0))
     walk = sales.totals(
         *levels,
-        gross=to_cents(F.col("price")) * units_sold,
+        gross=price * units_sold,
         charged=F.when(quantity > 0, cents).otherwise(0),
         refunds=F.when(quantity < 0, -cents).otherwise(0),
         net=cents,

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import side_by_side
-from tillroll.functions.money import to_cents
+from tillroll.functions.money import all_cents, to_cents, to_excess
 from tillroll.operators.calendar import join_calendar
 from tillroll.operators.joins import HotKeys, as_build_side, salted_join
 from tillroll.sizing import fits_broadcast_with_repeats
@@ -34,8 +34,13 @@ _NUMBERED = "order_number IS NOT NULL"
 
 
 def standard_measures() -> dict[str, Column]:
-    """What a line adds to ``lines``, ``units`` and ``cents``. The stored amount is the truth."""
-    return {"lines": F.lit(1), "units": F.col("quantity"), "cents": to_cents(F.col("amount"))}
+    """What a line adds to ``lines``, ``units`` and both parts of the stored amount."""
+    return {
+        "lines": F.lit(1),
+        "units": F.col("quantity"),
+        "cents": to_cents(F.col("amount")),
+        "excess": to_excess(F.col("amount")),
+    }
 
 
 def sums(*names: str) -> list[Column]:
@@ -70,11 +75,18 @@ class Sales(ABC):
         return self.rows(*columns).withColumn("copies", F.lit(1))
 
     def totals(self, *keys: str, **measures: Column) -> DataFrame:
-        """Sum whole-number expressions of the line columns per combination of ``keys``.
+        """Sum expressions of the line columns per combination of ``keys``.
 
-        Without ``measures``, the ``standard_measures`` are summed.
+        Without ``measures``, these are ``lines``, ``units`` and ``cents`` as in ``all_cents``.
         """
-        return self._totals(keys, measures or standard_measures())
+        if measures:
+            return self._totals(keys, measures)
+        cents = all_cents(F.col("cents"), F.col("excess"))
+        return self.subtotals(*keys).withColumn("cents", cents).drop("excess")
+
+    def subtotals(self, *keys: str) -> DataFrame:
+        """The sums of the ``standard_measures``, which add up further without any rounding."""
+        return self._totals(keys, standard_measures())
 
     @abstractmethod
     def _totals(self, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame: ...
