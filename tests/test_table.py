@@ -1,5 +1,6 @@
 """Stored tables change all at once or not at all."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -63,7 +64,7 @@ def test_only_the_files_that_hold_a_row_are_rewritten(spark, table):
     assert_rows(table.read(), [("a", 2023), ("B", 2024), ("c", 2024)])
 
 
-def test_compacting_keeps_rows_and_progress_and_deletes_nothing(spark, table):
+def test_compacting_keeps_rows_and_progress_and_the_version_before(spark, table):
     table.append(frame(spark, [("c", 2024)], SCHEMA), batch=1)
     assert table.obsolete_paths == []
     table.compact()
@@ -72,6 +73,22 @@ def test_compacting_keeps_rows_and_progress_and_deletes_nothing(spark, table):
     assert_rows(table.read(), [("a", 2023), ("b", 2024), ("c", 2024)])
 
 
+def test_only_the_retained_versions_take_up_space(spark, path, table):
+    rival = Table(spark, path)
+    for name in "cdefg":
+        table.rewrite(table.partitions([2024]), frame(spark, [(name, 2024)], SCHEMA))
+    assert_rows(spark.read.parquet(path).select("name"), [("a",), ("f",), ("g",)])
+    assert len(list(Path(path).glob("_commits/*.json"))) == 2
+    with pytest.raises(FileExistsError):
+        rival.append(frame(spark, [("h", 2024)], SCHEMA))
+
+
+def test_files_that_this_run_did_not_write_there_are_listed_and_left(spark, path, table, tmp_path):
+    inherited = Table(spark, shutil.copytree(path, tmp_path / "copy"), keep_versions=1)
+    inherited.replace(frame(spark, [("c", 2025)], SCHEMA))
+    assert_rows(spark.read.parquet(*inherited.obsolete_paths), [("a", 2023), ("b", 2024)])
+
+
 def test_reading_a_table_that_was_never_written_says_so(spark, path):
     with pytest.raises(FileNotFoundError, match="no table"):
         Table(spark, path).read()

@@ -41,6 +41,10 @@ class Folder:
         self.make(name)
         self._fs.deleteOnExit(self._path(name))
 
+    def remove(self, name: str) -> None:
+        """Delete a file or subfolder that the caller has made in this run."""
+        self._fs.delete(self._path(name), True)
+
     def rename(self, source: str, target: str, into: "Folder | None" = None) -> None:
         """Give a file or folder a name that is not taken yet, here or ``into`` another folder."""
         into = into or self

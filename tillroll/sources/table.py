@@ -2,9 +2,12 @@
 
 Spark's own overwrite deletes the old files before the new ones exist, and cannot rewrite a folder
 that it is reading. Here each write goes to a new folder under ``data/``. It takes effect when a
-small file under ``commits/`` lists the table's folders together with the writer's progress, such
+small file under ``_commits/`` lists the table's folders together with the writer's progress, such
 as the last batch applied. A job that stops halfway therefore leaves the previous version in force,
-and a restart knows where to go on. Files are never changed or removed, so running readers are safe.
+and a restart knows where to go on.
+
+Files are never changed. Those that this run has written are removed once no retained version uses
+them. What another run left behind is only listed, in ``obsolete_paths``.
 
 A table has one writer at a time.
 """
@@ -13,7 +16,8 @@ import json
 import logging
 import posixpath
 import uuid
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -21,12 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.arguments import check_between
 from tillroll.sources.folder import Folder
 from tillroll.sources.schemas import no_rows
 
 _WRITE = "write="
 
 _log = logging.getLogger(__name__)
+# For each table, the files and folders that this run has made in it. No others are ever removed.
+_made_here: dict[str, set[str]] = defaultdict(set)
 
 
 @dataclass(frozen=True)
@@ -45,20 +52,32 @@ def _part_name(file_uri: str) -> str:
     return _WRITE + file_uri.rpartition(f"/{_WRITE}")[2]
 
 
+def _commit_name(version: int) -> str:
+    return f"_commits/{version:010d}.json"
+
+
 class Table:
     """A handle on the latest version of the table at ``path``.
 
     ``partition_by`` names a column of non-null numbers, dates or plain words that gets one
-    folder per value. An existing table remembers it.
+    folder per value. An existing table remembers it. A commit retains the last ``keep_versions``
+    versions, so by default a reader can go on while the table changes once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        keep_versions: int = 2,
+    ):
+        check_between(1, keep_versions=keep_versions)
         self.spark = spark
         self._folder = Folder(spark, path)
-        latest = self._folder.last_match("commits/*.json")
+        self._keep_versions = keep_versions
         self._commit: dict[str, Any] = (
-            json.loads(self._folder.read_text(f"commits/{latest}"))
-            if latest
+            self._read_commit(latest)
+            if (latest := self._latest_version())
             else {"version": 0, "partition_by": partition_by, "parts": [], "progress": {}}
         )
 
@@ -136,6 +155,12 @@ class Table:
         """Make ``rows`` the whole table."""
         return self._publish(self._write(rows, self.partition_by), rows.schema, progress)
 
+    def replace_files(self, write: Callable[[str], None], **progress: Any) -> "Table":
+        """Make the table one new folder, which ``write`` fills in any layout; see ``paths``."""
+        part = self._new_part()
+        write(f"{self.path}/data/{part}")
+        return self._publish([part], StructType(), progress)
+
     def append(self, rows: DataFrame, **progress: Any) -> "Table":
         """Add ``rows`` to the table."""
         return self._extend(self.parts, rows, progress)
@@ -190,15 +215,25 @@ class Table:
             reader = reader.option("basePath", f"{self.path}/data")
         return reader.parquet(*paths).selectExpr(*self._schema.names)
 
+    def _latest_version(self) -> int:
+        return int((self._folder.last_match("_commits/*.json") or "0").removesuffix(".json"))
+
+    def _read_commit(self, version: int) -> dict[str, Any]:
+        return json.loads(self._folder.read_text(_commit_name(version)))
+
     def _new_part(self) -> str:
-        return f"{_WRITE}{self._commit['version'] + 1:06d}-{uuid.uuid4().hex[:12]}"
+        part = f"{_WRITE}{self._commit['version'] + 1:06d}-{uuid.uuid4().hex[:12]}"
+        _made_here[self.path].add(f"data/{part}")
+        return part
 
     def _write(self, rows: DataFrame, partition_by: str | None) -> set[str]:
         part = self._new_part()
         rows.write.parquet(f"{self.path}/data/{part}", partitionBy=partition_by)
         if not partition_by:
             return {part}
-        return {f"{part}/{folder}" for folder in self._folder.names_in(f"data/{part}")}
+        parts = {f"{part}/{folder}" for folder in self._folder.names_in(f"data/{part}")}
+        _made_here[self.path].update(f"data/{name}" for name in parts)
+        return parts
 
     def _extend(self, kept: frozenset[str], rows: DataFrame, progress: dict[str, Any]) -> "Table":
         schema = self._schema if self.exists else rows.schema
@@ -216,9 +251,29 @@ class Table:
             "progress": progress,
             "parts": sorted(parts),
         }
-        draft = f"commits/.{uuid.uuid4().hex}"
+        # A rival's next commit may already have been released, so its name being free is no proof.
+        if self._latest_version() != self._commit["version"]:
+            raise FileExistsError(f"another writer has changed {self.path}")
+        draft = f"_commits/.{uuid.uuid4().hex}"
         self._folder.write_text(draft, json.dumps(commit))
-        self._folder.rename(draft, f"commits/{commit['version']:010d}.json")
+        self._folder.rename(draft, _commit_name(commit["version"]))
+        _made_here[self.path].add(_commit_name(commit["version"]))
         self._commit = commit
         _log.info("committed version %d of %s", commit["version"], self.path)
+        self._release()
         return self
+
+    def _release(self) -> None:
+        """Remove what this run has made and no retained version needs."""
+        latest, needed = self._commit["version"], set()
+        for version in range(latest, latest - self._keep_versions, -1):
+            if not self._folder.has(_commit_name(version)):
+                break
+            needed.add(_commit_name(version))
+            for part in self._read_commit(version)["parts"]:
+                while part:
+                    needed.add(f"data/{part}")
+                    part = posixpath.dirname(part)
+        for name in _made_here[self.path] - needed:
+            self._folder.remove(name)
+        _made_here[self.path] &= needed
