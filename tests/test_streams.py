@@ -1,11 +1,13 @@
 """The streaming jobs across deliveries, redeliveries and stops. All messages are made up."""
 
 import itertools
-import logging
 import os
+import shutil
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -29,14 +31,16 @@ from tillroll.streaming import alerts, counters, landing, matching, reorder, ses
 NOON = datetime(2025, 3, 8, 12)
 MINUTE, DAY = timedelta(minutes=1), timedelta(days=1)
 
-# The table that each job commits to first. The others use Spark's own file sink.
+# The table that each job commits to first.
 FIRST_TABLES = {
     "ingest_new_line_files": "ingested_lines",
     "apply_header_changes": "header_changes_quarantine",
     "order_header_history": "header_change_log",
+    "land_line_feed_stream": "landed_lines",
+    "join_order_feeds_stream": "pairable_messages",
     "daily_orders_stream": "daily_orders",
     "feed_lateness_stream": "feed_lateness",
-    "trending_items_stream": "trending_items",
+    "trending_items_stream": "window_units",
     "location_sessions_stream": "location_sessions",
     "reorder_signals_stream": "reorder_signals",
     "orders_without_lines_stream": "missing_line_alerts",
@@ -45,7 +49,7 @@ FIRST_TABLES = {
 
 
 @pytest.fixture(scope="module", autouse=True)
-def few_state_stores(spark):
+def few_partitions(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": 2}):
         yield
 
@@ -108,19 +112,67 @@ class TestStoppedAfterACommit:
         checks[name].result()
 
 
-def test_every_line_message_lands_once_on_one_side(spark, live, caplog):
+class TestGrowingArchives:
+    """A job runs on the first half of its archives, and is called again when all rows are there."""
+
+    ORDERS = {
+        "header_feed": "received_at",
+        "line_feed": "received_at",
+        "header_changes": "batch_no",
+        "line_csv": "file_name",
+    }
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, awkward_dir, tmp_path_factory):
+        folder, jobs = tmp_path_factory.mktemp("growing"), catalog.jobs()
+
+        def check(name: str) -> None:
+            data, out = shutil.copytree(awkward_dir, folder / name / "data"), folder / name / "out"
+            for table, order in cls.ORDERS.items():
+                rows = pq.read_table(data / f"{table}.parquet")
+                values = sorted(set(rows[order].to_pylist()))
+                early = [value < values[len(values) // 2] for value in rows[order].to_pylist()]
+                assert any(early)
+                pq.write_table(rows.filter(early), data / f"{table}.parquet")
+            run = partial(jobs[name], spark, str(data), str(out), 1)
+            run()
+            shutil.copytree(awkward_dir, data, dirs_exist_ok=True)
+            assert_matches_sql(run(), name, awkward_dir)
+            files = set(out.rglob("*"))
+            assert_matches_sql(run(), name, awkward_dir)
+            assert set(out.rglob("*")) == files
+
+        return check_side_by_side(request, check)
+
+    @pytest.mark.parametrize("name", FIRST_TABLES)
+    def test_the_second_call_takes_the_rest_and_the_third_changes_nothing(self, checks, name):
+        checks[name].result()
+
+
+def test_every_line_message_lands_once_on_one_side(live):
     timely, late = line_message(1, NOON), line_message(2, NOON - 2 * DAY, delay=2 * DAY)
     live.run(landing.land_line_feed, line_feed=[timely, late, late, line_message(3, NOON + DAY)])
     live.forget_last_commits()
-    live.run(landing.land_line_feed, line_feed=[line_message(4, NOON + DAY)])
-    # The first redelivery finds its id still remembered; the second is behind the watermark.
-    live.run(landing.land_line_feed, line_feed=[timely, late])
-    with caplog.at_level(logging.WARNING, "tillroll"):
-        landed = live.run(landing.land_line_feed, line_feed=[timely])
-    assert_rows(landed.select("message_id"), [(1,), (3,), (4,)])
-    assert (live.out / "landed_lines" / "received_date=2025-03-09").is_dir()
-    assert_rows(spark.read.parquet(str(live.out / "untimely_lines")), [late])
-    assert "taken for redeliveries" in caplog.text
+    live.run(landing.land_line_feed, line_feed=[line_message(4, NOON + 30 * DAY)])
+    held_up = [line_message(5, NOON + 30 * DAY - 60 * MINUTE), line_message(6, NOON)]
+    live.run(landing.land_line_feed, line_feed=[timely, late, *held_up])
+    landed = live.run(landing.land_line_feed, line_feed=[timely, *held_up])
+    assert_rows(landed.select("message_id"), [(1,), (3,), (4,), (5,), (6,)])
+    assert any("/received_date=2025-03-09/" in file for file in landed.inputFiles())
+    assert_rows(live.table("untimely_lines"), [late])
+
+
+def test_a_pairing_job_sets_stragglers_aside_and_forgets_what_nothing_can_reach(live):
+    job, later = partial(matching.join_order_feeds, max_disorder_hours=2), NOON + 9 * DAY
+    headers = [header_message(1, NOON), header_message(2, later)]
+    live.run(job, header_feed=headers, line_feed=[line_message(1, NOON), line_message(2, later)])
+    arrivals = [line_message(1, NOON), line_message(3, NOON), line_message(4, later - 60 * MINUTE)]
+    for _ in range(2):
+        joined = live.run(job, line_feed=arrivals)
+    assert_rows(joined.select("line_message_id", "header_message_id"), [(1, 1), (2, 2), (4, 2)])
+    assert_rows(live.table("placed_lines_stragglers").select("feed", "message_id"), [("line_feed", 3)])
+    assert_rows(live.table("pairable_messages").select("sent_date").distinct(), [("2025-03-17",)])
 
 
 def test_a_stream_leaves_the_settings_of_the_session_alone(spark, live):

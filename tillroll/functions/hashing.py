@@ -1,8 +1,17 @@
-"""Fixed-size summaries of sets."""
+"""Hash buckets of keys, and fixed-size summaries of sets."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BUCKET = "bucket"
+# Stored tables are laid out by this number, so it must not change.
+_BUCKETS = 32
+
+
+def bucket_of(key: str) -> Column:
+    """The partition of a table of state that holds a key."""
+    return F.pmod(F.xxhash64(key), F.lit(_BUCKETS)).cast("int").alias(BUCKET)
+
 
 def set_fingerprint(*member: str) -> Column:
     """An aggregate: the 128-bit fingerprint of a group's distinct rows, whatever their order."""

@@ -7,12 +7,14 @@ be repeated after a stop.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.hashing import BUCKET, bucket_of
 from tillroll.functions.money import wide
 from tillroll.operators import corrections
 from tillroll.operators.joins import join_stored
 from tillroll.operators.restatement import CorrectedOrders
 from tillroll.sources.schemas import LINE_KEY, ORDER_KEY
 from tillroll.sources.table import Portion, Table
+from tillroll.sources.workspace import materialize
 
 
 def _holding(table: Table, keys: DataFrame) -> Portion:
@@ -43,16 +45,18 @@ def merge_header_history(history: Table, log: Table, changes: DataFrame) -> None
     """Add unknown changes to ``log`` and rework the ``history`` of the orders they concern.
 
     The log keeps the changes that open no version, because a late change can make them open one.
+    It is partitioned by a hash of the order, and only the buckets of these orders are read.
     """
-    changes = changes.distinct()
-    log.append(changes.join(log.read(), "change_id", "left_anti") if log.exists else changes)
-    if not history.parts:
-        history.replace(corrections.header_versions(log.read()))
-        return
+    changes = materialize(changes.distinct().select("*", bucket_of("order_number")))
     orders = changes.select(*ORDER_KEY).distinct()
+    (buckets,) = changes.agg(F.collect_set(BUCKET)).first()
+    logged = log.create(changes.schema).partitions(buckets).rows
+    known = materialize(join_stored(logged, orders, ORDER_KEY, "left_semi"))
+    new = changes.where("order_number IS NOT NULL").join(known, "change_id", "left_anti")
+    log.append(new.hint("rebalance", BUCKET))
     touched = _holding(history, orders)
     kept = join_stored(touched.rows, orders, ORDER_KEY, "left_anti")
-    reworked = corrections.header_versions(join_stored(log.read(), orders, ORDER_KEY, "left_semi"))
+    reworked = corrections.header_versions(known.unionByName(new).drop(BUCKET))
     history.rewrite(touched, kept.unionByName(reworked))
 
 

@@ -1,6 +1,10 @@
 """The streaming jobs, fed from the archived feeds of a data folder.
 
 ``deliveries`` is the number of parts in which the archive lands; the result does not depend on it.
+A later call with the same ``out_dir`` goes on with the rows that the archive has gained. The jobs
+that pair both feeds wait ``max_disorder_hours`` for a message that lands out of order, and put one
+from further back in a table of stragglers. The others count a message whenever it lands.
+
 To follow a live landing folder instead, call the jobs in ``tillroll.streaming`` on a schedule.
 """
 
@@ -16,6 +20,7 @@ from tillroll.sources.stored import read_headers, read_stored
 from tillroll.sources.table import Table
 from tillroll.sources.workspace import output_folder
 from tillroll.streaming import alerts, counters, landing, matching, periods, reorder, sessions
+from tillroll.streaming.intake import MAX_DISORDER_HOURS
 from tillroll.streaming.replay import StreamJob, replay
 
 _HEADERS = ("header_feed",)
@@ -136,31 +141,46 @@ def reorder_signals_stream(
 
 
 def join_order_feeds_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    deliveries: int | None = None,
+    max_disorder_hours: float = MAX_DISORDER_HOURS,
 ) -> DataFrame:
     """Live lines with the location and date of the header sent within an hour of them.
 
     Either message may arrive first. A line with two such headers appears twice.
     """
-    return _replay(matching.join_order_feeds, _BOTH, spark, data_dir, out_dir, deliveries)
+    job = partial(matching.join_order_feeds, max_disorder_hours=max_disorder_hours)
+    return _replay(job, _BOTH, spark, data_dir, out_dir, deliveries)
 
 
 def orders_without_lines_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    deliveries: int | None = None,
+    max_disorder_hours: float = MAX_DISORDER_HOURS,
 ) -> DataFrame:
     """Alerts for live headers with no line sent within an hour of them.
 
     The result also holds the newest headers, whose lines may yet come.
     """
-    return _replay(alerts.alert_on_missing_lines, _BOTH, spark, data_dir, out_dir, deliveries)
+    job = partial(alerts.alert_on_missing_lines, max_disorder_hours=max_disorder_hours)
+    return _replay(job, _BOTH, spark, data_dir, out_dir, deliveries)
 
 
 def period_sales_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    deliveries: int | None = None,
+    max_disorder_hours: float = MAX_DISORDER_HOURS,
 ) -> DataFrame:
     """Live lines, units and revenue of each location in every third of a month.
 
     A line counts for each header of its order that was sent within an hour of it.
     """
-    job = partial(periods.total_period_sales, data_dir=data_dir)
+    options = {"data_dir": data_dir, "max_disorder_hours": max_disorder_hours}
+    job = partial(periods.total_period_sales, **options)
     return _replay(job, _BOTH, spark, data_dir, out_dir, deliveries)

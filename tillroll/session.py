@@ -13,15 +13,6 @@ _STARTUP_SETTINGS = {
 # The others are applied only where neither the cluster nor the caller has chosen a value.
 _COMMON_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
-# RocksDB is slower than stream state on the heap, but is not limited by memory.
-_CLUSTER_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 # Spark's minimum task sizes suit a cluster. They leave most cores of a single machine idle.
 _LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
@@ -44,8 +35,6 @@ def build_session(
     if is_local(spark):
         preferred |= _LOCAL_SETTINGS
         preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    else:
-        preferred |= _CLUSTER_SETTINGS
     for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -37,14 +37,14 @@ def estimated_rows(rows: DataFrame) -> int:
     return _stored_bytes(rows) * _EXPANSION // _ROW_BYTES + 1
 
 
-def task_bytes(spark: SparkSession) -> int:
-    """The usual size of a task."""
-    return _setting_in_bytes(spark, TASK_BYTES)
+def split_bytes(spark: SparkSession) -> int:
+    """The bytes of files that one task reads."""
+    return _setting_in_bytes(spark, "spark.sql.files.maxPartitionBytes")
 
 
 def tasks_needed(rows: DataFrame) -> float:
     """How many tasks of the usual size it takes to hold the rows in memory."""
-    return _stored_bytes(rows) * _EXPANSION / task_bytes(rows.sparkSession)
+    return _stored_bytes(rows) * _EXPANSION / _setting_in_bytes(rows.sparkSession, TASK_BYTES)
 
 
 def fits_tasks(rows: DataFrame, tasks: int = 1) -> bool:

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import is_local
 from tillroll.sources.folder import Folder
 
+_scratch: ContextVar[ExitStack | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
@@ -30,6 +35,14 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir) if out_dir else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """Remove what this thread materialises within the block, when the block ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scratch.reset, _scratch.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder that ends with the application.
 
@@ -40,5 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     shared = Folder(spark, shared_folder(spark))
     name = f"scratch-{uuid.uuid4().hex}"
     shared.make_temporary(name)
+    if cleanup := _scratch.get():
+        cleanup.callback(shared.remove, name)
     rows.write.mode("append").parquet(f"{shared.uri}/{name}")
     return spark.read.schema(rows.schema).parquet(f"{shared.uri}/{name}")

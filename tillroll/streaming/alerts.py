@@ -5,21 +5,22 @@ to learn that one exists. Here the lines are reduced to the stretches of time th
 few per order, and each header is looked up in those of its day.
 """
 
-from datetime import timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import clock_micros, day_text, interval, time_slot
+from tillroll.functions.dates import day_text, interval, time_slot
 from tillroll.sources.schemas import HEADER
 from tillroll.sources.table import Table
 from tillroll.sources.workspace import materialize
 from tillroll.streaming import feeds
-from tillroll.streaming.sinks import append_once, drain, is_new
+from tillroll.streaming.intake import MAX_DISORDER_HOURS, Arrivals, follow_feeds
+from tillroll.streaming.sinks import append_once, is_new
 
-_ALERT_COLUMNS = ("message_id", "sent_at", *HEADER.names)
+_ALERTS = f"message_id bigint, sent_at timestamp_ntz, {HEADER.toDDL()}"
 # No timely line of a header is received later than this after the header was sent.
-_PATIENCE = feeds.MAX_SENDING_GAP + feeds.MAX_CLOCK_GAP + feeds.RECEIPT_JITTER
+_PATIENCE = feeds.MAX_SENDING_GAP + feeds.MAX_CLOCK_GAP
 
 
 def _covered_times(lines: DataFrame) -> DataFrame:
@@ -46,44 +47,37 @@ def _uncovered(headers: DataFrame, covered: DataFrame) -> DataFrame:
     return headers.alias("h").join(covered.alias("c"), conditions, "left_anti")
 
 
-def _is_overdue(last_line_receipt_us: int | None) -> Column:
-    deadline = clock_micros(F.col("sent_at")) + _PATIENCE // timedelta(microseconds=1)
-    passed = F.lit(False) if last_line_receipt_us is None else deadline < last_line_receipt_us
-    return passed | F.isnull("order_number")
+def _is_overdue(horizon: datetime | None) -> Column:
+    """Whether a header's lines would all have been received before ``horizon``."""
+    deadline = F.lit(horizon and str(horizon - _PATIENCE)).cast("timestamp_ntz")
+    return F.coalesce(F.col("sent_at") < deadline, F.lit(False)) | F.isnull("order_number")
 
 
-def alert_on_missing_lines(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame:
+def alert_on_missing_lines(
+    spark: SparkSession, inbox: str, out_dir: str, max_disorder_hours: float = MAX_DISORDER_HOURS
+) -> DataFrame:
     """Return the header messages that have no line: the overdue ones and those still waiting.
 
-    A header stays in ``waiting_headers`` until its first line arrives. If the line feed moves on
-    too far for that, it goes to ``missing_line_alerts``, which is only ever appended to.
+    A header stays in ``waiting_headers`` until its first line arrives. If both feeds move on too
+    far for that, it goes to ``missing_line_alerts``, which is only ever appended to.
     """
-    timely_headers, timely_lines = (
-        feeds.read_inbox(spark, inbox, feed).where(feeds.is_timely())
-        for feed in ("header_feed", "line_feed")
-    )
-    headers = feeds.once_each(feeds.by_receipt(timely_headers)).select(*_ALERT_COLUMNS)
-    lines = timely_lines.selectExpr("order_number", "sent_at", "received_at AS line_receipt")
-    alerts = Table(spark, f"{out_dir}/missing_line_alerts").create(headers.schema)
-    waiting = Table(spark, f"{out_dir}/waiting_headers").create(headers.schema)
+    alerts = Table(spark, f"{out_dir}/missing_line_alerts").create(_ALERTS)
+    waiting = Table(spark, f"{out_dir}/waiting_headers").create(_ALERTS)
     covered = Table(spark, f"{out_dir}/covered_times", "sent_date")
+    both = [feeds.HEADERS, feeds.LINES]
 
-    def store(messages: DataFrame, batch_id: int) -> None:
-        if not is_new(waiting, batch_id):
+    def store(arrivals: Arrivals) -> None:
+        if not is_new(waiting, arrivals.batch_id):
             return
-        is_line = F.isnotnull("line_receipt")
-        append_once(covered, _covered_times(messages.where(is_line)), batch_id)
-        known = messages.unionByName(waiting.read(), allowMissingColumns=True)
-        dates, last_receipt = known.agg(
-            F.collect_set(day_text(F.col("sent_at"))), clock_micros(F.max("line_receipt"))
-        ).first()
-        pending = known.where(~is_line).select(*_ALERT_COLUMNS)
+        headers, lines = (arrivals.of(feed).where(feeds.is_timely()) for feed in both)
+        arrivals.remember(covered, _covered_times(lines))
+        pending = waiting.read().unionByName(headers.drop("received_at"))
+        (dates,) = pending.agg(F.collect_set(day_text(F.col("sent_at")))).first()
         unmatched = materialize(_uncovered(pending, covered.partitions(dates).rows))
-        overdue = _is_overdue(last_receipt)
-        append_once(alerts, unmatched.where(overdue), batch_id)
+        overdue = _is_overdue(arrivals.next_horizon)
+        append_once(alerts, unmatched.where(overdue), arrivals.batch_id)
         # Last, so that a repeated attempt starts from the same waiting headers.
-        waiting.replace(unmatched.where(~overdue), micro_batch=batch_id)
+        waiting.replace(unmatched.where(~overdue), micro_batch=arrivals.batch_id)
 
-    both = headers.unionByName(lines, allowMissingColumns=True)
-    drain(both, out_dir, "missing_line_alerts", store)
+    follow_feeds(spark, inbox, both, out_dir, "missing_line_alerts", store, max_disorder_hours)
     return alerts.read().unionByName(waiting.read())

@@ -1,69 +1,73 @@
 """Live counts over one feed.
 
-The aggregates run in update mode, so open days and windows are stored as they grow, and the
-watermark drops their state once no message can reach them. Every figure only ever rises, which
-makes the highest stored version of a row its latest.
+Each micro-batch is reduced to its own counts, which are added to the stored ones of the days that
+it touches. Open days and windows are therefore readable as they grow, and a message still counts if
+its file lands long after the others.
 """
 
-from collections.abc import Sequence
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import as_clock_time, clock_micros, day_text, interval, parse_day
+from tillroll.functions.dates import clock_micros, day_text, interval, parse_day
 from tillroll.operators.ordered import top_per_group
-from tillroll.operators.sales import ITEM_SOLD
+from tillroll.operators.sales import ITEM_SOLD, sums
 from tillroll.sources.table import Table
 from tillroll.streaming import feeds
-from tillroll.streaming.sinks import drain, merge_once
-
-
-def _latest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    figures = (F.max(name).alias(name) for name in versions.columns if name not in key)
-    return versions.groupBy(*key).agg(*figures)
-
+from tillroll.streaming.intake import Arrivals, follow_feeds
+from tillroll.streaming.sinks import merge_once
 
-def _keep_latest(counts: DataFrame, out_dir: str, name: str, key: Sequence[str]) -> DataFrame:
-    """Upsert a stream of counts into a table with one folder per value of the first key column."""
-    table = Table(counts.sparkSession, f"{out_dir}/{name}", key[0]).create(counts.schema)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        merge_once(table, batch, batch_id, lambda versions: _latest(versions, key))
-
-    drain(counts, out_dir, name, store, mode="update")
-    return table.read()
+_LATENESS = (
+    "received_date string, location_id string, messages bigint, late_messages bigint, "
+    "early_messages bigint, max_delay_us bigint"
+)
+_ITEM_UNITS = "start_date string, window_start timestamp_ntz, item_id string, units bigint"
 
 
 def count_daily_orders(
     spark: SparkSession, inbox: str, out_dir: str, days_late: int = 1
 ) -> DataFrame:
     """Count header messages per business day, if received on it or up to ``days_late`` after."""
-    day = F.col("day")
-    on_time = (
-        feeds.read_inbox(spark, inbox, "header_feed")
-        .withColumn("day", parse_day(F.col("date_id")))
-        .where(F.datediff(F.col("received_at").cast("date"), day).between(0, days_late))
-    )
-    timed = feeds.watermarked(on_time, day.cast("timestamp_ntz"), timedelta(days=days_late + 1))
-    counts = feeds.once_each(timed).groupBy("event_time").agg(F.count("*").alias("orders"))
-    date_id = day_text(as_clock_time(F.col("event_time"))).alias("date_id")
-    return _keep_latest(counts.select(date_id, "orders"), out_dir, "daily_orders", ["date_id"])
+    table = Table(spark, f"{out_dir}/daily_orders", "date_id")
+    table.create("date_id string, orders bigint")
+    day = parse_day(F.col("date_id"))
+    on_time = F.datediff(F.col("received_at").cast("date"), day).between(0, days_late)
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("date_id").agg(*sums("orders"))
+
+    def store(arrivals: Arrivals) -> None:
+        counted = arrivals.messages.where(on_time)
+        ones = counted.select(day_text(day).alias("date_id"), F.lit(1).alias("orders"))
+        merge_once(table, ones, arrivals.batch_id, add_up)
+
+    follow_feeds(spark, inbox, [feeds.HEADERS], out_dir, "daily_orders", store)
+    return table.read()
 
 
 def monitor_lateness(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame:
     """Count all, late and early header messages per day of receipt and location."""
-    messages = feeds.once_each(feeds.by_receipt(feeds.read_inbox(spark, inbox, "header_feed")))
-    delay_us = clock_micros(F.col("received_at")) - clock_micros(F.col("sent_at"))
-    counts = messages.groupBy(F.window("event_time", "1 day"), "location_id").agg(
-        F.count("*").alias("messages"),
-        F.count_if(feeds.delay() > interval(feeds.MAX_CLOCK_GAP)).alias("late_messages"),
-        F.count_if(F.col("received_at") < F.col("sent_at")).alias("early_messages"),
-        F.max(delay_us).alias("max_delay_us"),
-    )
-    received_date = day_text(as_clock_time(F.col("window.start"))).alias("received_date")
-    dated = counts.select(received_date, "*").drop("window")
-    return _keep_latest(dated, out_dir, "feed_lateness", ["received_date", "location_id"])
+    table = Table(spark, f"{out_dir}/feed_lateness", "received_date").create(_LATENESS)
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("received_date", "location_id").agg(
+            *sums("messages", "late_messages", "early_messages"),
+            F.max("max_delay_us").alias("max_delay_us"),
+        )
+
+    def store(arrivals: Arrivals) -> None:
+        sent_at, received_at = F.col("sent_at"), F.col("received_at")
+        judged = arrivals.messages.select(
+            day_text(received_at).alias("received_date"),
+            "location_id",
+            F.lit(1).alias("messages"),
+            (feeds.delay() > interval(feeds.MAX_CLOCK_GAP)).cast("int").alias("late_messages"),
+            (received_at < sent_at).cast("int").alias("early_messages"),
+            (clock_micros(received_at) - clock_micros(sent_at)).alias("max_delay_us"),
+        )
+        merge_once(table, judged, arrivals.batch_id, add_up)
+
+    follow_feeds(spark, inbox, [feeds.HEADERS], out_dir, "feed_lateness", store)
+    return table.read()
 
 
 def track_trending_items(
@@ -76,28 +80,28 @@ def track_trending_items(
 ) -> DataFrame:
     """Keep the ``count`` items with the most units in each sliding window of sending time.
 
-    Only the leaders are stored: an item can pass them only in a batch that updates its total.
+    ``window_units`` has the totals of all items, and ``trending_items`` only the leaders.
     """
-    sold = feeds.read_inbox(spark, inbox, "line_feed").where(ITEM_SOLD)
-    start = as_clock_time(F.col("window.start"))
-    totals = (
-        feeds.once_each(feeds.by_sending(sold))
-        .groupBy(F.window("event_time", window, slide), "item_id")
-        .agg(F.sum("quantity").alias("units"))
-        .withColumns({"start_date": day_text(start), "window_start": start})
-        .drop("window")
-    )
+    totals = Table(spark, f"{out_dir}/window_units", "start_date").create(_ITEM_UNITS)
+    leaders = Table(spark, f"{out_dir}/trending_items", "start_date")
+    leaders.create(f"{_ITEM_UNITS}, place int")
     windows = ["start_date", "window_start"]
 
-    def ranked(rows: DataFrame) -> DataFrame:
-        return top_per_group(rows, windows, [F.desc("units"), "item_id"], count)
-
-    def leaders(versions: DataFrame) -> DataFrame:
-        return ranked(_latest(versions, [*windows, "item_id"])).drop("place")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        merge_once(table, batch, batch_id, leaders)
-
-    table = Table(spark, f"{out_dir}/trending_items", "start_date").create(totals.schema)
-    drain(totals, out_dir, "trending_items", store, mode="update")
-    return ranked(table.read()).select("window_start", "place", "item_id", "units")
+    def add_up(units: DataFrame) -> DataFrame:
+        return units.groupBy(*windows, "item_id").agg(*sums("units"))
+
+    def store(arrivals: Arrivals) -> None:
+        sold = arrivals.messages.where(feeds.is_timely()).where(ITEM_SOLD)
+        units = sold.select(F.window("sent_at", window, slide), "item_id", "quantity").select(
+            day_text(F.col("window.start")).alias("start_date"),
+            F.col("window.start").alias("window_start"),
+            "item_id",
+            F.col("quantity").alias("units"),
+        )
+        dates = merge_once(totals, units, arrivals.batch_id, add_up)
+        changed = totals.partitions(dates).rows
+        ranked = top_per_group(changed, windows, [F.desc("units"), "item_id"], count)
+        leaders.rewrite(leaders.partitions(dates), ranked)
+
+    follow_feeds(spark, inbox, [feeds.LINES], out_dir, "trending_items", store)
+    return leaders.read().select("window_start", "place", "item_id", "units")

@@ -1,9 +1,4 @@
-"""The till feeds as streams.
-
-Files must land in ``<inbox>/<feed>/`` in order of receipt, give or take ``RECEIPT_JITTER``. A
-redelivery is an exact copy with the original time of receipt, so one that arrives behind the
-watermark is rightly dropped, and ids need to be remembered only until the watermark passes them.
-"""
+"""The till feeds and other landing folders as streams, and the rules about a message's times."""
 
 from datetime import timedelta
 
@@ -11,35 +6,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillroll.functions.dates import as_instant, interval
+from tillroll.functions.dates import interval
+from tillroll.sizing import shuffle_partitions, split_bytes
 from tillroll.sources.delivered import locate_text
 from tillroll.sources.folder import Folder
 from tillroll.sources.schemas import SCHEMAS
 
-RECEIPT_JITTER = timedelta(minutes=10)
+HEADERS, LINES = "header_feed", "line_feed"
 # A message whose two times are further apart is too late, or comes from a wrong clock.
 MAX_CLOCK_GAP = timedelta(hours=24)
 # A line belongs to a header of its order that was sent at most this long before or after it.
 MAX_SENDING_GAP = timedelta(hours=1)
 
 
-def _watch(spark: SparkSession, inbox: str, table: str) -> DataStreamReader:
+def _watch(spark: SparkSession, inbox: str, table: str, bounded: bool) -> DataStreamReader:
     folder = Folder(spark, inbox)
     folder.make(table)
     # By default Spark passes over a file that lands with a modification time over a week old.
-    return spark.readStream.options(
+    reader = spark.readStream.options(
         path=f"{folder.uri}/{table}", recursiveFileLookup=True, maxFileAge="36500d"
     )
+    limit = shuffle_partitions(spark) * split_bytes(spark)
+    return reader.option("maxBytesPerTrigger", limit) if bounded else reader
+
 
+def read_inbox(spark: SparkSession, inbox: str, table: str, bounded: bool = True) -> DataFrame:
+    """The Parquet files that land anywhere under ``<inbox>/<table>/``, as a stream.
 
-def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The Parquet files that land anywhere under ``<inbox>/<table>/``, as a stream."""
-    return _watch(spark, inbox, table).load(format="parquet", schema=SCHEMAS[table])
+    If ``bounded``, a backlog is cut into batches of one file split per shuffle partition.
+    """
+    return _watch(spark, inbox, table, bounded).load(format="parquet", schema=SCHEMAS[table])
 
 
 def read_text_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The lines of the text files that land anywhere under ``<inbox>/<table>/``, as a stream."""
-    return locate_text(_watch(spark, inbox, table).load(format="text"))
+    return locate_text(_watch(spark, inbox, table, bounded=True).load(format="text"))
 
 
 def delay() -> Column:
@@ -50,38 +51,3 @@ def delay() -> Column:
 def is_timely() -> Column:
     """Whether a message's own time can be trusted."""
     return F.abs(delay()) <= interval(MAX_CLOCK_GAP)
-
-
-def watermarked(messages: DataFrame, clock_time: Column, disorder: timedelta) -> DataFrame:
-    """Add ``event_time``, for a time that may fall back by ``disorder`` along the feed."""
-    seconds = int((disorder + RECEIPT_JITTER).total_seconds())
-    timed = messages.withColumn("event_time", as_instant(clock_time))
-    return timed.withWatermark("event_time", f"{seconds} seconds")
-
-
-def by_receipt(messages: DataFrame) -> DataFrame:
-    """Messages with the time of receipt as their ``event_time``."""
-    return watermarked(messages, F.col("received_at"), timedelta())
-
-
-def by_sending(messages: DataFrame) -> DataFrame:
-    """The timely messages, with the till's time as their ``event_time``.
-
-    One till may be a day ahead while another is a day behind, and neither may be dropped.
-    """
-    return watermarked(messages.where(is_timely()), F.col("sent_at"), 2 * MAX_CLOCK_GAP)
-
-
-def once_each(messages: DataFrame) -> DataFrame:
-    """Watermarked messages without their redeliveries."""
-    return messages.dropDuplicates(["message_id", "event_time"])
-
-
-def read_orders(spark: SparkSession, inbox: str) -> tuple[DataFrame, DataFrame]:
-    """The header and line messages that can be matched: timely, numbered, and each once."""
-
-    def read(feed: str) -> DataFrame:
-        messages = read_inbox(spark, inbox, feed).where(is_timely() & F.isnotnull("order_number"))
-        return once_each(by_receipt(messages))
-
-    return read("header_feed"), read("line_feed")

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from tillroll.concurrency import side_by_side
 from tillroll.functions.dates import day_text
+from tillroll.functions.hashing import BUCKET
 from tillroll.functions.money import sum_of_any_size
 from tillroll.operators.corrections import current_headers, unchanged
 from tillroll.operators.joins import join_stored
 from tillroll.operators.maintenance import merge_header_changes, merge_header_history
 from tillroll.sources.delivered import ACCEPTED, LINE_FILES, SKIPPED, number_lines
-from tillroll.sources.schemas import HEADER, LINE, no_rows
+from tillroll.sources.schemas import HEADER, LINE, SCHEMAS, no_rows
 from tillroll.sources.table import Table
 from tillroll.sources.workspace import materialize
-from tillroll.streaming.feeds import by_receipt, is_timely, once_each, read_inbox, read_text_inbox
-from tillroll.streaming.sinks import append_once, drain, start_appending, wait_for
+from tillroll.streaming.feeds import LINES, is_timely, read_inbox, read_text_inbox
+from tillroll.streaming.intake import Arrivals, follow_feeds
+from tillroll.streaming.sinks import append_once, drain
 
 CURRENT_HEADERS = "current_headers"
 
@@ -66,16 +68,22 @@ def ingest_line_files(
 
 def land_line_feed(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame:
     """Append each line message once: timely ones to the landed table, others to a side table."""
-    feed = read_inbox(spark, inbox, "line_feed")
-    received_date = day_text(F.col("received_at")).alias("received_date")
-    landed = once_each(by_receipt(feed.where(is_timely()))).select(*feed.columns, received_date)
-    diverted = once_each(by_receipt(feed.where(~is_timely()))).select(*feed.columns)
-    wait_for(
-        start_appending(landed, out_dir, "landed_lines", ["received_date"]),
-        start_appending(diverted, out_dir, "untimely_lines"),
-    )
-    stored = spark.read.schema(landed.schema).parquet(f"{out_dir}/landed_lines")
-    return stored.select("message_id", "sent_at", *LINE.names, "received_date")
+    fields = SCHEMAS[LINES].toDDL()
+    landed = Table(spark, f"{out_dir}/landed_lines", "received_date")
+    landed.create(f"{fields}, received_date string")
+    diverted = Table(spark, f"{out_dir}/untimely_lines").create(fields)
+
+    def store(arrivals: Arrivals) -> None:
+        lines = arrivals.of(LINES)
+        dated = lines.withColumn("received_date", day_text(F.col("received_at")))
+        side_by_side(
+            spark,
+            lambda: append_once(landed, dated.where(is_timely()), arrivals.batch_id),
+            lambda: append_once(diverted, lines.where(~is_timely()), arrivals.batch_id),
+        )
+
+    follow_feeds(spark, inbox, [LINES], out_dir, "landed_lines", store)
+    return landed.read().select("message_id", "sent_at", *LINE.names, "received_date")
 
 
 def follow_header_changes(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame:
@@ -95,7 +103,7 @@ def follow_header_changes(spark: SparkSession, inbox: str, out_dir: str) -> Data
 def keep_header_history(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame:
     """Merge the changes that land in ``<inbox>/header_changes`` into a table of versions."""
     history = Table(spark, f"{out_dir}/header_history").create(_HISTORY)
-    log = Table(spark, f"{out_dir}/header_change_log")
+    log = Table(spark, f"{out_dir}/header_change_log", BUCKET)
 
     def store(changes: DataFrame, _batch_id: int) -> None:
         merge_header_history(history, log, changes)

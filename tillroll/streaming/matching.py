@@ -1,57 +1,67 @@
-"""Joining the line feed to the header feed."""
+"""Joining the line feed to the header feed.
 
-from datetime import timedelta
+The messages that may still find a partner wait in a table. Each micro-batch is an ordinary join
+with the days of that table that it can reach, so a hot order is salted over the whole cluster.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import interval, time_slot
-from tillroll.sources.schemas import LINE
-from tillroll.streaming.feeds import MAX_CLOCK_GAP, MAX_SENDING_GAP, read_orders
-from tillroll.streaming.sinks import start_appending, wait_for
+from tillroll.operators.joins import HotKeys, salted_join
+from tillroll.sources.schemas import HEADER, LINE
+from tillroll.sources.table import Table
+from tillroll.streaming.feeds import HEADERS, LINES, MAX_SENDING_GAP
+from tillroll.streaming.intake import MAX_DISORDER_HOURS, Arrivals, follow_feeds
+from tillroll.streaming.sinks import append_once
 
-# The number of tasks that share the lines which one order sends within one slot of time.
-SALTS = 4
 _SLOT = 8 * MAX_SENDING_GAP
+_KEY = ("order_number", "slot")
+_PLACED = (
+    f"line_message_id bigint, header_message_id bigint, {LINE.toDDL()}, "
+    "location_id string, date_id string"
+)
 
 
-def match_messages(headers: DataFrame, lines: DataFrame, salts: int) -> DataFrame:
-    """Join two streams that are watermarked ``by_receipt``, as the aliases ``h`` and ``l``.
+def match_messages(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each line beside every header of its order that was sent within an hour of it.
 
-    Adaptive execution cannot split a streaming join, so the key is spread beforehand. A line goes
-    to its slot of sending time and one salt. A header goes to the slots that it can reach, under
-    every salt. A checkpoint is tied to the number of ``salts``.
+    A line meets only the headers that can reach its slot of sending time.
     """
     sent_at, gap = F.col("sent_at"), interval(MAX_SENDING_GAP)
     reached = F.sequence(time_slot(sent_at - gap, _SLOT), time_slot(sent_at + gap, _SLOT))
-    spread_headers = headers.withColumn("slot", F.explode(reached)).withColumn(
-        "salt", F.explode(F.lit(list(range(salts))))
+    headers = headers.select(
+        F.col("message_id").alias("header_message_id"),
+        sent_at.alias("header_sent_at"),
+        *HEADER.names,
+        F.explode(reached).alias("slot"),
     )
-    spread_lines = lines.withColumns(
-        {"slot": time_slot(sent_at, _SLOT), "salt": F.pmod(F.hash("message_id"), F.lit(salts))}
+    lines = lines.select(
+        F.col("message_id").alias("line_message_id"),
+        sent_at,
+        *LINE.names,
+        time_slot(sent_at, _SLOT).alias("slot"),
+    )
+    return (
+        salted_join(lines, headers, _KEY, "inner", HotKeys(lines, _KEY), HotKeys(headers, _KEY))
+        .where(F.abs(sent_at - F.col("header_sent_at")) <= gap)
+        .select("line_message_id", "header_message_id", *LINE.names, "location_id", "date_id")
     )
-    # Timely partners are never received further apart. Saying so lets Spark drop their state;
-    # the spare hour covers a change of daylight saving in the session's zone.
-    horizon = interval(2 * MAX_CLOCK_GAP + MAX_SENDING_GAP + timedelta(hours=1))
-    conditions = [
-        F.expr("h.order_number = l.order_number AND h.slot = l.slot AND h.salt = l.salt"),
-        F.abs(F.col("h.sent_at") - F.col("l.sent_at")) <= gap,
-        F.col("l.event_time") >= F.col("h.event_time") - horizon,
-        F.col("l.event_time") <= F.col("h.event_time") + horizon,
-    ]
-    return spread_headers.alias("h").join(spread_lines.alias("l"), conditions)
 
 
 def join_order_feeds(
-    spark: SparkSession, inbox: str, out_dir: str, salts: int = SALTS
+    spark: SparkSession, inbox: str, out_dir: str, max_disorder_hours: float = MAX_DISORDER_HOURS
 ) -> DataFrame:
     """Append each live line with the location and date of its header, whichever came first."""
-    placed = match_messages(*read_orders(spark, inbox), salts).select(
-        F.col("l.message_id").alias("line_message_id"),
-        F.col("h.message_id").alias("header_message_id"),
-        *(f"l.{name}" for name in LINE.names),
-        "location_id",
-        "date_id",
-    )
-    wait_for(start_appending(placed, out_dir, "placed_lines"))
-    return spark.read.schema(placed.schema).parquet(f"{out_dir}/placed_lines")
+    placed = Table(spark, f"{out_dir}/placed_lines").create(_PLACED)
+    waiting = Table(spark, f"{out_dir}/pairable_messages", "sent_date")
+
+    def store(arrivals: Arrivals) -> None:
+        messages = arrivals.with_partners(waiting)
+        headers, lines = (messages.where(F.col("feed") == feed) for feed in (HEADERS, LINES))
+        of_new_lines = match_messages(headers, lines.where("is_new"))
+        of_new_headers = match_messages(headers.where("is_new"), lines.where("NOT is_new"))
+        append_once(placed, of_new_lines.union(of_new_headers), arrivals.batch_id)
+
+    follow_feeds(spark, inbox, [HEADERS, LINES], out_dir, "placed_lines", store, max_disorder_hours)
+    return placed.read()

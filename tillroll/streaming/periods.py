@@ -8,10 +8,9 @@ lines of an order form a running total, and each header reads it as its hours op
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import day_text, interval
+from tillroll.functions.dates import interval
 from tillroll.functions.money import from_cents, wide
 from tillroll.operators.calendar import join_calendar
-from tillroll.operators.joins import thin_out
 from tillroll.operators.ordered import OrderedGroups, running_sum
 from tillroll.operators.sales import standard_measures, sums
 from tillroll.sources.schemas import ORDER_KEY
@@ -19,22 +18,23 @@ from tillroll.sources.stored import read_calendar
 from tillroll.sources.table import Table
 from tillroll.sources.workspace import materialize
 from tillroll.streaming import feeds
-from tillroll.streaming.sinks import append_once, drain, merge_once
+from tillroll.streaming.intake import MAX_DISORDER_HOURS, Arrivals, follow_feeds
+from tillroll.streaming.sinks import merge_once
 
 _PERIOD = ("location_id", "yearmonth", "the_period")
-_MEASURES = ("lines", "units", "cents")
+_MEASURES = ("lines", "units", "cents", "excess")
 _TOTALS = (
-    "location_id string, yearmonth int, the_period int, lines bigint, units bigint, cents bigint"
+    "location_id string, yearmonth int, the_period int, "
+    "lines bigint, units bigint, cents bigint, excess double"
 )
 
 
-def _both_feeds(spark: SparkSession, inbox: str) -> DataFrame:
-    """One stream of the headers with their place and the lines with their measures."""
-    headers, lines = feeds.read_orders(spark, inbox)
-    shared = ["message_id", "order_number", "sent_at"]
-    valued = lines.withColumns(standard_measures()).select(*shared, *_MEASURES)
-    placed = headers.select(*shared, "location_id", "date_id")
-    return placed.unionByName(valued, allowMissingColumns=True).fillna(0, _MEASURES)
+def _valued(messages: DataFrame) -> DataFrame:
+    """The headers with their place, and the lines with their measures, which are 0 for a header."""
+    is_line = F.col("feed") == feeds.LINES
+    measures = (F.when(is_line, m).otherwise(0).alias(n) for n, m in standard_measures().items())
+    kept = "message_id", "order_number", "sent_at", "location_id", "date_id", "is_new"
+    return messages.select(*kept, *measures)
 
 
 def _added_sales(messages: DataFrame, is_new: Column) -> DataFrame:
@@ -51,21 +51,20 @@ def _added_sales(messages: DataFrame, is_new: Column) -> DataFrame:
 
     def added(name: str) -> Column:
         reading = F.when(is_new, F.col(f"all_{name}")).otherwise(F.col(f"new_{name}"))
-        return F.sum(wide(F.col("sign") * reading)).cast("long").alias(name)
+        signed = F.col("sign") * reading
+        return (F.sum(signed) if name == "excess" else F.sum(wide(signed)).cast("long")).alias(name)
 
     days = readings.rows().where("sign != 0").groupBy("location_id", "date_id")
     return days.agg(*map(added, _MEASURES)).where("lines > 0")
 
 
-def _within_reach(stored: Table, batch: DataFrame) -> DataFrame:
-    """The stored messages that may pair with those of ``batch``, these included."""
-    gap = interval(feeds.MAX_SENDING_GAP)
-    edges = (F.collect_set(day_text(F.col("sent_at") + side * gap)) for side in (-1, 1))
-    (dates,) = batch.agg(F.array_union(*edges)).first()
-    return thin_out(stored.partitions(dates).rows, batch.select(*ORDER_KEY).distinct())
-
-
-def total_period_sales(spark: SparkSession, inbox: str, out_dir: str, data_dir: str) -> DataFrame:
+def total_period_sales(
+    spark: SparkSession,
+    inbox: str,
+    out_dir: str,
+    data_dir: str,
+    max_disorder_hours: float = MAX_DISORDER_HOURS,
+) -> DataFrame:
     """Add live sales to stored totals per location and period of the calendar in ``data_dir``."""
     calendar = read_calendar(spark, data_dir)
     messages = Table(spark, f"{out_dir}/period_messages", "sent_date")
@@ -74,12 +73,12 @@ def total_period_sales(spark: SparkSession, inbox: str, out_dir: str, data_dir:
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_PERIOD).agg(*sums(*_MEASURES))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        filing = {"sent_date": day_text(F.col("sent_at")), "batch": F.lit(batch_id).cast("long")}
-        append_once(messages, batch.withColumns(filing), batch_id)
-        added = _added_sales(_within_reach(messages, batch), F.col("batch") == batch_id)
+    def store(arrivals: Arrivals) -> None:
+        added = _added_sales(_valued(arrivals.with_partners(messages)), F.col("is_new"))
         dated = materialize(join_calendar(added, calendar).select(*_PERIOD, *_MEASURES))
-        merge_once(totals, dated, batch_id, add_up)
+        merge_once(totals, dated, arrivals.batch_id, add_up)
 
-    drain(_both_feeds(spark, inbox), out_dir, "period_sales", store)
-    return totals.read().select(*_PERIOD, "lines", "units", from_cents("cents").alias("amount"))
+    both = [feeds.HEADERS, feeds.LINES]
+    follow_feeds(spark, inbox, both, out_dir, "period_sales", store, max_disorder_hours)
+    amount = from_cents("cents") + F.col("excess")
+    return totals.read().select(*_PERIOD, "lines", "units", amount.alias("amount"))

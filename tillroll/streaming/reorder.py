@@ -2,20 +2,23 @@
 
 A stateful function per item would push every message of a best seller through one task. Here the
 state is a table with one row per item, and each batch is a running sum that is split into blocks.
+The table is partitioned by a hash of the item, and a batch rewrites only the buckets of its items.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.hashing import BUCKET, bucket_of
 from tillroll.operators.ordered import OrderedGroups, earlier_max, running_sum
 from tillroll.operators.sales import sums
 from tillroll.sources.table import Table
 from tillroll.sources.workspace import materialize
-from tillroll.streaming.feeds import by_receipt, once_each, read_inbox
-from tillroll.streaming.sinks import append_once, drain, is_new
+from tillroll.streaming.feeds import LINES
+from tillroll.streaming.intake import Arrivals, follow_feeds
+from tillroll.streaming.sinks import append_once, is_new
 
 _SIGNALS = "message_id bigint, item_id string, running_units bigint, packs bigint"
-_POSITIONS = "item_id string, units bigint, level bigint"
+_POSITIONS = f"item_id string, units bigint, level bigint, {BUCKET} int"
 
 
 def _signals(messages: DataFrame, positions: DataFrame, pack_size: int) -> DataFrame:
@@ -40,26 +43,31 @@ def _signals(messages: DataFrame, positions: DataFrame, pack_size: int) -> DataF
 def signal_reorders(
     spark: SparkSession, inbox: str, out_dir: str, pack_size: int = 50
 ) -> DataFrame:
-    """Append a signal whenever an item's net units first reach another multiple of a pack."""
+    """Append a signal whenever an item's net units first reach another multiple of a pack.
+
+    A message whose file lands after a later one has been processed counts from then on.
+    """
     signals = Table(spark, f"{out_dir}/reorder_signals").create(_SIGNALS)
-    positions = Table(spark, f"{out_dir}/item_positions").create(_POSITIONS)
+    positions = Table(spark, f"{out_dir}/item_positions", BUCKET).create(_POSITIONS)
+    bucket = bucket_of("item_id")
 
-    def store(messages: DataFrame, batch_id: int) -> None:
-        if not is_new(positions, batch_id):
+    def store(arrivals: Arrivals) -> None:
+        if not is_new(positions, arrivals.batch_id):
             return
-        raised = materialize(_signals(messages, positions.read(), pack_size))
-        append_once(signals, raised, batch_id)
+        sold = arrivals.messages.select("message_id", "received_at", "item_id", "quantity").dropna()
+        touched = positions.partitions(sold.agg(F.collect_set(bucket)).first()[0])
+        before = touched.rows.drop(BUCKET)
+        raised = materialize(_signals(sold, before, pack_size))
+        append_once(signals, raised, arrivals.batch_id)
         # Last, so that a repeated attempt starts from the same positions.
         moved = (
-            positions.read()
-            .union(messages.select("item_id", "quantity", F.lit(0)))
+            before.union(sold.select("item_id", "quantity", F.lit(0)))
             .union(raised.select("item_id", F.lit(0), "packs"))
-            .groupBy("item_id")
+            .groupBy("item_id", bucket)
             .agg(*sums("units", "level"))
         )
-        positions.replace(moved, micro_batch=batch_id)
+        positions.rewrite(touched, moved.hint("rebalance", BUCKET), micro_batch=arrivals.batch_id)
 
-    feed = read_inbox(spark, inbox, "line_feed").where("item_id IS NOT NULL")
-    sold = once_each(by_receipt(feed)).select("message_id", "received_at", "item_id", "quantity")
-    drain(sold, out_dir, "reorder_signals", store)
+    # The order of receipt matters here, so a backlog is sorted as one batch.
+    follow_feeds(spark, inbox, [LINES], out_dir, "reorder_signals", store, bounded=False)
     return signals.read()

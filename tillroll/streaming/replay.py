@@ -2,12 +2,13 @@
 
 An archive is cut into deliveries that land in the job's inbox one after the other, and the job
 resumes from its checkpoint for each. That keeps the order of the original stream, and bounds the
-size of each micro-batch and of the state that it leaves.
+size of each micro-batch and of the state that it leaves. The inbox is also the record of what has
+been delivered, so a later call delivers what the archive has gained since.
 """
 
 import math
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.ml.feature import Bucketizer
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import side_by_side
-from tillroll.operators.joins import HotKeys
+from tillroll.operators.joins import join_stored
 from tillroll.session import is_local
 from tillroll.sizing import shuffle_partitions
 from tillroll.sources.folder import Folder
@@ -26,12 +27,22 @@ StreamJob = Callable[[SparkSession, str, str], DataFrame]
 
 _ROWS_PER_TASK = 500_000
 _SAMPLED_ROWS_PER_DELIVERY = 1000
+# The column by which a row of each archive is recognised in the inbox.
+_IDENTITY = {
+    "header_feed": "message_id",
+    "line_feed": "message_id",
+    "header_changes": "change_id",
+    "line_csv": "file_name",
+}
 
 
-def _without_storms(rows: DataFrame) -> DataFrame:
-    """Collapse a message that was redelivered en masse: a stream sends all copies to one task."""
-    is_storm = "message_id" in rows.columns and HotKeys(rows, ["message_id"]).hashes
-    return materialize(rows.distinct()) if is_storm else rows
+def _undelivered(folder: Folder, table: str, rows: DataFrame) -> DataFrame:
+    """The rows of an archive that are not in the inbox."""
+    if not folder.names_in(f"inbox/{table}"):
+        return rows
+    reader = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", True)
+    landed = reader.parquet(f"{folder.uri}/inbox/{table}").select(_IDENTITY[table]).distinct()
+    return materialize(join_stored(rows, landed, landed.columns, "left_anti"))
 
 
 def _rows_per_delivery(spark: SparkSession) -> int:
@@ -65,7 +76,10 @@ def _with_delivery(rows: DataFrame, order: Column, cuts: Sequence[float]) -> Dat
 def _stage(
     folder: Folder, archives: Mapping[str, DataFrame], order: Column, deliveries: int | None
 ) -> None:
-    archives = {table: _without_storms(rows) for table, rows in archives.items()}
+    """Cut what has not been delivered into deliveries, in the next folder under ``undelivered``."""
+    archives = {table: _undelivered(folder, table, rows) for table, rows in archives.items()}
+    if all(rows.isEmpty() for rows in archives.values()):
+        return
     cuts = _cuts(list(archives.values()), order, deliveries)
     draft = f"_staging-{uuid.uuid4().hex}"
 
@@ -75,7 +89,21 @@ def _stage(
 
     spark = next(iter(archives.values())).sparkSession
     side_by_side(spark, *(partial(write, table) for table in archives))
-    folder.rename(draft, "undelivered")
+    folder.make("undelivered")
+    folder.rename(draft, f"undelivered/{len(folder.names_in('undelivered')):06d}")
+
+
+def _deliver(folder: Folder, tables: Sequence[str]) -> Iterator[None]:
+    """Move the staged deliveries into the inbox, pausing after each."""
+    for call in folder.names_in("undelivered")[-1:]:
+        staged = f"undelivered/{call}"
+        waiting = {name for table in tables for name in folder.names_in(f"{staged}/{table}")}
+        for delivery in sorted(waiting):
+            for table in tables:
+                if folder.has(f"{staged}/{table}/{delivery}"):
+                    folder.make(f"inbox/{table}")
+                    folder.rename(f"{staged}/{table}/{delivery}", f"inbox/{table}/{call}-{delivery}")
+            yield
 
 
 def replay(
@@ -88,19 +116,14 @@ def replay(
     """Run ``job`` over the named archives in ascending numeric ``order``, and return its result.
 
     Rows with the same ``order`` land together. Without ``deliveries``, their number follows from
-    the size of the archives and of the cluster. A stopped replay goes on where it was.
+    the size of the archives and of the cluster. A stopped replay goes on where it was, and then
+    delivers the messages, changes or files that have been added to the archives.
     """
     spark = next(iter(archives.values())).sparkSession
     folder = Folder(spark, out_dir)
     inbox = f"{folder.uri}/inbox"
-    if not folder.has("undelivered"):
-        _stage(folder, archives, order, deliveries)
-    waiting = {name for table in archives for name in folder.names_in(f"undelivered/{table}")}
-    result = None if waiting else job(spark, inbox, folder.uri)
-    for delivery in sorted(waiting):
-        for table in archives:
-            if folder.has(f"undelivered/{table}/{delivery}"):
-                folder.make(f"inbox/{table}")
-                folder.rename(f"undelivered/{table}/{delivery}", f"inbox/{table}/{delivery}")
-        result = job(spark, inbox, folder.uri)
-    return result
+    for _ in _deliver(folder, list(archives)):
+        job(spark, inbox, folder.uri)
+    _stage(folder, archives, order, deliveries)
+    results = [job(spark, inbox, folder.uri) for _ in _deliver(folder, list(archives))]
+    return results[-1] if results else job(spark, inbox, folder.uri)

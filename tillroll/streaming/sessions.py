@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_text, interval, time_slot
 from tillroll.sources.table import Table
-from tillroll.streaming.feeds import by_receipt, is_timely, once_each, read_inbox
-from tillroll.streaming.sinks import drain, is_new
+from tillroll.streaming.feeds import HEADERS, is_timely
+from tillroll.streaming.intake import Arrivals, follow_feeds
+from tillroll.streaming.sinks import is_new
 
 _SESSIONS = (
     "location_id string, first_sent_at timestamp_ntz, last_sent_at timestamp_ntz, "
@@ -57,16 +58,15 @@ def track_sessions(
     gap = timedelta(minutes=gap_minutes)
     table = Table(spark, f"{out_dir}/location_sessions", "end_date").create(_SESSIONS)
 
-    def store(messages: DataFrame, batch_id: int) -> None:
+    def store(arrivals: Arrivals) -> None:
+        messages = arrivals.messages.where(is_timely() & F.isnotnull("location_id"))
         (reach,) = messages.agg(day_text(F.min("sent_at") - interval(gap))).first()
-        if reach is None or not is_new(table, batch_id):
+        if reach is None or not is_new(table, arrivals.batch_id):
             return
         recent = table.partitions(date for date in table.partition_values if date >= reach)
         merged = _sessions(recent.rows.drop("end_date").unionByName(_spans(messages, gap)), gap)
         dated = merged.withColumn("end_date", day_text(F.col("last_sent_at")))
-        table.rewrite(recent, dated, micro_batch=batch_id)
+        table.rewrite(recent, dated, micro_batch=arrivals.batch_id)
 
-    feed = read_inbox(spark, inbox, "header_feed").where(is_timely() & F.isnotnull("location_id"))
-    messages = once_each(by_receipt(feed)).select("location_id", "sent_at")
-    drain(messages, out_dir, "location_sessions", store)
+    follow_feeds(spark, inbox, [HEADERS], out_dir, "location_sessions", store)
     return table.read().drop("end_date")

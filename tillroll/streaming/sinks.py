@@ -4,101 +4,42 @@ Every query here processes the files that have arrived and then stops. Its check
 its tables, so calling the job again with the same output folder resumes it.
 """
 
-import logging
-import threading
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillroll.session import is_local
 from tillroll.sources.schemas import no_rows
 from tillroll.sources.table import Table
-
-_CLOSING_BATCH = "spark.sql.streaming.noDataMicroBatches.enabled"
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STARTING = threading.Lock()
-
-_log = logging.getLogger(__name__)
-
-
-def _query_settings(spark: SparkSession) -> dict[str, bool | int]:
-    # Spark would close each run with an empty batch that acts on the last watermark. No output
-    # here waits for the watermark, and the next run drops old state anyway.
-    settings: dict[str, bool | int] = {_CLOSING_BATCH: False}
-    # Every partition writes state files, and the default number of them is meant for a cluster.
-    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
-        settings[_PARTITIONS] = spark.sparkContext.defaultParallelism
-    return settings
-
-
-def _start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Start a query. It copies the session's settings, so they can be restored at once."""
-    conf = stream.sparkSession.conf
-    with _STARTING, ExitStack() as restore:
-        for name, value in _query_settings(stream.sparkSession).items():
-            if (before := conf.get(name, None)) is None:
-                restore.callback(conf.unset, name)
-            else:
-                restore.callback(conf.set, name, before)
-            conf.set(name, value)
-        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-
-
-def _report_dropped_rows(query: StreamingQuery) -> None:
-    steps = (step for batch in query.recentProgress for step in batch.stateOperators)
-    if dropped := sum(step.numRowsDroppedByWatermark for step in steps):
-        _log.warning("%d rows behind the watermark were taken for redeliveries", dropped)
-
-
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all queries have finished; if one fails, stop the others."""
-    try:
-        for query in queries:
-            query.awaitTermination()
-            _report_dropped_rows(query)
-    finally:
-        for query in queries:
-            query.stop()
-
-
-def start_appending(
-    stream: DataFrame, out_dir: str, name: str, partition_by: Sequence[str] = ()
-) -> StreamingQuery:
-    """Append a stream to the Parquet folder ``<out_dir>/<name>`` with Spark's file sink."""
-    writer = stream.writeStream.format("parquet").option("path", f"{out_dir}/{name}")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return _start(stream, writer, f"{out_dir}/checkpoints/{name}")
+from tillroll.sources.workspace import scratch_space
 
 
 def drain(
-    stream: DataFrame,
-    out_dir: str,
-    name: str,
-    store: Callable[[DataFrame, int], None],
-    mode: str = "append",
+    stream: DataFrame, out_dir: str, name: str, store: Callable[[DataFrame, int], None]
 ) -> None:
     """Pass each micro-batch and its id to ``store``, which must tolerate a repeat of the last one.
 
-    The batch is computed once, so ``store`` may use it many times or not at all.
+    The batch is computed once, so ``store`` may use it many times or not at all. What ``store``
+    materialises is removed when it returns.
     """
-    # Stateful queries switch adaptive execution off in their own session. A union takes the
-    # session of its left side, which gives the joins in ``store`` their skew handling back.
+    # A union takes the session of its left side, so ``store`` plans with the caller's settings.
     nothing = no_rows(stream.sparkSession, stream.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             batch.write.format("noop").mode("append").save()
-            store(nothing.union(batch), batch_id)
+            with scratch_space():
+                store(nothing.union(batch), batch_id)
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    wait_for(_start(stream, writer, f"{out_dir}/checkpoints/{name}"))
+    writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
+    query = writer.option("checkpointLocation", f"{out_dir}/checkpoints/{name}").start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def is_new(table: Table, batch_id: int) -> bool:
@@ -117,8 +58,13 @@ def merge_once(
     rows: DataFrame,
     batch_id: int,
     merge: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Replace the partitions that ``rows`` fall in by ``merge`` of their old and new rows."""
+) -> list:
+    """Replace the partitions that ``rows`` fall in by ``merge`` of their old and new rows.
+
+    Returns the values of these partitions, also if an earlier attempt has merged them.
+    """
+    (values,) = rows.agg(F.collect_set(table.partition_by)).first()
     if is_new(table, batch_id):
-        touched = table.partitions(rows.agg(F.collect_set(table.partition_by)).first()[0])
+        touched = table.partitions(values)
         table.rewrite(touched, merge(touched.rows.unionByName(rows)), micro_batch=batch_id)
+    return values
