@@ -47,12 +47,7 @@ def test_weeks_start_on_monday_on_both_sides_of_1970(spark):
 def test_clock_times_ignore_daylight_saving(spark):
     times = [datetime(2025, 3, 9, 2, 30, 0, 1), datetime(2025, 11, 2, 1, 30), datetime(1960, 1, 1)]
     micros = [(time - datetime(1970, 1, 1)) // timedelta(microseconds=1) for time in times]
-
-    def there_and_back(time):
-        return dates.as_clock_time(dates.as_instant(time))
-
     assert evaluate(spark, dates.clock_micros, times, "timestamp_ntz") == micros
-    assert evaluate(spark, there_and_back, times, "timestamp_ntz") == times
 
 
 def test_cents_round_the_decimal_spelling_away_from_zero(spark):

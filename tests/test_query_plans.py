@@ -4,8 +4,19 @@ import re
 
 import pytest
 
-from tests.support import AS_IF_LARGE, calendar_rows, line, plan_of, settings, write_data
+from tests.support import (
+    AS_IF_LARGE,
+    assert_rows,
+    calendar_rows,
+    line,
+    plan_of,
+    settings,
+    write_data,
+)
+from tillroll.operators.quality import repeated_lines
+from tillroll.operators.sales import join_sales
 from tillroll.plans import audits, publishing, reports
+from tillroll.sources.stored import read_calendar, read_headers, read_lines, read_order_parts
 
 
 def scanned_columns(plan: str) -> list[set[str]]:
@@ -75,8 +86,29 @@ def test_a_slice_of_the_published_fact_reads_one_year_and_joins_nothing(spark, t
     assert "EqualTo(the_quarter,2)" in plan and "Join" not in plan
 
 
-def test_colocated_tables_are_never_shuffled_by_order(spark, tiny_dir, out_dir):
-    publishing.colocate_order_tables(spark, tiny_dir, out_dir, schema="by_order")
+def test_colocated_tables_keep_their_buckets_and_all_rows_despite_hot_orders(spark, tmp_path, out_dir):
+    numbers = [None] * 300 + ["hot"] * 600 + [f"o{number}" for number in range(900)]
+    headers = [(number, "north", "2024-1-1") for number in dict.fromkeys(numbers)]
+    lines = [line(number, 1, "tea", 1) for number in numbers]
+    data = write_data(
+        tmp_path / "data", order_headers=headers, order_lines=lines, calendar_days=calendar_rows(2024)
+    )
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": 2000}):
+        for _ in range(2):
+            publishing.colocate_order_tables(spark, data, out_dir, buckets=5)
+    # A new application starts with an empty catalog.
+    for table in spark.catalog.listTables():
+        spark.sql(f"DROP TABLE {table.name}")
+
+    bucketed, aside = read_order_parts(spark, out_dir)
+    assert_rows(aside.order_lines.groupBy("order_number").count(), [(None, 300), ("hot", 600)])
+    assert_rows(read_headers(spark, out_dir), headers)
+    assert_rows(read_lines(spark, out_dir), lines)
+    with settings(spark, AS_IF_LARGE):
+        assert "Exchange" not in plan_of(bucketed[0].join(bucketed[1], "order_number"))
+    sales = join_sales(*bucketed, read_calendar(spark, out_dir))
+    for result in (sales.totals("the_year"), sales.totals("item_id"), repeated_lines(bucketed[1])):
+        assert "hashpartitioning(order_number" not in plan_of(result)
     for job in (reports.sales_by_year, reports.item_totals, audits.duplicate_lines):
-        assert "hashpartitioning(order_number" in plan_of(job(spark, tiny_dir))
-        assert "hashpartitioning(order_number" not in plan_of(job(spark, "schema:by_order"))
+        assert "Bucketed: true" in plan_of(job(spark, out_dir))
+        assert_rows(job(spark, out_dir), job(spark, data).collect())

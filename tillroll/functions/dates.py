@@ -91,18 +91,13 @@ def quarter_index(day: Column) -> Column:
 
 
 def as_instant(clock_time: Column) -> Column:
-    """A zoneless time read as UTC, for watermarks and windows, which need instants.
+    """A zoneless time read as UTC, for the functions that need an instant.
 
     A plain cast would go through the session's zone and bend times around daylight saving.
     """
     return F.timestamp_seconds((clock_time - F.expr(_EPOCH)).cast("decimal(18,6)"))
 
 
-def as_clock_time(instant: Column) -> Column:
-    """The inverse of ``as_instant``."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
-
-
 def clock_micros(clock_time: Column) -> Column:
     """A zoneless time as microseconds since 1970."""
     return F.unix_micros(as_instant(clock_time))

@@ -10,6 +10,7 @@ as possible, or be skipped where a published fact exists.
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -219,6 +220,35 @@ class _FactSales(Sales):
         return _FactSales(self.joined.withColumns(columns))
 
 
+@dataclass(frozen=True)
+class _CombinedSales(Sales):
+    parts: Sequence[Sales]
+
+    def rows(self, *columns: str) -> DataFrame:
+        return reduce(DataFrame.union, (part.rows(*columns) for part in self.parts))
+
+    def weighted_rows(self, *columns: str) -> DataFrame:
+        return reduce(DataFrame.union, (part.weighted_rows(*columns) for part in self.parts))
+
+    def _totals(self, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
+        each = reduce(DataFrame.unionByName, (part._totals(keys, measures) for part in self.parts))
+        return each if "order_number" in keys else each.groupBy(*keys).agg(*sums(*measures))
+
+    def where_lines(self, condition: Column | str) -> Sales:
+        return _CombinedSales([part.where_lines(condition) for part in self.parts])
+
+    def where_orders(self, condition: Column | str) -> Sales:
+        return _CombinedSales([part.where_orders(condition) for part in self.parts])
+
+    def with_order_columns(self, **columns: Column) -> Sales:
+        return _CombinedSales([part.with_order_columns(**columns) for part in self.parts])
+
+
+def combined_sales(parts: Sequence[Sales]) -> Sales:
+    """The sales of several parts that share no order."""
+    return parts[0] if len(parts) == 1 else _CombinedSales(parts)
+
+
 def join_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Every line beside each of its headers, whatever their dates."""
     headers, lines = headers.where(_NUMBERED), lines.where(_NUMBERED)

@@ -1,16 +1,20 @@
 """The views of a data folder that many jobs start from."""
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.baskets import Baskets, basket_entries
 from tillroll.operators.calendar import dated_orders
 from tillroll.operators.restatement import CorrectedOrders, correct_orders
-from tillroll.operators.sales import Sales, fact_sales, join_sales
+from tillroll.operators.sales import Sales, combined_sales, fact_sales, join_sales
 from tillroll.sources.stored import (
     in_catalog,
     read_calendar,
     read_headers,
     read_lines,
+    read_order_parts,
     read_star,
     read_stored,
 )
@@ -21,7 +25,15 @@ def read_sales(spark: SparkSession, data_dir: str) -> Sales:
     """The sales of a folder of recorded tables, or of a published fact if ``data_dir`` is one."""
     if not in_catalog(data_dir) and (fact := Table(spark, data_dir)).exists:
         return fact_sales(fact.read())
-    return join_sales(*read_star(spark, data_dir))
+    calendar = read_calendar(spark, data_dir)
+    return combined_sales([join_sales(*part, calendar) for part in read_order_parts(spark, data_dir)])
+
+
+def per_order(
+    spark: SparkSession, data_dir: str, check: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a function of (headers, lines) that looks at each order by itself."""
+    return reduce(DataFrame.union, (check(*part) for part in read_order_parts(spark, data_dir)))
 
 
 def read_corrected_orders(spark: SparkSession, data_dir: str) -> CorrectedOrders:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.money import AMOUNT_TOLERANCE
 from tillroll.operators import activity, calendar, pricing, quality, resubmissions, returns, senders
-from tillroll.plans._inputs import read_dated_orders, read_sales
+from tillroll.plans._inputs import per_order, read_dated_orders, read_sales
 from tillroll.sources.delivered import LAYOUTS
 from tillroll.sources.stored import (
     read_calendar,
@@ -26,12 +26,12 @@ def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Headers without a number are always among them.
     """
-    return quality.orphans(read_headers(spark, data_dir), read_lines(spark, data_dir))
+    return per_order(spark, data_dir, quality.orphans)
 
 
 def lines_without_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that refer to no header, and are therefore in no report."""
-    return quality.orphans(read_lines(spark, data_dir), read_headers(spark, data_dir))
+    return per_order(spark, data_dir, lambda headers, lines: quality.orphans(lines, headers))
 
 
 def orders_off_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +55,12 @@ def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``n`` counts the lines whether or not they agree.
     """
-    return quality.repeated_lines(read_lines(spark, data_dir))
+    return per_order(spark, data_dir, lambda _, lines: quality.repeated_lines(lines))
 
 
 def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order numbers with several headers, each of which counts the lines again."""
-    return quality.repeated_orders(read_headers(spark, data_dir))
+    return per_order(spark, data_dir, lambda headers, _: quality.repeated_orders(headers))
 
 
 def amount_mismatch(

@@ -14,6 +14,11 @@ class Folder:
     def _path(self, name: str):
         return self._hadoop_path(f"{self.uri}/{name}")
 
+    @property
+    def absolute_uri(self) -> str:
+        """The URI with its scheme, which means the same in every process."""
+        return self._fs.makeQualified(self._hadoop_path(self.uri)).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
         return self._fs.exists(self._path(name))

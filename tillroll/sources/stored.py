@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources.colocated import ColocatedOrders, OrderTables
 from tillroll.sources.delivered import LAYOUTS, Layout, read_text_lines
 from tillroll.sources.folder import Folder
 from tillroll.sources.schemas import SCHEMAS
@@ -31,7 +32,7 @@ def read_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.<format>``, in the first of ``FORMATS`` that exists.
 
     Otherwise ``<data_dir>/<table>/`` may be a table that a load job wrote, or hold delivered
-    files as they came.
+    files as they came. The output folder of ``colocate_order_tables`` is a data folder too.
     """
     if in_catalog(data_dir):
         return spark.table(f"{data_dir.removeprefix(SCHEMA_PREFIX)}.{table}").to(SCHEMAS[table])
@@ -39,6 +40,8 @@ def read_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     for fmt in FORMATS:
         if folder.has(f"{table}.{fmt}"):
             return read_records(spark, f"{folder.uri}/{table}.{fmt}", table, fmt)
+    if (colocated := ColocatedOrders(spark, data_dir)).exists and not folder.has(table):
+        return colocated.read(table)
     if not folder.has(table):
         raise FileNotFoundError(f"{folder.uri} holds no table {table}")
     if any(layout.source == table for layout in LAYOUTS):
@@ -70,6 +73,13 @@ def read_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
     )
 
 
+def read_order_parts(spark: SparkSession, data_dir: str) -> list[OrderTables]:
+    """The headers and lines, in parts that share no order. Work on a colocated part is not shuffled."""
+    if not in_catalog(data_dir) and (colocated := ColocatedOrders(spark, data_dir)).exists:
+        return colocated.parts()
+    return [OrderTables(read_headers(spark, data_dir), read_lines(spark, data_dir))]
+
+
 def read_delivered(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """The delivered text lines of one kind, parsed and judged by ``Layout.parse``."""
     return layout.parse(read_stored(spark, data_dir, layout.source))
