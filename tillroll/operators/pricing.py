@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_text, month_index, yearmonth
-from tillroll.functions.money import from_cents, is_finite, product_is_less, wide
+from tillroll.functions.money import from_cents, is_finite, product_is_less, to_cents, wide
 from tillroll.operators.joins import join_stored
 from tillroll.operators.ordered import exact_percentiles, top_per_group
 from tillroll.operators.sales import Sales, sums
@@ -144,35 +144,42 @@ def price_elasticity(sales: Sales, min_months: int, min_spread_percent: int) ->
     return fitted.select("item_id", "sale_months", "elasticity")
 
 
-def promotion_uplift(sales: Sales, min_cut_percent: int) -> DataFrame:
+def promotion_uplift(sales: Sales, min_cut_percent: int, min_lines: int) -> DataFrame:
     """The months in which an item was on offer, compared with the mean of the months around them.
 
-    There is no list of offers, so a month counts as one if its mean price charged is at least
-    ``min_cut_percent`` below those of both the month before and the month after.
+    There is no list of offers. A month's shelf price is the unit price on most of its lines, or of
+    equally common ones the highest, and it must be on at least ``min_lines``. An offer is a shelf
+    price at least ``min_cut_percent`` below those of both the month before and the month after.
+    Discounts at the till lower only the amount, and so make no offer.
     """
     monthly = sales.sold().with_order_columns(month=F.trunc("day", "month"))
+    price_cents = to_cents(F.col("price"))
+    commonest = F.max(F.when(price_cents > 0, F.struct("lines", price_cents.alias("price"))))
     months = Window.partitionBy("item_id").orderBy(month_index(F.col("month")))
-    figures = F.max(F.struct("cents", "units"))
+    figures = F.max(F.struct("shelf.price", "cents", "units"))
 
     def undercuts(other: str) -> Column:
-        own, others = wide("cents") * wide(f"{other}.units"), wide(f"{other}.cents") * wide("units")
-        return own * 100 <= others * (100 - min_cut_percent)
+        return F.col("shelf.price") * 100 <= F.col(f"{other}.price") * (100 - min_cut_percent)
 
     offers = (
-        monthly.totals("item_id", "month")
-        .where("cents > 0")
+        monthly.totals("item_id", "month", "price")
+        .groupBy("item_id", "month")
+        .agg(commonest.alias("shelf"), *sums("units", "cents"))
+        .where(F.col("shelf.lines") >= min_lines)
         .withColumn("before", figures.over(months.rangeBetween(-1, -1)))
         .withColumn("after", figures.over(months.rangeBetween(1, 1)))
         .where(undercuts("before") & undercuts("after"))
     )
-    usual_units = (F.col("before.units") + F.col("after.units")) / 2
-    usual_cents = (F.col("before.cents") + F.col("after.cents")) / 2
+
+    def usual(figure: str) -> Column:
+        return (F.col(f"before.{figure}") + F.col(f"after.{figure}")) / 2
+
     return offers.select(
         "item_id",
         yearmonth(F.col("month")).alias("yearmonth"),
-        from_cents(F.col("cents") / F.col("units")).alias("offer_price"),
-        from_cents(usual_cents / usual_units).alias("usual_price"),
+        from_cents("shelf.price").alias("offer_price"),
+        from_cents(usual("price")).alias("usual_price"),
         "units",
-        (F.col("units") / usual_units - 1).alias("uplift"),
-        from_cents(F.col("cents") - usual_cents).alias("extra_amount"),
+        (F.col("units") / usual("units") - 1).alias("uplift"),
+        from_cents(F.col("cents") - usual("cents")).alias("extra_amount"),
     )

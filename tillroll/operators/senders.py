@@ -15,7 +15,7 @@ from tillroll.sources.workspace import materialize
 def spelling_variants(rows: DataFrame, column: str) -> DataFrame:
     """The codes in ``column`` that differ from a commoner one only as ``fold_code`` allows.
 
-    Of equally common spellings, the smallest counts as the usual one.
+    Of equally common spellings, the usual one is that which needs no folding, or else the smallest.
     """
     spellings = (
         rows.where(F.isnotnull(column))
@@ -23,7 +23,7 @@ def spelling_variants(rows: DataFrame, column: str) -> DataFrame:
         .agg(F.count("*").alias("uses"))
         .withColumn("folded", fold_code(F.col("spelling")))
     )
-    commonest = F.min(F.struct(F.negative("uses").alias("rank"), "spelling", "uses"))
+    commonest = F.min(F.struct(F.negative("uses"), F.expr("spelling != folded"), "spelling", "uses"))
     usual = spellings.groupBy("folded").agg(commonest.alias("usual"))
     return (
         lookup(spellings, usual, ["folded"])
@@ -38,14 +38,14 @@ def spelling_variants(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
-def file_overlaps(text_lines: DataFrame) -> DataFrame:
-    """Per two files, how many lines of one repeat a text that the other is the first to hold.
+def file_overlaps(records: DataFrame) -> DataFrame:
+    """Per two files, how many lines of one repeat a ``record`` that the other is the first to hold.
 
     Files count in the order of their names. Each line is charged to a single earlier file, so a
-    text that is in every file costs one row per file and not one per pair of files.
+    record that is in every file costs one row per file and not one per pair of files.
     """
-    text = ["source_table", "raw_text"]
-    held = materialize(text_lines.groupBy(*text, "file_name").agg(F.count("*").alias("lines")))
+    text = ["source_table", "record"]
+    held = materialize(records.groupBy(*text, "file_name").agg(F.count("*").alias("lines")))
     shared = materialize(held.groupBy(*text).count().where("count > 1").drop("count"))
     copies = join_stored(held, shared, text, "left_semi")
     firsts = copies.groupBy(*text).agg(F.min("file_name").alias("first_file_name"))

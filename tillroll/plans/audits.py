@@ -147,8 +147,11 @@ def misspelt_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered files that repeat records of another file, which a load would count twice."""
-    usable = (layout.accepted_text(read_delivered(spark, data_dir, layout)) for layout in LAYOUTS)
+    """The delivered files that repeat records of another file, which a load would count twice.
+
+    Records are compared as they load, so padding and the spelling of dates and numbers hide none.
+    """
+    usable = (kind.accepted_by_file(read_delivered(spark, data_dir, kind)) for kind in LAYOUTS)
     return senders.file_overlaps(reduce(DataFrame.union, usable))
 
 

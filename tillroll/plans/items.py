@@ -136,12 +136,15 @@ def item_price_elasticity(
     return pricing.price_elasticity(read_sales(spark, data_dir), min_months, min_spread_percent)
 
 
-def promotion_uplift(spark: SparkSession, data_dir: str, min_cut_percent: int = 15) -> DataFrame:
+def promotion_uplift(
+    spark: SparkSession, data_dir: str, min_cut_percent: int = 15, min_lines: int = 3
+) -> DataFrame:
     """Whether each one-month price cut paid off, in units and in revenue.
 
-    Offers are inferred from the prices charged, and compared with the months on either side.
+    Offers are inferred from each month's commonest unit price, which must be on ``min_lines``
+    lines, and compared with the months on either side.
     """
-    return pricing.promotion_uplift(read_sales(spark, data_dir), min_cut_percent)
+    return pricing.promotion_uplift(read_sales(spark, data_dir), min_cut_percent, min_lines)
 
 
 def suspected_stockouts(

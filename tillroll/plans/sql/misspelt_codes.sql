@@ -13,5 +13,7 @@ SELECT code_column, spelling, uses,
        first_value(spelling) OVER alike AS usual_spelling,
        first_value(uses) OVER alike AS usual_uses
 FROM narrowed
-WINDOW alike AS (PARTITION BY code_column, upper(narrow) ORDER BY uses DESC, spelling)
+WINDOW alike AS (
+    PARTITION BY code_column, upper(narrow) ORDER BY uses DESC, spelling <> upper(narrow), spelling
+)
 QUALIFY spelling <> usual_spelling

@@ -62,10 +62,13 @@ class Layout:
         """The records of the usable lines."""
         return parsed.where(F.col("verdict") == ACCEPTED).select(*self.record.names)
 
-    def accepted_text(self, parsed: DataFrame) -> DataFrame:
-        """The usable lines as they were delivered, with their place."""
+    def accepted_by_file(self, parsed: DataFrame) -> DataFrame:
+        """Each usable line's file and ``record``, a text that is equal if the loaded rows are."""
+        # Adding 0 turns a negative zero into the ordinary one.
+        fields = (F.col(f.name) + 0 if f.dataType == DoubleType() else f.name for f in self.record)
+        record = F.to_json(F.struct(*fields)).alias("record")
         usable = parsed.where(F.col("verdict") == ACCEPTED)
-        return usable.select(F.lit(self.source).alias("source_table"), *TEXT_LINE.names)
+        return usable.select(F.lit(self.source).alias("source_table"), "file_name", record)
 
     def rejected(self, parsed: DataFrame) -> DataFrame:
         """The unusable lines with their place, their whole text and the reason."""
