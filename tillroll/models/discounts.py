@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import side_by_side
 from tillroll.functions.dates import day_literal, day_text
 from tillroll.functions.money import is_finite
+from tillroll.operators.joins import join_stored
 from tillroll.operators.sales import Sales
 from tillroll.sources.schemas import LINE
 from tillroll.sources.workspace import materialize
@@ -82,11 +83,11 @@ def _fit(history: DataFrame, overall: float) -> Column:
 
 def score_discounts(sales: Sales, cutoff: date, tolerance: float) -> DataFrame:
     """Fit a logistic regression to the lines before ``cutoff`` and score all later ones."""
-    lines = materialize(_banded_lines(sales, cutoff, tolerance))
+    lines = stored = materialize(_banded_lines(sales, cutoff, tolerance))
     history = lines.where("identity IS NULL")
     rates = side_by_side(lines.sparkSession, *(partial(_rates, history, key) for key in _RATED))
     for key, rate in zip(_RATED, rates):
-        lines = lines.join(rate, key, "left")
+        lines = join_stored(lines, rate, [key], "left", sampled=stored)
     hits, seen = history.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     overall = (hits + 1) / (seen + 2)
     score = _fit(lines.where("identity IS NULL"), overall) if 0 < hits < seen else F.lit(overall)

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tillroll.arguments import check_between
 from tillroll.functions.dates import day_text
 from tillroll.functions.money import wide
+from tillroll.sources.workspace import materialize
 
 _LOT_BITS = 14
+_LARGEST_STRATA = 50_000
 
 
 def daily_orders(orders: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def audit_sample(orders: DataFrame, percent: int, seed: int) -> DataFrame:
     lot = F.least(F.shiftrightunsigned(ticket, 64 - _LOT_BITS), F.lit(last_lot))
     tickets = orders.withColumns({"year": F.year("day"), "ticket": ticket, "lot": lot})
     whole = Window.partitionBy(*stratum)
-    winning_lots = (
+    winning_lots = materialize(
         tickets.groupBy(*stratum, "lot")
         .count()
         .withColumn("stratum_orders", F.sum("count").over(whole))
@@ -84,9 +86,20 @@ def audit_sample(orders: DataFrame, percent: int, seed: int) -> DataFrame:
         .withColumn("places", F.expr(f"(stratum_orders * {percent:d} + 99) DIV 100 - earlier"))
         .where("places > 0")
     )
+    # The last lot has nearly all tickets of its stratum. Where that is large the lot loses, and a
+    # broadcast list of the largest such strata drops it before the shuffle.
+    lost = (
+        winning_lots.groupBy(*stratum, "stratum_orders")
+        .agg(F.max("lot").alias("lot"))
+        .where(F.col("lot") < last_lot)
+        .orderBy(F.desc("stratum_orders"))
+        .limit(_LARGEST_STRATA)
+        .select(*stratum, F.lit(last_lot).alias("lot"))
+    )
     in_lot = Window.partitionBy(*stratum, "lot").orderBy("ticket", "order_number", "day")
     return (
-        tickets.join(winning_lots, [*stratum, "lot"])
+        tickets.join(F.broadcast(lost), lost.columns, "left_anti")
+        .join(winning_lots, [*stratum, "lot"])
         .withColumn("place", F.row_number().over(in_lot))
         .where("place <= places")
         .select(

@@ -183,12 +183,20 @@ def salted_join(
 
 
 def join_stored(
-    rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    sampled: DataFrame | None = None,
 ) -> DataFrame:
-    """Join stored ``rows`` with at most one row ``per_key``: broadcast if small, or else salted."""
+    """Join stored ``rows`` with at most one row ``per_key``: broadcast if small, or else salted.
+
+    If the rows have been joined before, ``sampled`` names the stored ones that have the same keys.
+    """
     if fits_broadcast(per_key):
         return _left_columns_first(rows.join(F.broadcast(per_key), list(on), how), rows)
-    return salted_join(rows, as_build_side(per_key, per_key), on, how, HotKeys(rows, on))
+    hot = HotKeys(rows if sampled is None else sampled, on)
+    return salted_join(rows, as_build_side(per_key, per_key), on, how, hot)
 
 
 def thin_out(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -4,6 +4,10 @@ Nearly all shops share some item, so the exact answer is a dense matrix product.
 the item would write a row per item and pair of shops. Instead, assortments are packed into
 bitmaps and shops into tiles; the task that holds two tiles counts their overlaps a thousand items
 at a time, and passes on only each shop's best few.
+
+The tiles hold shops of similar size. Neighbouring tiles are compared first, which gives every shop
+a floor for its last place. Two shops are at most as similar as the ratio of their sizes, so tiles
+further apart are compared only if that ratio reaches the floor of one of their shops.
 """
 
 import math
@@ -12,9 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.operators.ordered import top_per_group
+from tillroll.operators.ordered import OrderedGroups, running_sum, top_per_group
 from tillroll.operators.sales import Sales
-from tillroll.operators.tiles import tile_pairs
 from tillroll.sizing import shuffle_partitions
 from tillroll.sources.workspace import materialize
 
@@ -41,21 +44,12 @@ def _bitmaps(assortments: DataFrame, item_count: int) -> DataFrame:
     return assortments.join(slots, "item_id").groupBy("location_id", *_PAGE).agg(*words)
 
 
-def peer_locations(sales: Sales, count: int, tile_size: int = 64) -> DataFrame:
-    """The ``count`` other locations with the highest Jaccard similarity of items sold."""
-    key = ["location_id", "item_id"]
-    assortments = materialize(sales.sold().at_known_locations().totals(*key).select(*key))
-    location_count, item_count = assortments.agg(*map(F.approx_count_distinct, key)).first()
-    sizes = assortments.groupBy("location_id").agg(F.count("*").alias("size"))
-    tiles = (
-        lookup(_bitmaps(assortments, item_count), sizes, ["location_id"])
-        .withColumn("tile_count", F.lit(location_count // tile_size + 1))
-        .groupBy(*_PAGE, "tile_count", F.pmod(F.hash("location_id"), "tile_count").alias("tile"))
-        .agg(F.collect_list(F.struct("location_id", "size", *_WORDS)).alias("members"))
-    )
+def _compare(tiles: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The overlaps of all shops in the ``pairs`` of tiles, from the side of each shop."""
     overlap = " + ".join(f"bit_count(a.{word} & b.{word})" for word in _WORDS)
     overlaps = (
-        tile_pairs(tiles, _PAGE)
+        pairs.join(tiles.toDF(*_PAGE, "tile_a", "members_a"), "tile_a")
+        .join(tiles.toDF(*_PAGE, "tile_b", "members_b"), [*_PAGE, "tile_b"])
         .repartition(shuffle_partitions(tiles.sparkSession), "tile_a", "tile_b")
         .withColumn("a", F.explode("members_a"))
         .withColumn("b", F.explode("members_b"))
@@ -64,10 +58,51 @@ def peer_locations(sales: Sales, count: int, tile_size: int = 64) -> DataFrame:
         .agg(F.expr(f"sum({overlap}) AS shared_items"), F.expr("max(a.size + b.size) AS sizes"))
         .where("shared_items > 0")
     )
-    peers = overlaps.selectExpr(
+    return overlaps.selectExpr(
         "stack(2, one, two, two, one) AS (location_id, peer_id)",
         "shared_items",
         "shared_items / (sizes - shared_items) AS similarity",
     )
-    top = top_per_group(peers, ["location_id"], [F.desc("similarity"), "peer_id"], count)
-    return top.select("location_id", "place", "peer_id", "shared_items", "similarity")
+
+
+def _promising_pairs(shops: DataFrame, last_places: DataFrame, last_tile: int) -> DataFrame:
+    """The tiles that are not neighbours, and may yet hold a better peer for one of their shops."""
+    bounds = materialize(
+        shops.join(last_places, "location_id", "left")
+        .groupBy("tile")
+        .agg(F.min("size"), F.max("size"), F.min(F.zeroifnull("similarity")))
+    )
+    return (
+        bounds.toDF("tile_a", "smallest_a", "largest_a", "floor_a")
+        .where(F.col("tile_a") + 2 <= last_tile)
+        .withColumn("tile_b", F.explode(F.sequence(F.col("tile_a") + 2, F.lit(last_tile))))
+        .join(bounds.toDF("tile_b", "smallest_b", "largest_b", "floor_b"), "tile_b")
+        .where("largest_a / smallest_b >= least(floor_a, floor_b)")
+        .select("tile_a", "tile_b")
+    )
+
+
+def peer_locations(sales: Sales, count: int, tile_size: int = 64) -> DataFrame:
+    """The ``count`` other locations with the highest Jaccard similarity of items sold."""
+    key = ["location_id", "item_id"]
+    assortments = materialize(sales.sold().at_known_locations().totals(*key).select(*key))
+    sizes = materialize(assortments.groupBy("location_id").agg(F.count("*").alias("size")))
+    ranked = OrderedGroups.of(sizes, [], ["size", "location_id"]).scan(rank=running_sum(F.lit(1)))
+    tile = f"(rank - 1) DIV {tile_size:d} AS tile"
+    shops = materialize(ranked.rows().selectExpr("location_id", "size", tile))
+    (item_count,) = assortments.agg(F.approx_count_distinct("item_id")).first()
+    tiles = materialize(
+        lookup(_bitmaps(assortments, item_count), shops, ["location_id"])
+        .groupBy(*_PAGE, "tile")
+        .agg(F.collect_list(F.struct("location_id", "size", *_WORDS)).alias("members"))
+    )
+
+    def best(peers: DataFrame) -> DataFrame:
+        top = top_per_group(peers, ["location_id"], [F.desc("similarity"), "peer_id"], count)
+        return top.select("location_id", "place", "peer_id", "shared_items", "similarity")
+
+    neighbours = shops.selectExpr("tile AS tile_a", "explode(array(tile, tile + 1)) AS tile_b")
+    nearby = materialize(best(_compare(tiles, neighbours.distinct())))
+    last_places = nearby.where(F.col("place") == count)
+    further = _promising_pairs(shops, last_places, (shops.count() - 1) // tile_size)
+    return best(nearby.drop("place").unionByName(_compare(tiles, further)))
