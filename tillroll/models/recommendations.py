@@ -6,7 +6,6 @@ location's best candidates are just the first ranks that it has not sold. No lis
 and items is ever built, and no candidate is passed over.
 """
 
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -22,7 +21,6 @@ from tillroll.sources.workspace import materialize
 _HALF_LIFE_MONTHS = 6
 # Weights are whole numbers, so that equal scores tie whatever the order of the rows.
 _FULL_WEIGHT = 2**16
-_MAX_SEGMENTS = 12
 _CHAIN_WEIGHT = 0.3
 
 
@@ -42,18 +40,17 @@ def _interest(sales: Sales, cutoff: date) -> DataFrame:
     )
 
 
-def _taste_segments(past: DataFrame) -> DataFrame:
+def _taste_segments(past: DataFrame, segments: int) -> DataFrame:
     mixes = past.select("location_id", F.xxhash64("item_id").alias("key"), "weight")
     taste = unit_length(random_projection("key", "sqrt(weight)")).alias("taste")
     tastes = materialize(mixes.groupBy("location_id").agg(taste))
-    segments = min(_MAX_SEGMENTS, math.isqrt(tastes.count() // 2))
     return with_segments(tastes, "taste", segments, max_iterations=20).drop("taste")
 
 
 def _rankings(past: DataFrame) -> DataFrame:
     """The ``score`` and ``rank`` of every item in every segment."""
     sizes = dict(past.groupBy("segment").agg(F.sum("weight")).collect())
-    segments = F.lit([sizes.get(segment) for segment in range(_MAX_SEGMENTS)]).cast("array<double>")
+    segments = F.lit([sizes[segment] for segment in sorted(sizes)]).cast("array<double>")
     local = past.groupBy("item_id", "segment").agg(F.sum("weight").alias("local"))
     local_share = F.zeroifnull("local") / F.col("size")
     chain_share = F.col("chain") / sum(sizes.values())
@@ -61,7 +58,6 @@ def _rankings(past: DataFrame) -> DataFrame:
         past.groupBy("item_id")
         .agg(F.sum("weight").alias("chain"))
         .select("*", F.posexplode(segments).alias("segment", "size"))
-        .where("size IS NOT NULL")
         .join(local, ["item_id", "segment"], "left")
         .withColumn("score", (1 - _CHAIN_WEIGHT) * local_share + _CHAIN_WEIGHT * chain_share)
         .select("segment", "item_id", "score")
@@ -70,11 +66,14 @@ def _rankings(past: DataFrame) -> DataFrame:
     return ranked.scan(rank=running_sum(F.lit(1))).rows()
 
 
-def recommend_items(sales: Sales, cutoff: date, count: int) -> DataFrame:
-    """Each location's ``count`` best items that others sold before ``cutoff`` and it did not."""
+def recommend_items(sales: Sales, cutoff: date, count: int, tastes: int) -> DataFrame:
+    """Each location's ``count`` best items that others sold before ``cutoff`` and it did not.
+
+    The locations form ``tastes`` segments, or as many as there are different sales mixes.
+    """
     interest = materialize(_interest(sales, cutoff))
     past = interest.where("weight IS NOT NULL")
-    segments = materialize(_taste_segments(past))
+    segments = materialize(_taste_segments(past, tastes))
     past = past.join(segments, "location_id")
     rankings = materialize(_rankings(past))
 
