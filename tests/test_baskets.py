@@ -69,13 +69,15 @@ def test_item_sets_of_every_size_with_oversized_baskets(spark, baskets):
     assert_rows(found, expected)
 
 
-def test_components_follow_long_chains(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 40, 1000])
+def test_components_follow_long_chains(spark, edges_per_task):
     chain = random.Random(8).sample(range(100, 400), 300)
     edges = [*zip(chain, chain[1:]), *((7, leaf) for leaf in range(1, 7))]
     nodes = frame(spark, [(node,) for node in [*range(9), *chain]], "node int")
     expected = [(0, 0, 1), (8, 8, 1), *((node, 1, 7) for node in range(1, 8))]
     expected += [(node, 100, 300) for node in chain]
-    assert_rows(connected_components(nodes, frame(spark, edges, "a int, b int")), expected)
+    found = connected_components(nodes, frame(spark, edges, "a int, b int"), edges_per_task)
+    assert_rows(found, expected)
 
 
 def test_page_rank_with_a_hub_that_is_split_into_shards(spark):

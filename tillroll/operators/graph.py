@@ -1,5 +1,9 @@
 """Iterative algorithms on undirected graphs, given as one row per edge."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +11,7 @@ from tillroll.operators.joins import join_stored, lookup
 from tillroll.sources.workspace import materialize
 
 _ITERATIONS_PER_SAVE = 5
+EDGES_PER_TASK = 250_000
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -18,16 +23,36 @@ def _relabel(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_parent", column)).select(*rows.columns)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each of the one-column ``nodes`` with the smallest node and the size of its component.
+def _merge_remainder(edges: DataFrame) -> DataFrame:
+    """(node, parent) with one parent per component, for edges that one task can hold."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = [column for batch in batches for column in batch.columns]
+        numbered = pa.concat_arrays(ends[::2] + ends[1::2]).dictionary_encode()
+        a, b = numbered.indices.to_numpy().reshape(2, -1)
+        roots = np.arange(len(numbered.dictionary))
+        while (roots[a] != roots[b]).any():
+            np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+        yield pa.record_batch({"a": numbered.dictionary, "b": numbered.dictionary.take(roots)})
+
+    return edges.coalesce(1).mapInArrow(merge, edges.schema).toDF("node", "parent")
+
+
+def component_labels(
+    nodes: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
+    """Each of the one-column ``nodes`` with a ``parent``: some node that stands for its component.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins whichever of its
     neighbours, or itself, has the smallest hash, and the merged nodes form the next graph. That
-    shrinks it by a constant factor in each step, even along long chains.
+    shrinks it by a constant factor in each step, even along long chains. The last
+    ``edges_per_task`` edges are merged in one step.
     """
     edges = materialize(edges.toDF("a", "b"))
     steps: list[DataFrame] = []
-    while not edges.isEmpty():
+    while (remaining := edges.count()) > edges_per_task:
         seed = F.lit(len(steps))
         own, other = F.xxhash64(seed, "node"), F.xxhash64(seed, "neighbour")
         choice = F.when(other < own, F.col("neighbour")).otherwise(F.col("node"))
@@ -36,13 +61,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         merged = _relabel(_relabel(edges, "a", parents), "b", parents).where("a != b")
         edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         steps.append(parents)
+    if remaining:
+        steps.append(materialize(_merge_remainder(edges)))
 
     # Follow the steps from the last to the first, so that most joins are small.
     steps.insert(0, nodes.toDF("node").withColumn("parent", F.col("node")))
     roots = steps.pop()
     while steps:
         roots = _relabel(steps.pop(), "parent", roots)
-    roots = materialize(roots)
+    return roots
+
+
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
+    """Each of the one-column ``nodes`` with the smallest node and the size of its component."""
+    roots = materialize(component_labels(nodes, edges, edges_per_task))
     components = roots.groupBy("parent").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
