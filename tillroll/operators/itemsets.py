@@ -68,7 +68,7 @@ def _grow(baskets: Baskets, min_baskets: int) -> list[DataFrame]:
     """(prefix, item_a, item_b, baskets) of the frequent sets of two items, of three, and so on."""
     no_prefix = F.array().cast("array<bigint>")
     levels = [materialize(baskets.pair_counts(min_baskets).withColumn("prefix", no_prefix))]
-    whole = baskets.packed.withColumns({"prefix": no_prefix, "copies": F.lit(1)})
+    whole = baskets.packed.select("items").withColumns({"prefix": no_prefix, "copies": F.lit(1)})
     projected = _project(whole, levels[0])
     if baskets.oversized is not None:
         projected = projected.unionByName(_project_oversized(baskets.oversized, levels[0]))

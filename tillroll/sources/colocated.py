@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import side_by_side
 from tillroll.operators.joins import HotKeys
 from tillroll.sources.folder import Folder
-from tillroll.sources.schemas import SCHEMAS
+from tillroll.sources.schemas import SCHEMAS, field_list
 from tillroll.sources.table import Table
 
 _ORDER_TABLES = ("order_headers", "order_lines")
@@ -34,9 +34,9 @@ def _catalog_name(folder: str, table: str) -> str:
 def _attach(spark: SparkSession, folder: str, table: str, buckets: int) -> DataFrame:
     name = _catalog_name(folder, table)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER({{name}}) ({SCHEMAS[table].toDDL()}) USING parquet "
-        f"CLUSTERED BY (order_number) SORTED BY (order_number) INTO {buckets:d} BUCKETS "
-        "LOCATION {path}",
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER({{name}}) ({field_list(SCHEMAS[table])}) "
+        "USING parquet CLUSTERED BY (order_number) SORTED BY (order_number) "
+        f"INTO {buckets:d} BUCKETS LOCATION {{path}}",
         name=name,
         path=f"{folder}/{table}",
     )

@@ -69,6 +69,11 @@ SCHEMAS = {
 }
 
 
+def field_list(schema: StructType) -> str:
+    """A schema as in a table definition. Unlike ``toDDL``, this needs no session."""
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimiser knows to be empty."""
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)

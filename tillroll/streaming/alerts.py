@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_text, interval, time_slot
-from tillroll.sources.schemas import HEADER
+from tillroll.sources.schemas import HEADER, field_list
 from tillroll.sources.table import Table
 from tillroll.sources.workspace import materialize
 from tillroll.streaming import feeds
 from tillroll.streaming.intake import MAX_DISORDER_HOURS, Arrivals, follow_feeds
 from tillroll.streaming.sinks import append_once, is_new
 
-_ALERTS = f"message_id bigint, sent_at timestamp_ntz, {HEADER.toDDL()}"
+_ALERTS = f"message_id bigint, sent_at timestamp_ntz, {field_list(HEADER)}"
 # No timely line of a header is received later than this after the header was sent.
 _PATIENCE = feeds.MAX_SENDING_GAP + feeds.MAX_CLOCK_GAP
 

@@ -11,7 +11,7 @@ from tillroll.operators.corrections import current_headers, unchanged
 from tillroll.operators.joins import join_stored
 from tillroll.operators.maintenance import merge_header_changes, merge_header_history
 from tillroll.sources.delivered import ACCEPTED, LINE_FILES, SKIPPED, number_lines
-from tillroll.sources.schemas import HEADER, LINE, SCHEMAS, no_rows
+from tillroll.sources.schemas import HEADER, LINE, SCHEMAS, field_list, no_rows
 from tillroll.sources.table import Table
 from tillroll.sources.workspace import materialize
 from tillroll.streaming.feeds import LINES, is_timely, read_inbox, read_text_inbox
@@ -68,7 +68,7 @@ def ingest_line_files(
 
 def land_line_feed(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame:
     """Append each line message once: timely ones to the landed table, others to a side table."""
-    fields = SCHEMAS[LINES].toDDL()
+    fields = field_list(SCHEMAS[LINES])
     landed = Table(spark, f"{out_dir}/landed_lines", "received_date")
     landed.create(f"{fields}, received_date string")
     diverted = Table(spark, f"{out_dir}/untimely_lines").create(fields)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import interval, time_slot
 from tillroll.operators.joins import HotKeys, salted_join
-from tillroll.sources.schemas import HEADER, LINE
+from tillroll.sources.schemas import HEADER, LINE, field_list
 from tillroll.sources.table import Table
 from tillroll.streaming.feeds import HEADERS, LINES, MAX_SENDING_GAP
 from tillroll.streaming.intake import MAX_DISORDER_HOURS, Arrivals, follow_feeds
@@ -18,7 +18,7 @@ from tillroll.streaming.sinks import append_once
 _SLOT = 8 * MAX_SENDING_GAP
 _KEY = ("order_number", "slot")
 _PLACED = (
-    f"line_message_id bigint, header_message_id bigint, {LINE.toDDL()}, "
+    f"line_message_id bigint, header_message_id bigint, {field_list(LINE)}, "
     "location_id string, date_id string"
 )
 
