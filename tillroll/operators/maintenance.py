@@ -1,4 +1,4 @@
-"""Applying corrections to stored tables.
+"""Applying corrections to stored tables, and archiving their old years.
 
 Each function rewrites only the files or years that the corrections reach, in one commit, and may
 be repeated after a stop.
@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import BUCKET, bucket_of
-from tillroll.functions.money import wide
+from tillroll.functions.money import total_amount, wide
 from tillroll.operators import corrections
 from tillroll.operators.joins import join_stored
 from tillroll.operators.restatement import CorrectedOrders
+from tillroll.operators.sales import fact_sales, sums
 from tillroll.sources.schemas import LINE_KEY, ORDER_KEY
 from tillroll.sources.table import Portion, Table
 from tillroll.sources.workspace import materialize
 
+_ARCHIVE_KEY = ("the_year", "location_id", "item_id")
+
 
 def _holding(table: Table, keys: DataFrame) -> Portion:
     """The files in which some row matches a row of ``keys``; only key columns are scanned."""
@@ -77,3 +80,38 @@ def refresh_fact(fact: Table, corrected: CorrectedOrders) -> None:
         stale = fact.partitions(years)
         kept = join_stored(stale.rows, corrected.numbers, ORDER_KEY, "left_anti")
         fact.rewrite(stale, kept.unionByName(fresh.where(F.col("the_year").isin(years))))
+
+
+def _control_totals(subtotals: DataFrame) -> list:
+    exact = subtotals.groupBy("the_year").agg(*sums("lines", "units", "cents"))
+    return sorted(exact.collect())
+
+
+def archive_years(fact: Table, archive: Table, first_open_year: int) -> None:
+    """Fold the earlier years of the fact into totals per location and item, and drop their detail.
+
+    The detail goes only after the written totals have been checked against it. A year that a stop
+    has left in both tables is folded again, in place of its totals.
+    """
+    archive.create(fact_sales(fact.read()).subtotals(*_ARCHIVE_KEY).schema)
+    years = [year for year in fact.partition_values if int(year) < first_open_year]
+    if not years:
+        return
+    closed = fact.partitions(years)
+    detail = fact_sales(closed.rows)
+    archive.rewrite(archive.partitions(years), detail.subtotals(*_ARCHIVE_KEY))
+    written = _control_totals(archive.partitions(years).rows)
+    if written != _control_totals(detail.subtotals("the_year")):
+        raise ValueError(f"the totals in {archive.path} differ from the detail, which is kept")
+    fact.rewrite(closed, closed.rows.limit(0))
+
+
+def holdings(fact: Table, archive: Table) -> DataFrame:
+    """Per year and location: the table that holds it, its rows there, and the sales they stand for."""
+    detail = fact_sales(fact.read()).subtotals("the_year", "location_id")
+    both = detail.selectExpr("*", "'fact' AS held_in", "lines AS stored_rows").unionByName(
+        archive.read().selectExpr("* EXCEPT (item_id)", "'archive' AS held_in", "1 AS stored_rows")
+    )
+    return both.groupBy("the_year", "location_id", "held_in").agg(
+        *sums("stored_rows", "lines", "units"), total_amount().alias("amount")
+    )

@@ -136,15 +136,20 @@ class OrderedGroups:
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    copies: Column | int = 1,
 ) -> DataFrame:
     """Per group, the number ``n`` of values and the named percentiles.
 
     Percentile p is the value at position n * p / 100, rounded up, in ascending order. Equal
-    values are counted before the shuffle, and no task holds a whole group.
+    values are counted before the shuffle, and no task holds a whole group. Each row stands for
+    ``copies`` values.
     """
     check_between(1, 100, **percents)
-    histogram = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("copies")))
+    histogram = materialize(rows.groupBy(*keys, value).agg(F.sum(F.lit(copies)).alias("copies")))
     groups = OrderedGroups.of_stored(histogram, keys, [value])
     group = F.struct(*keys).alias("_group")
     sizes = groups.rows().groupBy(group).agg(F.sum("copies").alias("n"))

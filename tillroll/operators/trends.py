@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.arguments import check_between
-from tillroll.functions.dates import day_text, iso_year
+from tillroll.functions.dates import day_text, iso_year, yearmonth
 from tillroll.functions.money import from_cents
 from tillroll.operators.revenue import sales_by, totals
 from tillroll.operators.sales import Sales, sums
@@ -78,3 +78,41 @@ def weekly_year_over_year(sales: Sales) -> DataFrame:
         .withColumn("prior_amount", F.max("amount").over(same_week.rangeBetween(-1, -1)))
         .drop("lines", "units")
     )
+
+
+def seasonal_adjustment(sales: Sales) -> DataFrame:
+    """Each location's monthly revenue, split into trend and season by ratio to a moving average.
+
+    The trend is the mean of the 13 months around, with both ends at half weight. A month of the
+    year has the factor by which it lies above a positive trend on average, scaled so that the twelve
+    average 1. Unless all twelve are known and positive, a location has no factors.
+    """
+    monthly = sales.at_known_locations().with_order_columns(month=F.trunc("day", "month"))
+    location = Window.partitionBy("location_id")
+    in_order = location.orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(in_order), -1), "month")
+    unbroken = (
+        monthly.totals("location_id", "month")
+        .withColumn("months", F.sequence("month", until, F.expr("INTERVAL 1 MONTH")))
+        .select("location_id", "cents", F.posexplode("months").alias("pause", "month"))
+        .withColumn("cents", F.when(F.col("pause") == 0, F.col("cents")).otherwise(0))
+    )
+    ends = F.lag("cents", 6).over(in_order) + F.lead("cents", 6).over(in_order)
+    trend = (2 * F.sum("cents").over(in_order.rowsBetween(-5, 5)) + ends) / 24
+    ratio = F.when(F.col("trend") > 0, F.try_divide("cents", "trend"))
+    # The first twelve months name every season once.
+    usable = F.when((F.col("number") <= 12) & (F.col("season") > 0), F.col("season"))
+    factor = F.when(F.count(usable).over(location) == 12, F.col("season") / F.avg(usable).over(location))
+    return (
+        unbroken.withColumns({"trend": trend, "number": F.row_number().over(in_order)})
+        .withColumn("season", F.avg(ratio).over(Window.partitionBy("location_id", F.month("month"))))
+        .withColumn("seasonal_factor", factor)
+        .select(
+            "location_id",
+            yearmonth(F.col("month")).alias("yearmonth"),
+            from_cents("cents").alias("amount"),
+            from_cents("trend").alias("trend"),
+            "seasonal_factor",
+            (from_cents("cents") / F.col("seasonal_factor")).alias("adjusted_amount"),
+        )
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.money import AMOUNT_TOLERANCE
 from tillroll.operators import activity, calendar, pricing, quality, resubmissions, returns, senders
+from tillroll.operators.profiling import profile
 from tillroll.plans._inputs import per_order, read_dated_orders, read_sales
 from tillroll.sources.delivered import LAYOUTS
 from tillroll.sources.stored import (
@@ -93,6 +94,15 @@ def data_quality_scorecard(
     return Table(spark, f"{output_folder(spark, out_dir)}/scorecard").replace(scorecard).read()
 
 
+def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each column of the three recorded tables holds, to spot skew and junk.
+
+    A high ``top_count`` marks a hot key, and an extreme length a text in the wrong field.
+    """
+    tables = ("order_headers", "order_lines", "calendar_days")
+    return profile({table: read_stored(spark, data_dir, table) for table in tables})
+
+
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why reported revenue differs from the sum of all lines: what is lost and what is repeated.
 

@@ -234,3 +234,11 @@ def weekly_sales_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame
     ``prior_amount`` is null where the earlier week had no sales or does not exist.
     """
     return trends.weekly_year_over_year(read_sales(spark, data_dir))
+
+
+def seasonally_adjusted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's monthly revenue with its usual season taken out, to compare any two months.
+
+    Months without sales count as 0. It takes two years of trade to learn a location's seasons.
+    """
+    return trends.seasonal_adjustment(read_sales(spark, data_dir))

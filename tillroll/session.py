@@ -1,6 +1,8 @@
 """The Spark session that the command line uses."""
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -45,3 +47,11 @@ def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers that were not given the library look where this process found it."""
+    environment = spark.sparkContext.environment
+    known = [entry for entry in environment.get("PYTHONPATH", "").split(os.pathsep) if entry]
+    home = str(Path(__file__).parents[1])
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, home]))

@@ -1,8 +1,16 @@
 """Small file operations on any storage that the session can reach (HDFS, S3A, local)."""
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """The storage and the path of a folder's ``absolute_uri``, for Python code in a task."""
+    if uri.startswith("file:"):
+        return LocalFileSystem(), uri.removeprefix("file:")
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 class Folder:
     """A folder, named by any URI that Spark accepts. All names are relative to it."""
 

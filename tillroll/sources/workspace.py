@@ -43,17 +43,22 @@ def scratch_space() -> Iterator[None]:
         yield
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, which ends with the application or the ``scratch_space``."""
+    shared = Folder(spark, shared_folder(spark))
+    name = f"scratch-{uuid.uuid4().hex}"
+    shared.make_temporary(name)
+    if cleanup := _scratch.get():
+        cleanup.callback(shared.remove, name)
+    return f"{shared.uri}/{name}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder that ends with the application.
 
     This cuts the lineage and survives lost executors. It also shows the planner the real size
     of the rows, so it broadcasts them only when they are small.
     """
-    spark = rows.sparkSession
-    shared = Folder(spark, shared_folder(spark))
-    name = f"scratch-{uuid.uuid4().hex}"
-    shared.make_temporary(name)
-    if cleanup := _scratch.get():
-        cleanup.callback(shared.remove, name)
-    rows.write.mode("append").parquet(f"{shared.uri}/{name}")
-    return spark.read.schema(rows.schema).parquet(f"{shared.uri}/{name}")
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
