@@ -74,11 +74,12 @@ class HotKeys:
     """The values of ``key`` whose rows overfill a task, and are over half of its fair share.
 
     They are estimated from a sample of bounded size, which is kept for later jobs on the same
-    table. Rows that fit one task are not sampled.
+    table. Rows that fit one task are not sampled, nor are those stored ``bucketed`` by the key.
     """
 
     rows: DataFrame
     key: Sequence[str] = ORDER_KEY
+    bucketed: bool = False
 
     @cached_property
     def _tasks(self) -> float:
@@ -87,7 +88,7 @@ class HotKeys:
 
     @cached_property
     def _sample(self) -> _Sample:
-        if self._tasks <= 1:
+        if self.bucketed or self._tasks <= 1:
             return _Sample(0, [])
         size = int(min(max(_SAMPLED_ROWS_PER_TASK * self._tasks / 2, _MIN_SAMPLE), _MAX_SAMPLE))
         table = self.rows.semanticHash(), estimated_rows(self.rows), tuple(self.key), size
@@ -120,7 +121,7 @@ class HotKeys:
 
         If a key is hot the rows stay put, and each grouping combines them before it shuffles.
         """
-        return rows if self.hashes else rows.repartition(*self.key)
+        return rows if self.bucketed or self.hashes else rows.repartition(*self.key)
 
 
 def as_build_side(rows: DataFrame, sized_like: DataFrame) -> DataFrame:

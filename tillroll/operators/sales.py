@@ -257,11 +257,18 @@ def join_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def join_sales(
-    headers: DataFrame, lines: DataFrame, calendar: DataFrame, drop_repeats: bool = False
+    headers: DataFrame,
+    lines: DataFrame,
+    calendar: DataFrame,
+    drop_repeats: bool = False,
+    bucketed: bool = False,
 ) -> Sales:
-    """The sales of the three recorded tables. With ``drop_repeats``, equal records count once."""
+    """The sales of the three recorded tables. With ``drop_repeats``, equal records count once.
+
+    ``bucketed`` says that headers and lines are stored by order number, and should stay as they lie.
+    """
     headers, lines = headers.where(_NUMBERED), lines.where(_NUMBERED)
-    hot_headers, hot_lines = HotKeys(headers), HotKeys(lines)
+    hot_headers, hot_lines = (HotKeys(rows, bucketed=bucketed) for rows in (headers, lines))
     if drop_repeats:
         headers = hot_headers.gather(headers).distinct()
         lines = hot_lines.gather(lines).distinct()

@@ -25,15 +25,16 @@ def read_sales(spark: SparkSession, data_dir: str) -> Sales:
     """The sales of a folder of recorded tables, or of a published fact if ``data_dir`` is one."""
     if not in_catalog(data_dir) and (fact := Table(spark, data_dir)).exists:
         return fact_sales(fact.read())
-    calendar = read_calendar(spark, data_dir)
-    return combined_sales([join_sales(*part, calendar) for part in read_order_parts(spark, data_dir)])
+    calendar, parts = read_calendar(spark, data_dir), read_order_parts(spark, data_dir)
+    return combined_sales([join_sales(*pair, calendar, bucketed=how) for *pair, how in parts])
 
 
 def per_order(
     spark: SparkSession, data_dir: str, check: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
     """Apply a function of (headers, lines) that looks at each order by itself."""
-    return reduce(DataFrame.union, (check(*part) for part in read_order_parts(spark, data_dir)))
+    parts = read_order_parts(spark, data_dir)
+    return reduce(DataFrame.union, (check(part.order_headers, part.order_lines) for part in parts))
 
 
 def read_corrected_orders(spark: SparkSession, data_dir: str) -> CorrectedOrders:

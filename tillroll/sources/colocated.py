@@ -24,6 +24,7 @@ class OrderTables(NamedTuple):
 
     order_headers: DataFrame
     order_lines: DataFrame
+    bucketed: bool = False
 
 
 def _catalog_name(folder: str, table: str) -> str:
@@ -81,10 +82,9 @@ class ColocatedOrders:
     def parts(self) -> list[OrderTables]:
         """The bucketed tables and the side tables."""
         (folder,), buckets = self._versions.paths, self._versions.progress["buckets"]
-        return [
-            OrderTables(*(_attach(self._spark, folder, table, buckets) for table in _ORDER_TABLES)),
-            OrderTables(*(self._plain(f"side_{table}", table) for table in _ORDER_TABLES)),
-        ]
+        attached = (_attach(self._spark, folder, table, buckets) for table in _ORDER_TABLES)
+        aside = (self._plain(f"side_{table}", table) for table in _ORDER_TABLES)
+        return [OrderTables(*attached, bucketed=True), OrderTables(*aside)]
 
     def read(self, table: str) -> DataFrame:
         """All rows of the headers, the lines or the calendar."""
