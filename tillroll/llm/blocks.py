@@ -1,9 +1,8 @@
 """Running vectorised Python over a table, in blocks of text whose size bounds a task's memory."""
 
-import os
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from pathlib import Path
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +14,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.llm.arrays import offsets_of, run_offsets
+from tillroll.session import share_library
 
 BLOCK_BYTES = 2 * 2**20
 _MEMO_BYTES = 48 * 2**20
 
 # Takes the columns of a block as Arrow arrays, and returns columns as Arrow or numpy arrays.
 BlockFunction = Callable[..., Sequence]
+PartitionFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]]
 
 
 def text_of(column: str = "text") -> Column:
@@ -29,14 +30,8 @@ def text_of(column: str = "text") -> Column:
 
 
 def for_workers(spark: SparkSession, function: Callable) -> Broadcast:
-    """Send a function, with the fixed-size model that it holds, once to each Python worker.
-
-    Workers that were not given the library look for it where this process found it.
-    """
-    environment = spark.sparkContext.environment
-    known = [entry for entry in environment.get("PYTHONPATH", "").split(os.pathsep) if entry]
-    home = str(Path(__file__).parents[2])
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, home]))
+    """Send a function, with the fixed-size model that it holds, once to each Python worker."""
+    share_library(spark)
     return spark.sparkContext.broadcast(function)
 
 
@@ -94,16 +89,23 @@ def annotate(
     return rows.withColumn(name, result).withColumns(added).drop(name)
 
 
-def map_blocks(rows: DataFrame, compute: BlockFunction, fields: str) -> DataFrame:
-    """The rows, however many, that ``compute`` makes of each block. The text must come first."""
-    shared, schema = for_workers(rows.sparkSession, compute), arrow_schema(fields)
+def map_partitions(rows: DataFrame, work: PartitionFunction, fields: str) -> DataFrame:
+    """The rows that ``work`` makes of the batches of each partition."""
+    shared, schema = for_workers(rows.sparkSession, work), arrow_schema(fields)
 
-    def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in in_blocks(batch.columns):
-                yield to_batch(shared.value(*block), schema)
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (to_batch(columns, schema) for columns in shared.value(batches))
 
-    return rows.mapInArrow(per_block, fields)
+    return rows.mapInArrow(per_partition, fields)
+
+
+def _each_block(compute: BlockFunction, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+    return (compute(*block) for batch in batches for block in in_blocks(batch.columns))
+
+
+def map_blocks(rows: DataFrame, compute: BlockFunction, fields: str) -> DataFrame:
+    """The rows, however many, that ``compute`` makes of each block. The text must come first."""
+    return map_partitions(rows, partial(_each_block, compute), fields)
 
 
 class Memo:

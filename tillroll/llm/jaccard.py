@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillroll.arguments import check_between
 from tillroll.llm import arrays
-from tillroll.llm.blocks import annotate, arrow_schema, for_workers, to_batch, unused_name
+from tillroll.llm.blocks import annotate, map_partitions, unused_name
 from tillroll.llm.rows import drop_rows, keep_rows, row_key
 from tillroll.llm.words import Words
 from tillroll.operators.graph import connected_components
@@ -221,17 +221,11 @@ def _links(similarity: Similarity, left: pa.StructArray, right: pa.StructArray |
     ]
 
 
-def _multiply(pairs: DataFrame, similarity: Similarity) -> DataFrame:
-    links = for_workers(pairs.sparkSession, partial(_links, similarity))
-    schema = arrow_schema(_LINK_FIELDS)
-
-    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [row for a, b in zip(*batch.columns) for row in links.value(a.values, b.values)]
-            if found:
-                yield to_batch(list(zip(*found)), schema)
-
-    return pairs.mapInArrow(products, _LINK_FIELDS)
+def _multiply(similarity: Similarity, pairs: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for batch in pairs:
+        products = (_links(similarity, a.values, b.values) for a, b in zip(*batch.columns))
+        if found := [row for product in products for row in product]:
+            yield list(zip(*found))
 
 
 def _classes(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
@@ -244,7 +238,8 @@ def _classes(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataFr
         F.count("*").alias("copies"), F.min("row_key").alias("example")
     )
     blocks = materialize(_row_blocks(materialize(_matrix_rows(docs, sets, similarity)), block_rows))
-    links = materialize(_multiply(_block_pairs(blocks, similarity), similarity))
+    pairs = _block_pairs(blocks, similarity)
+    links = materialize(map_partitions(pairs, partial(_multiply, similarity), _LINK_FIELDS))
     linked = links.groupBy("set_id").agg(F.sum("links").alias("links"))
     edges = links.where("set_id != anchor").select("set_id", "anchor").distinct()
     components = connected_components(linked.select("set_id"), edges)

@@ -19,16 +19,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import from_lists, offsets_of
-from tillroll.llm.blocks import arrow_schema, for_workers, in_blocks, text_of, to_batch
+from tillroll.llm.blocks import in_blocks, map_partitions, text_of
 from tillroll.llm.bpe import ids_column, ids_field
 from tillroll.llm.simple8b import PackedIds
 from tillroll.sizing import shuffle_partitions
-from tillroll.sources.folder import Folder
+from tillroll.sources.folder import Folder, open_in_task
 
 Encoder = Callable[[pa.Array], pa.ListArray]
 
@@ -39,10 +38,6 @@ _FRAME_TEXT_BYTES = 4 * 2**20
 _FILE_FIELDS = "part int, file string, first_doc_id long, n_docs long, n_tokens long"
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _frame(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> bytes:
     index = np.zeros(len(lengths), _INDEX_ENTRY)
     index["doc_id"] = doc_ids.fill_null(0).to_numpy()
@@ -68,7 +63,7 @@ def _write_file(folder: str, encode: Encoder, end_id: int, batches: Iterator) ->
         return
     first_doc_id, part = first[1][0].as_py(), first[2][0].as_py()
     name = f"tokens-{part:06d}-{uuid.uuid4().hex}.s8b"
-    storage, path = _open_folder(folder)
+    storage, path = open_in_task(folder)
     n_docs = n_tokens = 0
     with storage.open_output_stream(f"{path}/{name}") as stream:
         for texts, doc_ids, _ in chain([first], blocks):
@@ -80,7 +75,7 @@ def _write_file(folder: str, encode: Encoder, end_id: int, batches: Iterator) ->
 
 
 def _read_files(folder: str, packed: bool, batches: Iterator) -> Iterator[list]:
-    storage, path = _open_folder(folder)
+    storage, path = open_in_task(folder)
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         start = entry["start"]
         with storage.open_input_stream(f"{path}/{entry['file']}") as stream:
@@ -94,21 +89,12 @@ def _read_files(folder: str, packed: bool, batches: Iterator) -> Iterator[list]:
             raise ValueError(f"the token file {entry['file']} is incomplete")
 
 
-def _per_partition(rows: DataFrame, work: Callable, fields: str) -> DataFrame:
-    shared, schema = for_workers(rows.sparkSession, work), arrow_schema(fields)
-
-    def token_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (to_batch(columns, schema) for columns in shared.value(batches))
-
-    return rows.mapInArrow(token_files, fields)
-
-
 def write_tokens(docs: DataFrame, folder: str, encode: Encoder, end_id: int) -> None:
     """Write each document's tokens and then ``end_id``, one file per shuffle partition.
 
-    ``folder`` is an absolute path or URI that the executors share, on storage that pyarrow can
-    write to. It must not hold a finished corpus. A null or empty text is just the end id. Null ids
-    come first, and rows with one id follow each other in an order that their texts decide.
+    The executors must share ``folder``, on storage that pyarrow can write to, and it must not hold
+    a finished corpus. A null or empty text is just the end id. Null ids come first, and rows with
+    one id follow each other in an order that their texts decide.
     """
     spark = docs.sparkSession
     target = Folder(spark, folder)
@@ -123,9 +109,9 @@ def write_tokens(docs: DataFrame, folder: str, encode: Encoder, end_id: int) ->
         .sortWithinPartitions("doc_id", "tie")
         .select("text", "doc_id", F.spark_partition_id().alias("part"))
     )
-    write = partial(_write_file, f"{target.uri}/data", encode, end_id)
+    write = partial(_write_file, f"{target.absolute_uri}/data", encode, end_id)
     start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
-    manifest = _per_partition(ordered, write, _FILE_FIELDS).withColumn("start", start)
+    manifest = map_partitions(ordered, write, _FILE_FIELDS).withColumn("start", start)
     manifest.write.mode("append").parquet(f"{target.uri}/manifest")
 
 
@@ -134,8 +120,8 @@ def read_tokens(spark: SparkSession, folder: str, packed: bool = False) -> DataF
 
     ``start`` counts the tokens of all earlier documents. For ``packed`` see ``bpe.ids_field``.
     """
-    uri = Folder(spark, folder).uri
+    uri = Folder(spark, folder).absolute_uri
     manifest = spark.read.schema(f"{_FILE_FIELDS}, start long").parquet(f"{uri}/manifest")
     files = manifest.repartition(max(manifest.count(), 1))
     fields = f"doc_id long, start long, n_tokens long, {ids_field(packed)}"
-    return _per_partition(files, partial(_read_files, f"{uri}/data", packed), fields)
+    return map_partitions(files, partial(_read_files, f"{uri}/data", packed), fields)
