@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.session import is_local
 from tillroll.sources.folder import Folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scratch: ContextVar[ExitStack | None] = ContextVar("scratch", default=None)
 
 
@@ -53,12 +55,30 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared.uri}/{name}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder that ends with the application.
 
     This cuts the lineage and survives lost executors. It also shows the planner the real size
-    of the rows, so it broadcasts them only when they are small.
+    of the rows, so it broadcasts them only when they are small. ``folder`` may name a
+    ``scratch_folder`` that was made earlier.
     """
-    folder = scratch_folder(rows.sparkSession)
+    folder = folder or scratch_folder(rows.sparkSession)
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_alone(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise the result of bulky ``steps``, and free the disk that they took.
+
+    Each step's shuffle files go when it ends, not whenever Spark next collects its garbage.
+    """
+    folder, before = scratch_folder(spark), spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        with scratch_space():
+            return materialize(steps(), folder)
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
