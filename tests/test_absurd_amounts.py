@@ -8,7 +8,7 @@ from tests.support import assert_rows, calendar_rows, check_side_by_side, line,
 from tillroll import catalog
 from tillroll.plans import audits, loading, reports
 
-HEADERS = [("small", "north", "2023-1-2"), ("huge", "north", "2024-1-2"), ("back", "west", "2024-1-3")]
+HEADERS = [("small", "x", "2023-1-2"), ("huge", "x", "2024-1-2"), ("back", "y", "2024-1-3")]
 LINES = [line("small", 1, "tea", 2.5), line("huge", 1, "tea", 0.01)]
 MONEY_JOBS = [
     "sales_by_year",
@@ -27,8 +27,8 @@ MONEY_JOBS = [
 
 
 def with_lines(folder, *more: tuple) -> str:
-    days = calendar_rows(2023, 2024)
-    return write_data(folder, order_headers=HEADERS, order_lines=[*LINES, *more], calendar_days=days)
+    lines, days = [*LINES, *more], calendar_rows(2023, 2024)
+    return write_data(folder, order_headers=HEADERS, order_lines=lines, calendar_days=days)
 
 
 class TestMoneyJobs:
@@ -74,10 +74,13 @@ def test_the_annual_report_takes_any_number_that_a_file_can_hold(spark, tmp_path
     data = write_data(
         tmp_path,
         header_csv=delivered("small,north,2023-1-1", "huge,north,2024-1-1"),
-        line_csv=delivered("small,1,tea,1,2.5,2.5", "nobody,1,tea,1,1,1e18", "huge,1,jam,1,1,1e300"),
+        line_csv=delivered("small,1,tea,1,2.5,2.5", "none,1,tea,1,1,1e18", "huge,1,jam,1,1,1e300"),
         calendar_csv=delivered(*(",".join(map(str, day)) for day in calendar_rows(2023, 2024))),
     )
     assert_rows(
         loading.annual_report_from_files(spark, data),
-        [(2023, 1, 1, 2.5, "small", 2.5, "tea", 2.5), (2024, 1, 1, 1e300, "huge", 1e300, "jam", 1e300)],
+        [
+            (2023, 1, 1, 2.5, "small", 2.5, "tea", 2.5),
+            (2024, 1, 1, 1e300, "huge", 1e300, "jam", 1e300),
+        ],
     )

@@ -53,13 +53,15 @@ def test_peers_are_exact_although_tiles_of_unlike_sizes_are_skipped(spark, monke
     ranges = {f"s{n:02d}": set(draw.sample(range(size + 3), size)) for n, size in enumerate(sizes)}
     expected = []
     for shop, own in ranges.items():
-        others = ((peer, items) for peer, items in ranges.items() if peer != shop and own & items)
-        ranked = sorted((-len(own & its) / len(own | its), peer, len(own & its)) for peer, its in others)
-        expected += [(shop, n, peer, shared, -x) for n, (x, peer, shared) in enumerate(ranked[:3], 1)]
+        others = ((peer, its) for peer, its in ranges.items() if peer != shop and own & its)
+        ranked = sorted((-len(own & its) / len(own | its), peer) for peer, its in others)
+        for place, (negated, peer) in enumerate(ranked[:3], 1):
+            expected.append((shop, place, peer, len(own & ranges[peer]), -negated))
 
     compare, compared = peers._compare, []
     monkeypatch.setattr(peers, "_compare", lambda *both: compared.append(both[1]) or compare(*both))
     rows = [(shop, str(item), 1, 1.0, None) for shop, own in ranges.items() for item in own]
     fields = "location_id string, item_id string, quantity int, amount double, date_id string"
-    assert_rows(peers.peer_locations(fact_sales(frame(spark, rows, fields)), 3, tile_size=2), expected)
+    sales = fact_sales(frame(spark, rows, fields))
+    assert_rows(peers.peer_locations(sales, 3, tile_size=2), expected)
     assert 0 < compared[1].count() < 19 * 18 / 2 / 2

@@ -84,12 +84,12 @@ def test_a_slice_of_the_published_fact_reads_one_year_and_joins_nothing(spark, t
     assert "EqualTo(the_quarter,2)" in plan and "Join" not in plan
 
 
-def test_colocated_tables_keep_their_buckets_and_all_rows_despite_hot_orders(spark, tmp_path, out_dir):
+def test_hot_orders_cost_colocated_tables_neither_buckets_nor_rows(spark, tmp_path, out_dir):
     numbers = [None] * 300 + ["hot"] * 600 + [f"o{number}" for number in range(900)]
     headers = [(number, "north", "2024-1-1") for number in dict.fromkeys(numbers)]
     lines = [line(number, 1, "tea", 1) for number in numbers]
     data = write_data(
-        tmp_path / "data", order_headers=headers, order_lines=lines, calendar_days=calendar_rows(2024)
+        tmp_path, order_headers=headers, order_lines=lines, calendar_days=calendar_rows(2024)
     )
     with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": 2000}):
         for _ in range(2):
@@ -107,6 +107,7 @@ def test_colocated_tables_keep_their_buckets_and_all_rows_despite_hot_orders(spa
         assert "Exchange" not in plan_of(joined)
     for job in (reports.sales_by_year, reports.item_totals, audits.duplicate_lines):
         # The side tables take the same shuffles as plain ones, so the buckets add none.
-        shuffles = (plan_of(job(spark, each)).count("hashpartitioning(order") for each in (data, out_dir))
-        assert len(set(shuffles)) == 1 and "Bucketed: true" in plan_of(job(spark, out_dir))
+        plain, colocated = (plan_of(job(spark, folder)) for folder in (data, out_dir))
+        assert colocated.count("hashpartitioning(order") == plain.count("hashpartitioning(order")
+        assert "Bucketed: true" in colocated
         assert_rows(job(spark, out_dir), job(spark, data).collect())

@@ -171,7 +171,8 @@ def test_a_pairing_job_sets_stragglers_aside_and_forgets_what_nothing_can_reach(
     for _ in range(2):
         joined = live.run(job, line_feed=arrivals)
     assert_rows(joined.select("line_message_id", "header_message_id"), [(1, 1), (2, 2), (4, 2)])
-    assert_rows(live.table("placed_lines_stragglers").select("feed", "message_id"), [("line_feed", 3)])
+    stragglers = live.table("placed_lines_stragglers")
+    assert_rows(stragglers.select("feed", "message_id"), [("line_feed", 3)])
     assert_rows(live.table("pairable_messages").select("sent_date").distinct(), [("2025-03-17",)])
 
 

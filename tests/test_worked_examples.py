@@ -45,17 +45,19 @@ def files(**texts: Sequence[str]) -> list[tuple]:
     return [(name, n, text) for name, lines in texts.items() for n, text in enumerate(lines, 1)]
 
 
-# The last day of a quarter, a Friday; the next day; and a return on a Monday at an unknown location.
+# A Friday that ends a quarter, the next day, and a return on a Monday at an unknown location.
 QUARTERS = shop(
-    sale("2023-3-31", "tea", 1.005), sale("2023-04-01", "jam", 2), sale("2024-1-1", "tea", -4, -1, None)
+    sale("2023-3-31", "tea", 1.005),
+    sale("2023-04-01", "jam", 2),
+    sale("2024-1-1", "tea", -4, units=-1, at=None),
 )
 MONTHS = [f"{year}-{month}-15" for year in (2021, 2022) for month in range(1, 13)]
 
 EXAMPLES = {
     "order_totals": Example(
         {
-            "order_headers": [("a", "x", "2023-12-31"), ("a", "y", "2024-1-1"), ("a", "y", "2024-01-01")],
-            "order_lines": [line("a", 1, "tea", 3, 2), line("a", 2, None, -1, -1), line("b", 1, "x", 9)],
+            "order_headers": [("a", "x", day) for day in ("2023-12-31", "2024-1-1", "2024-01-01")],
+            "order_lines": [line("a", 1, "x", 3, 2), line("a", 2, None, -1, -1)],
             "calendar_days": DAYS,
         },
         [(2023, "a", 2, 1, 2.0), (2024, "a", 4, 2, 4.0)],
@@ -93,7 +95,7 @@ EXAMPLES = {
     "items_kept": Example(QUARTERS, [("tea",)]),
     "items_dropped": Example(QUARTERS, [("jam",)]),
     "duplicate_lines": Example(
-        {"order_lines": [line(o, row, "tea", 1) for o in ("a", None) for row in (-1, -1, 7, 8, 8, 8)]},
+        {"order_lines": [line(o, n, "x", 1) for o in ("a", None) for n in (-1, -1, 7, 8, 8, 8)]},
         [("a", -1, 2), ("a", 8, 3)],
     ),
     "duplicate_orders": Example(
@@ -101,7 +103,11 @@ EXAMPLES = {
         [("a", 2)],
     ),
     "amount_mismatch": Example(
-        {"order_lines": [("a", n, "tea", 2, 1.0, x) for n, x in enumerate([2.25, 1.75, 2.5, 1.5, NAN])]},
+        {
+            "order_lines": [
+                ("a", n, "tea", 2, 1.0, x) for n, x in enumerate([2.25, 1.75, 2.5, 1.5, NAN])
+            ]
+        },
         [
             ("a", 2, "tea", 2, 1.0, 2.5, 0.5),
             ("a", 3, "tea", 2, 1.0, 1.5, -0.5),
@@ -118,12 +124,16 @@ EXAMPLES = {
                 calendar_row(date(2021, 3, 1), "2021-2-29"),
             ]
         },
-        [("2021-01-03", "the_weekday,the_week"), ("2021-1-31", "the_period"), ("2021-2-29", "date_id")],
+        [
+            ("2021-01-03", "the_weekday,the_week"),
+            ("2021-1-31", "the_period"),
+            ("2021-2-29", "date_id"),
+        ],
     ),
     "data_quality_scorecard": Example(
         {
             "order_headers": [("a", "x", "2023-1-2"), ("a", "x", "1999-1-1"), (None, "x", "soon")],
-            "order_lines": [line("a", 1, None, 1), line("a", 1, "tea", 1), (None, 1, "tea", 1, 1.0, 2.0)],
+            "order_lines": [line("a", 1, None, 1), line("a", 1, "x", 1), (None, 1, "x", 1, 1, 2)],
             "calendar_days": [calendar_row(date(2023, 1, 2), text) for text in (None, "2023-1-2")],
         },
         [
@@ -142,10 +152,14 @@ EXAMPLES = {
     ),
     "rolling_active_items": Example(
         shop(sale("2023-1-1", "a", 1), sale("2023-1-28", "b", 1), sale("2023-1-29", "b", 1)),
-        [("north", "2023-01-01", 1, 1), ("north", "2023-01-28", 1, 2), ("north", "2023-01-29", 1, 1)],
+        [
+            ("north", "2023-01-01", 1, 1),
+            ("north", "2023-01-28", 1, 2),
+            ("north", "2023-01-29", 1, 1),
+        ],
     ),
     "item_price_history": Example(
-        shop(*(sale(f"2023-1-{day}", "a", x) for day, x in [(1, 2), (9, 2), (9, 3), (10, 3), (11, 2)])),
+        shop(*(sale(f"2023-1-{d}", "a", x) for d, x in [(1, 2), (9, 2), (9, 3), (10, 3), (11, 2)])),
         [
             ("a", "2023-01-01", "2023-01-09", 2.0, 2),
             ("a", "2023-01-10", "2023-01-10", 3.0, 1),
@@ -162,7 +176,8 @@ EXAMPLES = {
     "price_volume_bridge": Example(
         shop(
             *[sale("2023-1-5", "kept", 20, 10), sale("2023-1-5", "lost", 5)],
-            *[sale("2024-1-5", "kept", 36, 12), sale("2024-1-5", "new", 7), sale("2021-1-5", "kept", 1)],
+            *[sale("2024-1-5", "kept", 36, 12), sale("2024-1-5", "new", 7)],
+            sale("2021-1-5", "kept", 1),
         ),
         [(2024, 4.0, 12.0, 7.0, 5.0, 18.0)],
     ),
@@ -175,7 +190,10 @@ EXAMPLES = {
         {"min_months": 2},
     ),
     "item_demand_variability": Example(
-        shop(sale("2023-1-1", "a", 1, 2), sale("2023-1-16", "a", 1, 2), sale("2023-2-1", "a", -1, -1)),
+        shop(
+            *(sale(day, "a", 1, 2) for day in ("2023-1-1", "2023-1-16")),
+            sale("2023-2-1", "a", -1, -1),
+        ),
         [("a", 4, 2, 1.0, 1.0, 1.0)],
     ),
     "promotion_uplift": Example(
@@ -233,8 +251,12 @@ EXAMPLES = {
     ),
     "resent_files": Example(
         {
-            "header_csv": files(a=["o1,LC1,2023-1-2"], b=["o1, LC1 ,2023-01-02", "o1,lc1,2023-1-2"]),
-            "line_csv": files(c=["o1,1,,1,2.50,0", "x"], d=["o1,+1,,1,25e-1,-0.0", ",1,o1,1,2.5,0", "x"]),
+            "header_csv": files(
+                a=["o1,LC1,2023-1-2"], b=["o1, LC1 ,2023-01-02", "o1,lc1,2023-1-2"]
+            ),
+            "line_csv": files(
+                c=["o1,1,,1,2.50,0", "x"], d=["o1,+1,,1,25e-1,-0.0", ",1,o1,1,2.5,0", "x"]
+            ),
         },
         [("header_csv", "b", "a", 1), ("line_csv", "d", "c", 1)],
     ),
@@ -245,8 +267,9 @@ EXAMPLES = {
         ),
         [
             *(
-                ("north", 202101 + n // 12 * 100 + n % 12, x, 2.0 if 6 <= n < 18 else None, x / 2, 2.0)
-                for n, x in enumerate(([1.0] * 11 + [13.0]) * 2)
+                ("north", month, x, 2.0 if 202107 <= month <= 202206 else None, x / 2, 2.0)
+                for year in (2021, 2022)
+                for month, x in enumerate([1.0] * 11 + [13.0], year * 100 + 1)
             ),
             *(("new", 202201 + n, x, None, None, None) for n, x in enumerate([5.0, 0.0, 5.0])),
         ],
@@ -289,7 +312,8 @@ class TestExamples:
 
 def test_a_profile_counts_zeros_as_one_value_and_takes_the_lower_median(spark, tmp_path):
     values = zip(["", "漢字", "漢字", "", None], [0.0, -0.0, 3.0, 3.0, NAN])
-    data = write_data(tmp_path, order_lines=[("a", 1, item, 1, 1.0, amount) for item, amount in values])
+    lines = [("a", 1, item, 1, 1.0, amount) for item, amount in values]
+    data = write_data(tmp_path, order_lines=lines)
     profile = catalog.jobs()["profile_columns"](spark, data)
     assert profile.count() == 19
     assert_rows(

@@ -53,7 +53,7 @@ def from_cents(cents: Column | str) -> Column:
 
 
 def total_amount(times: Column | int = 1) -> Column:
-    """An aggregate: the amount of the columns ``cents`` and ``excess``, each row taken ``times``."""
+    """An aggregate: the amount in ``cents`` and ``excess``, with each row taken ``times``."""
     return from_cents(F.sum(F.col("cents") * times)) + F.sum(F.col("excess") * times)
 
 

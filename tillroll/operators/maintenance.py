@@ -107,7 +107,7 @@ def archive_years(fact: Table, archive: Table, first_open_year: int) -> None:
 
 
 def holdings(fact: Table, archive: Table) -> DataFrame:
-    """Per year and location: the table that holds it, its rows there, and the sales they stand for."""
+    """Per year and location: the table that holds it, its rows there, and its sales."""
     detail = fact_sales(fact.read()).subtotals("the_year", "location_id")
     both = detail.selectExpr("*", "'fact' AS held_in", "lines AS stored_rows").unionByName(
         archive.read().selectExpr("* EXCEPT (item_id)", "'archive' AS held_in", "1 AS stored_rows")

@@ -265,7 +265,7 @@ def join_sales(
 ) -> Sales:
     """The sales of the three recorded tables. With ``drop_repeats``, equal records count once.
 
-    ``bucketed`` says that headers and lines are stored by order number, and should stay as they lie.
+    Headers and lines that are stored ``bucketed`` by order number are joined as they lie.
     """
     headers, lines = headers.where(_NUMBERED), lines.where(_NUMBERED)
     hot_headers, hot_lines = (HotKeys(rows, bucketed=bucketed) for rows in (headers, lines))

@@ -23,7 +23,8 @@ def spelling_variants(rows: DataFrame, column: str) -> DataFrame:
         .agg(F.count("*").alias("uses"))
         .withColumn("folded", fold_code(F.col("spelling")))
     )
-    commonest = F.min(F.struct(F.negative("uses"), F.expr("spelling != folded"), "spelling", "uses"))
+    preference = F.negative("uses"), F.expr("spelling != folded")
+    commonest = F.min(F.struct(*preference, "spelling", "uses"))
     usual = spellings.groupBy("folded").agg(commonest.alias("usual"))
     return (
         lookup(spellings, usual, ["folded"])

@@ -1,4 +1,4 @@
-"""Yearly statements per location as text records: a title, the sales in order, and control totals."""
+"""Yearly statements per location as text records: a title, the sales, and control totals."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +50,8 @@ def statement_records(sales: Sales) -> DataFrame:
     frames = (
         rows.groupBy(*STATEMENT)
         .agg(F.format_string("TOTAL,,%d,,%d,%s", *figures).alias("total"))
-        .selectExpr(*STATEMENT, f"stack(2, 0, '{','.join(_FIELDS)}', 2, total) AS (section, raw_text)")
+        .withColumn("title", F.lit(",".join(_FIELDS)))
+        .selectExpr(*STATEMENT, "stack(2, 0, title, 2, total) AS (section, raw_text)")
     )
     records = body.select(*STATEMENT, *RECORD_ORDER).unionByName(frames, allowMissingColumns=True)
     return records.withColumn("file_name", _file_name())

@@ -84,8 +84,8 @@ def seasonal_adjustment(sales: Sales) -> DataFrame:
     """Each location's monthly revenue, split into trend and season by ratio to a moving average.
 
     The trend is the mean of the 13 months around, with both ends at half weight. A month of the
-    year has the factor by which it lies above a positive trend on average, scaled so that the twelve
-    average 1. Unless all twelve are known and positive, a location has no factors.
+    year has the factor by which it lies above a positive trend on average, scaled so that the
+    twelve average 1. Unless all twelve are known and positive, a location has no factors.
     """
     monthly = sales.at_known_locations().with_order_columns(month=F.trunc("day", "month"))
     location = Window.partitionBy("location_id")
@@ -102,10 +102,12 @@ def seasonal_adjustment(sales: Sales) -> DataFrame:
     ratio = F.when(F.col("trend") > 0, F.try_divide("cents", "trend"))
     # The first twelve months name every season once.
     usable = F.when((F.col("number") <= 12) & (F.col("season") > 0), F.col("season"))
-    factor = F.when(F.count(usable).over(location) == 12, F.col("season") / F.avg(usable).over(location))
+    complete = F.count(usable).over(location) == 12
+    factor = F.when(complete, F.col("season") / F.avg(usable).over(location))
+    same_season = Window.partitionBy("location_id", F.month("month"))
     return (
         unbroken.withColumns({"trend": trend, "number": F.row_number().over(in_order)})
-        .withColumn("season", F.avg(ratio).over(Window.partitionBy("location_id", F.month("month"))))
+        .withColumn("season", F.avg(ratio).over(same_season))
         .withColumn("seasonal_factor", factor)
         .select(
             "location_id",

@@ -1,4 +1,4 @@
-"""A star schema for warehouse tools: dimensions with stable integer keys, and a fact that uses them.
+"""A star schema for warehouse tools: dimensions with stable integer keys, and a fact of keys.
 
 Dimensions are committed before the fact rows that refer to them, and a key is never given twice or
 taken back. A load may therefore be stopped and repeated at any point.
@@ -36,27 +36,29 @@ class Dimension:
     @classmethod
     def at(cls, spark: SparkSession, folder: str, subject: str) -> "Dimension":
         """The dimension of ``<subject>_id`` in a folder, which starts with only key 0."""
-        table, key, code = Table(spark, f"{folder}/{subject}_dimension"), f"{subject}_key", f"{subject}_id"
+        table = Table(spark, f"{folder}/{subject}_dimension")
+        key, code = f"{subject}_key", f"{subject}_id"
         if not table.exists:
             unknown = f"id AS {key}", f"string(NULL) AS {code}", "date(NULL) AS first_day"
             table.replace(spark.range(1, numPartitions=1).selectExpr(*unknown))
         return cls(table, key, code)
 
     def extend(self, rows: DataFrame) -> None:
-        """Give the next keys to the new codes of ``rows``, by their first ``day`` and then by code."""
+        """Give the next keys to the new codes of ``rows``, by first ``day`` and then by code."""
         known = self.table.read()
         (last_key,) = known.agg(F.max(self.key)).first()
         coded = rows.where(F.isnotnull(self.code))
         firsts = coded.groupBy(self.code).agg(F.min("day").alias("first_day"))
-        new = OrderedGroups.of(firsts.join(known, self.code, "left_anti"), [], ["first_day", self.code])
-        numbered = new.scan(place=running_sum(F.lit(1))).rows()
+        new = firsts.join(known, self.code, "left_anti")
+        in_order = OrderedGroups.of(new, [], ["first_day", self.code])
+        numbered = in_order.scan(place=running_sum(F.lit(1))).rows()
         self.table.append(numbered.withColumn(self.key, F.col("place") + last_key).drop("place"))
 
     def validate(self, fact: DataFrame) -> None:
         """Raise a ``ValueError`` unless every key of the fact has exactly one entry."""
         unique = self.table.read().groupBy(self.key).count().where("count = 1")
         if faulty := fact.select(self.key).distinct().join(unique, self.key, "left_anti").count():
-            raise ValueError(f"{faulty} values of {self.key} have no single entry in {self.table.path}")
+            raise ValueError(f"{faulty} keys have no single entry in {self.table.path}")
 
 
 class StarSchema:
@@ -68,7 +70,7 @@ class StarSchema:
         self.dimensions = [Dimension.at(spark, folder, subject) for subject in ("location", "item")]
 
     def load(self, sales: DataFrame) -> None:
-        """Make the fact hold the stored ``sales``, which are lines with ``location_id`` and ``day``.
+        """Make the fact hold the stored ``sales``: lines with ``location_id`` and ``day``.
 
         A checksum per year shows which years are new or have changed. Only those are written.
         """
@@ -76,7 +78,7 @@ class StarSchema:
         checksum = F.sum(wide(F.xxhash64(*sales.columns, *nulls))).cast("string")
         checksums = dict(sales.groupBy(F.year("day").cast("string")).agg(checksum).collect())
         loaded = self.fact.progress.get("checksums", {})
-        years = [int(year) for year in checksums | loaded if checksums.get(year) != loaded.get(year)]
+        years = sorted({int(year) for year, _ in checksums.items() ^ loaded.items()})
         if years:
             date_key = yearmonth(F.col("day")) * 100 + F.day("day")
             dated = sales.withColumns({"year": F.year("day"), "date_key": date_key})

@@ -39,7 +39,7 @@ def _write_pieces(scratch: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def _join_pieces(scratch: str, folder: str, pieces: pa.Table) -> pa.Table:
-    """Copy the pieces into a draft that takes the file's name when whole, so a retry does no harm."""
+    """Copy the pieces into a draft that takes the file's name when whole. A retry does no harm."""
     (sources, scratch_path), (storage, path) = open_in_task(scratch), open_in_task(folder)
     draft = f"{path}/.{uuid.uuid4().hex}"
     with storage.open_output_stream(draft) as stream:
@@ -66,7 +66,9 @@ def _read_pieces(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             yield records.append_column("raw_text", pa.array(texts, pa.string()))
 
 
-def write_files(records: DataFrame, folder: str, labels: Sequence[str], order: Sequence[str]) -> None:
+def write_files(
+    records: DataFrame, folder: str, labels: Sequence[str], order: Sequence[str]
+) -> None:
     """Write each ``raw_text`` as a line of UTF-8 in its ``file_name``, in a new ``folder``.
 
     The columns ``labels`` say what a file is about. When all files are whole, the Parquet table

@@ -74,7 +74,7 @@ def read_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
 
 
 def read_order_parts(spark: SparkSession, data_dir: str) -> list[OrderTables]:
-    """The headers and lines, in parts that share no order. Work on a colocated part is not shuffled."""
+    """The headers and lines, in parts that share no order. Only colocated tables have several."""
     if not in_catalog(data_dir) and (colocated := ColocatedOrders(spark, data_dir)).exists:
         return colocated.parts()
     return [OrderTables(read_headers(spark, data_dir), read_lines(spark, data_dir))]

@@ -1,9 +1,9 @@
 """Taking in feed messages exactly once, in whatever order their files land.
 
 A watermark cannot tell a redelivery from a first delivery that a slow uploader held up, and drops
-both. So a job keeps the ids that it has seen in a table, by day of receipt. A redelivery is an exact
-copy, which means that a batch need only be compared with the days that it touches. Copies within a
-batch are combined before the shuffle, however many there are.
+both. So a job keeps the ids that it has seen in a table, by day of receipt. A redelivery is an
+exact copy, which means that a batch need only be compared with the days that it touches. Copies
+within a batch are combined before the shuffle, however many there are.
 
 Jobs that pair the feeds must forget old messages at some point. They name the disorder that they
 wait for, and a first delivery from further back is stored in their table of stragglers.

@@ -100,9 +100,9 @@ def _deliver(folder: Folder, tables: Sequence[str]) -> Iterator[None]:
         waiting = {name for table in tables for name in folder.names_in(f"{staged}/{table}")}
         for delivery in sorted(waiting):
             for table in tables:
-                if folder.has(f"{staged}/{table}/{delivery}"):
+                if folder.has(source := f"{staged}/{table}/{delivery}"):
                     folder.make(f"inbox/{table}")
-                    folder.rename(f"{staged}/{table}/{delivery}", f"inbox/{table}/{call}-{delivery}")
+                    folder.rename(source, f"inbox/{table}/{call}-{delivery}")
             yield
 
 
