@@ -95,11 +95,14 @@ def _job_arguments(job: Job, given: Mapping[str, str]) -> dict[str, Any]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command in ``argv``, or in the arguments of the process."""
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the command in ``argv``, or in the arguments of the process.
+
+    It offers the given ``jobs``, or else those of the catalog.
+    """
     parser = _parser()
     args = parser.parse_args(argv)
-    available = {"run": catalog.jobs(), "follow": catalog.live_jobs()}
+    available = {"run": jobs or catalog.jobs(), "follow": {} if jobs else catalog.live_jobs()}
     if args.command == "list":
         for command, jobs in available.items():
             _describe(command, jobs)
