@@ -16,7 +16,8 @@ from tillroll.sources.workspace import materialize
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a machine, trained on the folder's labelled documents, finds toxic."""
-    examples = toxicity.labelled_sample(read_table(spark, sf_dir), read_table(spark, sf_dir, "labels"))
+    labels = read_table(spark, sf_dir, "labels")
+    examples = toxicity.labelled_sample(read_table(spark, sf_dir), labels)
     rows = docs.select("text", F.struct("*").alias("row"))
     scored = toxicity.score_toxicity(rows, toxicity.fit_toxicity(examples))
     return scored.where("predicted = 0").select("row.*")
@@ -43,7 +44,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, n_tokens, token_ids, lossless), where the last says that the ids decode to the text."""
+    """(doc_id, n_tokens, token_ids, lossless); the last says that the ids decode to the text."""
     encoded = bpe.encode(docs, bpe.load_codec(tokenizer_file(BYTE_BPE_FILE)), round_trip=True)
     lossless = F.col("decoded") == text_of().cast("binary")
     return encoded.select("doc_id", "n_tokens", "token_ids", lossless.alias("lossless"))

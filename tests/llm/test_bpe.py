@@ -54,7 +54,10 @@ def test_odd_rows_survive_encoding_and_decoding(spark, codec, tiktoken_encoding)
     ids = [tiktoken_encoding.encode_ordinary(text or "") for _, text in ODD_ROWS]
     assert_rows(
         bpe.decode(encoded, codec).select("doc_id", "n_tokens", "token_ids", "decoded", "`a.b`"),
-        [(i, len(own), own, (text or "").encode(), "clutter") for (i, text), own in zip(ODD_ROWS, ids)],
+        [
+            (doc_id, len(own), own, (text or "").encode(), "clutter")
+            for (doc_id, text), own in zip(ODD_ROWS, ids)
+        ],
     )
     assert bpe.encode(documents(spark, []), codec, round_trip=True).collect() == []
 
@@ -72,5 +75,6 @@ def test_the_round_trip_job_digests_the_public_ids(spark, sample_dir, tiktoken_e
         return doc_id, len(ids), sha256(packed).hexdigest(), sha256(text.encode()).hexdigest()
 
     result = jobs.bpe_round_trip(spark, sample_dir)
-    assert_rows(result, [expected(*row) for row in stored(sample_dir, "documents", "doc_id", "text")])
+    texts = stored(sample_dir, "documents", "doc_id", "text")
+    assert_rows(result, [expected(*row) for row in texts])
     assert "Exchange" not in plan_of(result)

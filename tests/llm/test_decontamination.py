@@ -28,7 +28,7 @@ def changed(words: list[str], places) -> str:
 @pytest.mark.parametrize("filter_words", [1, 2**20])
 def test_two_substitutions_anywhere_are_found_and_three_are_not(spark, filter_words):
     edits = [places for count in range(4) for places in combinations(range(13), count)]
-    texts = [f"{'before ' * (n % 9)}{changed(ITEM[4:17], places)}" for n, places in enumerate(edits)]
+    texts = ["before " * (n % 9) + changed(ITEM[4:17], places) for n, places in enumerate(edits)]
     items = benchmark(spark, (0, " ".join(ITEM)))
     with settings(spark, AS_IF_LARGE):
         flagged = flag_contaminated(numbered(spark, texts), items, filter_words=filter_words)
@@ -57,7 +57,7 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 def test_only_the_row_with_the_passage_goes_among_odd_rows(spark):
     tail = " ".join(prose(60_000, 6).split()[-20:])
-    items = [(None, prose(30, 1)), (1, prose(45, 5)), (1, prose(45, 5)), (2, tail), (3, None), (4, "")]
+    items = [(None, prose(30, 1)), *[(1, prose(45, 5))] * 2, (2, tail), (3, None), (4, "")]
     docs = cluttered(documents(spark, ODD_ROWS), "seed", "at", "item_id")
     items = cluttered(benchmark(spark, *items), "doc_id", "seed")
     leaked = {prose(30, 1), prose(45, 5), prose(60_000, 6)}

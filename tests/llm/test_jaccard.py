@@ -15,12 +15,16 @@ LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def all_pairs(docs: list[tuple], width: int, threshold: str) -> list[tuple]:
-    worded = [words_of(text and text.translate(LOWER)) for _, text in docs]
-    sets = [{tuple(w[i : i + width]) for i in range(max(len(w) - width + 1, bool(w)))} for w in worded]
-    links = [
-        {j for j, b in enumerate(sets) if i != j and a and len(a & b) >= Fraction(threshold) * len(a | b)}
-        for i, a in enumerate(sets)
-    ]
+    def shingles(text: str | None) -> set[tuple]:
+        words = words_of(text and text.translate(LOWER))
+        starts = range(max(len(words) - width + 1, bool(words)))
+        return {tuple(words[at : at + width]) for at in starts}
+
+    def similar(a: set, b: set) -> bool:
+        return bool(a) and len(a & b) >= Fraction(threshold) * len(a | b)
+
+    sets = list(enumerate(shingles(text) for _, text in docs))
+    links = [{j for j, b in sets if i != j and similar(a, b)} for i, a in sets]
     result = []
     for i, (doc_id, _) in enumerate(docs):
         reached = {i}
@@ -55,10 +59,9 @@ def test_links_and_components_are_those_of_all_pairs(spark, width, threshold, bl
 def test_the_threshold_is_reached_exactly_and_links_chain(spark):
     words = [f"w{number}" for number in range(23)]
     texts = [" ".join(words[:size]) for size in (23, 20, 17, 14)] + ["É a", "é A", "é\ta"]
-    assert_rows(
-        jaccard_join(numbered(spark, texts), Similarity(1, 0.85)),
-        [(0, 23, 0, 1), (1, 20, 0, 2), (2, 17, 0, 1), (3, 14, 3, 0), (4, 2, 4, 0), (5, 2, 5, 1), (6, 2, 5, 1)],
-    )
+    expected = [(0, 23, 0, 1), (1, 20, 0, 2), (2, 17, 0, 1), (3, 14, 3, 0)]
+    expected += [(4, 2, 4, 0), (5, 2, 5, 1), (6, 2, 5, 1)]
+    assert_rows(jaccard_join(numbered(spark, texts), Similarity(1, 0.85)), expected)
 
 
 def test_odd_rows_are_joined_alike_when_nothing_is_broadcast(spark, monkeypatch):

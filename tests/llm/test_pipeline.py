@@ -48,12 +48,14 @@ def results(spark, tmp_path_factory) -> dict:
 )
 def test_a_stage_removes_only_what_it_is_for(results, before, after, gone):
     assert results[after].dtypes == results["documents"].dtypes
-    assert_rows(materialize(results[before].exceptAll(results[after])).select("doc_id", "text"), gone)
+    removed = materialize(results[before].exceptAll(results[after]))
+    assert_rows(removed.select("doc_id", "text"), gone)
 
 
 def test_a_secret_is_redacted_in_place(results):
     changed = materialize(results["secrets"].exceptAll(results["decontamination"]))
-    assert_rows(changed.select("doc_id", "text", "n_chars"), [(302, "log in with [REDACTED] today", 28)])
+    expected = [(302, "log in with [REDACTED] today", 28)]
+    assert_rows(changed.select("doc_id", "text", "n_chars"), expected)
 
 
 def test_all_that_is_kept_is_encoded_without_loss(results, tiktoken_encoding):

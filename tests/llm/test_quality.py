@@ -20,8 +20,8 @@ def plain_measures(text: str | None) -> tuple:
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
     repeated = {at + step for at, own in enumerate(windows) if seen[own] > 1 for step in range(5)}
-    symbols = re.findall("[#*$%&|<>]", text or "")
-    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
+    symbols = len(re.findall("[#*$%&|<>]", text or ""))
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_the_measures_of_odd_and_repetitive_rows_are_exact(spark):

@@ -116,14 +116,16 @@ def test_redaction_keeps_every_odd_row_and_merges_overlaps(spark):
     docs = cluttered(documents(spark, ODD_ROWS + leaks), "secrets")
     redacted = redact_secrets(docs, "*")
     assert redacted.columns == docs.columns
-    assert_rows(redacted.select("doc_id", "text"), [*ODD_ROWS, (8, "a * b * c"), (None, f"{long} *")])
+    expected = [*ODD_ROWS, (8, "a * b * c"), (None, f"{long} *")]
+    assert_rows(redacted.select("doc_id", "text"), expected)
     kinds = [(8, ["assign", "hex", "rsa_key"]), (None, ["access"]), *((i, []) for i, _ in ODD_ROWS)]
     assert_rows(find_secrets(docs).select("doc_id", "secrets.kind"), kinds)
     assert redact_secrets(find_secrets(documents(spark, []))).collect() == []
 
 
 def test_the_job_reports_what_the_plain_patterns_match(spark, sample_dir):
-    assignment = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "(?i)(password|passwd|secret|token|api_?key)"
+    assignment = names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     patterns = [(assignment, 2, 12), ("AKIA[A-Z0-9]+", 0, 18), ("[0-9a-f]+", 0, 16)]
 
     def expected(doc_id: int, text: str) -> tuple:

@@ -24,7 +24,7 @@ def moves(spark, before: list[Shard], after: list[Shard]) -> dict[tuple[int, int
 def assert_gapless(placed) -> None:
     rows = placed.select("shard", "slot").collect()
     sizes = Counter(shard for shard, _ in rows)
-    assert sorted(rows) == [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
+    assert sorted(rows) == sorted((shard, slot) for shard in sizes for slot in range(sizes[shard]))
 
 
 def test_shards_fill_in_proportion_to_their_weights(spark):
@@ -78,3 +78,5 @@ def test_the_job_describes_and_places_every_document(spark, sample_dir):
     assert_gapless(placed)
     moved = placed.where("shard != grown_shard").select("shard", "grown_shard").distinct()
     assert_rows(moved, [(shard, 8) for shard in range(8)])
+    with_nine = jobs.shard_placement(spark, sample_dir, added_shards=1)
+    assert_rows(with_nine.select("doc_id", "shard"), placed["doc_id", "grown_shard"].collect())

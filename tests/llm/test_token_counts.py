@@ -42,24 +42,31 @@ def test_overlapping_spans_get_what_the_rule_says(spark, codec, tiktoken_encodin
         for section in row.sections:
             span = range(section.start, section.end)
             assert section.tokens == pytest.approx(sum(share(rule, own, span) for own in tokens))
-            assert section.crossing == sum(0 < share("proportional", own, span) < 1 for own in tokens)
+            inside = [share("proportional", own, span) for own in tokens]
+            assert section.crossing == sum(0 < part < 1 for part in inside)
 
 
 @pytest.mark.parametrize(
     ("rule", "expected"),
-    [("first", [1, 0, 0]), ("last", [0, 0, 1]), ("majority", [0, 0, 1]), ("proportional", [0.4, 0, 0.6])],
+    [
+        ("first", [1, 0, 0]),
+        ("last", [0, 0, 1]),
+        ("majority", [0, 0, 1]),
+        ("proportional", [0.4, 0, 0.6]),
+    ],
 )
 def test_a_token_across_two_fields_is_counted_once(spark, codec, rule, expected):
     row = frame(spark, [("he", None, "llo")], "title string, lead string, body string")
     counted = token_counts.count_by_field(row, codec, row.columns, "", rule)
-    assert_rows(counted.select("n_tokens", "sections.name", "sections.tokens"), [(1, row.columns, expected)])
+    found = counted.select("n_tokens", "sections.name", "sections.tokens")
+    assert_rows(found, [(1, row.columns, expected)])
 
 
 def test_spans_that_name_no_characters_count_nothing(spark, codec):
     spans = [("reversed", 4, 2), ("beyond", 50, 60), ("open", None, 3), ("open", 3, None), None]
     rows = frame(spark, [("hello", spans), ("hello", None), (None, [("all", 0, 9)])], SPANNED)
     counted = token_counts.count_by_span(rows, codec, F.col("spans"))
-    assert_rows(counted.select("n_tokens", "sections.tokens"), [(1, [0.0] * 5), (1, []), (0, [0.0])])
+    assert_rows(counted.select("n_tokens", "sections.tokens"), [(1, [0] * 5), (1, []), (0, [0])])
 
 
 def test_the_sections_of_odd_rows_add_up(spark, codec, tiktoken_encoding):
@@ -77,7 +84,8 @@ def test_the_job_gives_each_sentence_its_tokens(spark, tiny_dir, tiktoken_encodi
     rows = jobs.sentence_token_counts(spark, tiny_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for doc_id, n_tokens, sections in rows:
-        middles = {own[(len(own) - 1) // 2] for own in token_spans(tiktoken_encoding, texts[doc_id])}
+        tokens = token_spans(tiktoken_encoding, texts[doc_id])
+        middles = {own[(len(own) - 1) // 2] for own in tokens}
         assert "".join(texts[doc_id][own.start : own.end] for own in sections) == texts[doc_id]
         assert sum(own.tokens for own in sections) == n_tokens
         assert all(own.tokens >= len(middles & {*range(own.start, own.end)}) for own in sections)

@@ -69,7 +69,8 @@ def test_remembered_words_give_the_ids_of_the_whole_text(both_ways, texts):
 def test_odd_rows_are_written_in_order_without_gaps(spark, out_dir, codec, tiktoken_encoding):
     write_tokens(cluttered(documents(spark, ODD_ROWS), "part", "tie"), out_dir, codec.encode, 50256)
     found = read_tokens(spark, out_dir)
-    expected = [(i, [*tiktoken_encoding.encode_ordinary(text or ""), 50256]) for i, text in ODD_ROWS]
+    encode = tiktoken_encoding.encode_ordinary
+    expected = [(doc_id, [*encode(text or ""), 50256]) for doc_id, text in ODD_ROWS]
     assert_rows(found.select("doc_id", "token_ids"), expected)
     rows = sorted(found.collect(), key=lambda row: row.start)
     assert [row.doc_id for row in rows] == [None] * 3 + sorted(i for i, _ in ODD_ROWS if i)

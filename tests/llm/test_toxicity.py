@@ -108,5 +108,6 @@ def test_the_job_is_accurate_on_labels_that_cannot_affect_it(spark, sample_dir,
 
     shutil.copyfile(f"{sample_dir}/documents.parquet", tmp_path / "documents.parquet")
     flipped = [1 - label if i in held_out else label for i, label in labels.items()]
-    pq.write_table(pa.table({"doc_id": list(labels), "toxic": flipped}), tmp_path / "labels.parquet")
+    table = pa.table({"doc_id": list(labels), "toxic": flipped})
+    pq.write_table(table, tmp_path / "labels.parquet")
     assert_rows(jobs.toxicity_scores(spark, str(tmp_path)), rows.values())

@@ -9,6 +9,7 @@ The corpus is read once and never shuffled: a Bloom filter of the benchmark's se
 fixed, stops nearly all seeds in the scan. Only the rest go on to the join, with their neighbours.
 """
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -42,7 +43,7 @@ class OverlapRule:
 
     def __post_init__(self):
         check_between(0, substitutions=self.substitutions)
-        if any(not mask or set(mask) - {"#", "-"} or mask != mask.strip("-") for mask in self.masks):
+        if not all(re.fullmatch("#([#-]*#)?", mask) for mask in self.masks):
             raise ValueError("a mask consists of # and -, and begins and ends with #")
         if self.tolerance(self.window) < self.substitutions:
             raise ValueError("these masks would miss some overlaps")
@@ -161,7 +162,7 @@ def find_overlaps(
     and digits in lower case, so punctuation and layout hide nothing. Null and empty texts overlap
     with nothing, and repeated rows are reported once.
 
-    ``filter_words`` changes no result. Raise it to a third of the benchmark's words if that is more.
+    ``filter_words`` changes no result. It should be at least a third of the benchmark's words.
     """
     return _overlaps(docs, benchmark, rule, filter_words).drop("row_key")
 

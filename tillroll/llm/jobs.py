@@ -25,7 +25,7 @@ from tillroll.llm import (
 )
 from tillroll.llm.library_tokenizer import LibraryTokenizer
 from tillroll.llm.rows import mark
-from tillroll.sources.workspace import output_folder
+from tillroll.sources.workspace import scratch_folder
 
 BYTE_BPE_FILE = "byte_bpe_50k.tiktoken"
 WORD_BPE_FILE = "word_bpe_49k.json"
@@ -119,13 +119,16 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shard_placement(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+def shard_placement(spark: SparkSession, data_dir: str, added_shards: int = 0) -> DataFrame:
     """Place every document in a shard by its id, and show where one more shard would put it.
 
-    Returns doc_id, size (the text's bytes and a separator), text_crc32, law (``key``, since only
-    the id decides), shard, slot and grown_shard. A null text has no bytes.
+    The tree has two regions of two racks of two shards, and has grown by ``added_shards``. Returns
+    doc_id, size (the text's bytes and a separator), text_crc32, law (``key``, since only the id
+    decides), shard, slot and grown_shard. A null text has no bytes.
     """
-    tree, text = sharding.regular_tree(shards), F.coalesce("text", F.lit(""))
+    tree, text = sharding.regular_tree(8), F.coalesce("text", F.lit(""))
+    for _ in range(added_shards):
+        tree = sharding.grown(tree)
     described = read_table(spark, data_dir).select(
         "doc_id",
         (F.octet_length(text).cast("long") + 1).alias("size"),
@@ -147,9 +150,9 @@ def packed_token_files(
     """Write the tokenised corpus as Simple-8b files in the order of the ids, and read it back.
 
     Returns, from the files: doc_id, start, n_tokens (with ``end_id``) and the CRC-32 of the ids as
-    little-endian 32-bit integers.
+    little-endian 32-bit integers. Without ``out_dir``, the files end with the application.
     """
-    folder = output_folder(spark, out_dir)
+    folder = out_dir or scratch_folder(spark)
     tokenizer = LibraryTokenizer(tokenizer_file(WORD_BPE_FILE, tokenizer_dir))
     token_files.write_tokens(read_table(spark, data_dir), folder, tokenizer.encode, end_id)
     return token_files.read_tokens(spark, folder, packed=True).select(
@@ -173,8 +176,9 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns doc_id, in_target, n_tokens, target_bits, background_bits and score; lower is better.
     """
     good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    docs = mark(read_table(spark, data_dir), F.col("doc_id"), good, "in_target")
-    return cross_entropy.cross_entropy_difference(docs, F.col("in_target"))
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    marked = mark(docs, F.col("doc_id"), good, "in_target", reused=True)
+    return cross_entropy.cross_entropy_difference(marked, F.col("in_target"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str, min_quality: float = 0.5) -> DataFrame:
@@ -195,3 +199,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str, min_quality: float = 0.
         f"kept AND NOT {failed} AS kept",
         "quality",
     )
+
+
+JOBS = (
+    toxicity_scores,
+    sentence_token_counts,
+    bpe_round_trip,
+    benchmark_contamination,
+    secret_findings,
+    shard_placement,
+    packed_token_files,
+    near_duplicate_components,
+    target_likeness,
+    quality_verdicts,
+)

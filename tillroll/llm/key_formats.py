@@ -15,7 +15,7 @@ _DER_MAX_DEPTH = 8
 _DER_SHAPES = {
     "rsa_key": r"\(i{9}(\(.*\))?\)",
     "dsa_key": r"\(i{6}\)",
-    "ec_key": r"\(io(\(.*\))+\)",
+    "ec_key": r"\(io\(.*\)\)",
     "pkcs8_key": r"\(i\(d.*\)o.*\)",
     "encrypted_key": r"\(\(d\(.*\)\)o\)",
 }

@@ -159,7 +159,7 @@ class LabelModel:
 
 
 def _assumed_chances(rule: Rule) -> np.ndarray:
-    """What a rule's author expects of it. This also settles which of the classes is the good one."""
+    """What a rule's author expects of it. This also settles which class is the good one."""
     against = [0.3, 0.003] if rule.bad != "false" else [1e-9, 1e-9]
     in_favour = [0.3, 0.6] if rule.good != "false" else [1e-9, 1e-9]
     return np.array([against, 1 - np.add(against, in_favour), in_favour])

@@ -16,19 +16,25 @@ def row_key() -> Column:
 
     It depends on content alone, so a retried task gives the same. Repeated rows share it.
     """
-    return F.xxhash64("doc_id", "text")
+    # The hash skips nulls, and would be a small number if there were nothing else.
+    return F.xxhash64(F.isnull("doc_id"), "doc_id", "text")
 
 
-def mark(docs: DataFrame, key: Column, keys: DataFrame, name: str) -> DataFrame:
+def mark(
+    docs: DataFrame, key: Column, keys: DataFrame, name: str, reused: bool = False
+) -> DataFrame:
     """Add the boolean ``name``: whether ``key`` is among the one-column, 64-bit ``keys``.
 
-    The keys are counted. Few are broadcast, and many are joined through a shuffle.
+    The keys are counted. Few are broadcast. Many are joined through a shuffle, whose result is
+    written down if it will be ``reused``.
     """
     listed = unused_name()
     keys = materialize(keys.toDF(listed).distinct())
-    keys = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else as_build_side(keys, keys)
+    few = keys.count() <= MAX_BROADCAST_KEYS
+    keys = F.broadcast(keys) if few else as_build_side(keys, keys)
     joined = docs.join(keys, key == F.col(listed), "left")
-    return joined.withColumn(name, F.isnotnull(listed)).drop(listed)
+    marked = joined.withColumn(name, F.isnotnull(listed)).drop(listed)
+    return materialize(marked) if reused and not few else marked
 
 
 def keep_rows(docs: DataFrame, row_keys: DataFrame) -> DataFrame:

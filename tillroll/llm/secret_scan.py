@@ -109,7 +109,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 def describe(secrets: Column) -> Column:
     """Findings as text: ``kind:start:end``, joined by commas."""
-    each = F.transform(secrets, lambda found: F.concat_ws(":", *(found[f] for f in Finding._fields)))
+    each = F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
     return F.array_join(each, ",")
 
 

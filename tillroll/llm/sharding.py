@@ -11,6 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,6 +49,10 @@ def regular_tree(shards: int, shards_per_rack: int = 2, racks_per_region: int =
     ]
 
 
+def _next_name(level: str, taken: set[str]) -> str:
+    return next(name for number in count() if (name := f"{level}-{number}") not in taken)
+
+
 def grown(tree: Sequence[Shard], weight: float = 1.0) -> list[Shard]:
     """The tree with one more shard, which takes its fair share of rows and moves no others.
 
@@ -55,7 +60,9 @@ def grown(tree: Sequence[Shard], weight: float = 1.0) -> list[Shard]:
     would also draw some rows to the other shards of its region.
     """
     number = max(shard.number for shard in tree) + 1
-    return [*tree, Shard(f"added-{number}", f"added-{number}", number, weight)]
+    region = _next_name("region", {shard.region for shard in tree})
+    rack = _next_name("rack", {shard.rack for shard in tree})
+    return [*tree, Shard(region, rack, number, weight)]
 
 
 def _draw(key: Column, child: Column) -> Column:
@@ -93,9 +100,9 @@ def assign_shards(rows: DataFrame, tree: Sequence[Shard], key: str = "doc_id") -
     No task numbers a whole shard: sorted ranges are numbered apart and then given their offsets.
     """
     order, origin, place, part, base = (unused_name() for _ in range(5))
-    placed = rows.withColumns(
-        {"shard": shard_of(F.col(key), tree), order: F.xxhash64(key), origin: F.spark_partition_id()}
-    )
+    keys = {"shard": shard_of(F.col(key), tree), order: F.xxhash64(key)}
+    # The input partition only spreads a key that is repeated very often.
+    placed = rows.withColumns(keys).withColumn(origin, F.spark_partition_id())
     numbered = materialize(
         placed.repartitionByRange(shuffle_partitions(rows.sparkSession), "shard", order, origin)
         .sortWithinPartitions("shard", order)

@@ -49,14 +49,14 @@ class SubsequenceKernel:
 
     def vectors(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words as sparse unit vectors, whose products are the kernel: (word, hash, value)."""
-        kinds = self.max_gaps + 1
         keys = [
             (owners.astype(np.int64) << FEATURE_BITS | features) << 8 | gaps
             for owners, features, gaps in self.occurrences(words)
         ]
         keys = np.sort(np.concatenate(keys))
         cuts = arrays.run_offsets(keys >> 8)
-        values = arrays.reduce_lists(np.add, (self.decay ** np.arange(kinds))[keys & 255], cuts, 0.0)
+        weights = (self.decay ** np.arange(self.max_gaps + 1))[keys & 255]
+        values = arrays.reduce_lists(np.add, weights, cuts, 0.0)
         cells = keys[cuts[:-1]] >> 8
         owners = cells >> FEATURE_BITS
         norms = np.sqrt(np.bincount(owners, values**2))

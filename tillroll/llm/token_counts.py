@@ -76,7 +76,7 @@ def _join_sections(
         return following + crosses * share, np.where(crosses, following, -1)
 
     (before, entering), (through, leaving) = cut_at(low), cut_at(high)
-    crossing = ((entering >= 0).astype(int) + ((leaving >= 0) & (leaving != entering))) * (high > low)
+    crossing = np.sum([entering >= 0, (leaving >= 0) & (leaving != entering)], 0) * (high > low)
     columns = [names, *bounds, pa.array(through - before, pa.float64()), pa.array(crossing)]
     fields = ["name", "start", "end", "tokens", "crossing"]
     return arrays.to_lists(pa.StructArray.from_arrays(columns, fields), offsets)
@@ -89,7 +89,9 @@ def _count_spans(codec: BytePairCodec, rule: str, texts: pa.Array, sections: pa.
     return [pc.list_value_length(tokens), counted]
 
 
-def _count_sections(codec: BytePairCodec, rule: str, ending: regex.Pattern, texts: pa.Array) -> list:
+def _count_sections(
+    codec: BytePairCodec, rule: str, ending: regex.Pattern, texts: pa.Array
+) -> list:
     edges = [
         sorted({0, len(text), *(match.end() for match in ending.finditer(text))})
         for text in texts.to_pylist()
@@ -122,7 +124,8 @@ def count_by_span(
     or has a null bound. A null text is empty, and a null array has no sections.
     """
     inputs = [text_of() if text is None else text, spans.cast(f"array<struct<{_SECTION}>>")]
-    return annotate(docs, partial(_count_spans, codec, _checked(rule)), _FIELDS, inputs, REPLAY_BYTES)
+    compute = partial(_count_spans, codec, _checked(rule))
+    return annotate(docs, compute, _FIELDS, inputs, REPLAY_BYTES)
 
 
 def count_by_section(

@@ -248,8 +248,8 @@ def labelled_sample(
     toxic = known.where("toxic").orderBy(*in_order).limit(max_examples // 4)
     clean = known.where("NOT toxic").orderBy(*in_order).limit(max_examples - max_examples // 4)
     texts = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
-    text = F.when(F.col("toxic").isNotNull() & (F.length("text") <= max_chars), text_of())
-    examples = texts.select(text.alias("text"), "toxic").dropna().distinct()
+    short = texts.where(F.length("text") <= max_chars)
+    examples = short.select(text_of().alias("text"), "toxic").distinct()
     return examples.orderBy(F.xxhash64("text"), "toxic").limit(max_examples)
 
 
@@ -296,7 +296,9 @@ def _scores(model: ToxicityModel, term_margins: Memo, texts: pa.Array) -> list:
     return [THRESHOLD / (THRESHOLD + (1 - THRESHOLD) * np.exp(-_SLOPE * pooled))]
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``: 1 if it reaches ``threshold``, or else 0.
 
     Only the text decides. One that is null, empty or without letters has the lowest score.
