@@ -29,10 +29,10 @@ from tillroll.llm import arrays
 from tillroll.llm.blocks import annotate, map_partitions, unused_name
 from tillroll.llm.rows import drop_rows, keep_rows, row_key
 from tillroll.llm.words import Words
-from tillroll.operators.graph import connected_components
+from tillroll.operators.graph import component_labels
 from tillroll.operators.joins import lookup
 from tillroll.sizing import shuffle_partitions
-from tillroll.sources.workspace import materialize
+from tillroll.sources.workspace import materialize, materialize_alone
 
 # The first bound looks at this many times ``1 - threshold`` of the columns. That is enough to
 # clear an ordinary document, and the others are examined in full.
@@ -103,7 +103,7 @@ def _screen(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
 
 
 def _matrix_rows(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rows that may link: their shared ``columns``, rarest first, and the leading ``probes``."""
+    """The rows that may link: their shared ``columns``, rarest first, and leading ``probes``."""
     examples = keep_rows(docs, _screen(docs, sets, similarity).select("example"))
     shingled = _with_shingles(examples, similarity.width, 1.0)
     cells = materialize(shingled.select("set_id", "shingles")).select(
@@ -116,7 +116,8 @@ def _matrix_rows(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
     return (
         rows.join(sets, "set_id")
         .where(probes > 0)
-        .select("set_id", "size", "copies", "columns", F.slice("columns", 1, probes).alias("probes"))
+        .withColumn("probes", F.slice("columns", 1, probes))
+        .select("set_id", "size", "copies", "columns", "probes")
     )
 
 
@@ -146,7 +147,7 @@ def _block_pairs(blocks: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``left`` and ``right`` rows of each product to form. ``right`` is null for a square."""
     probes = blocks.select(F.explode("probes").alias("column"), "block", "smallest", "largest")
     others = probes.toDF("column", "other", "other_smallest", "other_largest")
-    pairs = (
+    pairs = materialize(
         probes.join(others, "column")
         .where("block < other")
         .where(similarity.reached(F.col("largest"), F.col("other_smallest")))
@@ -158,8 +159,8 @@ def _block_pairs(blocks: DataFrame, similarity: Similarity) -> DataFrame:
     return (
         pairs.join(left, "block")
         .join(left.toDF("other", "right"), "other")
-        .unionByName(left.where(F.size("left") > 1), allowMissingColumns=True)
         .repartition(shuffle_partitions(blocks.sparkSession), "block", "other")
+        .unionByName(left.where(F.size("left") > 1), allowMissingColumns=True)
         .select("left", "right")
     )
 
@@ -228,26 +229,33 @@ def _multiply(similarity: Similarity, pairs: Iterator[pa.RecordBatch]) -> Iterat
             yield list(zip(*found))
 
 
+def _linked_sets(
+    docs: DataFrame, sets: DataFrame, similarity: Similarity, block_rows: int
+) -> DataFrame:
+    """The sets that have ``links`` to documents with another, and their component's ``parent``."""
+    rows = materialize_alone(docs.sparkSession, partial(_matrix_rows, docs, sets, similarity))
+    pairs = _block_pairs(materialize(_row_blocks(rows, block_rows)), similarity)
+    links = materialize(map_partitions(pairs, partial(_multiply, similarity), _LINK_FIELDS))
+    counts = links.groupBy("set_id").agg(F.sum("links").alias("links"))
+    edges = links.where("set_id != anchor").select("set_id", "anchor")
+    parents = component_labels(counts.select("set_id"), edges).toDF("set_id", "parent")
+    return counts.join(parents, "set_id")
+
+
 def _classes(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
     """(doc_id, row_key, size, n_links, class) for every document."""
     check_between(1, 2048, block_rows=block_rows)
     docs = docs.select("doc_id", "text")
     members = _with_shingles(docs, similarity.width, 0.0)
     members = materialize(members.select("doc_id", row_key().alias("row_key"), "set_id", "size"))
-    sets = members.groupBy("set_id", "size").agg(
-        F.count("*").alias("copies"), F.min("row_key").alias("example")
-    )
-    blocks = materialize(_row_blocks(materialize(_matrix_rows(docs, sets, similarity)), block_rows))
-    pairs = _block_pairs(blocks, similarity)
-    links = materialize(map_partitions(pairs, partial(_multiply, similarity), _LINK_FIELDS))
-    linked = links.groupBy("set_id").agg(F.sum("links").alias("links"))
-    edges = links.where("set_id != anchor").select("set_id", "anchor").distinct()
-    components = connected_components(linked.select("set_id"), edges)
-    linked = linked.join(components.selectExpr("node AS set_id", "component"), "set_id")
+    copies = F.count("*").alias("copies"), F.min("row_key").alias("example")
+    sets = materialize(members.groupBy("set_id", "size").agg(*copies))
+    link = partial(_linked_sets, docs, sets, similarity, block_rows)
+    linked = materialize_alone(docs.sparkSession, link)
     per_set = sets.join(linked, "set_id", "left").selectExpr(
         "set_id",
         "if(size = 0, 0, copies - 1 + coalesce(links, 0)) AS n_links",
-        "coalesce(component, set_id) AS class",
+        "coalesce(parent, set_id) AS class",
     )
     return materialize(lookup(members, per_set, ["set_id"]).drop("set_id"))
 
