@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, cluttered, documents, numbered, prose, sql_result, words_of
 from tests.support import AS_IF_LARGE, assert_rows, settings, tuples
-from tillroll.llm import jobs, rows
+from tillroll.llm import jaccard, jobs, rows
 from tillroll.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -23,8 +23,8 @@ def all_pairs(docs: list[tuple], width: int, threshold: str) -> list[tuple]:
     def similar(a: set, b: set) -> bool:
         return bool(a) and len(a & b) >= Fraction(threshold) * len(a | b)
 
-    sets = list(enumerate(shingles(text) for _, text in docs))
-    links = [{j for j, b in sets if i != j and similar(a, b)} for i, a in sets]
+    sets = dict(enumerate(shingles(text) for _, text in docs))
+    links = [{j for j in sets if i != j and similar(sets[i], sets[j])} for i in sets]
     result = []
     for i, (doc_id, _) in enumerate(docs):
         reached = {i}
@@ -56,6 +56,23 @@ def test_links_and_components_are_those_of_all_pairs(spark, width, threshold, bl
     assert_rows(found, all_pairs(docs, width, threshold))
 
 
+def test_a_crowd_of_near_copies_is_connected_without_multiplying_all_its_blocks(spark, monkeypatch):
+    words = prose(150, 7).split()
+    crowd = [" ".join([*words[:at], f"own{at}", *words[at + 1 :]]) for at in range(150)]
+    fringe = [f"{crowd[n]} {prose(15 + n, n)}" for n in range(30)]
+    docs = list(enumerate(crowd + fringe + drifting_copies(0)))
+    multiply, products = jaccard.map_partitions, []
+    monkeypatch.setattr(
+        jaccard, "map_partitions", lambda *job: products.append(job[0].count()) or multiply(*job)
+    )
+    expected = all_pairs(docs, 5, "0.8")
+    found = jaccard_join(documents(spark, docs), block_rows=3, count_links=False)
+    assert_rows(found, [row[:3] for row in expected])
+    assert_rows(jaccard_join(documents(spark, docs), block_rows=3), expected)
+    first_round, second_round, counting = products
+    assert first_round + second_round < counting / 2
+
+
 def test_the_threshold_is_reached_exactly_and_links_chain(spark):
     words = [f"w{number}" for number in range(23)]
     texts = [" ".join(words[:size]) for size in (23, 20, 17, 14)] + ["É a", "é A", "é\ta"]

@@ -9,13 +9,15 @@ lack at most ``slack(n) = n - ceil(threshold * n)`` of them in a partner, and th
    two blocks are multiplied only if they share such a column and their sizes are close enough.
 
 The product of two blocks is reduced, inside its task, to link counts and a spanning forest. Pairs
-of documents never become rows, and exact copies are one row of the matrix from the start.
+of documents never become rows, and exact copies are one row of the matrix from the start. Where
+only the components are wanted, a crowd of near copies is first connected in linear work, and the
+blocks of such a core are never multiplied with each other.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,8 @@ from tillroll.sources.workspace import materialize, materialize_alone
 # clear an ordinary document, and the others are examined in full.
 _SCREENED_SLACKS = 2.5
 _CELLS_PER_BLOCK_ROW = 256
+# With more blocks than this in one home, finding its core costs less than multiplying them all.
+_CROWDED_BLOCKS = 8
 # A column that fills more than this part of a product is cheaper to multiply densely.
 _DENSE_SHARE = 1 / 256
 _DENSE_COLUMNS_AT_ONCE = 2048
@@ -121,48 +125,49 @@ def _matrix_rows(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
     )
 
 
-def _row_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Gather the rows by their most popular probe, which keeps near copies together.
-
-    A gathering is dealt over as many blocks as its rows and cells need.
-    """
+def _homes(rows: DataFrame) -> DataFrame:
+    """Each row's most popular probe as its ``home``, which keeps near copies together."""
     probes = rows.select("set_id", F.explode("probes").alias("column"))
     popularity = probes.groupBy("column").count().where("count > 1")
     home = F.max(F.struct("count", "column"))["column"].alias("home")
     homes = lookup(probes, popularity, ["column"]).groupBy("set_id").agg(home)
     load = F.greatest(F.lit(1), F.col("size") / _CELLS_PER_BLOCK_ROW).alias("load")
-    homes = materialize(rows.select("set_id", load).join(homes, "set_id"))
+    return rows.select("set_id", load, F.lit(False).alias("in_core")).join(homes, "set_id")
+
+
+def _row_blocks(rows: DataFrame, homes: DataFrame, block_rows: int) -> DataFrame:
+    """Deal the rows of each home over as many blocks as their number and their cells need.
+
+    A block is a ``unit`` of its own, except that all blocks of a core are one.
+    """
     parts = homes.groupBy("home").agg(F.ceil(F.sum("load") / block_rows).alias("parts"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "parts")).alias("block")
-    placed = rows.join(lookup(homes, parts, ["home"]).select("set_id", block), "set_id")
-    return placed.groupBy("block").agg(
+    placed = rows.join(lookup(homes, parts, ["home"]), "set_id")
+    blocks = placed.groupBy("home", "in_core", "parts", block).agg(
         F.collect_list(F.struct("set_id", "size", "copies", "columns")).alias("rows"),
         F.array_distinct(F.flatten(F.collect_list("probes"))).alias("probes"),
         F.min("size").alias("smallest"),
         F.max("size").alias("largest"),
     )
+    return materialize(blocks.withColumn("unit", F.expr("if(in_core, home, block)")))
 
 
-def _block_pairs(blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``left`` and ``right`` rows of each product to form. ``right`` is null for a square."""
-    probes = blocks.select(F.explode("probes").alias("column"), "block", "smallest", "largest")
+def _promising_units(blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs (unit, other) that share a probe among rows whose sizes are close enough."""
+    probes = (
+        blocks.withColumn("column", F.explode("probes"))
+        .groupBy("column", "unit")
+        .agg(F.min("smallest").alias("smallest"), F.max("largest").alias("largest"))
+    )
     others = probes.toDF("column", "other", "other_smallest", "other_largest")
-    pairs = materialize(
+    return materialize(
         probes.join(others, "column")
-        .where("block < other")
+        .where("unit < other")
         .where(similarity.reached(F.col("largest"), F.col("other_smallest")))
         .where(similarity.reached(F.col("other_largest"), F.col("smallest")))
-        .select("block", "other")
+        .select("unit", "other")
         .distinct()
     )
-    left = blocks.select("block", F.col("rows").alias("left"))
-    return (
-        pairs.join(left, "block")
-        .join(left.toDF("other", "right"), "other")
-        .repartition(shuffle_partitions(blocks.sparkSession), "block", "other")
-        .unionByName(left.where(F.size("left") > 1), allowMissingColumns=True)
-        .select("left", "right")
-    )
 
 
 def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
@@ -222,27 +227,72 @@ def _links(similarity: Similarity, left: pa.StructArray, right: pa.StructArray |
     ]
 
 
-def _multiply(similarity: Similarity, pairs: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _products(similarity: Similarity, pairs: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in pairs:
         products = (_links(similarity, a.values, b.values) for a, b in zip(*batch.columns))
         if found := [row for product in products for row in product]:
             yield list(zip(*found))
 
 
+def _multiply(blocks: DataFrame, unit_pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``_links`` between the blocks of these pairs of units, and within each ordinary block."""
+    left = blocks.select("unit", "block", F.col("rows").alias("left"))
+    squares = blocks.where("NOT in_core AND size(rows) > 1").select(F.col("rows").alias("left"))
+    factors = (
+        unit_pairs.join(left, "unit")
+        .join(left.toDF("other", "other_block", "right"), "other")
+        .repartition(shuffle_partitions(blocks.sparkSession), "block", "other_block")
+        .select("left", "right")
+        .unionByName(squares, allowMissingColumns=True)
+    )
+    return materialize(map_partitions(factors, partial(_products, similarity), _LINK_FIELDS))
+
+
+def _parents(links: DataFrame) -> DataFrame:
+    """Each linked set with the ``parent`` that stands for its component."""
+    edges = links.where("set_id != anchor").select("set_id", "anchor")
+    return component_labels(links.select("set_id").distinct(), edges).toDF("set_id", "parent")
+
+
+def _core_links(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links within each block of some crowded homes, and to the first block of its home."""
+    firsts = crowds.groupBy("home").agg(F.min("unit").alias("other"))
+    spokes = lookup(crowds, firsts, ["home"]).where("unit != other").select("unit", "other")
+    return _multiply(crowds, spokes, similarity)
+
+
+def _with_cores(homes: DataFrame, links: DataFrame, block_rows: int) -> DataFrame:
+    """Give each component that would fill a block a home of its own, as a core."""
+    parents = materialize(_parents(links))
+    large = parents.groupBy("parent").count().where(F.col("count") >= block_rows)
+    cores = lookup(parents, large, ["parent"]).select("set_id", F.xxhash64("parent").alias("core"))
+    moved = {"home": F.coalesce("core", "home"), "in_core": F.isnotnull("core")}
+    return materialize(homes.join(cores, "set_id", "left").withColumns(moved).drop("core"))
+
+
 def _linked_sets(
-    docs: DataFrame, sets: DataFrame, similarity: Similarity, block_rows: int
+    docs: DataFrame, sets: DataFrame, similarity: Similarity, block_rows: int, all_links: bool
 ) -> DataFrame:
-    """The sets that have ``links`` to documents with another, and their component's ``parent``."""
+    """The sets that have ``links`` to documents with another, and their component's ``parent``.
+
+    Without ``all_links``, those within a core are not all counted.
+    """
     rows = materialize_alone(docs.sparkSession, partial(_matrix_rows, docs, sets, similarity))
-    pairs = _block_pairs(materialize(_row_blocks(rows, block_rows)), similarity)
-    links = materialize(map_partitions(pairs, partial(_multiply, similarity), _LINK_FIELDS))
+    homes = materialize(_homes(rows))
+    blocks, found = _row_blocks(rows, homes, block_rows), []
+    crowds = blocks.where(F.col("parts") > _CROWDED_BLOCKS)
+    if not all_links and not crowds.isEmpty():
+        found.append(_core_links(crowds, similarity))
+        blocks = _row_blocks(rows, _with_cores(homes, found[0], block_rows), block_rows)
+    found.append(_multiply(blocks, _promising_units(blocks, similarity), similarity))
+    links = reduce(DataFrame.union, found)
     counts = links.groupBy("set_id").agg(F.sum("links").alias("links"))
-    edges = links.where("set_id != anchor").select("set_id", "anchor")
-    parents = component_labels(counts.select("set_id"), edges).toDF("set_id", "parent")
-    return counts.join(parents, "set_id")
+    return counts.join(_parents(links), "set_id")
 
 
-def _classes(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
+def _classes(
+    docs: DataFrame, similarity: Similarity, block_rows: int, all_links: bool
+) -> DataFrame:
     """(doc_id, row_key, size, n_links, class) for every document."""
     check_between(1, 2048, block_rows=block_rows)
     docs = docs.select("doc_id", "text")
@@ -250,7 +300,7 @@ def _classes(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataFr
     members = materialize(members.select("doc_id", row_key().alias("row_key"), "set_id", "size"))
     copies = F.count("*").alias("copies"), F.min("row_key").alias("example")
     sets = materialize(members.groupBy("set_id", "size").agg(*copies))
-    link = partial(_linked_sets, docs, sets, similarity, block_rows)
+    link = partial(_linked_sets, docs, sets, similarity, block_rows, all_links)
     linked = materialize_alone(docs.sparkSession, link)
     per_set = sets.join(linked, "set_id", "left").selectExpr(
         "set_id",
@@ -261,7 +311,10 @@ def _classes(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataFr
 
 
 def jaccard_join(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_rows: int = 512
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_rows: int = 512,
+    count_links: bool = True,
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id, n_links) for every document.
 
@@ -270,13 +323,15 @@ def jaccard_join(
     smallest id that links lead to, ignoring null ids. ``n_links`` counts the other rows that are
     similar, repeated ones included. Shingles are compared by 64-bit hashes.
 
-    ``block_rows`` bounds the rows of a block, and with them a task's memory, not the result.
+    Counting the links among n different near copies takes n * n work; without ``count_links`` that
+    column and that work are left out. ``block_rows`` bounds a task's memory, and changes no result.
     """
-    classes = _classes(docs, similarity, block_rows)
+    classes = _classes(docs, similarity, block_rows, count_links)
     first = classes.groupBy("class").agg(F.min("doc_id").alias("first"))
-    return lookup(classes, first, ["class"]).selectExpr(
+    joined = lookup(classes, first, ["class"]).selectExpr(
         "doc_id", "size AS n_shingles", "if(size = 0, doc_id, first) AS component_id", "n_links"
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -286,7 +341,7 @@ def drop_near_duplicates(
 
     Texts without words are similar to nothing, so all of them stay.
     """
-    classes = _classes(docs, similarity, block_rows).where("size > 0 AND n_links > 0")
+    classes = _classes(docs, similarity, block_rows, all_links=False).where("n_links > 0")
     best = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key"))["row_key"].alias("best")
     judged = lookup(classes, classes.groupBy("class").agg(best), ["class"])
     judged = materialize(judged.groupBy("row_key", "best").count())
