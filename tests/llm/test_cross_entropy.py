@@ -28,7 +28,7 @@ def plain_scores(docs: list[tuple], prior: float) -> list[tuple]:
         inside = i in members[model]
         own_words, own_pairs = Counter(tokens[i] * inside), Counter(pairs[i] * inside)
         scale = max(totals[model], 1) / max(totals[0], 1)
-        mass = totals[model] - own_words.total() + scale / 2 * vocabulary
+        mass = totals[model] + scale / 2 * vocabulary
 
         def chance(previous: str, word: str) -> float:
             alone = (words[model][word] - own_words[word] + scale / 2) / mass
@@ -77,5 +77,6 @@ def test_an_empty_target_or_table_is_no_error(spark):
 
 def test_the_job_takes_the_documents_labelled_good_as_its_target(spark, tiny_dir):
     quality = dict(stored(tiny_dir, "labels", "doc_id", "quality"))
-    docs = [(i, text, quality.get(i)) for i, text in stored(tiny_dir, "documents", "doc_id", "text")]
+    texts = stored(tiny_dir, "documents", "doc_id", "text")
+    docs = [(doc_id, text, quality.get(doc_id)) for doc_id, text in texts]
     assert_close(jobs.target_likeness(spark, tiny_dir), plain_scores(docs, 1000.0))

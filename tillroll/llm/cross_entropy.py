@@ -12,9 +12,11 @@ A text begins and ends with a boundary token, so each token is predicted once an
 Nothing is pruned, so the models are as large as the corpus and stay partitioned. Each document's
 bigrams go to the bucket of their word, where they are counted and scored in one step. A common word
 is spread by its predecessor, and a common bigram by its document. Only the counts of those, which a
-bucket cannot see in full, are taken beforehand and broadcast.
+bucket cannot see in full, are taken beforehand and broadcast. The losses then go to the bucket of
+their document.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -27,8 +29,9 @@ from pyspark.sql import functions as F
 
 from tillroll.arguments import check_between
 from tillroll.llm import arrays
-from tillroll.llm.blocks import for_workers, map_blocks, text_of
-from tillroll.llm.rows import row_key
+from tillroll.llm.blocks import map_blocks, text_of
+from tillroll.llm.parcels import PARCEL_FIELDS, map_buckets, to_parcels
+from tillroll.llm.rows import mark, row_key
 from tillroll.llm.words import Words, chain_hash
 from tillroll.operators.joins import lookup
 from tillroll.sources.workspace import materialize
@@ -39,12 +42,13 @@ _FLOOR = 0.5
 _NOMINATION_STRIDE = 251
 _MIN_NOMINATIONS = 4
 # Losses are summed as whole numbers of this unit, so that the order of the rows cannot matter.
-_UNITS_PER_BIT = 2**20
+_UNITS_PER_BIT = 2**18
 _COUNT_FIELDS = "is_word boolean, key long, background long, target long"
+_LOSS_FIELDS = "document long, tokens long, background long, target long"
 
 
 class _Tokens(NamedTuple):
-    """A block of texts. Each token is an index into ``hashes``, as is the one before it."""
+    """A block of texts. Each token, and the one before it, is an index into negative ``hashes``."""
 
     hashes: np.ndarray
     word: np.ndarray
@@ -54,7 +58,7 @@ class _Tokens(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array) -> "_Tokens":
         words = Words.split(pc.utf8_lower(texts))
-        hashes = np.append(words.vocabulary_hashes.view(np.int64), _BOUNDARY_HASH)
+        hashes = np.append(words.vocabulary_hashes.view(np.int64), _BOUNDARY_HASH) | -(2**63)
         word = np.insert(words.codes, words.offsets[1:], len(hashes) - 1)
         return cls(hashes, word, np.roll(word, 1), arrays.offsets_of(words.lengths + 1))
 
@@ -71,33 +75,33 @@ class _Tokens(NamedTuple):
 class _Entries(NamedTuple):
     """The distinct bigrams of each document, with the document's own counts.
 
-    A common word or bigram is named by its index in the broadcast table. Another word is named by
-    its hash with the sign bit set, and another bigram by -1.
+    A common word is named by its rank, which is short, and any other by its hash.
     """
 
-    row_key: np.ndarray
+    word: np.ndarray
+    previous: np.ndarray
+    document: np.ndarray
     in_target: np.ndarray
-    own_tokens: np.ndarray
     own_word_count: np.ndarray
     own_count: np.ndarray
-    word: np.ndarray
-    previous: np.ndarray
-    bigram: np.ndarray
 
 
 @dataclass(frozen=True)
 class _Common:
-    """Sorted hashes, and their exact counts in the background (row 0) and the target (row 1)."""
+    """Hashes by falling count, with their counts in the background (row 0) and target (row 1)."""
 
     keys: np.ndarray
     counts: np.ndarray
 
     @classmethod
     def top(cls, counted: DataFrame, size: int) -> "_Common":
-        table = counted.orderBy(F.desc("background"), "key").limit(size).toArrow().sort_by("key")
+        table = counted.orderBy(F.desc("background"), "key").limit(size).toArrow()
         counts = np.array([table[name].to_numpy() for name in ("background", "target")])
         return cls(table["key"].to_numpy(), counts)
 
+    def hashes(self, names: np.ndarray) -> np.ndarray:
+        return np.where(names < 0, names, self.keys.take(names, mode="clip"))
+
 
 @dataclass(frozen=True)
 class _Models:
@@ -106,61 +110,74 @@ class _Models:
     prior: float
     vocabulary: int
     tokens: tuple[int, int]
-    buckets: int
+    bucket_tokens: int
     words: _Common
     bigrams: _Common
 
-    def deal(self, texts: pa.Array, in_target: pa.Array, row_keys: pa.Array) -> list:
-        """The entries of a block, as one compressed parcel for each bucket."""
+    def deal(self, texts: pa.Array, *labels: pa.Array) -> list:
+        """The entries of a block, as parcels."""
         tokens = _Tokens.of(texts)
         owners = arrays.owners_of(tokens.offsets)
         own_words = _number(owners.astype(np.int64) << 32 | tokens.word)
         own_bigrams = _number(own_words.astype(np.int64) << 32 | tokens.previous)
         places = np.flatnonzero(np.diff(np.maximum.accumulate(own_bigrams), prepend=-1))
-        owners = owners[places]
-        names = arrays.places_in(self.words.keys, tokens.hashes)
-        names = np.where(names >= 0, names, tokens.hashes | np.iinfo(np.int64).min)
-        hashes = tokens.bigrams(places)
+        in_target, document, origin = (np.asarray(label)[owners[places]] for label in labels)
+        ranks = _index_in(self.words.keys, tokens.hashes)
+        names = np.where(ranks >= 0, ranks, tokens.hashes)
         entries = _Entries(
-            row_keys.to_numpy()[owners],
-            in_target.to_numpy(zero_copy_only=False)[owners],
-            np.diff(tokens.offsets)[owners],
-            np.bincount(own_words)[own_words[places]],
-            np.bincount(own_bigrams),
             names[tokens.word[places]],
             names[tokens.previous[places]],
-            _index_in(self.bigrams.keys, hashes),
+            document,
+            in_target,
+            np.bincount(own_words)[own_words[places]],
+            np.bincount(own_bigrams),
         )
-        route = np.where(entries.word < 0, entries.word, hashes)
-        bucket = np.where(entries.bigram < 0, route, entries.row_key) % self.buckets
-        order = np.argsort(bucket.astype(np.min_scalar_type(self.buckets)), kind="stable")
-        cuts = arrays.run_offsets(bucket[order])
-        parcels = [
-            _pack(np.array([column[order[start:end]] for column in entries]))
-            for start, end in zip(cuts, cuts[1:])
-        ]
-        return [bucket[order[cuts[:-1]]], np.diff(cuts), parcels]
-
-    def losses(self, parcels: pa.Table) -> pa.Table:
+        routes = tokens.bigrams(places)
+        common = _index_in(self.bigrams.keys, routes) >= 0
+        routes[common] = (document + origin)[common]
+        routes = np.where(entries.word < 0, entries.word, routes)
+        return to_parcels(np.array(entries), self._bucket(routes))
+
+    def score(self, buckets: Iterator[np.ndarray]) -> Iterator[list]:
+        """Each document's tokens and losses in these buckets, as parcels."""
+        sums = np.zeros((4, 0), np.int64)
+        for entries in buckets:
+            sums = _per_document(np.hstack([sums, self._losses(_Entries(*entries))]))
+            if sums.shape[1] > self.bucket_tokens:
+                yield to_parcels(sums, self._bucket(sums[0]))
+                sums = sums[:, :0]
+        yield to_parcels(sums, self._bucket(sums[0]))
+
+    def _bucket(self, routes: np.ndarray) -> np.ndarray:
+        return chain_hash(routes, routes) % (self.tokens[0] // self.bucket_tokens + 1)
+
+    def _losses(self, entries: _Entries) -> list[np.ndarray]:
         """Count a bucket's words and bigrams, and give each entry its loss under both models."""
-        entries = _Entries(*_unpack(parcels))
-        words = _number(entries.word)
-        bigrams = _number(chain_hash(entries.previous, entries.word))
-        result = {"row_key": entries.row_key, "tokens": entries.own_count}
-        for model, name in enumerate(("background", "target")):
-            member = entries.in_target if name == "target" else 1
+        pairs = self.words.hashes(entries.previous), self.words.hashes(entries.word)
+        hashes = chain_hash(*pairs).view(np.int64)
+        words, bigrams = _number(entries.word), _number(hashes)
+        ranks = _index_in(self.bigrams.keys, hashes)
+        result = [entries.document, entries.own_count]
+        for model, member in enumerate((1, entries.in_target)):
             counted = entries.own_count * member
             word_count = _totals(words, counted, entries.word, self.words.counts[model])
-            count = _totals(bigrams, counted, entries.bigram, self.bigrams.counts[model])
+            count = _totals(bigrams, counted, ranks, self.bigrams.counts[model])
             word_count -= entries.own_word_count * member
             count -= counted
             scale = max(self.tokens[model], 1) / max(self.tokens[1], 1)
             prior, floor = self.prior * scale, _FLOOR * scale
-            mass = self.tokens[model] - entries.own_tokens * member + floor * self.vocabulary
+            alone = (word_count + floor) / (self.tokens[model] + floor * self.vocabulary)
             # The word pays here for being the next token's context, where its count is known.
-            bits = np.log2((word_count + prior) / (count + prior * (word_count + floor) / mass))
-            result[name] = np.rint(bits * _UNITS_PER_BIT).astype(np.int64) * entries.own_count
-        return pa.table(result)
+            bits = np.log2((word_count + prior) / (count + prior * alone))
+            result.append(np.rint(bits * _UNITS_PER_BIT).astype(np.int64) * entries.own_count)
+        return result
+
+
+def _per_document(losses: np.ndarray) -> np.ndarray:
+    """Add up the columns of records whose first column names their document."""
+    losses = losses.take(np.argsort(losses[0]), axis=1)
+    starts = arrays.run_offsets(losses[0])[:-1]
+    return np.vstack([losses[0, starts], np.add.reduceat(losses[1:], starts, axis=1)])
 
 
 def _number(keys: np.ndarray) -> np.ndarray:
@@ -179,22 +196,6 @@ def _totals(groups: np.ndarray, counts: np.ndarray, names: np.ndarray, common: n
     return totals
 
 
-def _pack(columns: np.ndarray) -> bytes:
-    """Compress 64-bit columns byte plane by byte plane, where their many zeros lie together."""
-    planes = columns.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(parcels: pa.Table) -> np.ndarray:
-    width = len(_Entries._fields)
-    offsets = arrays.offsets_of(parcels["entries"].to_numpy())
-    columns = np.empty((width, offsets[-1], 8), np.uint8)
-    for start, end, parcel in zip(offsets, offsets[1:], parcels["parcel"]):
-        data = pa.decompress(parcel.as_buffer(), 8 * width * (end - start), "zstd")
-        columns[:, start:end] = np.frombuffer(data, np.uint8).reshape(width, 8, -1).swapaxes(1, 2)
-    return columns.view(np.int64)[:, :, 0]
-
-
 def _words_and_nominees(texts: pa.Array, in_target: pa.Array) -> list:
     tokens = _Tokens.of(texts)
     nominees = tokens.bigrams(slice(None, None, _NOMINATION_STRIDE))
@@ -227,7 +228,7 @@ def _fit(rows: DataFrame, prior: float, max_common: int, bucket_tokens: int) ->
         prior,
         vocabulary,
         (background, target),
-        background // bucket_tokens + 1,
+        bucket_tokens,
         _Common.top(words, max_common),
         _Common.top(nominees, max_common),
     )
@@ -235,47 +236,48 @@ def _fit(rows: DataFrame, prior: float, max_common: int, bucket_tokens: int) ->
     return replace(models, bigrams=_Common.top(exact, max_common))
 
 
+def _numbered(docs: DataFrame, in_target: Column) -> DataFrame:
+    """Add ``document``: the id, which is usually short, or the row key where that is ambiguous."""
+    number = F.col("doc_id").try_cast("long")
+    repeated = docs.groupBy(number).count().where("count > 1").drop("count")
+    rows = docs.select("doc_id", "text", F.coalesce(in_target, F.lit(False)).alias("in_target"))
+    document = F.coalesce(F.when(~F.col("repeated"), number), row_key()).alias("document")
+    marked = mark(rows, number, repeated, "repeated", reused=True)
+    return marked.select("doc_id", text_of().alias("text"), "in_target", document)
+
+
 def cross_entropy_difference(
     docs: DataFrame,
     in_target: Column,
     prior: float = 1000.0,
-    max_common: int = 2**17,
+    max_common: int = 2**18,
     bucket_tokens: int = 500_000,
 ) -> DataFrame:
     """(doc_id, in_target, n_tokens, target_bits, background_bits, score) for every document.
 
     The target model counts the rows where ``in_target`` is true, and the background model all
     rows. ``score`` is the target's loss minus the background's, in bits per token, so lower means
-    more like the target. A document's own counts are taken out of both models while it is scored;
-    those of its copies stay. Tokens are the lower-case words between ASCII white space, known by
-    64-bit hashes, and the boundary, which is all that a null or empty text has. Without target rows
-    the target model is uniform.
+    more like the target. While a document is scored, its own words and bigrams are taken out of the
+    counts, though not out of the totals; those of its copies stay. Tokens are the lower-case words
+    between ASCII white space, known by 63-bit hashes, and the boundary, which is all that a null or
+    empty text has. Without target rows the target model is uniform.
 
     ``max_common`` bounds the words and the bigrams that are broadcast, and ``bucket_tokens`` sizes
     what a task holds at once. Neither changes a score.
     """
     check_between(1e-9, prior=prior)
     check_between(1, max_common=max_common, bucket_tokens=bucket_tokens)
-    in_target = F.coalesce(in_target, F.lit(False)).alias("in_target")
-    rows = docs.select(text_of().alias("text"), in_target, row_key().alias("row_key"), "doc_id")
+    rows = _numbered(docs, in_target)
     models = _fit(rows, prior, max_common, bucket_tokens)
-    shared = for_workers(docs.sparkSession, models.losses)
-
-    def bigram_losses(parcels: pa.Table) -> pa.Table:
-        return shared.value(parcels)
-
-    sums = [F.sum(name).alias(name) for name in ("tokens", "background", "target")]
-    losses = (
-        map_blocks(rows.drop("doc_id"), models.deal, "bucket long, entries long, parcel binary")
-        .groupBy("bucket")
-        .applyInArrow(bigram_losses, "row_key long, tokens long, background long, target long")
-        .groupBy("row_key")
-        .agg(*sums)
-    )
+    # The input partition only spreads a row that is repeated very often.
+    texts = rows.select("text", "in_target", "document", F.spark_partition_id())
+    entries = map_blocks(texts, models.deal, PARCEL_FIELDS)
+    scored = map_buckets(entries, len(_Entries._fields), models.score, PARCEL_FIELDS)
+    losses = map_buckets(scored, 4, partial(map, _per_document), _LOSS_FIELDS)
     labels = materialize(rows.drop("text"))
-    losses = losses.join(labels.groupBy("row_key").count(), "row_key")
+    losses = losses.join(labels.groupBy("document").count(), "document")
     units = F.col("tokens") * _UNITS_PER_BIT
-    return lookup(labels, losses, ["row_key"]).select(
+    return lookup(labels, losses, ["document"]).select(
         "doc_id",
         "in_target",
         F.expr("tokens div count").alias("n_tokens"),
