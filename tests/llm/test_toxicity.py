@@ -87,6 +87,12 @@ def test_without_words_of_both_labels_nothing_is_toxic(spark, rows):
     assert score_toxicity(numbered(spark, ["idiot"]), untaught).first().predicted == 0
 
 
+def test_unknown_words_are_clean_even_if_nearly_all_examples_are_toxic(spark):
+    lopsided = fit_toxicity(frame(spark, [("fine", 0), *((word, 1) for word in INSULTS)], EXAMPLES))
+    scored = score_toxicity(numbered(spark, [None, "weather", "idiot"]), lopsided)
+    assert_rows(scored.select("doc_id", "predicted"), [(0, 0), (1, 0), (2, 1)])
+
+
 def test_the_sample_is_bounded_and_skips_what_it_cannot_use(spark):
     docs = [(0, "both"), (0, "both"), (1, "unlabelled"), (2, "x" * 99), (3, None), (None, "no id")]
     labels = [(0, 0), (0, 1), (1, None), (2, 0), (3, 0), (None, 1)]

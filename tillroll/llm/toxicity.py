@@ -214,15 +214,17 @@ def _train(
     disguised, disguise_costs = _disguised(insults, blame)
     toxic_costs = np.append(blame, disguise_costs)
 
-    clean, clean_uses = terms.filter(clean_uses > 0), (clean_uses / damping)[clean_uses > 0]
-    chosen = hardest = _top(clean_uses, _NEW_CLEAN_WORDS // 3)
+    # The empty word resembles nothing. As a clean one, it keeps unknown words from being toxic.
+    clean = pa.concat_arrays([terms.filter(clean_uses > 0), pa.array([""])])
+    clean_costs = np.append((clean_uses / damping)[clean_uses > 0], toxic_costs.sum())
+    chosen = hardest = _top(clean_costs, _NEW_CLEAN_WORDS // 3)
     for rounds_left in reversed(range(_ROUNDS)):
         machine = KernelMachine.fit(
             kernel,
             pa.concat_arrays([insults[: landmarks // 2], clean.take(hardest)])[:landmarks],
             pa.concat_arrays([clean.take(chosen), insults, disguised]),
             np.repeat([-1, 1], [len(chosen), len(toxic_costs)]),
-            cost * np.append(clean_uses[chosen], toxic_costs),
+            cost * np.append(clean_costs[chosen], toxic_costs),
         )
         if rounds_left:
             margins = machine.margins(clean, _floor(machine))
