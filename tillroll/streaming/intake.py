@@ -106,10 +106,14 @@ def follow_feeds(
         if not is_new(seen, batch_id):
             return
         times = F.min("received_at").alias("earliest"), F.max("received_at").alias("latest")
-        days = batch.groupBy("feed", received_date).agg(*times).collect()
+        ends = F.array(F.min("message_id"), F.max("message_id")).alias("ids")
+        days = batch.groupBy("feed", received_date).agg(*times, ends).collect()
         new = batch.distinct()
-        if seen.exists:
+        if seen.exists and days:
+            # Ids mostly rise with time, so their range lets the scan skip most of a day's files.
+            lowest, *_, highest = sorted(end for day in days for end in day.ids)
             known = seen.partitions(day.received_date for day in days).rows
+            known = known.where(F.col("message_id").between(lowest, highest))
             new = new.join(known, ["feed", "message_id"], "left_anti")
         admitted = new = materialize(new)
 
