@@ -107,6 +107,14 @@ class _Maker:
         rows = [(f"{name} {self.pick('abcA')}.csv", at, text) for at, text in enumerate(texts, 1)]
         return rows + [(f"{name}-blank.csv", 1, " ")]
 
+    def swaps(self) -> list[tuple]:
+        def swap(swap_id: int) -> tuple:
+            asked, offered = (self.line(None)[2] for _ in range(2))
+            return swap_id, *self.header(None)[1:], asked, offered, self.pick([True, False, None])
+
+        rows = [swap(swap_id) for swap_id in range(600)]
+        return rows + [(-1 - swap_id, *rest) for swap_id, *rest in rows[:50]]
+
     def message(self, message_id: int, sent_at: datetime, record: tuple) -> tuple:
         return message_id, sent_at, sent_at + self.pick(DELAYS), *record
 
@@ -140,4 +148,5 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "calendar_csv": maker.text_lines("calendar", calendar),
         "header_feed": header_feed,
         "line_feed": line_feed,
+        "item_swaps": maker.swaps(),
     }

@@ -214,6 +214,18 @@ EXAMPLES = {
         [("north", "a", "2023-01-02", "2023-01-08", 4, 2.0)],
         {"min_expected_lines": 2},
     ),
+    "proven_substitutes": Example(
+        {
+            "item_swaps": [
+                *((n, "north", f"2023-1-{n}", "tea", "usual", n > 1) for n in range(1, 11)),
+                (11, "north", "2023-1-2", "tea", "lucky", True),
+                (12, "north", "2023-01-02", "tea", "lucky", True),
+                *((13, "north", "2023-1-3", "tea", item, True) for item in ("tea", "", None)),
+                *((14, "north", "2023-1-3", "tea", "poor", answer) for answer in (False, None)),
+            ]
+        },
+        [("tea", 1, "usual", 10, 9, 0.5958436145024), ("tea", 2, "lucky", 1, 1, 1 / 4.8416)],
+    ),
     "association_rules": Example(
         {
             "order_lines": [

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import assortment, demand, peers, pricing
+from tillroll.operators import assortment, demand, peers, pricing, swaps
 from tillroll.plans._inputs import read_sales
+from tillroll.sources.stored import read_stored
 from tillroll.sources.table import Table
 from tillroll.sources.workspace import output_folder
 
@@ -158,6 +159,15 @@ def suspected_stockouts(
     return demand.suspected_stockouts(read_sales(spark, data_dir), min_expected_lines)
 
 
+def proven_substitutes(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+    """What staff should offer first for a missing item, going by what customers have accepted.
+
+    Replacements rank by ``assured_rate``, the share of takers that their record makes safe to
+    expect. For items that were never swapped, ``learn_item_substitutes`` has suggestions.
+    """
+    return swaps.proven_substitutes(read_stored(spark, data_dir, "item_swaps"), count)
+
+
 def item_demand_variability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each item's weekly units swing, for sizing safety stock.
 

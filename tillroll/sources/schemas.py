@@ -66,6 +66,10 @@ SCHEMAS = {
     "calendar_csv": TEXT_LINE,
     "header_feed": StructType(_MESSAGE + HEADER.fields),
     "line_feed": StructType(_MESSAGE + LINE.fields),
+    "item_swaps": StructType(
+        _fields(swap_id=LongType, location_id=StringType, date_id=StringType)
+        + _fields(item_id=StringType, offered_id=StringType, accepted=BooleanType)
+    ),
 }
 
 
