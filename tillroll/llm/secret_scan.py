@@ -78,7 +78,7 @@ def _in_encoded_runs(text: str, layers: int) -> Iterator[Finding]:
         runs, start = match[0].split("."), match.start()
         for number, run in enumerate(runs):
             token = runs[number : number + 3]
-            if len(token) == 3 and all(token) and is_signed_token(*token):
+            if len(token) == 3 and _ENCODED.match(token[2]) and is_signed_token(*token):
                 yield Finding("signed_token", start, start + len(".".join(token)))
             elif _ENCODED.match(run):
                 digits = _HEX.fullmatch(run)
