@@ -69,8 +69,8 @@ def test_a_crowd_of_near_copies_is_connected_without_multiplying_all_its_blocks(
     found = jaccard_join(documents(spark, docs), block_rows=3, count_links=False)
     assert_rows(found, [row[:3] for row in expected])
     assert_rows(jaccard_join(documents(spark, docs), block_rows=3), expected)
-    first_round, second_round, counting = products
-    assert first_round + second_round < counting / 2
+    to_find_cores, around_cores, counting = products
+    assert to_find_cores + around_cores < counting / 2
 
 
 def test_the_threshold_is_reached_exactly_and_links_chain(spark):

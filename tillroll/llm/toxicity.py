@@ -8,7 +8,7 @@ that are spaced out are joined up.
 Where a labelled text has several sentences, a clean label holds for all of them. A toxic label goes
 to the sentences with a word whose stem is rare in clean texts, and at least to the likeliest one.
 The machine learns to tell those words from the words of the clean sentences, adding the clean ones
-that it finds hardest to its training set in each round.
+that it finds hardest to its training set in each pass.
 """
 
 from dataclasses import dataclass
@@ -38,7 +38,7 @@ _WINDOW_LETTERS = 32
 _CLEAN_USE = 0.03
 # Among some hundred thousand stems, chance rarely gives a log likelihood ratio above this.
 _CONVINCING = 10.0
-_ROUNDS = 3
+_PASSES = 3
 _NEW_CLEAN_WORDS = 1200
 _MAX_INSULTS = 1200
 _CORROBORATIONS = (0.0, 0.2, 0.4, 0.5, 0.6)
@@ -218,7 +218,7 @@ def _train(
     clean = pa.concat_arrays([terms.filter(clean_uses > 0), pa.array([""])])
     clean_costs = np.append((clean_uses / damping)[clean_uses > 0], toxic_costs.sum())
     chosen = hardest = _top(clean_costs, _NEW_CLEAN_WORDS // 3)
-    for rounds_left in reversed(range(_ROUNDS)):
+    for passes_left in reversed(range(_PASSES)):
         machine = KernelMachine.fit(
             kernel,
             pa.concat_arrays([insults[: landmarks // 2], clean.take(hardest)])[:landmarks],
@@ -226,7 +226,7 @@ def _train(
             np.repeat([-1, 1], [len(chosen), len(toxic_costs)]),
             cost * np.append(clean_costs[chosen], toxic_costs),
         )
-        if rounds_left:
+        if passes_left:
             margins = machine.margins(clean, _floor(machine))
             found = _top(margins - _floor(machine), _NEW_CLEAN_WORDS)
             chosen = np.union1d(chosen, found)
