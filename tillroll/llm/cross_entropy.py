@@ -41,6 +41,8 @@ _FLOOR = 0.5
 # Common bigrams are nominated from every so-manieth position. That decides their route, no score.
 _NOMINATION_STRIDE = 251
 _MIN_NOMINATIONS = 4
+# The ranking ends in one task. It gets about this many keys per place at most, whatever the corpus.
+_CONTENDERS = 16
 # Losses are summed as whole numbers of this unit, so that the order of the rows cannot matter.
 _UNITS_PER_BIT = 2**18
 _COUNT_FIELDS = "is_word boolean, key long, background long, target long"
@@ -94,13 +96,17 @@ class _Common:
     counts: np.ndarray
 
     @classmethod
-    def top(cls, counted: DataFrame, size: int) -> "_Common":
-        table = counted.orderBy(F.desc("background"), "key").limit(size).toArrow()
+    def top(cls, counted: DataFrame, size: int, total: int = 0) -> "_Common":
+        """The ``size`` commonest keys. Given the ``total`` count, few enough are ranked at all."""
+        contenders = counted.where(F.col("background") >= total // (_CONTENDERS * size))
+        table = contenders.orderBy(F.desc("background"), "key").limit(size).toArrow()
         counts = np.array([table[name].to_numpy() for name in ("background", "target")])
         return cls(table["key"].to_numpy(), counts)
 
     def hashes(self, names: np.ndarray) -> np.ndarray:
-        return np.where(names < 0, names, self.keys.take(names, mode="clip"))
+        hashes = names.copy()
+        hashes[names >= 0] = self.keys[names[names >= 0]]
+        return hashes
 
 
 @dataclass(frozen=True)
@@ -229,8 +235,8 @@ def _fit(rows: DataFrame, prior: float, max_common: int, bucket_tokens: int) ->
         vocabulary,
         (background, target),
         bucket_tokens,
-        _Common.top(words, max_common),
-        _Common.top(nominees, max_common),
+        _Common.top(words, max_common, background),
+        _Common.top(nominees, max_common, background // _NOMINATION_STRIDE),
     )
     exact = _count(rows, partial(_bigram_counts, models.bigrams.keys))
     return replace(models, bigrams=_Common.top(exact, max_common))
