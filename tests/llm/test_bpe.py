@@ -24,6 +24,13 @@ def test_any_text_gets_the_public_ids_and_comes_back(codec, tiktoken_encoding, t
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_characters_of_every_unicode_version_are_split_alike(codec, tiktoken_encoding):
+    signs = map(chr, [*range(0xD800), *range(0xE000, 0x40000)])
+    texts = [f"a{sign}'s 1{sign}" for sign in signs]
+    ids = codec.encode(pa.array(texts)).to_pylist()
+    assert [t for t, own in zip(texts, ids) if own != tiktoken_encoding.encode_ordinary(t)] == []
+
+
 def test_merges_go_by_rank_and_then_from_the_left():
     tokens = [*BYTES, b"aa", b"bc", b"ab", b"aaaa", b"xyz"]
     ids = bpe.BytePairCodec(tokens).encode(pa.array(["aaaaaaa", "abc", "xyz", "xyzz"]))

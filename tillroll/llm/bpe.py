@@ -15,12 +15,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import arrays
 from tillroll.llm.blocks import Memo, annotate, in_blocks
+from tillroll.llm.splitting import Splitter
 from tillroll.llm.words import Words
 
 # Contractions, then runs of letters, digits or other signs after an optional blank, then blanks.
@@ -59,9 +59,7 @@ class BytePairCodec:
         single_bytes = [bytes([byte]) for byte in range(256)]
         if len(ranks) < len(tokens) or not all(byte in ranks for byte in single_bytes):
             raise ValueError("the tokens must be distinct, and include every single byte")
-        self._pattern = regex.compile(pattern)
-        if self._pattern.groups:
-            raise ValueError("the split pattern must have no capturing group")
+        self._split = Splitter(pattern)
         self._tokens = pa.array(tokens, pa.binary())
         self.token_lengths = pc.binary_length(self._tokens).to_numpy()
         self._byte_ids = np.array([ranks[byte] for byte in single_bytes], np.int32)
@@ -77,10 +75,7 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        pieces = (
-            pa.array(map(self._pattern.findall, part.to_pylist()), pa.list_(pa.string()))
-            for (part,) in in_blocks([texts], _SPLIT_BYTES)
-        )
+        pieces = (self._split(part) for (part,) in in_blocks([texts], _SPLIT_BYTES))
         words = Words.of(pa.chunked_array(pieces, pa.list_(pa.string())).combine_chunks())
         return words.expand(self._encode_words(words.vocabulary))
 
