@@ -3,10 +3,11 @@
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, cluttered, documents, numbered, prose, sql_result
 from tests.support import AS_IF_LARGE, assert_rows, frame, plan_of, settings, tuples
-from tillroll.llm import jobs
+from tillroll.llm import decontamination, jobs
 from tillroll.llm.decontamination import (
     OverlapRule,
     drop_contaminated,
@@ -48,6 +49,24 @@ def test_a_short_item_must_match_as_a_whole(spark):
     assert_rows(find_overlaps(numbered(spark, texts), items), [(0, 8, 0, 8, 0)])
 
 
+def test_a_passage_in_a_third_of_the_documents_is_verified_by_all_tasks(spark, monkeypatch):
+    join, loads = decontamination.salted_join, []
+
+    def measured(*sides, **hot):
+        hits = join(*sides, **hot)
+        loads.extend(count for _, count in hits.groupBy(F.spark_partition_id()).count().collect())
+        return hits
+
+    monkeypatch.setattr(decontamination, "salted_join", measured)
+    item = " ".join(ITEM[:8])
+    texts = [f"{prose(9, n)} {item if n % 3 == 0 else ''}" for n in range(1500)]
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": False}):
+        flagged = flag_contaminated(numbered(spark, texts), benchmark(spark, (0, item)))
+        expected = [(n, n % 3 == 0) for n in range(1500)]
+        assert_rows(flagged.select("doc_id", "contaminated"), expected)
+    assert len(loads) == 4 and max(loads) < sum(loads) / 2
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         OverlapRule(masks=("######",))

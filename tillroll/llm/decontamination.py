@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from tillroll.arguments import check_between
 from tillroll.llm.blocks import text_of
 from tillroll.llm.rows import drop_rows, row_key
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import HotKeys, lookup, salted_join
+from tillroll.sizing import fits_broadcast_with_repeats
 from tillroll.sources.workspace import materialize
 
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
@@ -113,6 +114,17 @@ def _passing(seeds: DataFrame, index: DataFrame, filter_words: int) -> DataFrame
     return seeds.join(F.broadcast(bloom), present, "left_semi")
 
 
+def _hits(seeds: DataFrame, index: DataFrame) -> DataFrame:
+    """Join the seeds with the benchmark's, by broadcast if these are few.
+
+    Otherwise the seeds of a passage that very many documents quote are dealt out over all tasks.
+    """
+    if fits_broadcast_with_repeats(index):
+        return seeds.join(F.broadcast(index), "seed")
+    seeds = materialize(seeds)
+    return salted_join(seeds, index, ["seed"], hot_left=HotKeys(seeds, ["seed"]))
+
+
 def _overlaps(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, filter_words: int
 ) -> DataFrame:
@@ -127,7 +139,7 @@ def _overlaps(
         )
     )
     seeds = _passing(_seeds(docs, rule, "doc_id", row_key().alias("row_key")), index, filter_words)
-    hits = seeds.withColumn("words", _surroundings(rule)).join(index, "seed")
+    hits = _hits(seeds.withColumn("words", _surroundings(rule)), index)
     agreeing = F.filter(
         F.sequence(F.lit(0), F.lit(rule.reach + rule.window - 1)),
         lambda at: F.get("words", at) == F.get("item_words", at),
