@@ -5,6 +5,7 @@ import string
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, cluttered, documents, numbered, prose, sql_result, words_of
 from tests.support import AS_IF_LARGE, assert_rows, settings, tuples
@@ -56,21 +57,42 @@ def test_links_and_components_are_those_of_all_pairs(spark, width, threshold, bl
     assert_rows(found, all_pairs(docs, width, threshold))
 
 
-def test_a_crowd_of_near_copies_is_connected_without_multiplying_all_its_blocks(spark, monkeypatch):
+@pytest.fixture
+def products(monkeypatch) -> list[list[int]]:
+    """For each multiplication of blocks, the number of products in each of its tasks."""
+    multiply, seen = jaccard.map_partitions, []
+
+    def counted(factors, *job):
+        seen.append([n for _, n in factors.groupBy(F.spark_partition_id()).count().collect()])
+        return multiply(factors, *job)
+
+    monkeypatch.setattr(jaccard, "map_partitions", counted)
+    return seen
+
+
+def crowd_of(size: int) -> list[str]:
+    """Different texts, each of which has one word of its own in the same 150."""
     words = prose(150, 7).split()
-    crowd = [" ".join([*words[:at], f"own{at}", *words[at + 1 :]]) for at in range(150)]
-    fringe = [f"{crowd[n]} {prose(15 + n, n)}" for n in range(30)]
-    docs = list(enumerate(crowd + fringe + drifting_copies(0)))
-    multiply, products = jaccard.map_partitions, []
-    monkeypatch.setattr(
-        jaccard, "map_partitions", lambda *job: products.append(job[0].count()) or multiply(*job)
-    )
-    expected = all_pairs(docs, 5, "0.8")
-    found = jaccard_join(documents(spark, docs), block_rows=3, count_links=False)
-    assert_rows(found, [row[:3] for row in expected])
-    assert_rows(jaccard_join(documents(spark, docs), block_rows=3), expected)
-    to_find_cores, around_cores, counting = products
-    assert to_find_cores + around_cores < counting / 2
+    return [" ".join([*words[: n % 150], f"own{n}", *words[n % 150 + 1 :]]) for n in range(size)]
+
+
+@pytest.mark.parametrize("count_links", [False, True])
+def test_a_crowd_with_a_fringe_has_the_links_of_all_pairs(spark, count_links):
+    crowd = crowd_of(150)
+    fringe = [f"{crowd[n]} {prose(2 + n, n)}" for n in range(45)]
+    docs = list(enumerate(crowd + crowd[::7] + fringe + fringe[::4] + drifting_copies(0)))
+    found = jaccard_join(documents(spark, docs), block_rows=3, count_links=count_links)
+    assert_rows(found, [row[: 3 + count_links] for row in all_pairs(docs, 5, "0.8")])
+
+
+@pytest.mark.parametrize("count_links", [False, True])
+def test_a_crowd_takes_linear_work_that_is_spread_over_the_tasks(spark, products, count_links):
+    size, block_rows = 6000, 6
+    with settings(spark, AS_IF_LARGE):
+        found = jaccard_join(numbered(spark, crowd_of(size)), Similarity(), block_rows, count_links)
+        assert_rows(found, [(n, 146, 0, size - 1)[: 3 + count_links] for n in range(size)])
+    assert sum(map(sum, products)) < 10 * size / block_rows
+    assert max(products[0]) < sum(products[0]) * 0.6
 
 
 def test_the_threshold_is_reached_exactly_and_links_chain(spark):

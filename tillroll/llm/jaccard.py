@@ -9,9 +9,11 @@ lack at most ``slack(n) = n - ceil(threshold * n)`` of them in a partner, and th
    two blocks are multiplied only if they share such a column and their sizes are close enough.
 
 The product of two blocks is reduced, inside its task, to link counts and a spanning forest. Pairs
-of documents never become rows, and exact copies are one row of the matrix from the start. Where
-only the components are wanted, a crowd of near copies is first connected in linear work, and the
-blocks of such a core are never multiplied with each other.
+of documents never become rows, and exact copies are one row of the matrix from the start.
+
+A crowd of near copies is first connected in linear work, and the blocks of such a core are never
+multiplied with each other. Where links are counted, a core keeps only the rows that are so close to
+its consensus that their sizes alone prove every link among them.
 """
 
 from collections.abc import Iterator
@@ -153,16 +155,16 @@ def _row_blocks(rows: DataFrame, homes: DataFrame, block_rows: int) -> DataFrame
 
 
 def _promising_units(blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs (unit, other) that share a probe among rows whose sizes are close enough."""
+    """The pairs (unit, other), cores first, that share a probe and whose sizes are close enough."""
     probes = (
         blocks.withColumn("column", F.explode("probes"))
-        .groupBy("column", "unit")
+        .groupBy("column", "unit", "in_core")
         .agg(F.min("smallest").alias("smallest"), F.max("largest").alias("largest"))
     )
-    others = probes.toDF("column", "other", "other_smallest", "other_largest")
-    return materialize(
+    others = probes.toDF("column", "other", "other_in_core", "other_smallest", "other_largest")
+    return (
         probes.join(others, "column")
-        .where("unit < other")
+        .where("if(in_core = other_in_core, unit < other, in_core)")
         .where(similarity.reached(F.col("largest"), F.col("other_smallest")))
         .where(similarity.reached(F.col("other_largest"), F.col("smallest")))
         .select("unit", "other")
@@ -234,17 +236,29 @@ def _products(similarity: Similarity, pairs: Iterator[pa.RecordBatch]) -> Iterat
             yield list(zip(*found))
 
 
+def _factors(blocks: DataFrame, unit_pairs: DataFrame) -> DataFrame:
+    """(left, right): the rows of each block of a ``unit`` with those of each of its ``other``.
+
+    One block on the right may meet a whole crowd. It is copied to every task, so that the crowd is
+    never gathered in one.
+    """
+    tasks, names = shuffle_partitions(blocks.sparkSession), blocks.select("unit", "block")
+    pairs = materialize(
+        unit_pairs.join(names, "unit")
+        .join(names.toDF("other", "other_block"), "other")
+        .select("block", "other_block", F.pmod("block", F.lit(tasks)).alias("salt"))
+    )
+    meeting, contents = ["other_block", "salt"], blocks.select("block", "rows")
+    left = pairs.join(contents.toDF("block", "left"), "block")
+    right = pairs.select(meeting).distinct().join(contents.toDF("other_block", "right"), meeting[0])
+    met = left.repartition(tasks, *meeting).join(right.repartition(tasks, *meeting), meeting)
+    return met.select("left", "right")
+
+
 def _multiply(blocks: DataFrame, unit_pairs: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``_links`` between the blocks of these pairs of units, and within each ordinary block."""
-    left = blocks.select("unit", "block", F.col("rows").alias("left"))
     squares = blocks.where("NOT in_core AND size(rows) > 1").select(F.col("rows").alias("left"))
-    factors = (
-        unit_pairs.join(left, "unit")
-        .join(left.toDF("other", "other_block", "right"), "other")
-        .repartition(shuffle_partitions(blocks.sparkSession), "block", "other_block")
-        .select("left", "right")
-        .unionByName(squares, allowMissingColumns=True)
-    )
+    factors = _factors(blocks, unit_pairs).unionByName(squares, allowMissingColumns=True)
     return materialize(map_partitions(factors, partial(_products, similarity), _LINK_FIELDS))
 
 
@@ -255,19 +269,54 @@ def _parents(links: DataFrame) -> DataFrame:
 
 
 def _core_links(crowds: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links within each block of some crowded homes, and to the first block of its home."""
+    """The links within each block of some crowded homes, and to the first block of its home.
+
+    The near copies that lack their crowd's home column have another home, so the first blocks are
+    also multiplied with each other.
+    """
     firsts = crowds.groupBy("home").agg(F.min("unit").alias("other"))
     spokes = lookup(crowds, firsts, ["home"]).where("unit != other").select("unit", "other")
-    return _multiply(crowds, spokes, similarity)
+    hubs = crowds.join(firsts.select(F.col("other").alias("unit")), "unit")
+    return _multiply(crowds, spokes.union(_promising_units(hubs, similarity)), similarity)
 
 
-def _with_cores(homes: DataFrame, links: DataFrame, block_rows: int) -> DataFrame:
-    """Give each component that would fill a block a home of its own, as a core."""
+def _cores(links: DataFrame, block_rows: int) -> DataFrame:
+    """(set_id, core) for the rows of each component that would fill a block."""
     parents = materialize(_parents(links))
     large = parents.groupBy("parent").count().where(F.col("count") >= block_rows)
     cores = lookup(parents, large, ["parent"]).select("set_id", F.xxhash64("parent").alias("core"))
+    return materialize(cores)
+
+
+def _cliques(rows: DataFrame, cores: DataFrame, similarity: Similarity) -> DataFrame:
+    """(set_id, core, copies) for those rows of each core of which any two are certain to link.
+
+    The consensus is the ``c`` columns that most rows have, so it is under twice as long as their
+    mean. Two rows with ``a`` and ``b`` of these columns share at least ``a + b - c``. The test of
+    that bound is a sum of one term per row: if each passes with its like, they pass together.
+    """
+    members = rows.join(cores, "set_id")
+    voters = cores.groupBy("core").agg(F.count("*").alias("voters"))
+    votes = members.withColumn("column", F.explode("columns")).groupBy("core", "column").count()
+    agreed = lookup(votes, voters, ["core"]).where("2 * count > voters")
+    consensus = agreed.groupBy("core").agg(F.collect_list("column").alias("consensus"))
+    least = 2 * F.size(F.array_intersect("columns", "consensus")).cast("long") - F.size("consensus")
+    certain = similarity.reached(least, 2 * F.col("size") - least)
+    cliques = lookup(members, consensus, ["core"]).where(certain)
+    return materialize(cliques.select("set_id", "core", "copies"))
+
+
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    """What multiplying all blocks of each clique would give, from a sum of its copies."""
+    totals = F.min("set_id").alias("anchor"), F.sum("copies").alias("total")
+    members = lookup(cliques, cliques.groupBy("core").agg(*totals), ["core"])
+    return members.selectExpr("set_id", "anchor", "total - copies AS links")
+
+
+def _with_cores(homes: DataFrame, cores: DataFrame) -> DataFrame:
+    """Give each core a home of its own."""
     moved = {"home": F.coalesce("core", "home"), "in_core": F.isnotnull("core")}
-    return materialize(homes.join(cores, "set_id", "left").withColumns(moved).drop("core"))
+    return materialize(homes.join(cores, "set_id", "left").withColumns(moved).select(homes.columns))
 
 
 def _linked_sets(
@@ -281,9 +330,14 @@ def _linked_sets(
     homes = materialize(_homes(rows))
     blocks, found = _row_blocks(rows, homes, block_rows), []
     crowds = blocks.where(F.col("parts") > _CROWDED_BLOCKS)
-    if not all_links and not crowds.isEmpty():
-        found.append(_core_links(crowds, similarity))
-        blocks = _row_blocks(rows, _with_cores(homes, found[0], block_rows), block_rows)
+    if not crowds.isEmpty():
+        inner_links = _core_links(crowds, similarity)
+        cores = _cores(inner_links, block_rows)
+        if all_links:
+            cores = _cliques(rows, cores, similarity)
+            inner_links = _clique_links(cores)
+        found.append(inner_links)
+        blocks = _row_blocks(rows, _with_cores(homes, cores), block_rows)
     found.append(_multiply(blocks, _promising_units(blocks, similarity), similarity))
     links = reduce(DataFrame.union, found)
     counts = links.groupBy("set_id").agg(F.sum("links").alias("links"))
@@ -323,8 +377,9 @@ def jaccard_join(
     smallest id that links lead to, ignoring null ids. ``n_links`` counts the other rows that are
     similar, repeated ones included. Shingles are compared by 64-bit hashes.
 
-    Counting the links among n different near copies takes n * n work; without ``count_links`` that
-    column and that work are left out. ``block_rows`` bounds a task's memory, and changes no result.
+    To count links, a crowd of near copies is multiplied with those of its members that use up over
+    half of the allowed difference. Without ``count_links`` that column and that work are left out.
+    ``block_rows`` bounds a task's memory, and changes no result.
     """
     classes = _classes(docs, similarity, block_rows, count_links)
     first = classes.groupBy("class").agg(F.min("doc_id").alias("first"))
