@@ -137,3 +137,38 @@ def test_the_job_reports_what_the_plain_patterns_match(spark, sample_dir):
     wanted = [expected(*row) for row in stored(sample_dir, "documents", "doc_id", "text")]
     assert any(row[-1] for row in wanted)
     assert_rows(jobs.secret_findings(spark, sample_dir), wanted)
+
+
+@pytest.mark.parametrize(
+    "setting", ["https://example.org/reset/{}", "example.org/{}/confirm?a=1", "pat_{}", "See {}."]
+)
+def test_a_token_is_found_within_a_path_or_behind_a_prefix(setting):
+    for made_up in (token({"alg": "HS256"}, 32), token({"alg": "RS256"}, 256)):
+        assert confirmed(setting.format(made_up)) == [("signed_token", made_up)]
+    assert confirmed(setting.format(token({"alg": "HS256"}, 40))) == []
+
+
+@pytest.mark.parametrize("encoding", [b64, bytes.hex])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\n    "])
+def test_a_key_is_found_however_its_lines_are_wrapped(encoding, line_end):
+    for width in range(40, 130):
+        key, other = (line_end.join(textwrap.wrap(encoding(d), width)) for d in (RSA, noise(500)))
+        assert confirmed(f"key: |{line_end}{key}{line_end}next: 1") == [("rsa_key", key)]
+        assert confirmed(f"image: |{line_end}{other}{line_end}next: 1") == []
+
+
+@pytest.mark.parametrize("layout", ["# {}", "// {}", "> > {}", '    "{}\\n" +', "'{}',"])
+def test_an_armoured_key_is_found_in_comments_quotations_and_strings(layout):
+    for kind, key in KEYS.items():
+        text = "\n".join(map(layout.format, armoured("PRIVATE KEY", key).splitlines()))
+        assert kind in [found for found, span in confirmed(text) if span.startswith("-----BEGIN")]
+
+
+def test_an_armoured_key_is_found_with_escaped_slashes():
+    text = json.dumps(armoured("RSA PRIVATE KEY", RSA)).replace("/", "\\/")
+    assert confirmed(text) == [("rsa_key", text[1:-1])]
+
+
+@pytest.mark.parametrize("unit", ["eyJ", "eyJ.", "A" * 40 + "\n", "A" * 40 + "=\n"])
+def test_a_megabyte_of_look_alikes_confirms_nothing(unit):
+    assert confirmed(unit * (2**20 // len(unit))) == []

@@ -4,6 +4,9 @@ Three patterns are always reported: an assignment to a name like ``password``, a
 and a long hexadecimal number. A run of base64 or hex is reported besides only once its bytes are
 confirmed to be a private key, a signed token, or a text that holds a secret in turn. Random-looking
 data alone is not enough, so images, checksums in base64, certificates and public keys stay.
+
+Candidates are read as people paste them: wrapped over lines, commented out, quoted in a mail or in
+source code, or as a part of a URL.
 """
 
 import re
@@ -30,10 +33,18 @@ _PATTERNS = {
 
 # A run of base64 or hex, or several that are joined by dots.
 _ENCODED = re.compile(r"[A-Za-z0-9+/_.-]{24,}={0,2}")
+# Full lines of base64 or hex, and the run on the next line, which may be the rest or a word.
+_WRAPPED = re.compile(
+    r"([A-Za-z0-9+/]{40,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/]{40,}+)*+={0,2})"
+    r"(?:\r?\n[ \t]*+[A-Za-z0-9+/=]++)?"
+)
 _HEX = re.compile(r"(?:0x)?((?:[0-9A-Fa-f]{2})+)")
 # A block between BEGIN and END lines, whose line ends may be written as \n inside a string.
 _ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----((?:[^-]++|-(?!----))*+)-----END \1-----")
 _ARMOUR_LINE_END = re.compile(r"\\[rn]|[\r\n]")
+_ARMOUR_RUN = re.compile(r"[A-Za-z0-9+/=]+")
+# The base64 of the brace, quote and letter with which a token's header begins.
+_HEADER_START = "eyJ"
 _MAX_LAYERS = 3
 _FINDINGS = "secrets array<struct<kind: string, start: long, end: long>>"
 
@@ -66,26 +77,59 @@ def _confirmed_kind(data: bytes, layers: int) -> str | None:
 def _in_armour(text: str, layers: int) -> Iterator[Finding]:
     for block in _ARMOURED.finditer(text):
         lines = [line for line in _ARMOUR_LINE_END.split(block[2]) if ":" not in line]
-        data = from_base64("".join(run for run in " ".join(lines).split() if run[0] != "="))
+        runs = _ARMOUR_RUN.findall(" ".join(lines).replace("\\/", "/"))
+        # Bare signs join strings or open comments, and a run that begins with = is a checksum.
+        data = from_base64("".join(run for run in runs if run.strip("+/") and run[0] != "="))
         # Such a key is ciphertext, so only its headers and its whole blocks can be checked.
         sealed = "PRIVATE KEY" in block[1] and "DEK-Info:" in block[2] and len(data) % 8 == 0
         if kind := "encrypted_key" if sealed and data else _confirmed_kind(data, layers):
             yield Finding(kind, *block.span())
 
 
+def _decoded(run: str) -> bytes:
+    digits = _HEX.fullmatch(run)
+    return bytes.fromhex(digits[1]) if digits else from_base64(run)
+
+
+def _signed_token(start: int, header: str, payload: str, signature: str) -> Finding | None:
+    """The token that three runs are, or that they hold behind a prefix or within a path."""
+    skipped = max(header.find(_HEADER_START, header.rfind("/") + 1), 0)
+    for offset, ending in dict.fromkeys([(skipped, signature.partition("/")[0]), (0, signature)]):
+        token = header[offset:], payload, ending
+        if _ENCODED.match(ending) and is_signed_token(*token):
+            return Finding("signed_token", start + offset, start + offset + len(".".join(token)))
+    return None
+
+
+def _in_dotted_runs(match: re.Match, layers: int) -> Iterator[Finding]:
+    runs, start = match[0].split("."), match.start()
+    for number, run in enumerate(runs):
+        three = runs[number : number + 3]
+        if len(three) == 3 and (token := _signed_token(start, *three)):
+            yield token
+        elif _ENCODED.match(run) and (kind := _confirmed_kind(_decoded(run), layers)):
+            yield Finding(kind, start, start + len(run))
+        start += len(run) + 1
+
+
+def _in_wrapped_lines(block: re.Match, layers: int) -> Finding | None:
+    for lines in dict.fromkeys([block[0], block[1]]):
+        if "\n" in lines and (kind := _confirmed_kind(_decoded("".join(lines.split())), layers)):
+            return Finding(kind, block.start(), block.start() + len(lines))
+    return None
+
+
 def _in_encoded_runs(text: str, layers: int) -> Iterator[Finding]:
+    """Try each block of lines once as a whole, and line by line if that confirms nothing."""
+    tried = confirmed = 0
     for match in _ENCODED.finditer(text):
-        runs, start = match[0].split("."), match.start()
-        for number, run in enumerate(runs):
-            token = runs[number : number + 3]
-            if len(token) == 3 and _ENCODED.match(token[2]) and is_signed_token(*token):
-                yield Finding("signed_token", start, start + len(".".join(token)))
-            elif _ENCODED.match(run):
-                digits = _HEX.fullmatch(run)
-                data = bytes.fromhex(digits[1]) if digits else from_base64(run)
-                if kind := _confirmed_kind(data, layers):
-                    yield Finding(kind, start, start + len(run))
-            start += len(run) + 1
+        if match.start() >= tried and (block := _WRAPPED.match(text, match.start())):
+            tried = block.end(1)
+            if found := _in_wrapped_lines(block, layers):
+                confirmed = found.end
+                yield found
+        if match.start() >= confirmed:
+            yield from _in_dotted_runs(match, layers)
 
 
 def findings_in(text: str, layers: int = _MAX_LAYERS) -> list[Finding]:
