@@ -41,6 +41,12 @@ def shop(*sales: tuple) -> dict[str, list]:
     }
 
 
+def baskets(*contents: str) -> dict[str, list]:
+    """The lines of one order per text, with an item for each of its letters."""
+    places = ((n, *place) for n, items in enumerate(contents) for place in enumerate(items))
+    return {"order_lines": [line(f"o{n}", row, item, 1) for n, row, item in places]}
+
+
 def files(**texts: Sequence[str]) -> list[tuple]:
     return [(name, n, text) for name, lines in texts.items() for n, text in enumerate(lines, 1)]
 
@@ -92,6 +98,89 @@ EXAMPLES = {
         [("o0", 1, "tea", 1, 1.0, 1.0, "north", "2023-01-02")],
         {"location_ids": ["north", "nowhere"]},
     ),
+    "sales_by_levels": Example(
+        QUARTERS,
+        [("north", 3, 5, 1, 1, 1.01), ("north", 1, 6, 1, 1, 2.0), (None, 1, 1, 1, -1, -4.0)],
+    ),
+    "sales_in_calendar_slice": Example(
+        shop(*(sale(day, None, 1) for day in ("2023-4-15", "2023-4-16", "2023-3-1", "2024-4-1"))),
+        [("o0", 1, None, 1, 1.0, 1.0, "north", "2023-04-15")],
+    ),
+    "top_items_per_location_quarter": Example(
+        shop(*(sale("2023-1-2", *sold) for sold in [("c", 2), ("b", 2), ("d", 3), (None, 9)])),
+        [("north", 2023, 1, 1, "d", 1, 3.0), ("north", 2023, 1, 2, "b", 1, 2.0)],
+        {"count": 2},
+    ),
+    "weekly_sales_year_over_year": Example(
+        shop(sale("2021-1-3", "tea", 1), sale("2021-1-4", "tea", 2), sale("2022-1-9", "tea", 4)),
+        [
+            ("north", 2020, 53, 1, 1.0, None),
+            ("north", 2021, 1, 1, 2.0, None),
+            ("north", 2022, 1, 1, 4.0, 2.0),
+        ],
+    ),
+    "heavy_hitter_items": Example(
+        shop(*(sale("2023-1-2", item, 1) for item in [*"aaaaabbc", None])),
+        [(2023, "a", 8, 5), (2023, "b", 8, 2)],
+        {"min_share": 0.25},
+    ),
+    "item_launch_cohorts": Example(
+        shop(
+            sale("2022-1-5", "tea", -9, units=-1),
+            sale("2022-12-31", "tea", 1),
+            sale("2022-10-1", "jam", 2),
+            sale("2023-4-1", "tea", 4),
+        ),
+        [(2022, 4, 0, 2, 2, 3.0), (2022, 4, 2, 2, 1, 4.0)],
+    ),
+    "smoothed_item_demand": Example(
+        shop(*(sale(f"2023-1-{day}", "tea", 1, n) for day, n in [(2, 4), (8, 6), (23, 20)])),
+        [("tea", 2, 11.0, 1.2, 11 / 1.2)],
+    ),
+    "lines_without_order": Example(
+        {
+            "order_headers": [("a", None, "no day"), (None, "north", "2023-1-2")],
+            "order_lines": [line(order, 1, "tea", 1) for order in ("a", "A", "A", None)],
+        },
+        [line(order, 1, "tea", 1) for order in ("A", "A", None)],
+    ),
+    "resubmitted_orders": Example(
+        baskets("abc", "cbaa", "abcd", "ab", "ab")
+        | {"order_headers": [(f"o{n}", "x", "2023-1-2" if n else "2023-01-02") for n in range(5)]},
+        [("o1", "x", "2023-01-02", "o0", 3)],
+    ),
+    "price_outlier_lines": Example(
+        {
+            "order_lines": [
+                *(line("a", 1, "tea", price) for price in [0.25, 0.5, *[2] * 6, 8, 8.5]),
+                *(line("a", 1, "jam", price) for price in [0, *[2] * 8, 99]),
+            ]
+        },
+        [(*line("a", 1, "tea", price), 2.0) for price in (0.25, 8.5)],
+    ),
+    "location_trading_gaps": Example(
+        shop(*(sale(day, "tea", 1) for day in ("2024-2-17", "2024-2-24", "2024-3-3", "2099-1-1"))),
+        [("north", "2024-02-25", "2024-03-02", 7)],
+    ),
+    "daily_order_spikes": Example(
+        shop(
+            *(sale(f"2023-1-{day}", "tea", 1, at=at) for day in range(1, 29, 2) for at in "xxyy"),
+            *(sale("2023-1-29", "tea", 1, at=at) for at in "xxxxyyyyy"),
+        ),
+        [("y", "2023-01-29", 5, 1.0, 1.0)],
+    ),
+    "item_pair_affinity": Example(
+        baskets("ab", "abb", "abc", "ac", "d", "d"), [("a", "b", 3, 0.75, 1.0, 1.5)]
+    ),
+    "item_affinity_groups": Example(
+        baskets(*["ab", "bc"] * 3, "cd", "cd"),
+        [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1)],
+    ),
+    "item_centrality": Example(
+        baskets(*["ab"] * 3, *["bc"] * 9, "cd"),
+        [("a", 1, 5 / 24), ("b", 2, 12 / 24), ("c", 1, 7 / 24)],
+        {"iterations": 1, "damping": 0.5},
+    ),
     "items_kept": Example(QUARTERS, [("tea",)]),
     "items_dropped": Example(QUARTERS, [("jam",)]),
     "duplicate_lines": Example(
