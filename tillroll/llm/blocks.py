@@ -18,6 +18,9 @@ from tillroll.session import share_library
 
 BLOCK_BYTES = 2 * 2**20
 _MEMO_BYTES = 48 * 2**20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A whole number of blocks for every operator. A task holds several copies of a batch off the heap.
+_BATCH_BYTES = 6 * BLOCK_BYTES
 
 # Takes the columns of a block as Arrow arrays, and returns columns as Arrow or numpy arrays.
 BlockFunction = Callable[..., Sequence]
@@ -30,11 +33,21 @@ def text_of(column: str = "text") -> Column:
 
 
 def for_workers(spark: SparkSession, function: Callable) -> Broadcast:
-    """Send a function, with the fixed-size model that it holds, once to each Python worker."""
+    """Send a function, with the fixed-size model that it holds, once to each Python worker.
+
+    This also limits the size of the session's Arrow batches, unless the user has chosen one.
+    """
     share_library(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
     return spark.sparkContext.broadcast(function)
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and would carry the peak of one operator into the next."""
+    pa.default_memory_pool().release_unused()
+
+
 def in_blocks(columns: Sequence[pa.Array], size: int = BLOCK_BYTES) -> Iterator[list[pa.Array]]:
     """Cut columns between rows, so that the first has about ``size`` bytes or list elements."""
     measure = pc.list_value_length if pa.types.is_list(columns[0].type) else pc.binary_length
@@ -81,6 +94,7 @@ def annotate(
         for batch in batches:
             for block in in_blocks(batch.flatten(), block_size):
                 yield to_batch(shared.value(*block), schema).to_struct_array()
+        _release_memory()
 
     # Otherwise the optimiser would repeat the call inside a filter on its result.
     result = per_row.asNondeterministic()(F.struct(*(inputs or [text_of()])))
@@ -94,7 +108,9 @@ def map_partitions(rows: DataFrame, work: PartitionFunction, fields: str) -> Dat
     shared, schema = for_workers(rows.sparkSession, work), arrow_schema(fields)
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (to_batch(columns, schema) for columns in shared.value(batches))
+        for columns in shared.value(batches):
+            yield to_batch(columns, schema)
+        _release_memory()
 
     return rows.mapInArrow(per_partition, fields)
 
