@@ -3,11 +3,13 @@
 import io
 import math
 import random
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import date
 from pathlib import Path
+from typing import NamedTuple
 from unittest.mock import patch
 
 import duckdb
@@ -143,6 +145,34 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+class Shuffled(NamedTuple):
+    """The bytes of all shuffles of a job, and the rows of each."""
+
+    size: int
+    rows: list[int]
+
+
+def shuffled_by(spark: SparkSession, job: Callable[[], object]) -> Shuffled:
+    """Run a job and report what it shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    running = context._jsc.sc()
+    running.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, running.statusTracker().getJobIdsForTag(tag))
+    numbers = {number for each in jobs for number in each.stageIds}
+    # In a long session, Spark forgets skipped stages at once.
+    known = filter(context.statusTracker().getStageInfo, numbers)
+    stages = [running.statusStore().lastStageAttempt(number) for number in known]
+    return Shuffled(
+        sum(stage.shuffleWriteBytes() for stage in stages),
+        [stage.shuffleWriteRecords() for stage in stages],
+    )
+
+
 def check_side_by_side(request, check: Callable[[str], None]) -> dict[str, Future]:
     """Check the ``name`` of each selected test of a class; one at a time leaves most cores idle."""
     selected = [test for test in request.session.items if test.cls is request.cls]

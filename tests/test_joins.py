@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, assert_rows, frame, plan_of, settings
-from tillroll.operators import joins
-from tillroll.operators.joins import HotKeys, join_stored, lookup, salted_join
+from tillroll.operators import joins, key_filter
+from tillroll.operators.joins import HotKeys, KeySet, join_stored, lookup, salted_join
 from tillroll.operators.tiles import matching_pairs
 from tillroll.sizing import TASK_BYTES, fits_broadcast, fits_broadcast_with_repeats, tasks_needed
 from tillroll.sources.workspace import materialize
@@ -89,6 +89,23 @@ def test_repeats_that_compress_to_nothing_are_not_taken_for_small(spark):
     assert fits_broadcast(copies) and not fits_broadcast_with_repeats(copies)
 
 
+@pytest.mark.parametrize("limit", ["4k", "1k", "1b", "-1"])
+def test_a_key_set_picks_exactly_the_rows_of_a_plain_join(spark, monkeypatch, limit):
+    # An overfull filter passes many strays.
+    monkeypatch.setattr(key_filter, "_KEYS_PER_BLOCK", 128)
+    on, number = [*KEY, "row_num"], "IF(id % 7 = 0, NULL, md5(string(id))) AS order_number"
+    once = spark.range(4000).selectExpr("id", number, "int(id % 100) AS row_num")
+    rows = materialize(once.union(once))
+    keys = materialize(spark.range(0, 6000, 5).selectExpr(number, "id % 100 AS row_num").distinct())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        wanted = KeySet.of(keys)
+        kept, dropped, thinned = wanted.keep(rows), wanted.drop(rows), wanted.thin_out(rows)
+    assert_rows(kept, rows.join(keys, on, "left_semi").select(*rows.columns).collect())
+    assert_rows(dropped, rows.join(keys, on, "left_anti").select(*rows.columns).collect())
+    assert set(kept.collect()) < set(thinned.collect())
+    assert (thinned.count() < rows.count()) == limit.endswith("k")
+
+
 def test_tiles_give_each_pair_of_matches_once(spark):
     groups = {"many": range(23), "two": range(30, 32), "alone": range(40, 41)}
     members = [(name, member) for name, group in groups.items() for member in group]
