@@ -1,14 +1,69 @@
 """What the jobs shuffle once their smaller side has outgrown a broadcast."""
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, frame, shuffled_by
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    calendar_rows,
+    frame,
+    line,
+    settings,
+    shuffled_by,
+    write_data,
+)
+from tillroll import catalog
 from tillroll.models import substitutes
 from tillroll.operators import baskets
 from tillroll.operators.baskets import Baskets, take_census
+from tillroll.sizing import BROADCAST_BYTES
 from tillroll.sources.workspace import materialize
 
+ORDERS, ROWS = 8000, 5
+
+
+@pytest.fixture(scope="module")
+def shops(tmp_path_factory) -> str:
+    """Made-up orders: most lines sell one of 20 items, and a few are returned or corrected."""
+    numbers = [f"{number * 0x9E3779B97F4A7C15 % 2**64:x}" for number in range(ORDERS)]
+
+    def sale(order: int, row: int) -> tuple:
+        item = numbers[order] if row == 0 and order % 5 == 0 else f"item{(order + row) % 20}"
+        return line(numbers[order], row, item, 2, -1 if row == 1 and order % 9 == 0 else 1)
+
+    return write_data(
+        tmp_path_factory.mktemp("shops"),
+        order_headers=[
+            (number, f"shop{order % 43}", f"{2022 + order % 3}-{order % 11 + 1}-{order % 28 + 1}")
+            for order, number in enumerate(numbers)
+        ],
+        order_lines=[sale(order, row) for order in range(ORDERS) for row in range(ROWS)]
+        + [line(None, 1, "tea", 1), line(numbers[1], 9, None, 1)],
+        calendar_days=calendar_rows(2022, 2023, 2024),
+        line_batches=[
+            (*line(number, 2, "tea", 3 + batch), batch)
+            for batch in (1, 2)
+            for number in [*numbers[:: 10 * batch], None]
+        ],
+        header_changes=[
+            (change, 1, datetime(2025, 1, 2), change % 4 == 0, number, "shop0", "2023-5-1")
+            for change, number in enumerate(numbers[::25])
+        ],
+    )
+
+
+def shuffles_of_most_lines(spark, job: str, data_dir: str) -> int:
+    """Check a job's result, and count its shuffles that carry over half as many rows as lines."""
+
+    def run() -> None:
+        assert_matches_sql(catalog.jobs()[job](spark, data_dir), job, data_dir)
+
+    with settings(spark, {BROADCAST_BYTES: "4k"}):
+        return sum(rows > ORDERS * ROWS / 2 for rows in shuffled_by(spark, run).rows)
+
 
 def stored_vectors(spark, points):
     rows = [(f"item{number:04d}", point.tolist()) for number, point in enumerate(points)]
@@ -61,3 +116,7 @@ def test_a_very_long_order_does_not_send_the_rare_pairs_through_more_shuffles(sp
     shuffles = shuffled_by(spark, lambda: found.extend(pairs.collect())).rows
     assert len(found) == 30 * 45 + 15 * 190 and {row.baskets for row in found} == {2}
     assert sum(size > len(found) for size in shuffles) == 1
+
+
+def test_merging_batches_does_not_shuffle_the_stored_lines(spark, shops):
+    assert shuffles_of_most_lines(spark, "merge_line_batches", shops) == 0

@@ -7,7 +7,7 @@ therefore give the same rows however the corrections are split up or ordered.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_stored
+from tillroll.operators.joins import KeySet, join_stored
 from tillroll.operators.ordered import OrderedGroups, following, previous, running_sum
 from tillroll.sources.schemas import HEADER, LINE_KEY, ORDER_KEY
 from tillroll.sources.workspace import materialize
@@ -23,8 +23,9 @@ def upsert_lines(lines: DataFrame, batches: DataFrame) -> DataFrame:
     rows = lines.unionByName(batches)
     corrected = rows.where("batch_no IS NOT NULL")
     newest = materialize(corrected.groupBy(*LINE_KEY).agg(F.max("batch_no").alias("top")))
-    judged = join_stored(rows, newest, LINE_KEY, "left")
-    return judged.where("top IS NULL OR batch_no = top").drop("top")
+    untouched = KeySet.of(newest.select(*LINE_KEY)).drop(rows.where("batch_no IS NULL"))
+    judged = join_stored(corrected, newest, LINE_KEY, "left")
+    return untouched.unionByName(judged.where("top IS NULL OR batch_no = top").drop("top"))
 
 
 def unchanged(headers: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def apply_changes(headers: DataFrame, changes: DataFrame) -> DataFrame:
     changed = rows.where("change_id IS NOT NULL")
     winners = materialize(changed.groupBy("order_number").agg(F.max(version).alias("latest")))
     recorded = headers.where("change_id IS NULL")
-    untouched = join_stored(recorded, winners.select(*ORDER_KEY), ORDER_KEY, "left_anti")
+    untouched = KeySet.of(winners.select(*ORDER_KEY)).drop(recorded)
     return untouched.unionByName(winners.select("order_number", "latest.*"))
 
 

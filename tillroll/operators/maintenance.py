@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.hashing import BUCKET, bucket_of
 from tillroll.functions.money import total_amount, wide
 from tillroll.operators import corrections
-from tillroll.operators.joins import join_stored
+from tillroll.operators.joins import KeySet, join_stored
 from tillroll.operators.restatement import CorrectedOrders
 from tillroll.operators.sales import fact_sales, sums
 from tillroll.sources.schemas import LINE_KEY, ORDER_KEY
@@ -22,8 +22,7 @@ _ARCHIVE_KEY = ("the_year", "location_id", "item_id")
 
 def _holding(table: Table, keys: DataFrame) -> Portion:
     """The files in which some row matches a row of ``keys``; only key columns are scanned."""
-    located = table.locate(*keys.columns)
-    return table.files(join_stored(located, keys.distinct(), keys.columns, "left_semi"))
+    return table.files(KeySet.of(keys.distinct()).keep(table.locate(*keys.columns)))
 
 
 def merge_line_batches(table: Table, batches: DataFrame) -> None:
