@@ -120,3 +120,7 @@ def test_a_very_long_order_does_not_send_the_rare_pairs_through_more_shuffles(sp
 
 def test_merging_batches_does_not_shuffle_the_stored_lines(spark, shops):
     assert shuffles_of_most_lines(spark, "merge_line_batches", shops) == 0
+
+
+def test_a_restatement_does_not_shuffle_the_lines_of_uncorrected_orders(spark, shops):
+    assert shuffles_of_most_lines(spark, "revenue_restatement", shops) == 0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import side_by_side
 from tillroll.functions.money import from_cents
 from tillroll.operators import corrections
-from tillroll.operators.joins import join_stored
+from tillroll.operators.joins import KeySet
 from tillroll.operators.sales import Sales, join_sales, standard_measures, sums
 from tillroll.sources.schemas import HEADER, LINE, ORDER_KEY
 from tillroll.sources.workspace import materialize
@@ -32,14 +32,15 @@ def correct_orders(
     """Pick the corrected orders out of the recorded tables; no other order is joined."""
     named = batches.select(*ORDER_KEY).union(changes.select(*ORDER_KEY))
     numbers = materialize(named.dropna().distinct())
+    touched = KeySet.of(numbers)
 
     def header_versions() -> tuple[DataFrame, DataFrame]:
-        recorded = materialize(join_stored(headers, numbers, ORDER_KEY, "left_semi"))
+        recorded = materialize(touched.keep(headers))
         changed = corrections.apply_changes(corrections.unchanged(recorded), changes)
         return recorded, materialize(corrections.current_headers(changed).select(*HEADER.names))
 
     def line_versions() -> tuple[DataFrame, DataFrame]:
-        recorded = materialize(join_stored(lines, numbers, ORDER_KEY, "left_semi"))
+        recorded = materialize(touched.keep(lines))
         merged = corrections.upsert_lines(corrections.unbatched(recorded), batches)
         return recorded, materialize(merged.select(*LINE.names))
 
