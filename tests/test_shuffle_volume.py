@@ -20,6 +20,7 @@ from tillroll.models import substitutes
 from tillroll.operators import baskets
 from tillroll.operators.baskets import Baskets, take_census
 from tillroll.sizing import BROADCAST_BYTES
+from tillroll.sources.table import Table
 from tillroll.sources.workspace import materialize
 
 ORDERS, ROWS = 8000, 5
@@ -124,3 +125,17 @@ def test_merging_batches_does_not_shuffle_the_stored_lines(spark, shops):
 
 def test_a_restatement_does_not_shuffle_the_lines_of_uncorrected_orders(spark, shops):
     assert shuffles_of_most_lines(spark, "revenue_restatement", shops) == 0
+
+
+def test_a_refresh_shuffles_the_lines_only_to_publish_the_first_fact(spark, shops):
+    assert shuffles_of_most_lines(spark, "refresh_sales_fact", shops) == 1
+
+
+def test_partitions_that_are_written_one_by_one_can_change_appear_and_vanish(spark, out_dir):
+    fields = "year int, note string"
+    table = Table(spark, out_dir, "year", keep_versions=1)
+    table.replace(frame(spark, [(2021, "kept"), (2022, "old"), (2023, "gone")], fields), batch=1)
+    rows = frame(spark, [(2021, "ignored"), (2022, "changed"), (2024, "new")], fields)
+    table.rewrite_partitions([2022, 2023, 2024], rows)
+    assert_rows(table.read(), [(2021, "kept"), (2022, "changed"), (2024, "new")])
+    assert table.partition_values == {"2021", "2022", "2024"} and table.progress == {"batch": 1}

@@ -72,13 +72,11 @@ def _years_that_differ(old: DataFrame, new: DataFrame) -> list[int]:
 
 def refresh_fact(fact: Table, corrected: CorrectedOrders) -> None:
     """Rewrite the years in which the rows of the corrected orders differ from the stored ones."""
-    fresh = corrected.after.fact()
-    stored = join_stored(fact.read(), corrected.numbers, ORDER_KEY, "left_semi")
-    years = _years_that_differ(stored, fresh)
+    fresh, touched = materialize(corrected.after.fact()), KeySet.of(corrected.numbers)
+    years = _years_that_differ(touched.keep(fact.read()), fresh)
     if years:
-        stale = fact.partitions(years)
-        kept = join_stored(stale.rows, corrected.numbers, ORDER_KEY, "left_anti")
-        fact.rewrite(stale, kept.unionByName(fresh.where(F.col("the_year").isin(years))))
+        kept = touched.drop(fact.partitions(years).rows)
+        fact.rewrite_partitions(years, kept.unionByName(fresh))
 
 
 def _control_totals(subtotals: DataFrame) -> list:
