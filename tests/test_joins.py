@@ -106,6 +106,19 @@ def test_a_key_set_picks_exactly_the_rows_of_a_plain_join(spark, monkeypatch, li
     assert (thinned.count() < rows.count()) == limit.endswith("k")
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("room", [1, 20_000, 1_000_000])
+def test_a_dimension_gives_the_same_rows_however_much_of_it_is_broadcast(
+    spark, left, right, monkeypatch, how, room
+):
+    monkeypatch.setattr(joins, "broadcast_memory", lambda _: room)
+    per_key = materialize(right.groupBy(*KEY).count())
+    with settings(spark, SPREAD_OUT):
+        joined = joins.join_dimension(left, per_key, KEY, how)
+    assert joined.columns == [*left.columns, "count"]
+    assert_rows(joined, left.join(per_key, KEY, how).select(*joined.columns).collect())
+
+
 def test_tiles_give_each_pair_of_matches_once(spark):
     groups = {"many": range(23), "two": range(30, 32), "alone": range(40, 41)}
     members = [(name, member) for name, group in groups.items() for member in group]

@@ -139,3 +139,7 @@ def test_partitions_that_are_written_one_by_one_can_change_appear_and_vanish(spa
     table.rewrite_partitions([2022, 2023, 2024], rows)
     assert_rows(table.read(), [(2021, "kept"), (2022, "changed"), (2024, "new")])
     assert table.partition_values == {"2021", "2022", "2024"} and table.progress == {"batch": 1}
+
+
+def test_a_star_schema_shuffles_the_lines_only_to_join_their_headers(spark, shops):
+    assert shuffles_of_most_lines(spark, "publish_star_schema", shops) == 1

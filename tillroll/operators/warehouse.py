@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import side_by_side
 from tillroll.functions.dates import yearmonth
 from tillroll.functions.money import wide
-from tillroll.operators.joins import join_stored
+from tillroll.operators.joins import join_dimension
 from tillroll.operators.ordered import OrderedGroups, running_sum
 from tillroll.sources.table import Table
 
@@ -86,9 +86,9 @@ class StarSchema:
             side_by_side(self._spark, *(partial(each.extend, changed) for each in self.dimensions))
             for each in self.dimensions:
                 keys = each.table.read().select(each.code, each.key)
-                keyed = join_stored(keyed, keys, [each.code], "left", changed).fillna(0, each.key)
-            stale = self.fact.partitions(years)
-            self.fact.rewrite(stale, keyed.select(*_FACT, "year"), checksums=checksums)
+                keyed = join_dimension(keyed, keys, [each.code], "left", changed)
+                keyed = keyed.fillna(0, each.key)
+            self.fact.rewrite_partitions(years, keyed.select(*_FACT, "year"), checksums=checksums)
 
     def validate(self) -> None:
         """Check the keys of the stored fact against the stored dimensions."""
@@ -99,5 +99,6 @@ class StarSchema:
         """The fact with the codes that its keys stand for."""
         rows = fact = self.fact.read().select(*_FACT)
         for each in self.dimensions:
-            rows = join_stored(rows, each.table.read().drop("first_day"), [each.key], "inner", fact)
+            codes = each.table.read().drop("first_day")
+            rows = join_dimension(rows, codes, [each.key], "inner", fact)
         return rows
