@@ -143,3 +143,7 @@ def test_partitions_that_are_written_one_by_one_can_change_appear_and_vanish(spa
 
 def test_a_star_schema_shuffles_the_lines_only_to_join_their_headers(spark, shops):
     assert shuffles_of_most_lines(spark, "publish_star_schema", shops) == 1
+
+
+def test_sales_that_no_return_follows_are_shuffled_only_to_join_their_headers(spark, shops):
+    assert shuffles_of_most_lines(spark, "match_returns_to_sales", shops) == 1
