@@ -87,7 +87,8 @@ def test_a_vector_is_not_shuffled_for_every_cell_that_it_searches(spark):
         for place, other in enumerate(others, 1)
     ]
     nearest = substitutes.nearest_items(stored_vectors(spark, points), 2, probe_factor=6.9)
-    assert shuffled_by(spark, lambda: assert_rows(nearest, expected)).size < 25 * points.nbytes
+    shuffled = shuffled_by(spark, lambda: assert_rows(nearest, expected))
+    assert shuffled.size < 25 * points.nbytes and max(shuffled.rows) < 25 * len(points)
 
 
 @pytest.mark.parametrize("links", [1, 300])
